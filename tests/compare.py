@@ -1,0 +1,45 @@
+"""Comparing results as multisets of rows, with each other or with their SQL specification."""
+
+import math
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from pumpledger.queries.catalog import specification
+from pumpledger.sources.dataset import TABLES
+
+
+def run_sql(data_dir: Path, sql: str) -> pa.Table:
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for name in TABLES:
+            database.read_parquet(str(data_dir / f"{name}.parquet")).create_view(name)
+        return pa.table(database.sql(sql).arrow())
+
+
+def specified(data_dir: Path, name: str) -> pa.Table:
+    return run_sql(data_dir, specification(name))
+
+
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    """Floats sort last, so that rounding noise can't change the order."""
+    exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
+    ordered = table.sort_by([(column.name, "ascending") for column in exact_first])
+    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+
+
+def _equal(left: object, right: object) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+    return left == right
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """The same columns, types and rows, in any order."""
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+        assert all(map(_equal, got, wanted)), f"got {got}, expected {wanted}"
+    assert actual.num_rows == expected.num_rows
