@@ -1,28 +1,26 @@
-"""Conversions between days and instants, always in UTC whatever the session's time zone."""
+"""Conversions between days and instants, in UTC whatever the session's time zone. Columns are given by name."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_SECONDS = 86_400
 
-
-def time_slot(instant: Column, length: timedelta) -> Column:
-    """The number of the slot of ``length`` that holds ``instant``, counted from the epoch."""
+def time_slot(instant: str, length: timedelta) -> Column:
+    """The number of the slot of ``length`` that holds an instant, counted from the epoch."""
     return F.floor(F.unix_seconds(instant) / length.total_seconds())
 
 
-def slot_start(instant: Column, length: timedelta) -> Column:
-    """The start of the slot of ``length`` that holds ``instant``."""
+def slot_start(instant: str, length: timedelta) -> Column:
+    """The start of the slot of ``length`` that holds an instant."""
     return F.timestamp_seconds(time_slot(instant, length) * int(length.total_seconds()))
 
 
-def utc_day(instant: Column) -> Column:
+def utc_day(instant: str) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
 
 
-def utc_midnight(day: Column) -> Column:
+def utc_midnight(day: str) -> Column:
     """00:00 UTC on a date."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * _DAY_SECONDS)
+    return F.expr(f"timestamp_seconds(unix_date({day}) * 86400L)")

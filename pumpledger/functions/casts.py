@@ -1,16 +1,12 @@
-"""Strict readers for the text in feeds. Unreadable text gives null, never an error.
+"""Strict readers for text columns, given by name. Unreadable text gives null, never an error.
 
 Spark's own casts are too forgiving here (they take ``NaN``, ``1d``, tabs, non-ASCII digits and
 ``2024-1-5``), so each cast is guarded by the exact shape that it accepts.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pumpledger.schemas import PENCE
-
 # What the raw table holds for a fuel without a price.
 NO_PRICE = "0"
 
@@ -21,35 +17,34 @@ _DAY = r"\A(?!0000)\d{4}_\d\d_\d\d\z"
 _FEED_TIME = r"\A(\d\d)/(\d\d)/((?!0000)\d{4}) (\d\d:\d\d:\d\d)\z"
 
 
-def to_coordinate(text: Column) -> Column:
+def to_coordinate(column: str) -> Column:
     """Degrees as a finite double, without a range check."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({column} AS DOUBLE)"
+    return F.expr(f"CASE WHEN {column} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number} END")
 
 
-def to_price(text: Column) -> Column:
+def to_price(column: str) -> Column:
     """Pence to three places. Only the exact marker means "no price": ``0.0`` is a price of zero."""
-    exact = text.try_cast(PENCE)
+    exact = f"try_cast({column} AS DECIMAL(10, 3))"
     # Rescaling a decimal such as 1e-99999999 takes minutes, so those are recognised as doubles.
-    vanishes = F.abs(text.try_cast("double")) < 1e-4
-    return (
-        F.when(text == NO_PRICE, None)
-        .when(text.rlike(_PLAIN_NUMBER), exact)
-        .when(text.rlike(_NUMBER), F.when(vanishes, F.lit(Decimal(0))).otherwise(exact))
-    )
+    return F.expr(f"""
+        CASE WHEN {column} = '{NO_PRICE}' THEN NULL
+             WHEN {column} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
+             WHEN {column} RLIKE r'{_NUMBER}' THEN if(abs(try_cast({column} AS DOUBLE)) < 1e-4, 0, {exact})
+        END""")
 
 
-def to_day(text: Column) -> Column:
+def to_day(column: str) -> Column:
     """A real date written ``YYYY_MM_DD``."""
-    return F.when(text.rlike(_DAY), F.replace(text, F.lit("_"), F.lit("-")).try_cast("date"))
+    return F.expr(f"CASE WHEN {column} RLIKE r'{_DAY}' THEN try_cast(replace({column}, '_', '-') AS DATE) END")
 
 
 def day_text(day: Column) -> Column:
     """A date as ``YYYY_MM_DD``, the way file names and the raw table spell it."""
-    return F.replace(day.cast("string"), F.lit("-"), F.lit("_"))
+    return F.translate(day.cast("string"), "-", "_")
 
 
-def to_feed_time(text: Column) -> Column:
+def to_feed_time(column: str) -> Column:
     """A real UTC time written ``DD/MM/YYYY hh:mm:ss``."""
-    iso = F.regexp_replace(text, _FEED_TIME, "$3-$2-$1T$4Z")
-    return F.when(text.rlike(_FEED_TIME), iso.try_cast("timestamp"))
+    iso = f"regexp_replace({column}, r'{_FEED_TIME}', '$3-$2-$1T$4Z')"
+    return F.expr(f"CASE WHEN {column} RLIKE r'{_FEED_TIME}' THEN try_cast({iso} AS TIMESTAMP_LTZ) END")

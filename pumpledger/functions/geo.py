@@ -1,4 +1,4 @@
-"""Geometry on a spherical Earth, in degrees and metres."""
+"""Geometry on a spherical Earth, in degrees and metres. Columns are given by name."""
 
 import math
 
@@ -8,36 +8,34 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000
 
 
-def is_located(latitude: Column, longitude: Column) -> Column:
+def is_located(latitude: str, longitude: str) -> Column:
     """Whether the coordinates name a real place. Feeds send 0, 0 for "unknown"."""
-    in_range = latitude.between(-90, 90) & longitude.between(-180, 180)
-    return in_range & ((latitude != 0) | (longitude != 0))
+    return F.expr(f"abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND ({latitude} != 0 OR {longitude} != 0)")
 
 
-def point(latitude: Column, longitude: Column) -> Column:
+def point(latitude: str, longitude: str) -> Column:
     """A position as ``x``, ``y``, ``z`` from the Earth's centre, where poles and date line are ordinary."""
-    north, east = F.radians(latitude), F.radians(longitude)
-    ring = F.cos(north) * EARTH_RADIUS_M
-    return F.struct(
-        (ring * F.cos(east)).alias("x"),
-        (ring * F.sin(east)).alias("y"),
-        (F.sin(north) * EARTH_RADIUS_M).alias("z"),
-    )
+    north, east = f"radians({latitude})", f"radians({longitude})"
+    return F.expr(f"""
+        struct({EARTH_RADIUS_M} * cos({north}) * cos({east}) AS x,
+               {EARTH_RADIUS_M} * cos({north}) * sin({east}) AS y,
+               {EARTH_RADIUS_M} * sin({north}) AS z)""")
 
 
-def length_of(x: Column, y: Column, z: Column) -> Column:
-    """The length of a vector."""
-    return F.sqrt(F.pow(x, 2) + F.pow(y, 2) + F.pow(z, 2))
+def length_of(component: str) -> Column:
+    """The length of a vector, given one component as SQL in which ``{axis}`` stands for x, y and z."""
+    squares = (f"pow({component.format(axis=axis)}, 2)" for axis in "xyz")
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
-def chord(first: Column, second: Column) -> Column:
+def chord(first: str, second: str) -> Column:
     """The straight-line distance between two points."""
-    return length_of(*(first[axis] - second[axis] for axis in "xyz"))
+    return length_of(f"{first}.{{axis}} - {second}.{{axis}}")
 
 
-def distance_m(first: Column, second: Column) -> Column:
+def distance_m(first: str, second: str) -> Column:
     """The great-circle distance between two points, to the nearest metre."""
-    half_angle = F.atan2(chord(first, second), length_of(*(first[axis] + second[axis] for axis in "xyz")))
+    half_angle = F.atan2(chord(first, second), length_of(f"{first}.{{axis}} + {second}.{{axis}}"))
     return F.floor(half_angle * (2 * EARTH_RADIUS_M) + 0.5)
 
 

@@ -9,32 +9,30 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _END_KEY = "pumpledger:end-of-document"
 _END = f'{{"{_END_KEY}":null}}'
 
 
-def _followed_by_end(text: Column, element_type: str) -> Column:
-    """Parse ``[<text>, <end marker>]``. Only exactly one complete value leaves the marker second."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END}]")), f"array<{element_type}>", _STANDARD)
+def _followed_by_end(column: str, element_type: str) -> str:
+    """SQL that parses ``[<text>, <end marker>]``. Only exactly one complete value leaves the marker second."""
+    return f"from_json(concat('[', {column}, ',{_END}]'), 'array<{element_type}>', {_STANDARD})"
 
 
-def is_json_value(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON value of any shape. Never null."""
-    return F.slice(_followed_by_end(text, "string"), 2, 2).eqNullSafe(F.array(F.lit(_END)))
+def is_json_value(column: str) -> Column:
+    """Whether the named column holds exactly one complete JSON value of any shape. Never null."""
+    return F.expr(f"slice({_followed_by_end(column, 'string')}, 2, 2) <=> array('{_END}')")
 
 
-def document_members(text: Column) -> Column:
+def document_members(column: str) -> Column:
     """The ``key``, ``value`` pairs of a document in order; null unless it is one complete JSON object."""
-
-    def members_if_whole(parsed: Column) -> Column:
-        whole = (F.size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), _END_KEY)
-        return F.when(whole, F.map_entries(parsed[0]))
-
-    # The one-element array names the parsed text, so that it is parsed once.
-    return F.transform(F.array(_followed_by_end(text, "map<string,string>")), members_if_whole)[0]
+    # Transforming a one-element array gives the parsed text a name, so that it is parsed once.
+    return F.expr(f"""
+        transform(array({_followed_by_end(column, "map<string,string>")}), parsed ->
+            CASE WHEN size(parsed) = 2 AND map_contains_key(get(parsed, 1), '{_END_KEY}')
+                 THEN map_entries(parsed[0]) END)[0]""")
 
 
 def members(value: Column) -> Column:

@@ -21,7 +21,7 @@ _RENAMED = {"brand": "retailer_brand", "extracted_date": "extraction_date", "pro
 
 def stage_prices(raw: DataFrame) -> DataFrame:
     """Type every raw row. Text stays as it is, unreadable values become null, and no row is dropped."""
-    typed = (read(F.col(name)).alias(name) for name, read in READERS.items())
+    typed = (read(name).alias(name) for name, read in READERS.items())
     rows = raw.select("site_id", "brand", "station_name", "address", "postcode", *typed, "processed_at")
     return rows.withColumnsRenamed(_RENAMED)
 
@@ -34,7 +34,8 @@ def flag_suspicious(staged: DataFrame, low: float = 100, high: float = 250) -> D
 
 def dated(staged: DataFrame) -> DataFrame:
     """The rows with a readable feed day."""
-    return staged.where(F.col("extraction_date").isNotNull())
+    # The generator stops Spark from copying the parsing of the date into the filter.
+    return staged.withColumn("extraction_date", F.expr("explode(array(extraction_date))")).dropna(subset="extraction_date")
 
 
 def identified(rows: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def station_dimension(staged: DataFrame) -> DataFrame:
 
 def station_versions(staged: DataFrame) -> DataFrame:
     """Every description that a site has had, each valid until the day before the next."""
-    days = latest_per_key(identified(dated(staged)), ["site_id", "extraction_date"], "loaded_at_utc", DESCRIPTION)
+    site_day = ["site_id", "extraction_date"]
+    described = identified(dated(staged)).select(*site_day, "loaded_at_utc", *DESCRIPTION)
+    days = latest_per_key(described, site_day, "loaded_at_utc", DESCRIPTION)
     history = Window.partitionBy("site_id").orderBy("extraction_date")
     return change_points(days, ["site_id"], "extraction_date", DESCRIPTION).select(
         "site_id",
@@ -43,7 +45,8 @@ def station_versions(staged: DataFrame) -> DataFrame:
 
 def station_districts(stations: DataFrame) -> DataFrame:
     """The ``district`` of each site that has one, from a dimension that may repeat ids."""
-    latest = latest_per_key(identified(stations), ["site_id"], "last_updated_at", ["postcode"])
+    postcodes = identified(stations).select("site_id", "last_updated_at", "postcode")
+    latest = latest_per_key(postcodes, ["site_id"], "last_updated_at", ["postcode"])
     return in_districts(latest.select("site_id", district_of(F.col("postcode")).alias("district")))
 
 

@@ -31,7 +31,7 @@ def is_late(patience: timedelta) -> Column:
 
 def hourly_prices(updates: DataFrame) -> DataFrame:
     """Count, range, mean and last of the prices per retailer, fuel and UTC hour of change."""
-    return updates.groupBy("retailer", "fuel", slot_start(F.col("changed_at"), _HOUR).alias("hour_start")).agg(
+    return updates.groupBy("retailer", "fuel", slot_start("changed_at", _HOUR).alias("hour_start")).agg(
         F.count("*").alias("update_count"),
         F.min("price").alias("low_price"),
         F.max("price").alias("high_price"),
@@ -48,7 +48,7 @@ def price_steps(known: DataFrame, new: DataFrame) -> DataFrame:
     """
     earlier = known.select(*_SERIES, *_ORDER, "price", F.struct(*_ORDER, "old_price").alias("known"))
     updates = earlier.unionByName(new.select(*_SERIES, *_ORDER, "price"), allowMissingColumns=True)
-    updates = updates.withColumn("hour", time_slot(F.col("changed_at"), _HOUR))
+    updates = updates.withColumn("hour", time_slot("changed_at", _HOUR))
 
     series = Window.partitionBy(*_SERIES)
     hours = updates.groupBy(*_SERIES, "hour").agg(
@@ -84,7 +84,7 @@ def repricing_waves(updates: DataFrame, quiet: timedelta) -> DataFrame:
 
     A time slot of that length can't hold such a silence, so only the slots need to be put in order.
     """
-    slotted = updates.withColumn("slot", time_slot(F.col("changed_at"), quiet))
+    slotted = updates.withColumn("slot", time_slot("changed_at", quiet))
     seconds = F.unix_seconds("changed_at")
     slots = slotted.groupBy("retailer", "slot").agg(F.min(seconds).alias("first"), F.max(seconds).alias("last"))
     after_silence = F.col("first") - F.col("previous_last") > quiet.total_seconds()
@@ -110,7 +110,7 @@ def undercuts(updates: DataFrame, within: timedelta) -> DataFrame:
     the updates of a busy site meet only those of sites that can undercut it, and never each other.
     """
     market = ["district", "fuel"]
-    slotted = updates.withColumn("slot", time_slot(F.col("changed_at"), within))
+    slotted = updates.withColumn("slot", time_slot("changed_at", within))
     sites = slotted.groupBy(*market, "slot", "site_id").agg(
         F.min("price").alias("low"),
         F.max("price").alias("high"),

@@ -18,14 +18,25 @@ def top_per_key(
     return rows.withColumn(name, number).where(F.col(name) <= count)
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that is greatest by ``order`` and then by its other columns, nulls lowest.
+
+    This is an aggregate, so every input partition first reduces a key to one row, however many it has.
+    """
+    named = {*keys, *(column for column in order if isinstance(column, str))}
+    whole_row = F.struct(*order, *(name for name in rows.columns if name not in named))
+    # Spark sorts to aggregate such rows, and a leading hash spares it nearly all comparisons of long keys.
+    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(whole_row).alias("winner"))
+    return winners.selectExpr(*(name if name in keys else f"winner.{name}" for name in rows.columns))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str]) -> DataFrame:
-    """The whole row with the latest ``time`` of each key.
+    """The whole row with the latest ``time`` of each key. Null is a key like any other.
 
-    An unknown time counts as latest. Equal times go to the greatest ``ties``, nulls lowest, so that the
-    winner doesn't depend on the order of the input.
+    An unknown time counts as latest. Equal times go to the greatest ``ties``, so that the winner doesn't
+    depend on the order of the input.
     """
-    order = [F.desc_nulls_first(time), *(F.desc_nulls_last(name) for name in ties)]
-    return top_per_key(rows, keys, order, 1, "recency").drop("recency")
+    return greatest_per_key(rows, keys, [F.isnull(time), time, *ties])
 
 
 def banded_rank(rows: DataFrame, keys: Sequence[str], value: str, band: Column, name: str) -> DataFrame:

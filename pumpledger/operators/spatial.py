@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,9 +54,8 @@ class _Level(NamedTuple):
 
 def with_place(rows: DataFrame) -> DataFrame:
     """Add ``place``, a key for the row's ``latitude`` and ``longitude``, and ``at``, its point in space."""
-    return rows.withColumns(
-        {"place": F.concat_ws(",", "latitude", "longitude"), "at": point(F.col("latitude"), F.col("longitude"))}
-    )
+    coordinates = ("latitude", "longitude")
+    return rows.withColumns({"place": F.concat_ws(",", *coordinates), "at": point(*coordinates)})
 
 
 def neighbourhoods(points: DataFrame, radius_m: float, rule: SplitRule = SplitRule()) -> Neighbourhoods:
@@ -90,7 +90,7 @@ def nearest_of_other_label(points: DataFrame, key: str, label: str, rule: SplitR
     def settle(cells: DataFrame) -> DataFrame:
         """Drop the cells without another label, and those beyond a point known to have one."""
         known = [
-            F.when(F.col(name)[label] != F.col(label), chord(F.col("at"), F.col(name)["at"]))
+            F.when(F.col(name)[label] != F.col(label), chord("at", f"{name}.at"))
             for name in ("first_witness", "last_witness")
         ]
         mixed = cells.withColumn("known", F.least(*known)).where(F.col("known").isNotNull())
@@ -123,14 +123,13 @@ def _descend(
     reach = radius_m + _SLACK_M
     parent_edge = min((edge for edge in _EDGES if edge >= 2 * reach), default=_EDGES[0])
     frontier = seekers.withColumn("parent", F.explode(_cells_around(reach, parent_edge)))
-    at, low, high = F.col("at"), F.col("low"), F.col("high")
     box = [
-        F.struct(*(extreme(at[axis]).alias(axis) for axis in "xyz")).alias(name)
-        for name, extreme in (("low", F.min), ("high", F.max))
+        F.expr("struct(min(at.x) AS x, min(at.y) AS y, min(at.z) AS z) AS low"),
+        F.expr("struct(max(at.x) AS x, max(at.y) AS y, max(at.z) AS z) AS high"),
     ]
     span = {
-        "closest": length_of(*(F.greatest(low[a] - at[a], at[a] - high[a], F.lit(0.0)) for a in "xyz")),
-        "farthest": length_of(*(F.greatest(at[a] - low[a], high[a] - at[a]) for a in "xyz")),
+        "closest": length_of("greatest(low.{axis} - at.{axis}, at.{axis} - high.{axis}, 0)"),
+        "farthest": length_of("greatest(at.{axis} - low.{axis}, high.{axis} - at.{axis})"),
     }
     open_points = F.when(F.col("is_open"), F.col("population"))
 
@@ -156,29 +155,26 @@ def _descend(
 def _open_points(level: _Level, targets: DataFrame, radius_m: float) -> DataFrame:
     """Pair the seekers with the ``other`` points of their open cells that lie within the radius."""
     others = targets.select(_home(level.edge).alias("cell"), F.struct(*targets.columns).alias("other"))
-    ends = F.col("at"), F.col("other.at")
+    ends = ("at", "other.at")
     pairs = level.cells.where("is_open").join(others, "cell").where(chord(*ends) <= radius_m + _SLACK_M)
     return pairs.withColumn("distance_m", distance_m(*ends)).where(F.col("distance_m") <= radius_m)
 
 
-def _axis_part(axis: str, shift: float, edge: int) -> Column:
-    """What one coordinate of ``at``, moved by ``shift``, contributes to a cell number."""
+def _cell(edge: int, shifts: Sequence[float]) -> Column:
+    """The number of the cell that holds ``at`` once moved by ``shifts``. No two cells of any sizes share one."""
     per_axis = _EDGES[0] // edge
-    index = F.floor((F.col("at")[axis] + (shift + _EDGES[0] / 2)) / edge)
-    return F.least(F.greatest(index, F.lit(0)), F.lit(per_axis - 1)) * per_axis ** "xyz".index(axis)
-
-
-def _first_cell(edge: int) -> int:
-    """Where the numbers of the cells of one size start, so that those of different sizes never meet."""
-    return (_EDGES[0] // edge) ** 3
+    number = "1L"
+    for axis, shift in zip("xyz", shifts):
+        index = f"floor((at.{axis} + {shift + _EDGES[0] / 2}D) / {edge})"
+        number = f"({number} * {per_axis} + least(greatest({index}, 0), {per_axis - 1}))"
+    return F.expr(number)
 
 
 def _home(edge: int) -> Column:
     """The cell that holds ``at``."""
-    return sum((_axis_part(axis, 0, edge) for axis in "xyz"), F.lit(_first_cell(edge)))
+    return _cell(edge, (0, 0, 0))
 
 
 def _cells_around(reach: float, edge: int) -> Column:
     """The up to eight cells, at least twice as wide as ``reach``, that can hold a point so near ``at``."""
-    xs, ys, zs = ([_axis_part(axis, shift, edge) for shift in (-reach, reach)] for axis in "xyz")
-    return F.array_distinct(F.array(*(x + y + z + _first_cell(edge) for x in xs for y in ys for z in zs)))
+    return F.array_distinct(F.array(*(_cell(edge, corner) for corner in product((-reach, reach), repeat=3))))

@@ -13,7 +13,7 @@ from pumpledger.models.staging import dated
 from pumpledger.operators.ranking import latest_per_key
 from pumpledger.schemas import DAY, INSTANT, PERIODS, PRICES, schema
 from pumpledger.session import cached
-from pumpledger.sources.table import OPEN, Batch, Table, by_month, since
+from pumpledger.sources.table import OPEN, Batch, Table, by_month, named, since
 
 _SIGHTING = schema(extraction_date=DAY, loaded_at_utc=INSTANT)
 _STORED = schema(PERIODS, sightings=ArrayType(_SIGHTING), next_run_from=DAY)
@@ -59,7 +59,7 @@ class PriceLedger:
             self.table.replace(_corrected(self.table.read(months), new, run_date), months, batch)
 
     def _last_day(self) -> date | None:
-        return self.table.read(lambda name: name == OPEN).agg(F.max(_last_sighting())).first()[0]
+        return self.table.read(named([OPEN])).agg(F.max(_last_sighting())).first()[0]
 
 
 def _last_sighting() -> Column:

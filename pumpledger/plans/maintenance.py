@@ -13,7 +13,7 @@ from pumpledger.plans.warehouse import Warehouse
 from pumpledger.quality.history import repair
 from pumpledger.quality.raw import untypable_rows
 from pumpledger.schemas import BIGINT, BOOLEAN, PERIODS, RAW, RAW_TEXT_LIMITS, TEXT, schema
-from pumpledger.sources.table import Batch, Table
+from pumpledger.sources.table import Batch, Table, named
 
 _ARCHIVER = "archive"
 
@@ -42,8 +42,8 @@ def archive_old_rows(warehouse: Warehouse, run_date: date, keep_days: int = 30)
         return name < cutoff.isoformat()
 
     rows = warehouse.raw.read(expired)
-    is_old = F.coalesce(to_day(F.col("extracted_date")) < cutoff, F.lit(False))
-    _archive(warehouse, move).replace(rows.where(is_old), lambda name: name == str(move))
+    is_old = F.coalesce(to_day("extracted_date") < cutoff, F.lit(False))
+    _archive(warehouse, move).replace(rows.where(is_old), named([move]))
     warehouse.raw.replace(rows.where(~is_old), expired, Batch(_ARCHIVER, move))
 
 

@@ -48,7 +48,7 @@ def merge_stations(table: Table, staged: DataFrame, batch: Batch | None = None)
 
 def periods_past_mark(stored: DataFrame, staged: DataFrame, run_date: date) -> DataFrame:
     """The periods of the rows loaded after midnight UTC on the history's latest start, seen on their own."""
-    recent = newer_than(staged, "loaded_at_utc", stored, utc_midnight(F.col("valid_from")))
+    recent = newer_than(staged, "loaded_at_utc", stored, utc_midnight("valid_from"))
     return price_periods(daily_snapshots(recent), run_date)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpledger.models.staging import identified
-from pumpledger.operators.ranking import top_per_key
+from pumpledger.operators.ranking import greatest_per_key
 from pumpledger.operators.series import as_of_join
 from pumpledger.schemas import PENCE_PRICES, PERIODS
 
@@ -64,17 +64,14 @@ def repair(periods: DataFrame) -> Repair:
     One row per site and start is kept, the greatest in column order. An end before its start moves to the
     start, and a period that runs into the next one ends the day before. Gaps stay.
     """
-    values = [name for name in PERIODS.names if name not in _KEY]
-    kept = top_per_key(periods.dropna(subset=_KEY), _KEY, [F.desc_nulls_last(name) for name in values], 1, "is_kept")
+    kept = greatest_per_key(periods.dropna(subset=_KEY), _KEY, [name for name in PERIODS.names if name not in _KEY])
 
     start, end = F.col("valid_from"), F.col("valid_to")
     next_start = F.lead(start).over(Window.partitionBy("site_id").orderBy(start))
     new_end = F.least(F.when(end < start, start).otherwise(end), F.date_sub(next_start, 1))
     repaired = kept.withColumns({"valid_to": new_end, "end_changed": ~new_end.eqNullSafe(end)})
 
-    surplus = periods.withColumn("copies", F.lit(1)).unionByName(
-        kept.select(*periods.columns, F.lit(-1).alias("copies"))
-    )
+    surplus = periods.withColumn("copies", F.lit(1)).unionByName(kept.withColumn("copies", F.lit(-1)))
     reason = F.when(F.col("site_id").isNull() | start.isNull(), "null_key").otherwise("repeated_key")
     set_aside = surplus.groupBy(*PERIODS.names).agg(reason.alias("reason"), F.sum("copies").alias("copies"))
     return Repair(repaired.select(*PERIODS.names, "end_changed"), set_aside.where(F.col("copies") > 0))

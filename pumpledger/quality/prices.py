@@ -6,7 +6,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.functions.calendar import utc_day
 from pumpledger.models.quotes import by_fuel
 from pumpledger.operators.quantiles import with_median
 from pumpledger.operators.ranking import latest_per_key
@@ -33,16 +32,17 @@ def reconcile_with_updates(
 ) -> DataFrame:
     """Compare each quote with the site's last pushed price at ``fetch_time`` after midnight UTC that day."""
     series = ["site_id", "fuel"]
-    just_before = F.col("changed_at") - F.lit(fetch_time + timedelta(microseconds=1))
-    by_next_fetch = updates.withColumn("extraction_date", F.date_add(utc_day(just_before), 1))
-    last_pushed = latest_per_key(by_next_fetch, [*series, "extraction_date"], "changed_at", ["push_id"])
-    compared = as_of_join(
-        quotes.select(*series, "extraction_date", F.col("price").alias("snapshot_price")),
-        last_pushed.select(*series, "extraction_date", F.col("price").alias("pushed_price"), "changed_at", "push_id"),
-        series,
-        "extraction_date",
+    days_to_next_fetch = F.ceil((F.unix_seconds("changed_at") - fetch_time.total_seconds()) / 86_400)
+    by_next_fetch = updates.select(
+        *series,
+        F.date_from_unix_date(days_to_next_fetch.cast("int")).alias("extraction_date"),
+        F.col("price").alias("pushed_price"),
+        "changed_at",
+        "push_id",
     )
-    return compared.select(
+    last_pushed = latest_per_key(by_next_fetch, [*series, "extraction_date"], "changed_at", ["push_id"])
+    fetched = quotes.select(*series, "extraction_date", F.col("price").alias("snapshot_price"))
+    return as_of_join(fetched, last_pushed, series, "extraction_date").select(
         "site_id",
         "extraction_date",
         "fuel",

@@ -17,7 +17,7 @@ def untypable_rows(raw: DataFrame) -> DataFrame:
     def failure(name: str) -> Column:
         text = F.col(name)
         is_stated = text != NO_PRICE if name in PRICES else text.isNotNull()
-        return F.when(is_stated & READERS[name](text).isNull(), F.struct(F.lit(name).alias("key"), text.alias("value")))
+        return F.when(is_stated & READERS[name](name).isNull(), F.struct(F.lit(name).alias("key"), text.alias("value")))
 
     failures = [failure(name) for name in READERS]
     failing = raw.where(F.coalesce(*failures).isNotNull())
@@ -77,14 +77,14 @@ def load_batches(raw: DataFrame) -> DataFrame:
         "row_count",
         "distinct_rows",
         "site_count",
-        F.datediff(utc_day(F.col("processed_at")), to_day(F.col("extracted_date"))).alias("delay_days"),
+        F.datediff(utc_day("processed_at"), to_day("extracted_date")).alias("delay_days"),
     )
 
 
 def fuel_availability(raw: DataFrame) -> DataFrame:
     """Per retailer, feed day and fuel, how many rows hold a price, the marker, another zero or nothing readable."""
     texts = by_fuel(raw, ["brand", "extracted_date"])
-    typed = texts.withColumns({"is_marker": F.col("price").eqNullSafe(NO_PRICE), "pence": to_price(F.col("price"))})
+    typed = texts.withColumns({"is_marker": F.col("price").eqNullSafe(NO_PRICE), "pence": to_price("price")})
     pence = F.col("pence")
     priced_rows = F.count_if(pence != 0)
     return typed.groupBy("brand", "extracted_date", "fuel").agg(

@@ -29,7 +29,7 @@ def cheapest_by_district(quotes: DataFrame, places: int = 3) -> DataFrame:
 
 
 def _located(stations: DataFrame) -> DataFrame:
-    on_map = identified(stations).where(is_located(F.col("latitude"), F.col("longitude")))
+    on_map = identified(stations).where(is_located("latitude", "longitude"))
     return materialize(with_place(on_map).select("site_id", "retailer_brand", "place", "at"))
 
 

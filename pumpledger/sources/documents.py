@@ -39,18 +39,23 @@ def parse_documents(rows: DataFrame, numbers_as_written: bool = True) -> DataFra
     body = F.regexp_replace("body", _ENCODED_JSON, "$1text:")
     if numbers_as_written:
         body = quote_numbers(body, _VALUE_KEYS)
-    listed = F.get(F.filter("members", lambda member: F.lower(member["key"]) == "stations"), 0)
-    updated = F.get(F.filter("members", lambda member: member["key"] == "last_updated"), 0)
-    opened = rows.withColumn("members", document_members(body)).withColumn("list", elements(listed["value"]))
-    reason = (
-        F.when(F.col("members").isNull(), "malformed")
-        .when(listed.isNull(), "no_stations")
-        .when(F.col("list").isNull(), "not_a_list")
-        .when(F.size("list") == 0, "empty")
-    )
-    parsed = F.struct(
-        to_feed_time(updated["value"]).alias("last_updated"), F.col("list").alias("entries"), reason.alias("reason")
+    opened = (
+        rows.withColumn("text", body)
+        .withColumn("members", document_members("text"))
+        .selectExpr(
+            "*",
+            "get(filter(members, member -> lower(member.key) = 'stations'), 0) AS listed",
+            "get(filter(members, member -> member.key = 'last_updated'), 0).value AS updated",
+        )
+        .withColumns({"last_updated": to_feed_time("updated"), "entries": elements(F.col("listed.value"))})
     )
+    reason = F.expr("""
+        CASE WHEN members IS NULL THEN 'malformed'
+             WHEN listed IS NULL THEN 'no_stations'
+             WHEN entries IS NULL THEN 'not_a_list'
+             WHEN size(entries) = 0 THEN 'empty'
+        END AS reason""")
+    parsed = F.struct("last_updated", "entries", reason)
     # Filters stop at a generator. Pushed through a plain projection, each would parse the body again.
     return opened.select(*rows.columns, F.inline(F.array(parsed)))
 

@@ -41,7 +41,7 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
         F.when(~stays_inside(path), "unsafe_name")
         .when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") >= _FIRST_ERROR_STATUS, "error_status")
-        .when(~is_json_value(F.col("body")), "not_json")
+        .when(~is_json_value("body"), "not_json")
     )
     is_good = F.col("reason").isNull()
     attempt = F.struct(

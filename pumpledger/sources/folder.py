@@ -9,19 +9,18 @@ class Folder:
     """A place on any Hadoop file system. For bookkeeping only: data goes through Spark jobs."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._java = spark._jvm
-        self._path = self._java.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(self._path(path))
+        self.location = self._root.toString()
 
-    @property
-    def location(self) -> str:
-        """The absolute path with its scheme, as Spark's readers take it."""
-        return self._root.toString()
+    def locate(self, name: str) -> str:
+        """The absolute path, with its scheme, of something inside."""
+        return f"{self.location}/{name}"
 
     @property
     def uri(self) -> str:
-        """The same place as an escaped URI, as Arrow takes it."""
+        """The place as an escaped URI, as Arrow takes it."""
         return self._root.toUri().toASCIIString()
 
     def file_size(self) -> int:
@@ -31,11 +30,9 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._path(self._root, name))
 
-    def names(self) -> list[str]:
-        """The entries directly inside; none if the folder doesn't exist."""
-        if not self._files.exists(self._root):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+    def names(self, folder: str) -> list[str]:
+        """The entries of a folder inside."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(self._root, folder))]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self._root, name))
@@ -46,11 +43,11 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing one is an error."""
-        draft = self._path(self._root, f".{name}.{uuid4().hex}")
+        draft = self._path(self._root, f"{name}.draft-{uuid4().hex}")
         stream = self._files.create(draft)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
         if self.contains(name) or not self._files.rename(draft, self._path(self._root, name)):
-            raise FileExistsError(f"{self.location}/{name}")
+            raise FileExistsError(self.locate(name))

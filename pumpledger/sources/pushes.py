@@ -27,7 +27,7 @@ def price_updates(parsed: DataFrame) -> DataFrame:
         .select(*message, F.explode(F.transform("entries", lambda entry: parse_station(entry))).alias("station"))
         .select(*message, "station.site_id", "station.prices.*")
         .where(F.col("site_id").isNotNull())
-        .withColumns({fuel: to_price(F.col(fuel)) for fuel in FUELS})
+        .withColumns({fuel: to_price(fuel) for fuel in FUELS})
     )
     prices = by_fuel(stations, [*message, "site_id"], {fuel: fuel for fuel in FUELS})
     plausible = prices.where(is_plausible(F.col("price")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pumpledger.functions.casts import day_text, to_day
 from pumpledger.functions.fields import optional_field
 from pumpledger.schemas import RAW
-from pumpledger.sources.table import Batch, Table, by_day
+from pumpledger.sources.table import Batch, Table, by_day, named
 
 
 def load_time(loaded_at: datetime | Column | None) -> Column:
@@ -28,14 +28,14 @@ def as_raw(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
 def latest_day(raw: DataFrame) -> date:
     """The usual run date: the greatest readable feed day, or today if there is none."""
     days = raw.select("extracted_date").distinct()
-    return days.select(F.max(to_day(F.col("extracted_date")))).first()[0] or datetime.now(UTC).date()
+    return days.select(F.max(to_day("extracted_date"))).first()[0] or datetime.now(UTC).date()
 
 
 class RawTable(Table):
     """One folder per feed day, whose files each hold a narrow range of retailers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, RAW, by_day(to_day(F.col("extracted_date"))), ["brand", "site_id"])
+        super().__init__(spark, path, RAW, by_day(to_day("extracted_date")), ["brand", "site_id"])
 
     def append(self, rows: DataFrame, batch: Batch | None = None, loaded_at: datetime | None = None) -> None:
         """Add rows as they are, repeats included. Those without a load time get ``loaded_at`` or the clock."""
@@ -43,7 +43,7 @@ class RawTable(Table):
 
     def for_day(self, day: date) -> DataFrame:
         """One feed day, without opening the folders of the others."""
-        rows = self.read(lambda name: name == str(day))
+        rows = self.read(named([day]))
         return rows.where(F.col("extracted_date") == day_text(F.lit(day)))
 
     def for_retailer(self, retailer: str | None) -> DataFrame:

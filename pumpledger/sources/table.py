@@ -9,7 +9,7 @@ version that it was made from, and nothing is ever deleted. A table has one writ
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -44,6 +44,11 @@ def since(day: date) -> Partitions:
     return lambda name: name >= day.isoformat()
 
 
+def named(names: Iterable[object]) -> Partitions:
+    """The partitions with these names or days."""
+    return frozenset(map(str, names)).__contains__
+
+
 def _all(name: str) -> bool:
     return True
 
@@ -78,11 +83,11 @@ class Table:
         cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
-        self.path = path
         self.schema = schema
         self.partition = partition
         self._cluster_by = cluster_by
-        self._versions = Folder(spark, f"{path}/versions")
+        self._folder = Folder(spark, path)
+        self._known = _Version()
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -99,13 +104,14 @@ class Table:
         stored = self._current().folders
         folders = [folder for name in stored if name == _MIXED or partitions(name) for folder in stored[name]]
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        locations = (self._folder.locate(folder) if folder.startswith("data/") else folder for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*locations, recursiveFileLookup=True)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that ``rows`` belong to. There are no more of them than days in the calendar."""
-        return {name for (name,) in rows.select(self.partition).distinct().collect()}.__contains__
+        return named(name for (name,) in rows.select(self.partition).distinct().collect())
 
     def create(self, adopt: str | None = None) -> None:
         """Create the table unless it exists: empty, or holding the Parquet data at ``adopt`` uncopied."""
@@ -130,26 +136,39 @@ class Table:
         self._commit(current, folders, batch)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        target = Folder(self.spark, f"{self.path}/data/{uuid4().hex}")
-        location = target.location
-        rows = rows.select(*self.schema.names).to(self.schema)
+        """Write rows to a new folder, and tell where each partition went."""
+        folder = f"data/{uuid4().hex}"
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.partition is None:
-            rows.write.parquet(location)
-            return {_MIXED: location}
+            rows.write.parquet(self._folder.locate(folder))
+            return {_MIXED: folder}
 
         rows = rows.withColumn("part", self.partition)
         order = ["part", *self._cluster_by]
         # Either way a large partition is written by many tasks and a small one becomes a single file.
         spread = rows.repartitionByRange(*order) if self._cluster_by else rows.hint("rebalance", "part")
-        spread.sortWithinPartitions(*order).write.partitionBy("part").parquet(location)
-        written = (name for name in target.names() if name.startswith("part="))
-        return {name.removeprefix("part="): f"{location}/{name}" for name in written}
+        spread.sortWithinPartitions(*order).write.partitionBy("part").parquet(self._folder.locate(folder))
+        written = (name for name in self._folder.names(folder) if name.startswith("part="))
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 
     def _current(self) -> _Version:
-        newest = max((name for name in self._versions.names() if name.endswith(".json")), default=None)
-        return _Version(**json.loads(self._versions.read_text(newest))) if newest else _Version()
+        """The newest version. They are numbered without gaps, so growing steps find it without a listing."""
+        number, step = self._known.number, 1
+        while step:
+            if self._folder.contains(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._known.number:
+            self._known = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+        return self._known
 
     def _commit(self, current: _Version, folders: dict[str, list[str]], batch: Batch | None) -> None:
         batches = {**current.batches, batch.writer: batch.number} if batch else current.batches
         version = _Version(current.number + 1, folders, batches)
-        self._versions.create_text(f"{version.number:012}.json", json.dumps(asdict(version)))
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._known = version
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:012}.json"

@@ -10,7 +10,7 @@ from pumpledger.plans.ingest import load_files
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.schemas import TEXT, schema
 from pumpledger.session import cached
-from pumpledger.sources.table import Batch
+from pumpledger.sources.table import Batch, named
 from pumpledger.streaming.runner import start
 
 _SWEEPER = "sweep"
@@ -35,5 +35,5 @@ def load_hidden_files(warehouse: Warehouse) -> None:
             if unseen.isEmpty():
                 return
             swept.append(unseen.withColumn("sweep", F.lit(str(batch.number))), batch)
-    paths = swept.read(lambda name: name == str(batch.number))
+    paths = swept.read(named([batch.number]))
     load_files(warehouse, warehouse.landing.read(paths), batch=batch)

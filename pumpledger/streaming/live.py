@@ -18,7 +18,7 @@ from pumpledger.streaming.pushes import Arrivals, shifted
 
 
 def _day_of(instant: str) -> Column:
-    return by_day(utc_day(F.col(instant)))
+    return by_day(utc_day(instant))
 
 
 def _whole_days(span: timedelta) -> int:
@@ -90,7 +90,7 @@ class PriceJumps:
         first_day = min(arrivals.days)
         days = since(first_day)
         self._steps.replace(updates.price_steps(self._steps.read(days), arrivals.new), days, arrivals.batch)
-        steps = self._steps.read(days).where(utc_day(F.col("changed_at")) >= first_day)
+        steps = self._steps.read(days).where(utc_day("changed_at") >= first_day)
         self.table.replace(updates.price_jumps(steps, self._min_pence), days, arrivals.batch)
 
 
@@ -110,7 +110,7 @@ class RepricingWaves:
         days = since(shifted(min(arrivals.days), -_whole_days(self._quiet)))
         reopened = self.table.read(days).select("retailer", F.col("wave_start").alias("changed_at"))
         starts = reopened.unionByName(arrivals.new.select(*reopened.columns))
-        first_day = starts.select(utc_day(F.min("changed_at"))).first()[0]
+        first_day = starts.select(F.min(utc_day("changed_at"))).first()[0]
         if first_day is None:
             return
         restarts = starts.groupBy("retailer").agg(F.min("changed_at").alias("restart"))

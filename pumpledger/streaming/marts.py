@@ -10,7 +10,7 @@ from pumpledger.models.averages import averages_of_totals, site_totals
 from pumpledger.models.staging import stage_prices
 from pumpledger.models.stations import descriptions, latest_descriptions
 from pumpledger.plans.warehouse import Warehouse
-from pumpledger.sources.table import Batch, by_day
+from pumpledger.sources.table import Batch, by_day, named
 from pumpledger.streaming.runner import start
 
 
@@ -44,8 +44,8 @@ def start_averages(warehouse: Warehouse, raw: DataFrame, every: str | None = Non
         touched = rows.select(day, averages.partition).distinct().collect()
         days, months = {name for name, _ in touched}, {name for _, name in touched}
         totals.append(site_totals(rows), batch)
-        other_days = averages.read(months.__contains__).where(~day.isin(days))
-        recomputed = averages_of_totals(totals.read(days.__contains__))
-        averages.replace(recomputed.unionByName(other_days), months.__contains__, batch)
+        other_days = averages.read(named(months)).where(~day.isin(days))
+        recomputed = averages_of_totals(totals.read(named(days)))
+        averages.replace(recomputed.unionByName(other_days), named(months), batch)
 
     return start(warehouse, "averages", staged, store, every)

@@ -16,13 +16,13 @@ from pumpledger.plans.warehouse import Warehouse
 from pumpledger.schemas import FEED_PUSHES, PRICE_UPDATES, TEXT, schema
 from pumpledger.session import cached
 from pumpledger.sources.pushes import parse_pushes, price_updates
-from pumpledger.sources.table import Batch, Partitions, Table, by_day
+from pumpledger.sources.table import Batch, Partitions, Table, by_day, named
 from pumpledger.streaming.runner import start
 
 
 def update_log(warehouse: Warehouse) -> Table:
     """Every price update once, laid out by the day of the change."""
-    return warehouse.table("price_updates", PRICE_UPDATES, by_day(utc_day(F.col("changed_at"))))
+    return warehouse.table("price_updates", PRICE_UPDATES, by_day(utc_day("changed_at")))
 
 
 def rejected_pushes(warehouse: Warehouse) -> Table:
@@ -42,7 +42,7 @@ class Arrivals:
     def partitions(self, margin_days: int = 0) -> Partitions:
         """The days of change, and those up to ``margin_days`` away."""
         shifts = range(-margin_days, margin_days + 1)
-        return {str(shifted(day, shift)) for day in self.days for shift in shifts}.__contains__
+        return named(shifted(day, shift) for day in self.days for shift in shifts)
 
     def with_logged(self, partitions: Partitions) -> DataFrame:
         """The logged updates of ``partitions`` and the new ones, told apart by ``is_new``."""
@@ -78,13 +78,15 @@ def start_updates(
         if log.has(batch):
             return
         with cached(messages):
-            _quarantine(quarantine, messages.where(F.col("reason").isNotNull()), batch)
-            usable = messages.where(F.col("reason").isNull())
-            days = frozenset(day for (day,) in usable.select(utc_day(F.col("last_updated"))).distinct().collect())
-            if not days:
+            usable, unusable = messages.where("reason IS NULL"), messages.where("reason IS NOT NULL")
+            day = F.when(F.isnull("reason"), utc_day("last_updated"))
+            first_arrivals = dict(messages.groupBy(day).agg(F.min(F.unix_micros("received_at"))).collect())
+            if None in first_arrivals:
+                _quarantine(quarantine, unusable, first_arrivals.pop(None), batch)
+            if not (days := frozenset(first_arrivals)):
                 return
-            seen = log.read({str(day) for day in days}.__contains__).select("push_id").distinct()
-            with cached(price_updates(usable).join(seen, "push_id", "left_anti")) as new:
+            seen = log.read(named(days))
+            with cached(price_updates(usable).join(seen, ["push_id", "site_id", "fuel"], "left_anti")) as new:
                 for table in live_tables:
                     table.update(Arrivals(new, days, log, batch))
                 # The log comes last: until it has the batch, a repeat finds the same updates new.
@@ -93,7 +95,7 @@ def start_updates(
     return start(warehouse, "pushes", parse_pushes(pushes), store, every)
 
 
-def _quarantine(quarantine: Table, unusable: DataFrame, batch: Batch) -> None:
+def _quarantine(quarantine: Table, unusable: DataFrame, first_arrival_us: int, batch: Batch) -> None:
     # Copies share their arrival time, which lets Parquet statistics skip the older messages.
-    recent = quarantine.read().where(F.col("received_at") >= unusable.select(F.min("received_at")).scalar())
-    quarantine.append(unusable.dropDuplicates(["push_id"]).join(recent, "push_id", "left_anti"), batch)
+    recent = quarantine.read().where(F.col("received_at") >= F.timestamp_micros(F.lit(first_arrival_us)))
+    quarantine.append(unusable.distinct().join(recent, "push_id", "left_anti"), batch)
