@@ -30,7 +30,7 @@ def to_price(column: str) -> Column:
     return F.expr(f"""
         CASE WHEN {column} = '{NO_PRICE}' THEN NULL
              WHEN {column} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
-             WHEN {column} RLIKE r'{_NUMBER}' THEN if(abs(try_cast({column} AS DOUBLE)) < 1e-4, 0, {exact})
+             WHEN {column} RLIKE r'{_NUMBER}' THEN if(abs(try_cast({column} AS DOUBLE)) < 1e-4, 0BD, {exact})
         END""")
 
 

@@ -106,7 +106,7 @@ def site_id_collisions(staged: DataFrame) -> DataFrame:
         last.alias("last_retailer"),
     )
     days = listings.groupBy("site_id", "extraction_date").agg(
-        F.sum("count").alias("count"), (first != last).alias("is_shared")
+        F.sum("count").alias("count"), ((first != last) & F.isnotnull("extraction_date")).alias("is_shared")
     )
     usage = days.groupBy("site_id").agg(F.sum("count").alias("row_count"), F.count_if("is_shared").alias("shared_days"))
     return sites.where(F.col("retailer_count") > 1).join(usage, "site_id")

@@ -25,7 +25,7 @@ def feed_path(retailer: Column, day: Column) -> Column:
 
 def with_feed_address(files: DataFrame) -> DataFrame:
     """Add ``retailer`` and ``feed_date`` from ``file_path``. Both are null for a stray path."""
-    day = to_day(F.regexp_extract("file_path", _FEED_PATH, 2))
+    day = to_day(f"regexp_extract(file_path, r'{_FEED_PATH}', 2)")
     retailer = F.when(day.isNotNull(), F.regexp_extract("file_path", _FEED_PATH, 1))
     return files.withColumns({"retailer": retailer, "feed_date": day})
 
