@@ -1,37 +1,39 @@
 """Strict readers for text columns, given by name. Unreadable text gives null, never an error.
 
-Spark's own casts are too forgiving here (they take ``NaN``, ``1d``, tabs, non-ASCII digits and
-``2024-1-5``), so each cast is guarded by the exact shape that it accepts.
+Spark's own casts are too forgiving here: they take ``NaN``, ``1d``, tabs, non-ASCII digits and ``2024-1-5``.
+So each cast is guarded by the characters or the shape that it may see.
 """
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What the raw table holds for a fuel without a price.
 NO_PRICE = "0"
 
-_DIGITS = r" *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
-_PLAIN_NUMBER = rf"\A{_DIGITS} *\z"
-_NUMBER = rf"\A{_DIGITS}(?:[eE][+-]?\d++)? *\z"
+_PLAIN_NUMBER = rf"\A[{digits} .+-]*\z"
+_NUMBER = rf"\A[{digits} .eE+-]*\z"
 _DAY = r"\A(?!0000)\d{4}_\d\d_\d\d\z"
 _FEED_TIME = r"\A(\d\d)/(\d\d)/((?!0000)\d{4}) (\d\d:\d\d:\d\d)\z"
 
 
 def to_coordinate(column: str) -> Column:
     """Degrees as a finite double, without a range check."""
-    number = f"try_cast({column} AS DOUBLE)"
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number} END")
+    number = f"CASE WHEN {column} RLIKE r'{_NUMBER}' THEN try_cast({column} AS DOUBLE) END"
+    # The remainder leaves finite numbers alone and turns an overflow into NaN, with one parse of the text.
+    return F.expr(f"nanvl({number} % double('inf'), NULL)")
 
 
 def to_price(column: str) -> Column:
     """Pence to three places. Only the exact marker means "no price": ``0.0`` is a price of zero."""
-    exact = f"try_cast({column} AS DECIMAL(10, 3))"
     # Rescaling a decimal such as 1e-99999999 takes minutes, so those are recognised as doubles.
     return F.expr(f"""
-        CASE WHEN {column} = '{NO_PRICE}' THEN NULL
-             WHEN {column} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
-             WHEN {column} RLIKE r'{_NUMBER}' THEN if(abs(try_cast({column} AS DOUBLE)) < 1e-4, 0BD, {exact})
-        END""")
+        try_cast(
+            CASE WHEN {column} = '{NO_PRICE}' THEN NULL
+                 WHEN {column} RLIKE r'{_PLAIN_NUMBER}' THEN {column}
+                 WHEN {column} RLIKE r'{_NUMBER}' THEN if(abs(try_cast({column} AS DOUBLE)) < 1e-4, '0', {column})
+            END AS DECIMAL(10, 3))""")
 
 
 def to_day(column: str) -> Column:

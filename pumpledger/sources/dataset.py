@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpledger import schemas
@@ -24,8 +25,8 @@ TABLES = {
     "stored_periods": schemas.PERIODS,
 }
 
-# A single file in this range of bytes is worth parsing on all cores, but has too few row groups for them.
-_UNSPLITTABLE_BYTES = range(2**19, 2**27)
+# Below this size a shuffle costs more than parsing on one core does.
+_WORTH_SPREADING_BYTES = 2**19
 
 
 class Dataset:
@@ -39,12 +40,19 @@ class Dataset:
         return f"{self.path}/{name}.parquet"
 
     def table(self, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        """Read a table. One that is a single modest file is first dealt out to all cores by ``spread_by``."""
+        """Read a table. If its scan would leave most cores idle, it is first dealt out by ``spread_by``."""
         rows = self.spark.read.schema(TABLES[name]).parquet(self.location(name))
-        if spread_by and Folder(self.spark, self.location(name)).file_size() in _UNSPLITTABLE_BYTES:
+        if spread_by and self._has_few_row_groups(name):
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *spread_by)
         return rows
 
+    def _has_few_row_groups(self, name: str) -> bool:
+        """Whether the table is one sizeable file that Spark can split for at most a quarter of the cores."""
+        file = Folder(self.spark, self.location(name))
+        if file.file_size() < _WORTH_SPREADING_BYTES:
+            return False
+        return parquet.read_metadata(file.uri).num_row_groups * 4 <= self.spark.sparkContext.defaultParallelism
+
     @cached_property
     def files(self) -> DataFrame:
         return self.table("feed_files", ["file_path"])

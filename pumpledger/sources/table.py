@@ -27,6 +27,8 @@ Partitions = Callable[[str], bool]
 OPEN, UNDATED = "open", "undated"
 # Folders that may hold rows of any partition.
 _MIXED = ""
+# A page is the least that Parquet can skip, so clustered tables get smaller ones than usual.
+_CLUSTERED_PAGE_ROWS = 1_000
 
 
 def by_day(day: Column) -> Column:
@@ -143,11 +145,12 @@ class Table:
             rows.write.parquet(self._folder.locate(folder))
             return {_MIXED: folder}
 
-        rows = rows.withColumn("part", self.partition)
-        order = ["part", *self._cluster_by]
-        # Either way a large partition is written by many tasks and a small one becomes a single file.
-        spread = rows.repartitionByRange(*order) if self._cluster_by else rows.hint("rebalance", "part")
-        spread.sortWithinPartitions(*order).write.partitionBy("part").parquet(self._folder.locate(folder))
+        # Rebalancing has a large partition written by many tasks, and makes a single file of a small one.
+        spread = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        writer = spread.sortWithinPartitions("part", *self._cluster_by).write.partitionBy("part")
+        if self._cluster_by:
+            writer = writer.option("parquet.page.row.count.limit", _CLUSTERED_PAGE_ROWS)
+        writer.parquet(self._folder.locate(folder))
         written = (name for name in self._folder.names(folder) if name.startswith("part="))
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 
