@@ -1,6 +1,6 @@
 """Conversions between days and instants, in UTC whatever the session's time zone. Columns are given by name."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,3 +24,8 @@ def utc_day(instant: str) -> Column:
 def utc_midnight(day: str) -> Column:
     """00:00 UTC on a date."""
     return F.expr(f"timestamp_seconds(unix_date({day}) * 86400L)")
+
+
+def shifted(day: date, days: int) -> date:
+    """A day moved by ``days``, stopping at the ends of the calendar, which a feed is free to name."""
+    return day + timedelta(min(max(days, (date.min - day).days), (date.max - day).days))

@@ -21,18 +21,18 @@ _FEED_TIME = r"\A(\d\d)/(\d\d)/((?!0000)\d{4}) (\d\d:\d\d:\d\d)\z"
 def to_coordinate(column: str) -> Column:
     """Degrees as a finite double, without a range check."""
     number = f"CASE WHEN {column} RLIKE r'{_NUMBER}' THEN try_cast({column} AS DOUBLE) END"
-    # The remainder leaves finite numbers alone and turns an overflow into NaN, with one parse of the text.
-    return F.expr(f"nanvl({number} % double('inf'), NULL)")
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
 def to_price(column: str) -> Column:
     """Pence to three places. Only the exact marker means "no price": ``0.0`` is a price of zero."""
     # Rescaling a decimal such as 1e-99999999 takes minutes, so those are recognised as doubles.
+    is_tiny = f"abs(try_cast({column} AS DOUBLE)) < 1e-4"
     return F.expr(f"""
         try_cast(
             CASE WHEN {column} = '{NO_PRICE}' THEN NULL
                  WHEN {column} RLIKE r'{_PLAIN_NUMBER}' THEN {column}
-                 WHEN {column} RLIKE r'{_NUMBER}' THEN if(abs(try_cast({column} AS DOUBLE)) < 1e-4, '0', {column})
+                 WHEN {column} RLIKE r'{_NUMBER}' THEN if({is_tiny}, '0', {column})
             END AS DECIMAL(10, 3))""")
 
 

@@ -1,6 +1,6 @@
 """Daily mean prices of each retailer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger.functions.money import decimal_mean, pence_to_pounds
@@ -17,13 +17,17 @@ def site_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_DELIVERY, "site_id").agg(*totals, *counts)
 
 
-def averages_of_totals(totals: DataFrame) -> DataFrame:
-    """The daily averages of any number of :func:`site_totals`."""
+def _averages(totals: DataFrame, station_count: Column) -> DataFrame:
     means = []
     for name in _AVERAGED:
         mean = decimal_mean(F.sum(f"{name}_total"), F.sum(f"{name}_count"))
         means += [mean.cast(MEAN_PENCE).alias(f"avg_{name}_pence"), pence_to_pounds(mean).alias(f"avg_{name}_gbp")]
-    return totals.groupBy(*_DELIVERY).agg(*means, F.count_distinct("site_id").alias("station_count"))
+    return totals.groupBy(*_DELIVERY).agg(*means, station_count.alias("station_count"))
+
+
+def averages_of_totals(totals: DataFrame) -> DataFrame:
+    """The daily averages of any number of :func:`site_totals`."""
+    return _averages(totals, F.count_distinct("site_id"))
 
 
 def daily_averages(rows: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def daily_averages(rows: DataFrame) -> DataFrame:
 
     Every row weighs the same. Pass staged rows to count a rerun twice, or snapshots to count a site once.
     """
-    return averages_of_totals(site_totals(rows))
+    return _averages(site_totals(rows), F.count("site_id"))
 
 
 def newest_and_cheapest_first(averages: DataFrame) -> DataFrame:

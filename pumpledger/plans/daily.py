@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger.plans.ingest import active_retailers, files_of_day, land_responses, load_files
-from pumpledger.plans.maintenance import archived_rows
-from pumpledger.plans.marts import build_marts, gate_marts
+from pumpledger.plans.maintenance import all_raw_rows
+from pumpledger.plans.marts import build_marts, gate_marts, refresh_ledger
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.sources.table import Batch
 
@@ -42,8 +42,7 @@ class DailyRun:
         """Do whatever is left, and tell whether the checks passed. Bad feeds and failed checks undo nothing."""
         self.land()
         self.load()
-        raw = self.warehouse.raw.read().unionByName(archived_rows(self.warehouse))
-        build_marts(self.warehouse, raw, self.run_date, self.run_id)
+        self.build()
         return gate_marts(self.warehouse, self.run_id)
 
     def land(self) -> None:
@@ -59,6 +58,12 @@ class DailyRun:
             files = files_of_day(self.warehouse, self.retailers, self.run_date)
             load_files(self.warehouse, files, self.loaded_at, self.batch)
 
+    def build(self) -> None:
+        """Merge and rebuild the marts, and refresh the ledger if the warehouse keeps one."""
+        build_marts(self.warehouse, all_raw_rows(self.warehouse), self.run_date, self.run_id)
+        if self.warehouse.ledger.exists():
+            refresh_ledger(self.warehouse, self.run_date)
+
     def finished_steps(self) -> list[str]:
         """The steps of this run that are stored."""
         last_written = {

@@ -20,7 +20,8 @@ _ARCHIVER = "archive"
 
 def _archive(warehouse: Warehouse, move: int) -> Table:
     """The long-term table, in which the rows of each move form one partition."""
-    return Table(warehouse.spark, f"{warehouse.path}/archive", RAW, F.lit(str(move)), ["extracted_date", "brand", "site_id"])
+    order = ["extracted_date", "brand", "site_id"]
+    return Table(warehouse.spark, f"{warehouse.path}/archive", RAW, F.lit(str(move)), order)
 
 
 def archived_rows(warehouse: Warehouse) -> DataFrame:
@@ -29,6 +30,11 @@ def archived_rows(warehouse: Warehouse) -> DataFrame:
     return _archive(warehouse, last_move).read(lambda name: int(name) <= last_move)
 
 
+def all_raw_rows(warehouse: Warehouse) -> DataFrame:
+    """Every row ever loaded, live or archived."""
+    return warehouse.raw.read().unionByName(archived_rows(warehouse))
+
+
 def archive_old_rows(warehouse: Warehouse, run_date: date, keep_days: int = 30) -> None:
     """Move the raw rows of days more than ``keep_days`` before ``run_date`` to the archive.
 

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,10 @@ from pumpledger.models.history import current_prices, price_periods
 from pumpledger.models.staging import daily_snapshots, flag_suspicious, stage_prices
 from pumpledger.models.stations import station_dimension
 from pumpledger.operators.merge import newer_than, upsert
+from pumpledger.plans.maintenance import archived_rows
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.quality.checks import mart_checks, run_checks
-from pumpledger.session import cached
+from pumpledger.session import cached, side_by_side
 from pumpledger.sources.table import Batch, Table
 
 STAGED_VIEW, AUDIT_VIEW = "staged_prices", "audited_prices"
@@ -86,13 +85,15 @@ def build_marts(warehouse: Warehouse, raw: DataFrame, run_date: date, run_id: st
     def averages() -> None:
         warehouse.daily_averages.replace(daily_averages(staged), batch=batch)
 
-    with ThreadPoolExecutor() as pool:
-        builds = [
-            pool.submit(inheritable_thread_target(warehouse.spark)(build))
-            for build in (periods_then_current_prices, stations, averages)
-        ]
-    if failures := [build.exception() for build in builds if build.exception()]:
-        raise ExceptionGroup(f"Some marts of run {batch.writer} were not built", failures)
+    side_by_side(warehouse.spark, periods_then_current_prices, stations, averages)
+
+
+def refresh_ledger(warehouse: Warehouse, run_date: date) -> None:
+    """Bring the ledger up to ``run_date`` with the raw rows appended since its last refresh, of any days."""
+    new = warehouse.raw.unseen_by(warehouse.ledger.table)
+    rows = new.rows if new.seen_version else new.rows.unionByName(archived_rows(warehouse))
+    # Even without new rows, another run date opens and closes periods.
+    warehouse.ledger.refresh(stage_prices(rows), run_date, new.batch if new.partitions else None)
 
 
 def gate_marts(warehouse: Warehouse, run_id: str) -> bool:

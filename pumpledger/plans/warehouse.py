@@ -9,16 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pumpledger import schemas
+from pumpledger.functions.calendar import utc_day
 from pumpledger.plans.ledger import PriceLedger
 from pumpledger.sources.folder import Folder
 from pumpledger.sources.landing import LandingFolder
 from pumpledger.sources.raw import RawTable
-from pumpledger.sources.table import Table, by_month
+from pumpledger.sources.table import Table, by_day, by_month
 
 
 class Warehouse:
     """Names the tables under ``path``. None exists until a job writes it."""
 
+    TABLES = (
+        "raw",
+        "stations",
+        "periods",
+        "current_prices",
+        "daily_averages",
+        "price_updates",
+        "failed_fetches",
+        "rejected_feeds",
+        "rejected_pushes",
+        "check_results",
+    )
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -26,6 +40,10 @@ class Warehouse:
     def table(self, name: str, schema: StructType, partition: Column | None = None) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema, partition)
 
+    def tables(self) -> dict[str, Table]:
+        """The standard tables, by name."""
+        return {name: getattr(self, name) for name in self.TABLES}
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the table ``name``, in the place of what it held, and read them back."""
         table = self.table(name, rows.schema)
@@ -62,6 +80,11 @@ class Warehouse:
     def daily_averages(self) -> Table:
         return self.table("daily_averages", schemas.DAILY_AVERAGES, by_month(F.col("extraction_date")))
 
+    @cached_property
+    def price_updates(self) -> Table:
+        """The log of real-time updates: each once, laid out by the day of the change."""
+        return self.table("price_updates", schemas.PRICE_UPDATES, by_day(utc_day("changed_at")))
+
     @cached_property
     def failed_fetches(self) -> Table:
         return self.table("quarantine/failed_fetches", schemas.FAILED_FETCHES)
@@ -70,6 +93,10 @@ class Warehouse:
     def rejected_feeds(self) -> Table:
         return self.table("quarantine/rejected_feeds", schemas.REJECTED_FEEDS)
 
+    @cached_property
+    def rejected_pushes(self) -> Table:
+        return self.table("quarantine/rejected_pushes", schemas.REJECTED_PUSHES)
+
     @cached_property
     def check_results(self) -> Table:
         return self.table("check_results", schemas.CHECK_RESULTS)

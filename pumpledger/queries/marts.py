@@ -13,8 +13,8 @@ from pumpledger.plans import marts
 from pumpledger.plans.daily import DailyRun
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.queries.workspace import at_utc, new_warehouse
-from pumpledger.schemas import PENCE_PRICES
-from pumpledger.session import materialize
+from pumpledger.schemas import BIGINT, DAY, PENCE_PRICES, TEXT, schema
+from pumpledger.session import materialize, no_rows, side_by_side
 from pumpledger.sources.dataset import Dataset
 
 
@@ -116,8 +116,12 @@ def build_marts(spark: SparkSession, data_dir: str, run_date: date | None = None
 def _running_warehouse(data: Dataset) -> Warehouse:
     """A warehouse as it stands before a daily run: raw rows, dimension and history."""
     warehouse = new_warehouse(data, raw="raw_prices")
-    marts.merge_stations(warehouse.stations, data.staged)
-    marts.merge_periods(warehouse.periods, data.staged, data.run_date)
+    staged = data.staged
+    side_by_side(
+        data.spark,
+        lambda: marts.merge_stations(warehouse.stations, staged),
+        lambda: marts.merge_periods(warehouse.periods, staged, data.run_date),
+    )
     return warehouse
 
 
@@ -146,7 +150,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     warehouse, days = _running_warehouse(data), _fetch_dates(data)
-    sizes = spark.createDataFrame([], "run_date date, dataset string, row_count long").limit(0)
+    sizes = no_rows(spark, schema(run_date=DAY, dataset=TEXT, row_count=BIGINT))
     for day in days:
         if day == days[-1]:
             broken_off = _run_of(data, warehouse, day)

@@ -44,11 +44,11 @@ def stream_daily_brand_averages(spark: SparkSession, data_dir: str) -> DataFrame
     return _after_raw_stream(Dataset(spark, data_dir), marts.start_averages).daily_averages.read()
 
 
-def _stream_pushes(data: Dataset, warehouse: Warehouse, *live_tables: pushes.LiveTable) -> None:
-    replay(data.table("feed_pushes"), "received_at", lambda stream: pushes.start_updates(warehouse, stream, live_tables))
+def _stream_pushes(data: Dataset, warehouse: Warehouse, *tables: live.LiveTable) -> None:
+    replay(data.table("feed_pushes"), "received_at", lambda stream: pushes.start_updates(warehouse, stream, tables))
 
 
-def _live_table(data: Dataset, kind: Callable[..., pushes.LiveTable], *settings: object) -> DataFrame:
+def _live_table(data: Dataset, kind: Callable[..., live.LiveTable], *settings: object) -> DataFrame:
     warehouse = new_warehouse(data)
     kept = kind(warehouse, *settings)
     _stream_pushes(data, warehouse, kept)
@@ -60,7 +60,7 @@ def stream_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = new_warehouse(data)
     _stream_pushes(data, warehouse)
-    return pushes.update_log(warehouse).read()
+    return warehouse.price_updates.read()
 
 
 def stream_live_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,6 +22,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even if that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default encoding of timestamps has no statistics, so a filter on load time couldn't skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams and iterative jobs repeat their plans, and these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -57,6 +65,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
+    return spark.range(1).selectExpr(*nulls).where("false")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -82,3 +96,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Submit independent jobs together. Each runs to its end, and then all failures are raised as a group."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    if failures := [step.exception() for step in running if step.exception()]:
+        raise ExceptionGroup(f"{len(failures)} of {len(steps)} steps failed: {failures[0]}", failures)

@@ -59,7 +59,7 @@ class Dataset:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.table("raw_prices", ["brand", "extracted_date"])
+        return self.table("raw_prices", ["site_id"])
 
     @cached_property
     def staged(self) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pumpledger.session import no_rows
 from pumpledger.sources.folder import Folder
 
 Partitions = Callable[[str], bool]
@@ -27,6 +28,8 @@ Partitions = Callable[[str], bool]
 OPEN, UNDATED = "open", "undated"
 # Folders that may hold rows of any partition.
 _MIXED = ""
+# The writer under which a table notes the version of the table that it follows.
+_FOLLOWED = "followed-table"
 # A page is the least that Parquet can skip, so clustered tables get smaller ones than usual.
 _CLUSTERED_PAGE_ROWS = 1_000
 
@@ -62,10 +65,23 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class Appended(NamedTuple):
+    """The ``rows`` appended to a table after ``seen_version``, and the names of their ``partitions``.
+
+    Storing the outcome under ``batch`` marks them as seen, in the same commit.
+    """
+
+    rows: DataFrame
+    partitions: frozenset[str]
+    seen_version: int
+    batch: Batch
+
+
 @dataclass
 class _Version:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
+    appended: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
 
@@ -101,15 +117,23 @@ class Table:
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batch(batch.writer) >= batch.number
 
-    def read(self, partitions: Partitions = _all) -> DataFrame:
+    def read(self, partitions: Partitions = _all, version: int | None = None) -> DataFrame:
         """At least the rows of ``partitions``: adopted files are always read, so callers still filter."""
-        stored = self._current().folders
-        folders = [folder for name in stored if name == _MIXED or partitions(name) for folder in stored[name]]
-        if not folders:
-            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema)
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        locations = (self._folder.locate(folder) if folder.startswith("data/") else folder for folder in folders)
-        return self.spark.read.schema(self.schema).parquet(*locations, recursiveFileLookup=True)
+        stored = (self._current() if version is None else self._version(version)).folders
+        return self._scan(folder for name in stored if name == _MIXED or partitions(name) for folder in stored[name])
+
+    def unseen_by(self, follower: Table) -> Appended:
+        """What was appended since ``follower`` was last brought up to date from this table; at first, all of it.
+
+        Unlike a high-water mark on a time column, this misses no late row and reads no old one.
+        """
+        current, seen = self._current(), max(follower.last_batch(_FOLLOWED), 0)
+        if seen:
+            versions = map(self._version, range(seen + 1, current.number + 1))
+            added = {folder: name for version in versions for name, folder in version.appended.items()}
+        else:
+            added = {folder: name for name, folders in current.folders.items() for folder in folders}
+        return Appended(self._scan(added), frozenset(added.values()), seen, Batch(_FOLLOWED, current.number))
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that ``rows`` belong to. There are no more of them than days in the calendar."""
@@ -117,25 +141,44 @@ class Table:
 
     def create(self, adopt: str | None = None) -> None:
         """Create the table unless it exists: empty, or holding the Parquet data at ``adopt`` uncopied."""
-        current = self._current()
-        if not current.number:
-            self._commit(current, {_MIXED: [Folder(self.spark, adopt).location]} if adopt else {}, None)
+        if not self.exists():
+            self._commit(_Version(1, {_MIXED: [Folder(self.spark, adopt).location]} if adopt else {}))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self._change(rows, lambda name: False, batch)
+        """Add ``rows``, unless the table has ``batch`` already."""
+        self._change(rows, None, batch)
 
     def replace(self, rows: DataFrame, partitions: Partitions = _all, batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of exactly what ``read(partitions)`` gives."""
         self._change(rows, lambda name: name == _MIXED or partitions(name), batch)
 
-    def _change(self, rows: DataFrame, dropped: Partitions, batch: Batch | None) -> None:
+    def consolidate(self, max_folders: int = 16) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
+        if scattered := [name for name, folders in self._current().folders.items() if len(folders) > max_folders]:
+            self.replace(self.read(named(scattered)), named(scattered))
+
+    def retired_folders(self) -> list[str]:
+        """The folders that only earlier versions use. They can go once no reader or follower is behind."""
+        versions = [self._version(number) for number in range(self._current().number + 1)]
+        *earlier, latest = ({folder for held in version.folders.values() for folder in held} for version in versions)
+        return sorted(self._folder.locate(folder) for folder in set().union(*earlier) - latest if _is_own(folder))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        locations = [self._folder.locate(folder) if _is_own(folder) else folder for folder in folders]
+        if not locations:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*locations, recursiveFileLookup=True)
+
+    def _change(self, rows: DataFrame, replaced: Partitions | None, batch: Batch | None) -> None:
         if self.has(batch):
             return
         current = self._current()
-        folders = {name: kept for name, kept in current.folders.items() if not dropped(name)}
-        for name, folder in self._write(rows).items():
+        written = self._write(rows)
+        folders = {name: held for name, held in current.folders.items() if not (replaced and replaced(name))}
+        for name, folder in written.items():
             folders[name] = [*folders.get(name, ()), folder]
-        self._commit(current, folders, batch)
+        batches = {**current.batches, batch.writer: batch.number} if batch else current.batches
+        self._commit(_Version(current.number + 1, folders, {} if replaced else written, batches))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder, and tell where each partition went."""
@@ -162,16 +205,23 @@ class Table:
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        if number > self._known.number:
-            self._known = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+        self._known = self._version(number)
         return self._known
 
-    def _commit(self, current: _Version, folders: dict[str, list[str]], batch: Batch | None) -> None:
-        batches = {**current.batches, batch.writer: batch.number} if batch else current.batches
-        version = _Version(current.number + 1, folders, batches)
+    def _version(self, number: int) -> _Version:
+        if number == self._known.number:
+            return self._known
+        return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
+
+    def _commit(self, version: _Version) -> None:
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._known = version
 
 
+def _is_own(folder: str) -> bool:
+    """Whether the table wrote this folder. Adopted ones are listed by their absolute path."""
+    return folder.startswith("data/")
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012}.json"

@@ -1,26 +1,43 @@
-"""The tables that ``start_updates`` can keep current. Late updates correct what they affect."""
+"""The tables that follow the log of price updates. Late updates correct what they affect.
+
+Each table remembers how far it has read the log, and works out again only the days that new updates touch.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from math import ceil
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.functions.calendar import utc_day
+from pumpledger.functions.calendar import shifted, utc_day
 from pumpledger.models import updates
 from pumpledger.models.stations import station_districts
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, PENCE, PRICE_UPDATES, TEXT, schema
-from pumpledger.sources.table import OPEN, by_day, since
-from pumpledger.streaming.pushes import Arrivals, shifted
+from pumpledger.session import materialize
+from pumpledger.sources.table import OPEN, Appended, Table, by_day, named, since
+
+
+class LiveTable(Protocol):
+    """A stored ``table`` that is derived from the log of price updates."""
+
+    table: Table
+
+    def follow(self, log: Table) -> None:
+        """Take in the updates logged since the last call. Without any, nothing happens."""
 
 
 def _day_of(instant: str) -> Column:
     return by_day(utc_day(instant))
 
 
+def _days_changed(new: Appended) -> list[date]:
+    return [date.fromisoformat(name) for name in new.partitions]
+
+
 def _whole_days(span: timedelta) -> int:
     return ceil(span / timedelta(days=1))
 
@@ -35,9 +52,11 @@ class PriceBoard:
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table("live_prices", self.SCHEMA)
 
-    def update(self, arrivals: Arrivals) -> None:
-        new = arrivals.new.withColumn("update_count", F.lit(1)).select(*self.SCHEMA.names)
-        self.table.replace(updates.live_prices(self.table.read().unionByName(new)), batch=arrivals.batch)
+    def follow(self, log: Table) -> None:
+        new = log.unseen_by(self.table)
+        if new.partitions:
+            counted = new.rows.withColumn("update_count", F.lit(1)).select(*self.SCHEMA.names)
+            self.table.replace(updates.live_prices(self.table.read().unionByName(counted)), batch=new.batch)
 
 
 class HourlyPrices:
@@ -59,11 +78,14 @@ class HourlyPrices:
         self.late = warehouse.table("quarantine/late_updates", PRICE_UPDATES)
         self._is_late = updates.is_late(patience)
 
-    def update(self, arrivals: Arrivals) -> None:
-        days = arrivals.partitions()
-        on_time = arrivals.with_logged(days).where(~self._is_late)
-        self.table.replace(updates.hourly_prices(on_time), days, arrivals.batch)
-        self.late.append(arrivals.new.where(self._is_late), arrivals.batch)
+    def follow(self, log: Table) -> None:
+        new = log.unseen_by(self.table)
+        if new.partitions:
+            days = named(new.partitions)
+            self.table.replace(updates.hourly_prices(log.read(days).where(~self._is_late)), days, new.batch)
+        new = log.unseen_by(self.late)
+        if new.partitions:
+            self.late.append(new.rows.where(self._is_late), new.batch)
 
 
 class PriceJumps:
@@ -73,12 +95,9 @@ class PriceJumps:
     micro-batch needs only those last updates and the days from its earliest change on.
     """
 
-    SCHEMA = schema(
-        site_id=TEXT, fuel=TEXT, push_id=BIGINT, changed_at=INSTANT, old_price=PENCE, new_price=PENCE, change_pence=PENCE
-    )
-    _STEPS = schema(
-        site_id=TEXT, fuel=TEXT, changed_at=INSTANT, push_id=BIGINT, price=PENCE, old_price=PENCE, is_last=BOOLEAN
-    )
+    _UPDATE = schema(site_id=TEXT, fuel=TEXT, push_id=BIGINT, changed_at=INSTANT)
+    _STEPS = schema(_UPDATE, price=PENCE, old_price=PENCE, is_last=BOOLEAN)
+    SCHEMA = schema(_UPDATE, old_price=PENCE, new_price=PENCE, change_pence=PENCE)
 
     def __init__(self, warehouse: Warehouse, min_pence: float = 5):
         day = _day_of("changed_at")
@@ -86,12 +105,16 @@ class PriceJumps:
         self._steps = warehouse.table("price_steps", self._STEPS, F.when(F.col("is_last"), OPEN).otherwise(day))
         self._min_pence = min_pence
 
-    def update(self, arrivals: Arrivals) -> None:
-        first_day = min(arrivals.days)
-        days = since(first_day)
-        self._steps.replace(updates.price_steps(self._steps.read(days), arrivals.new), days, arrivals.batch)
-        steps = self._steps.read(days).where(utc_day("changed_at") >= first_day)
-        self.table.replace(updates.price_jumps(steps, self._min_pence), days, arrivals.batch)
+    def follow(self, log: Table) -> None:
+        new = log.unseen_by(self._steps)
+        if new.partitions:
+            days = since(min(_days_changed(new)))
+            self._steps.replace(updates.price_steps(self._steps.read(days), new.rows), days, new.batch)
+        new = log.unseen_by(self.table)
+        if new.partitions:
+            first_day = min(_days_changed(new))
+            steps = self._steps.read(since(first_day)).where(utc_day("changed_at") >= first_day)
+            self.table.replace(updates.price_jumps(steps, self._min_pence), since(first_day), new.batch)
 
 
 class RepricingWaves:
@@ -105,24 +128,27 @@ class RepricingWaves:
         self.table = warehouse.table("repricing_waves", self.SCHEMA, _day_of("wave_end"))
         self._quiet = quiet
 
-    def update(self, arrivals: Arrivals) -> None:
+    def follow(self, log: Table) -> None:
         """Work out again every wave that ends late enough to be extended, from its first update on."""
-        days = since(shifted(min(arrivals.days), -_whole_days(self._quiet)))
-        reopened = self.table.read(days).select("retailer", F.col("wave_start").alias("changed_at"))
-        starts = reopened.unionByName(arrivals.new.select(*reopened.columns))
-        first_day = starts.select(F.min(utc_day("changed_at"))).first()[0]
-        if first_day is None:
+        new = log.unseen_by(self.table)
+        if not new.partitions:
             return
+        first_changed = min(_days_changed(new))
+        days = since(shifted(first_changed, -_whole_days(self._quiet)))
+        reopened = self.table.read(days).select("retailer", F.col("wave_start").alias("changed_at"))
+        first_day = reopened.select(F.least(F.min(utc_day("changed_at")), F.lit(first_changed))).first()[0]
+
+        starts = reopened.unionByName(new.rows.select(*reopened.columns))
         restarts = starts.groupBy("retailer").agg(F.min("changed_at").alias("restart"))
-        recent = arrivals.with_logged(since(first_day)).join(restarts, "retailer")
-        affected = recent.where(F.col("changed_at") >= F.col("restart"))
-        self.table.replace(updates.repricing_waves(affected, self._quiet), days, arrivals.batch)
+        affected = log.read(since(first_day)).join(restarts, "retailer").where("changed_at >= restart")
+        self.table.replace(updates.repricing_waves(affected, self._quiet), days, new.batch)
 
 
 class UndercutAlerts:
     """Alerts on updates that a rival in the district undercut ``within`` a time.
 
-    An alert is written by the micro-batch that brings the second of its two updates, and so only once.
+    An alert is written when the second of its two updates is logged, and so only once. Districts are those
+    that ``stations`` gives when the job starts.
     """
 
     SCHEMA = schema(
@@ -140,9 +166,15 @@ class UndercutAlerts:
 
     def __init__(self, warehouse: Warehouse, stations: DataFrame, within: timedelta = timedelta(hours=2)):
         self.table = warehouse.table("undercut_alerts", self.SCHEMA)
-        self._districts = station_districts(stations)
+        self._districts = materialize(station_districts(stations))
         self._within = within
 
-    def update(self, arrivals: Arrivals) -> None:
-        nearby = arrivals.with_logged(arrivals.partitions(_whole_days(self._within)))
-        self.table.append(updates.undercuts(nearby.join(self._districts, "site_id"), self._within), arrivals.batch)
+    def follow(self, log: Table) -> None:
+        new = log.unseen_by(self.table)
+        if not new.partitions:
+            return
+        margin = _whole_days(self._within)
+        nearby = named(shifted(day, shift) for day in _days_changed(new) for shift in range(-margin, margin + 1))
+        earlier = log.read(nearby, new.seen_version).withColumn("is_new", F.lit(False))
+        placed = earlier.unionByName(new.rows.withColumn("is_new", F.lit(True))).join(self._districts, "site_id")
+        self.table.append(updates.undercuts(placed, self._within), new.batch)

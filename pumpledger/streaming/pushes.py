@@ -1,11 +1,10 @@
-"""Turning a stream of push messages into a log of price updates, from which live tables are kept."""
+"""Turning a stream of push messages into a log of price updates, which the live tables follow."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
-from typing import Protocol
+from collections.abc import Collection, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,89 +12,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pumpledger.functions.calendar import utc_day
 from pumpledger.plans.warehouse import Warehouse
-from pumpledger.schemas import FEED_PUSHES, PRICE_UPDATES, TEXT, schema
-from pumpledger.session import cached
+from pumpledger.session import cached, side_by_side
 from pumpledger.sources.pushes import parse_pushes, price_updates
-from pumpledger.sources.table import Batch, Partitions, Table, by_day, named
+from pumpledger.sources.table import Batch, Table, named
+from pumpledger.streaming.live import LiveTable
 from pumpledger.streaming.runner import start
 
 
-def update_log(warehouse: Warehouse) -> Table:
-    """Every price update once, laid out by the day of the change."""
-    return warehouse.table("price_updates", PRICE_UPDATES, by_day(utc_day("changed_at")))
-
-
-def rejected_pushes(warehouse: Warehouse) -> Table:
-    """Every unusable message once, with the reason."""
-    return warehouse.table("quarantine/rejected_pushes", schema(FEED_PUSHES, reason=TEXT))
-
-
-@dataclass(frozen=True)
-class Arrivals:
-    """The ``new`` updates of a micro-batch, which aren't in the ``log`` yet, and their ``days`` of change."""
-
-    new: DataFrame
-    days: frozenset[date]
-    log: Table
-    batch: Batch
-
-    def partitions(self, margin_days: int = 0) -> Partitions:
-        """The days of change, and those up to ``margin_days`` away."""
-        shifts = range(-margin_days, margin_days + 1)
-        return named(shifted(day, shift) for day in self.days for shift in shifts)
-
-    def with_logged(self, partitions: Partitions) -> DataFrame:
-        """The logged updates of ``partitions`` and the new ones, told apart by ``is_new``."""
-        logged = self.log.read(partitions).withColumn("is_new", F.lit(False))
-        return logged.unionByName(self.new.withColumn("is_new", F.lit(True)))
-
-
-class LiveTable(Protocol):
-    """A stored table that follows the updates."""
-
-    table: Table
-
-    def update(self, arrivals: Arrivals) -> None:
-        """Take in a micro-batch, passing ``arrivals.batch`` on with every write."""
-
-
-def shifted(day: date, days: int) -> date:
-    """A day moved by ``days``, stopping at the ends of the calendar, which a message is free to name."""
-    return day + timedelta(min(max(days, (date.min - day).days), (date.max - day).days))
-
-
 def start_updates(
     warehouse: Warehouse, pushes: DataFrame, live_tables: Sequence[LiveTable] = (), every: str | None = None
 ) -> StreamingQuery:
     """Log the updates of ``pushes``, quarantine unusable messages and keep ``live_tables`` current.
 
-    A redelivery states the same time of change as the original, so however late it comes, looking at that
-    one day of the log is enough to drop it.
+    A live table that joins later, or was left out for a while, catches up from the log.
     """
-    log, quarantine = update_log(warehouse), rejected_pushes(warehouse)
+    spark, log = warehouse.spark, warehouse.price_updates
+
+    def log_and_follow(messages: DataFrame, days: Collection[date], batch: Batch) -> None:
+        _log_updates(log, messages, days, batch)
+        side_by_side(spark, *(partial(table.follow, log) for table in live_tables))
 
     def store(messages: DataFrame, batch: Batch) -> None:
-        if log.has(batch):
-            return
         with cached(messages):
-            usable, unusable = messages.where("reason IS NULL"), messages.where("reason IS NOT NULL")
             day = F.when(F.isnull("reason"), utc_day("last_updated"))
             first_arrivals = dict(messages.groupBy(day).agg(F.min(F.unix_micros("received_at"))).collect())
-            if None in first_arrivals:
-                _quarantine(quarantine, unusable, first_arrivals.pop(None), batch)
-            if not (days := frozenset(first_arrivals)):
-                return
-            seen = log.read(named(days))
-            with cached(price_updates(usable).join(seen, ["push_id", "site_id", "fuel"], "left_anti")) as new:
-                for table in live_tables:
-                    table.update(Arrivals(new, days, log, batch))
-                # The log comes last: until it has the batch, a repeat finds the same updates new.
-                log.append(new, batch)
+            first_unusable = first_arrivals.pop(None, None)
+            side_by_side(
+                spark,
+                partial(log_and_follow, messages, first_arrivals.keys(), batch),
+                partial(_quarantine, warehouse.rejected_pushes, messages, first_unusable, batch),
+            )
 
     return start(warehouse, "pushes", parse_pushes(pushes), store, every)
 
 
-def _quarantine(quarantine: Table, unusable: DataFrame, first_arrival_us: int, batch: Batch) -> None:
-    # Copies share their arrival time, which lets Parquet statistics skip the older messages.
-    recent = quarantine.read().where(F.col("received_at") >= F.timestamp_micros(F.lit(first_arrival_us)))
-    quarantine.append(unusable.distinct().join(recent, "push_id", "left_anti"), batch)
+def _log_updates(log: Table, messages: DataFrame, days: Collection[date], batch: Batch) -> None:
+    """Append the updates that aren't logged yet.
+
+    A redelivery states the same time of change as the original, so however late it comes, looking at that
+    one day of the log is enough to drop it.
+    """
+    if days:
+        logged = log.read(named(days))
+        log.append(price_updates(messages).join(logged, ["push_id", "site_id", "fuel"], "left_anti"), batch)
+
+
+def _quarantine(quarantine: Table, messages: DataFrame, first_arrival_us: int | None, batch: Batch) -> None:
+    """Append the unusable messages, once each. Copies share their arrival time, so older ones needn't be read."""
+    if first_arrival_us is not None:
+        recent = quarantine.read().where(F.col("received_at") >= F.timestamp_micros(F.lit(first_arrival_us)))
+        unusable = messages.where(F.isnotnull("reason")).select(*quarantine.schema.names).distinct()
+        quarantine.append(unusable.join(recent, "push_id", "left_anti"), batch)
