@@ -53,7 +53,8 @@ def forecast_prices(quotes: DataFrame, horizon_days: int = 7, test_days: int = 2
     station's gap from its usual margin closes. Without cases to learn from, the forecast is "no change".
     """
     by_day = Window.partitionBy("site_id").orderBy(F.unix_date(_DAY))
-    series = _e10_series(quotes).withColumn("actual_price", F.max("price").over(by_day.rangeBetween(horizon_days, horizon_days)))
+    price_ahead = F.max("price").over(by_day.rangeBetween(horizon_days, horizon_days))
+    series = _e10_series(quotes).withColumn("actual_price", price_ahead)
     normal_gap = clamp(F.col("gap"), -_NORMAL_GAP, _NORMAL_GAP)
     features = {
         "normal_gap": normal_gap,
@@ -61,8 +62,9 @@ def forecast_prices(quotes: DataFrame, horizon_days: int = 7, test_days: int = 2
         **{name: F.col(name) for name in series.columns if name.startswith("trend_")},
     }
     stored, last_day = _store_cases(series, features, "site_id", _DAY, "price", "actual_price")
+    move = (F.col("actual_price") - F.col("price")).cast("double")
     cases = stored.where(F.col("actual_price").isNotNull()).withColumns(
-        {"forecast_date": F.date_add(_DAY, horizon_days), "label": (F.col("actual_price") - F.col("price")).cast("double")}
+        {"forecast_date": F.date_add(_DAY, horizon_days), "label": move}
     )
     days_to_end = F.datediff(F.lit(last_day), "forecast_date")
     training, test = cases.where(days_to_end >= test_days - 1 + horizon_days), cases.where(days_to_end < test_days)
@@ -71,10 +73,8 @@ def forecast_prices(quotes: DataFrame, horizon_days: int = 7, test_days: int = 2
         scored = test.withColumn("prediction", F.lit(0.0))
     else:
         scored = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False).fit(training).transform(test)
-    predicted = clamp(F.col("price") + F.col("prediction"), LOWEST_PRICE, HIGHEST_PRICE)
-    return scored.select(
-        "site_id", "forecast_date", F.col("price").alias("base_price"), "actual_price", predicted.alias("predicted_price")
-    )
+    predicted = clamp(F.col("price") + F.col("prediction"), LOWEST_PRICE, HIGHEST_PRICE).alias("predicted_price")
+    return scored.select("site_id", "forecast_date", F.col("price").alias("base_price"), "actual_price", predicted)
 
 
 def _log_odds_so_far(changes: Column, cases: Column, earlier: WindowSpec) -> Column:

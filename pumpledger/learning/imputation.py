@@ -8,6 +8,7 @@ from pumpledger.models.quotes import HIGHEST_PRICE, LOWEST_PRICE
 from pumpledger.session import materialize, materialize_measured
 
 _DAY = "extraction_date"
+_PRICES = {"B7": "b7_price", "E10": "actual_e10"}
 # Differences beyond this many pence are typing slips, and are given no more weight than this.
 _LARGEST_EFFECT = 25
 # An effect seen on this many days is believed by half.
@@ -21,41 +22,44 @@ def impute_e10(quotes: DataFrame, test_days: int = 14) -> DataFrame:
     latest day known, the retailer's and the site's. The last two shrink to nothing for those seldom seen.
     E10 quotes of the test days are hidden throughout, and only returned as ``actual_e10`` for scoring.
     """
-    prices = (F.max(F.when(F.col("fuel") == fuel, F.col("price"))) for fuel in ("B7", "E10"))
+    prices = (F.max(F.when(F.col("fuel") == fuel, F.col("price"))).alias(name) for fuel, name in _PRICES.items())
     site_days, measured = materialize_measured(
-        quotes.groupBy("site_id", _DAY, "retailer_brand").agg(*prices).toDF("site_id", _DAY, "retailer", "b7_price", "actual_e10"),
-        last_day=F.max(_DAY),
+        quotes.groupBy("site_id", _DAY, "retailer_brand").agg(*prices), last_day=F.max(_DAY)
     )
     is_test = F.datediff(F.lit(measured["last_day"]), _DAY) < test_days
-    visible_spread = F.when(~is_test, (F.col("actual_e10") - F.col("b7_price")).cast("double"))
-    cases = site_days.where(F.col("b7_price").isNotNull()).withColumn("spread", visible_spread)
-
-    # One row per day, so the window is as long as the calendar.
-    latest_spread = F.last("market_spread", ignorenulls=True).over(Window.partitionBy("fuel").orderBy(_DAY))
-    market = materialize(
-        cases.groupBy(_DAY)
-        .agg(F.first(F.lit("E10")).alias("fuel"), F.avg("spread").alias("market_spread"), F.avg("b7_price").cast("double").alias("market_b7"))
-        .select(_DAY, "market_b7", F.coalesce(latest_spread, F.lit(0.0)).alias("market_spread"))
-    )
-    b7_margin = clamp(F.col("b7_price") - F.col("market_b7"), -_LARGEST_EFFECT, _LARGEST_EFFECT)
-    guessed = cases.join(market, _DAY).withColumn("guess", F.col("market_b7") + b7_margin + F.col("market_spread"))
+    cases = site_days.where(F.isnotnull("b7_price")).withColumn("known_e10", F.when(~is_test, F.col("actual_e10")))
+    guessed = _with_market_guess(cases)
+    retailers, sites = _corrections(guessed.where(F.isnotnull("known_e10")))
 
-    error = clamp(F.col("actual_e10") - F.col("guess"), -_LARGEST_EFFECT, _LARGEST_EFFECT)
-    errors = (
-        guessed.where(F.col("spread").isNotNull())
-        .groupBy("site_id", "retailer")
-        .agg(F.sum(error).alias("error"), F.count("*").alias("days"))
-    )
-    weight = F.sum("days") + _PRIOR_DAYS
-    retailers = errors.groupBy("retailer").agg((F.sum("error") / weight).alias("retailer_effect"))
-    unexplained = F.sum(F.col("error") - F.col("days") * F.col("retailer_effect"))
-    sites = errors.join(retailers, "retailer").groupBy("site_id").agg((unexplained / weight).alias("site_effect"))
-
-    estimate = F.col("guess") + F.col("retailer_effect") + F.col("site_effect")
+    estimate = clamp(F.col("guess") + F.col("retailer_effect") + F.col("site_effect"), LOWEST_PRICE, HIGHEST_PRICE)
     return (
-        guessed.where(F.col("spread").isNull())
-        .join(retailers, "retailer", "left")
+        guessed.where(F.isnull("known_e10"))
+        .join(retailers, "retailer_brand", "left")
         .join(sites, "site_id", "left")
         .fillna(0.0, ["retailer_effect", "site_effect"])
-        .select("site_id", _DAY, "b7_price", "actual_e10", clamp(estimate, LOWEST_PRICE, HIGHEST_PRICE).alias("estimated_e10"))
+        .select("site_id", _DAY, "b7_price", "actual_e10", estimate.alias("estimated_e10"))
+    )
+
+
+def _with_market_guess(cases: DataFrame) -> DataFrame:
+    """Add ``guess``: the B7 price plus the market's spread between the fuels on the latest day that shows one."""
+    days = cases.groupBy(_DAY).agg(
+        F.avg(F.col("known_e10") - F.col("b7_price")).cast("double").alias("spread"),
+        F.avg("b7_price").cast("double").alias("market_b7"),
     )
+    # One row per day, so this window is no longer than the calendar.
+    latest_spread = F.last("spread", ignorenulls=True).over(Window.orderBy(_DAY))
+    market = materialize(days.withColumn("spread", F.coalesce(latest_spread, F.lit(0.0))))
+    b7_margin = clamp(F.col("b7_price") - F.col("market_b7"), -_LARGEST_EFFECT, _LARGEST_EFFECT)
+    return cases.join(market, _DAY).withColumn("guess", F.col("market_b7") + b7_margin + F.col("spread"))
+
+
+def _corrections(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How far each retailer's E10 lies from the guess, and each site's from that again."""
+    error = clamp(F.col("known_e10") - F.col("guess"), -_LARGEST_EFFECT, _LARGEST_EFFECT)
+    errors = known.groupBy("site_id", "retailer_brand").agg(F.sum(error).alias("error"), F.count("*").alias("days"))
+    weight = F.sum("days") + _PRIOR_DAYS
+    retailers = errors.groupBy("retailer_brand").agg((F.sum("error") / weight).alias("retailer_effect"))
+    unexplained = F.sum(F.col("error") - F.col("days") * F.col("retailer_effect"))
+    by_site = errors.join(retailers, "retailer_brand").groupBy("site_id")
+    return retailers, by_site.agg((unexplained / weight).alias("site_effect"))

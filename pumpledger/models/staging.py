@@ -35,7 +35,8 @@ def flag_suspicious(staged: DataFrame, low: float = 100, high: float = 250) -> D
 def dated(staged: DataFrame) -> DataFrame:
     """The rows with a readable feed day."""
     # The generator stops Spark from copying the parsing of the date into the filter.
-    return staged.withColumn("extraction_date", F.expr("explode(array(extraction_date))")).dropna(subset="extraction_date")
+    parsed_once = staged.withColumn("extraction_date", F.expr("explode(array(extraction_date))"))
+    return parsed_once.where("extraction_date IS NOT NULL")
 
 
 def identified(rows: DataFrame) -> DataFrame:

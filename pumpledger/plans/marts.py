@@ -15,7 +15,7 @@ from pumpledger.models.history import current_prices, price_periods
 from pumpledger.models.staging import daily_snapshots, flag_suspicious, stage_prices
 from pumpledger.models.stations import station_dimension
 from pumpledger.operators.merge import newer_than, upsert
-from pumpledger.plans.maintenance import archived_rows
+from pumpledger.plans.maintenance import all_raw_rows, archived_rows
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.quality.checks import mart_checks, run_checks
 from pumpledger.session import cached, side_by_side
@@ -35,6 +35,13 @@ def register_views(raw: DataFrame, **audit_limits: float) -> DataFrame:
     return staged
 
 
+def register_warehouse(warehouse: Warehouse) -> None:
+    """Make the standard tables, the ledger and both views available to SQL, as they stand now."""
+    for name, table in {**warehouse.tables(), "ledger": warehouse.ledger}.items():
+        table.read().createOrReplaceTempView(name)
+    register_views(all_raw_rows(warehouse))
+
+
 def merge_stations(table: Table, staged: DataFrame, batch: Batch | None = None) -> None:
     """Merge the descriptions loaded since the dimension's newest one into it, or build it if there is none."""
     if not table.exists():

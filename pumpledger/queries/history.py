@@ -15,12 +15,14 @@ from pumpledger.plans.marts import merge_periods
 from pumpledger.quality.history import drift
 from pumpledger.queries.workspace import at_utc, new_warehouse
 from pumpledger.reports import timelines
+from pumpledger.schemas import PRICES
 from pumpledger.sources.dataset import Dataset
 
 
 def price_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot beside the previous prices, showing why the history does or doesn't start a run there."""
-    return history.flag_price_changes(Dataset(spark, data_dir).snapshots.drop("retailer_brand", "postcode", "loaded_at_utc"))
+    snapshots = Dataset(spark, data_dir).snapshots
+    return history.flag_price_changes(snapshots.select("site_id", "extraction_date", *PRICES))
 
 
 def price_periods(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:

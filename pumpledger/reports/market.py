@@ -25,7 +25,8 @@ def price_rollup(quotes: DataFrame) -> DataFrame:
     most one counter for each of the 200,001 plausible prices.
     """
     dimensions = list(_ROLLUP_WEIGHTS)
-    placed = quotes.withColumns({"month_start": F.trunc("extraction_date", "month"), "area": area_of(F.col("district"))})
+    month = F.trunc("extraction_date", "month")
+    placed = quotes.withColumns({"month_start": month, "area": area_of(F.col("district"))})
     subsets = [["fuel", *subset] for size in range(4) for subset in combinations(dimensions, size)]
     level = sum(F.grouping(name) * weight for name, weight in _ROLLUP_WEIGHTS.items()).cast("int")
     group = F.struct("fuel", level.alias("rollup_level"), *dimensions).alias("group")
