@@ -29,3 +29,8 @@ def utc_midnight(day: str) -> Column:
 def shifted(day: date, days: int) -> date:
     """A day moved by ``days``, stopping at the ends of the calendar, which a feed is free to name."""
     return day + timedelta(min(max(days, (date.min - day).days), (date.max - day).days))
+
+
+def day_literal(day: date | None) -> Column:
+    """A date as a column. Unlike ``F.lit``, this also takes the early years of a mistyped date."""
+    return F.expr(f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)")

@@ -9,6 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stands for all keys in `quote_numbers`. No closing quote is followed by a letter, so none is taken for an opening one.
+ANY_KEY = r'\w[^"\\]*+'
+
 _STANDARD = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'

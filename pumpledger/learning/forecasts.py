@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pumpledger.functions.calendar import day_literal
 from pumpledger.functions.money import clamp
 from pumpledger.models.quotes import HIGHEST_PRICE, LOWEST_PRICE, market_prices
 from pumpledger.operators.series import trailing_days, with_previous
@@ -66,7 +67,7 @@ def forecast_prices(quotes: DataFrame, horizon_days: int = 7, test_days: int = 2
     cases = stored.where(F.col("actual_price").isNotNull()).withColumns(
         {"forecast_date": F.date_add(_DAY, horizon_days), "label": move}
     )
-    days_to_end = F.datediff(F.lit(last_day), "forecast_date")
+    days_to_end = F.datediff(day_literal(last_day), "forecast_date")
     training, test = cases.where(days_to_end >= test_days - 1 + horizon_days), cases.where(days_to_end < test_days)
 
     if training.where(F.col("label") != 0).select("label").distinct().limit(2).count() < 2:
@@ -125,7 +126,7 @@ def predict_changes(quotes: DataFrame, test_days: int = 14) -> DataFrame:
     features = {name: F.col(name) for name in names} | {f"weekday_{n}": F.col("weekday") == n for n in range(6)}
     stored, last_day = _store_cases(days.join(habits, ["retailer", _DAY], "left"), features, "site_id", _DAY, "label")
     known = stored.where(F.col("label").isNotNull())
-    is_test = F.datediff(F.lit(last_day), _DAY) < test_days
+    is_test = F.datediff(day_literal(last_day), _DAY) < test_days
     training, test = known.where(~is_test), known.where(is_test)
 
     if training.select("label").distinct().count() < 2:

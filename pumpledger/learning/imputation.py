@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpledger.functions.calendar import day_literal
 from pumpledger.functions.money import clamp
 from pumpledger.models.quotes import HIGHEST_PRICE, LOWEST_PRICE
 from pumpledger.session import materialize, materialize_measured
@@ -26,7 +27,7 @@ def impute_e10(quotes: DataFrame, test_days: int = 14) -> DataFrame:
     site_days, measured = materialize_measured(
         quotes.groupBy("site_id", _DAY, "retailer_brand").agg(*prices), last_day=F.max(_DAY)
     )
-    is_test = F.datediff(F.lit(measured["last_day"]), _DAY) < test_days
+    is_test = F.datediff(day_literal(measured["last_day"]), _DAY) < test_days
     cases = site_days.where(F.isnotnull("b7_price")).withColumn("known_e10", F.when(~is_test, F.col("actual_e10")))
     guessed = _with_market_guess(cases)
     retailers, sites = _corrections(guessed.where(F.isnotnull("known_e10")))

@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.functions.calendar import day_literal
 from pumpledger.functions.money import pence_to_pounds
 from pumpledger.operators.series import differs_from_previous, number_runs, with_previous
 from pumpledger.schemas import DESCRIPTION, PENCE_PRICES, PRICES
@@ -35,7 +36,7 @@ def flag_price_changes(snapshots: DataFrame, station: Sequence[str] = SITE) -> D
 
 def period_end(last_day: Column, run_date: date) -> Column:
     """``valid_to`` of a period last seen on ``last_day``."""
-    return F.when(~last_day.eqNullSafe(F.lit(run_date)), last_day)
+    return F.when(~last_day.eqNullSafe(day_literal(run_date)), last_day)
 
 
 def collapse_runs(runs: DataFrame, station: Sequence[str], run_date: date, **extra: Column) -> DataFrame:

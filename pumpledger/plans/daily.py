@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.functions.calendar import day_literal
 from pumpledger.plans.ingest import active_retailers, files_of_day, land_responses, load_files
 from pumpledger.plans.maintenance import all_raw_rows
 from pumpledger.plans.marts import build_marts, gate_marts, refresh_ledger
@@ -48,7 +49,7 @@ class DailyRun:
     def land(self) -> None:
         """Store the day's responses of the active retailers as files."""
         if not self.warehouse.failed_fetches.has(self.batch):
-            of_day = self.responses.where(F.col("target_date") == self.run_date)
+            of_day = self.responses.where(F.col("target_date") == day_literal(self.run_date))
             wanted = of_day.join(active_retailers(self.retailers), "retailer", "left_semi")
             land_responses(self.warehouse, wanted, self.batch)
 

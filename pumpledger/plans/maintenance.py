@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from pumpledger.functions.calendar import day_literal
 from pumpledger.functions.casts import to_day
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.quality.history import repair
@@ -48,7 +49,7 @@ def archive_old_rows(warehouse: Warehouse, run_date: date, keep_days: int = 30)
         return name < cutoff.isoformat()
 
     rows = warehouse.raw.read(expired)
-    is_old = F.coalesce(to_day("extracted_date") < cutoff, F.lit(False))
+    is_old = F.coalesce(to_day("extracted_date") < day_literal(cutoff), F.lit(False))
     _archive(warehouse, move).replace(rows.where(is_old), named([move]))
     warehouse.raw.replace(rows.where(~is_old), expired, Batch(_ARCHIVER, move))
 

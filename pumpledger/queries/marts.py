@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpledger.functions.calendar import day_literal
 from pumpledger.models import averages, history, staging, stations
 from pumpledger.plans import marts
 from pumpledger.plans.daily import DailyRun
@@ -168,5 +169,5 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             "averages": warehouse.daily_averages.read(),
         }
         for name, rows in datasets.items():
-            sizes = sizes.union(rows.agg(F.lit(day), F.lit(name), F.count("*")))
+            sizes = sizes.union(rows.agg(day_literal(day), F.lit(name), F.count("*")))
     return sizes

@@ -126,7 +126,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_all_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices of every fuel grade in the landed files."""
-    return feeds.all_grades(parse_feeds(Dataset(spark, data_dir).files))
+    return feeds.all_grades(Dataset(spark, data_dir).files)
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpledger.functions.calendar import day_literal
 from pumpledger.functions.money import double_mean
 from pumpledger.models.quotes import by_fuel, is_plausible
 from pumpledger.models.staging import identified
@@ -83,7 +84,7 @@ def prices_as_of(periods: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def time_weighted_prices(periods: DataFrame, run_date: date) -> DataFrame:
     """Monthly mean prices of non-overlapping periods, each plausible price weighing the days that it held."""
-    closed = identified(periods).withColumn("valid_to", F.coalesce("valid_to", F.lit(run_date)))
+    closed = identified(periods).withColumn("valid_to", F.coalesce("valid_to", day_literal(run_date)))
     first_month = F.trunc("valid_from", "month")
     later_months = F.months_between(F.trunc("valid_to", "month"), first_month).cast("int")
     days = F.datediff(F.least("valid_to", F.last_day("month_start")), F.greatest("valid_from", "month_start")) + 1

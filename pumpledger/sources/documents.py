@@ -8,6 +8,8 @@ Any field may be missing or of another type. Documents are therefore opened one
 declared schemas: nothing is inferred, and one odd entry can't spoil its neighbours.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +26,22 @@ _STATION = schema(
     location=_LOCATION,
     prices=schema(**dict.fromkeys(FUELS, TEXT)),
 )
-_VALUE_KEYS = ("site_id", "brand", "address", "postcode", *_LOCATION.names, *FUELS)
-# The opening quote of a string that stands where the list or an entry belongs and looks like one.
+VALUE_KEYS = ("site_id", "brand", "address", "postcode", *_LOCATION.names, *FUELS)
+# The opening quote of a string that stands where the list or an entry belongs and looks like one. Such a
+# string gets a prefix, because once parsed it couldn't be told from the real thing.
 _ENCODED_JSON = r'((?:"(?i:stations)"\s*+:|[\[,])\s*+")(?= *+[\[{])'
 
 
-def parse_documents(rows: DataFrame, numbers_as_written: bool = True) -> DataFrame:
+def parse_documents(rows: DataFrame, as_written: Sequence[str] = VALUE_KEYS) -> DataFrame:
     """Add ``last_updated``, ``entries`` (the station list, as JSON texts) and ``reason`` for each ``body``.
 
     ``reason`` is null if there are entries, and else ``malformed``, ``no_stations``, ``not_a_list`` or
-    ``empty``. The list is under the first key that reads ``stations`` in any letter case. With
-    ``numbers_as_written`` the entries hold numbers as strings, which keeps their spelling.
+    ``empty``. The list is under the first key that reads ``stations`` in any letter case. Numbers under the
+    keys ``as_written`` become strings, which keeps their spelling.
     """
     body = F.regexp_replace("body", _ENCODED_JSON, "$1text:")
-    if numbers_as_written:
-        body = quote_numbers(body, _VALUE_KEYS)
+    if as_written:
+        body = quote_numbers(body, as_written)
     opened = (
         rows.withColumn("text", body)
         .withColumn("members", document_members("text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pumpledger.functions.casts import NO_PRICE, day_text, to_day
 from pumpledger.functions.json_text import is_json_value
 from pumpledger.schemas import PRICE_COLUMNS, RAW, REJECTED_FEEDS
-from pumpledger.sources.documents import parse_documents, parse_station
+from pumpledger.sources.documents import VALUE_KEYS, parse_documents, parse_station
 from pumpledger.sources.landing import stays_inside
 from pumpledger.sources.raw import load_time
 
@@ -58,9 +59,9 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_feeds(files: DataFrame, numbers_as_written: bool = True) -> DataFrame:
+def parse_feeds(files: DataFrame, as_written: Sequence[str] = VALUE_KEYS) -> DataFrame:
     """Open feed files (``file_path``, ``body``). A stray path is rejected as ``bad_path`` whatever it holds."""
-    feeds = with_feed_address(parse_documents(files, numbers_as_written))
+    feeds = with_feed_address(parse_documents(files, as_written))
     return feeds.withColumn("reason", F.when(F.col("feed_date").isNull(), "bad_path").otherwise(F.col("reason")))
 
 

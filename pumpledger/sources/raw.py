@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpledger.functions.calendar import day_literal
 from pumpledger.functions.casts import day_text, to_day
 from pumpledger.functions.fields import optional_field
 from pumpledger.schemas import RAW
@@ -44,7 +45,7 @@ class RawTable(Table):
     def for_day(self, day: date) -> DataFrame:
         """One feed day, without opening the folders of the others."""
         rows = self.read(named([day]))
-        return rows.where(F.col("extracted_date") == day_text(F.lit(day)))
+        return rows.where(F.col("extracted_date") == day_text(day_literal(day)))
 
     def for_retailer(self, retailer: str | None) -> DataFrame:
         """One retailer. Parquet's minimum and maximum values skip the files and pages of the others."""

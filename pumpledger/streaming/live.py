@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.functions.calendar import shifted, utc_day
+from pumpledger.functions.calendar import day_literal, shifted, utc_day
 from pumpledger.models import updates
 from pumpledger.models.stations import station_districts
 from pumpledger.plans.warehouse import Warehouse
@@ -113,7 +113,7 @@ class PriceJumps:
         new = log.unseen_by(self.table)
         if new.partitions:
             first_day = min(_days_changed(new))
-            steps = self._steps.read(since(first_day)).where(utc_day("changed_at") >= first_day)
+            steps = self._steps.read(since(first_day)).where(utc_day("changed_at") >= day_literal(first_day))
             self.table.replace(updates.price_jumps(steps, self._min_pence), since(first_day), new.batch)
 
 
@@ -136,7 +136,7 @@ class RepricingWaves:
         first_changed = min(_days_changed(new))
         days = since(shifted(first_changed, -_whole_days(self._quiet)))
         reopened = self.table.read(days).select("retailer", F.col("wave_start").alias("changed_at"))
-        first_day = reopened.select(F.least(F.min(utc_day("changed_at")), F.lit(first_changed))).first()[0]
+        first_day = reopened.select(F.least(F.min(utc_day("changed_at")), day_literal(first_changed))).first()[0]
 
         starts = reopened.unionByName(new.rows.select(*reopened.columns))
         restarts = starts.groupBy("retailer").agg(F.min("changed_at").alias("restart"))
