@@ -19,6 +19,7 @@ from pumpledger.plans.warehouse import Warehouse
 from pumpledger.queries.catalog import all_queries
 from pumpledger.session import build_session
 from pumpledger.sources.database import RawDatabase
+from pumpledger.sources.fetch import fetch_feeds
 from pumpledger.streaming import feeds, live, pushes
 from pumpledger.streaming import marts as streamed_marts
 
@@ -27,6 +28,12 @@ CHECKS_FAILED = 3
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 
+def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Request the feeds of the active retailers, and append every attempt to the table of responses."""
+    retailers = spark.read.schema(schemas.RETAILERS).parquet(options.retailers)
+    fetch_feeds(retailers, options.date).write.mode("append").parquet(options.responses)
+
+
 def daily(spark: SparkSession, options: argparse.Namespace) -> int:
     """Land, load, build and test one day or several. After a stop, the same command resumes."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -50,11 +57,15 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     _present(ingest.load_day(warehouse, retailers, options.date, options.target_date), options)
 
 
+def transfer(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append one day of the raw table to the database at PUMPLEDGER_JDBC_URL."""
+    RawDatabase.from_environment(spark).append(Warehouse(spark, options.warehouse).raw.for_day(options.date))
+
+
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the dimension and the history, and rebuild current prices and daily averages."""
-    warehouse = Warehouse(spark, options.warehouse)
-    raw = RawDatabase.from_environment(spark).read() if options.database else maintenance.all_raw_rows(warehouse)
-    marts.build_marts(warehouse, raw, options.date, options.run_id or uuid4().hex)
+    raw = RawDatabase.from_environment(spark).read() if options.database else None
+    marts.build_marts(Warehouse(spark, options.warehouse), options.date, options.run_id or uuid4().hex, raw)
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -159,9 +170,11 @@ def _arguments() -> dict[str, dict]:
 
 _RESULT = ("--output", "--format", "--preview")
 _COMMANDS: dict[Command, tuple[str, ...]] = {
+    fetch: ("--retailers", "--responses", "--date"),
     daily: ("warehouse", "--responses", "--retailers", "--date", "--days", "--attempt"),
     land: ("warehouse", "--responses"),
     load: ("warehouse", "--retailers", "--date", "--target-date", *_RESULT),
+    transfer: ("warehouse", "--date"),
     build: ("warehouse", "--date", "--run-id", "--database"),
     check: ("warehouse", *_RESULT),
     refresh: ("warehouse", "--date"),

@@ -43,14 +43,11 @@ def impute_e10(quotes: DataFrame, test_days: int = 14) -> DataFrame:
 
 
 def _with_market_guess(cases: DataFrame) -> DataFrame:
-    """Add ``guess``: the B7 price plus the market's spread between the fuels on the latest day that shows one."""
-    days = cases.groupBy(_DAY).agg(
-        F.avg(F.col("known_e10") - F.col("b7_price")).cast("double").alias("spread"),
-        F.avg("b7_price").cast("double").alias("market_b7"),
-    )
-    # One row per day, so this window is no longer than the calendar.
-    latest_spread = F.last("spread", ignorenulls=True).over(Window.orderBy(_DAY))
-    market = materialize(days.withColumn("spread", F.coalesce(latest_spread, F.lit(0.0))))
+    """Add ``guess``: the B7 price plus the market's spread between the fuels on that day, or else the latest."""
+    spread = F.avg(F.col("known_e10") - F.col("b7_price")).cast("double").alias("spread")
+    days = materialize(cases.groupBy(_DAY).agg(spread, F.avg("b7_price").cast("double").alias("market_b7")))
+    latest_spread = days.dropna(subset="spread").select(F.max_by("spread", _DAY)).first()[0]
+    market = days.fillna({"spread": latest_spread or 0.0})
     b7_margin = clamp(F.col("b7_price") - F.col("market_b7"), -_LARGEST_EFFECT, _LARGEST_EFFECT)
     return cases.join(market, _DAY).withColumn("guess", F.col("market_b7") + b7_margin + F.col("spread"))
 

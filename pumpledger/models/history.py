@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from pumpledger.functions.calendar import day_literal
 from pumpledger.functions.money import pence_to_pounds
+from pumpledger.models.staging import SITE
 from pumpledger.operators.series import differs_from_previous, number_runs, with_previous
 from pumpledger.schemas import DESCRIPTION, PENCE_PRICES, PRICES
 
-SITE = ("site_id",)
-
 
 def flag_price_changes(snapshots: DataFrame, station: Sequence[str] = SITE) -> DataFrame:
     """Add the previous snapshot's prices, ``starts_run`` and ``run_number`` by the standard rule.

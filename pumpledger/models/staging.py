@@ -9,6 +9,7 @@ from pumpledger.functions.casts import to_coordinate, to_day, to_price
 from pumpledger.operators.ranking import latest_per_key
 from pumpledger.schemas import PRICES
 
+SITE = ("site_id",)
 # How each raw text column that isn't plain text is read.
 READERS = {
     "latitude": to_coordinate,
@@ -44,8 +45,18 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("site_id").isNotNull())
 
 
-def daily_snapshots(staged: DataFrame, station: Sequence[str] = ("site_id",)) -> DataFrame:
-    """The last loaded row of each station and day, so that reruns correct earlier loads."""
-    columns = ["site_id", "extraction_date", "retailer_brand", "postcode", *PRICES, "loaded_at_utc"]
-    ties = [*PRICES, "retailer_brand", "postcode"]
-    return latest_per_key(dated(staged).select(*columns), [*station, "extraction_date"], "loaded_at_utc", ties)
+def daily_snapshots(staged: DataFrame) -> DataFrame:
+    """The last loaded row of each site and day, so that reruns correct earlier loads."""
+    return _last_loads(staged, SITE, [*PRICES, "retailer_brand", "postcode"]).select(
+        "site_id", "extraction_date", "retailer_brand", "postcode", *PRICES, "loaded_at_utc"
+    )
+
+
+def price_snapshots(staged: DataFrame, station: Sequence[str] = SITE) -> DataFrame:
+    """Just the prices of the daily snapshots. Histories need no more, so they read and shuffle no more."""
+    return _last_loads(staged, station, PRICES)
+
+
+def _last_loads(staged: DataFrame, station: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    keys = [*station, "extraction_date"]
+    return latest_per_key(dated(staged).select(*keys, *columns, "loaded_at_utc"), keys, "loaded_at_utc", columns)

@@ -11,7 +11,9 @@ def newer_than(rows: DataFrame, time: str, target: DataFrame, mark: Column) -> D
 
     A null time never qualifies, and a target without a mark admits nothing.
     """
-    return rows.where(F.col(time) > target.select(F.max(mark)).scalar())
+    # As a literal, the mark reaches Parquet statistics and database queries alike.
+    mark_us = target.select(F.unix_micros(F.max(mark))).first()[0]
+    return rows.where(F.col(time) > F.timestamp_micros(F.lit(mark_us).cast("long")))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

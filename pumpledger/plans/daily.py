@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -10,17 +11,18 @@ from pyspark.sql import functions as F
 
 from pumpledger.functions.calendar import day_literal
 from pumpledger.plans.ingest import active_retailers, files_of_day, land_responses, load_files
-from pumpledger.plans.maintenance import all_raw_rows
 from pumpledger.plans.marts import build_marts, gate_marts, refresh_ledger
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.sources.table import Batch
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DailyRun:
     """One day's work, which can be started again after a stop at any point.
 
-    Each table stores the run's id in the same commit as the run's rows, so the record of finished steps
+    Each table records what it has taken in the same commit as the rows, so the record of finished steps
     can't disagree with the data, and none is repeated. To process a date again on purpose, raise ``attempt``.
     """
 
@@ -41,6 +43,8 @@ class DailyRun:
 
     def run(self) -> bool:
         """Do whatever is left, and tell whether the checks passed. Bad feeds and failed checks undo nothing."""
+        if done := self.finished_steps():
+            log.info("Resuming %s, which has finished: %s", self.run_id, ", ".join(done))
         self.land()
         self.load()
         self.build()
@@ -61,19 +65,21 @@ class DailyRun:
 
     def build(self) -> None:
         """Merge and rebuild the marts, and refresh the ledger if the warehouse keeps one."""
-        build_marts(self.warehouse, all_raw_rows(self.warehouse), self.run_date, self.run_id)
+        build_marts(self.warehouse, self.run_date, self.run_id)
         if self.warehouse.ledger.exists():
             refresh_ledger(self.warehouse, self.run_date)
 
     def finished_steps(self) -> list[str]:
         """The steps of this run that are stored."""
-        last_written = {
-            "land": self.warehouse.failed_fetches,
-            "load": self.warehouse.raw,
-            "stations": self.warehouse.stations,
-            "periods": self.warehouse.periods,
-            "current_prices": self.warehouse.current_prices,
-            "daily_averages": self.warehouse.daily_averages,
-            "checks": self.warehouse.check_results,
+        warehouse = self.warehouse
+        is_loaded = warehouse.raw.has(self.batch)
+        steps = {
+            "land": warehouse.failed_fetches.has(self.batch),
+            "load": is_loaded,
+            "stations": warehouse.stations.has(self.batch),
+            "periods": warehouse.periods.has(self.batch),
+            "current_prices": warehouse.current_prices.has(self.batch),
+            "daily_averages": is_loaded and not warehouse.raw.unseen_by(warehouse.daily_averages).partitions,
+            "checks": warehouse.check_results.has(self.batch),
         }
-        return [step for step, table in last_written.items() if table.has(self.batch)]
+        return [step for step, is_done in steps.items() if is_done]

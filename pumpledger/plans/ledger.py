@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pumpledger.models.history import SITE, collapse_runs, flag_price_changes, period_end
-from pumpledger.models.staging import dated
-from pumpledger.operators.ranking import latest_per_key
+from pumpledger.models.history import collapse_runs, flag_price_changes, period_end
+from pumpledger.models.staging import SITE, price_snapshots
 from pumpledger.schemas import DAY, INSTANT, PERIODS, PRICES, schema
 from pumpledger.session import cached
 from pumpledger.sources.table import OPEN, Batch, Table, by_month, named, since
@@ -47,7 +46,7 @@ class PriceLedger:
         """
         if self.table.has(batch):
             return
-        new = _snapshots(dated(staged))
+        new = price_snapshots(staged)
         if run_date and not self.exists():
             self.table.replace(_periods(new, run_date), batch=batch)
             return
@@ -66,11 +65,6 @@ def _last_sighting() -> Column:
     return F.array_max("sightings.extraction_date")
 
 
-def _snapshots(rows: DataFrame) -> DataFrame:
-    columns = rows.select("site_id", *PRICES, *_SIGHTING.names)
-    return latest_per_key(columns, ["site_id", "extraction_date"], "loaded_at_utc", PRICES)
-
-
 def _periods(snapshots: DataFrame, run_date: date) -> DataFrame:
     sightings = F.collect_list(F.struct(*_SIGHTING.names))
     periods = collapse_runs(flag_price_changes(snapshots), SITE, run_date, sightings=sightings, run=F.col("run_number"))
@@ -88,4 +82,5 @@ def _corrected(stored: DataFrame, new: DataFrame, run_date: date) -> DataFrame:
     prices = (F.col(f"{name}_pence").alias(name) for name in PRICES)
     unfolded = marked.where(is_affected).select("site_id", *prices, F.inline("sightings"))
     unaffected = marked.where(~is_affected).withColumn("valid_to", period_end(_last_sighting(), run_date))
-    return _periods(_snapshots(unfolded.unionByName(new)), run_date).unionByName(unaffected.select(*_STORED.names))
+    recomputed = _periods(price_snapshots(unfolded.unionByName(new)), run_date)
+    return recomputed.unionByName(unaffected.select(*_STORED.names))

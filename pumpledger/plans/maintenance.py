@@ -21,8 +21,7 @@ _ARCHIVER = "archive"
 
 def _archive(warehouse: Warehouse, move: int) -> Table:
     """The long-term table, in which the rows of each move form one partition."""
-    order = ["extracted_date", "brand", "site_id"]
-    return Table(warehouse.spark, f"{warehouse.path}/archive", RAW, F.lit(str(move)), order)
+    return warehouse.table("archive", RAW, str(move))
 
 
 def archived_rows(warehouse: Warehouse) -> DataFrame:

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pumpledger.functions.calendar import utc_midnight
 from pumpledger.models.averages import daily_averages
 from pumpledger.models.history import current_prices, price_periods
-from pumpledger.models.staging import daily_snapshots, flag_suspicious, stage_prices
+from pumpledger.models.staging import flag_suspicious, price_snapshots, stage_prices
 from pumpledger.models.stations import station_dimension
 from pumpledger.operators.merge import newer_than, upsert
 from pumpledger.plans.maintenance import all_raw_rows, archived_rows
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.quality.checks import mart_checks, run_checks
 from pumpledger.session import cached, side_by_side
-from pumpledger.sources.table import Batch, Table
+from pumpledger.sources.raw import in_partitions
+from pumpledger.sources.table import Appended, Batch, Table, by_day, months_of, named
 
 STAGED_VIEW, AUDIT_VIEW = "staged_prices", "audited_prices"
 PERIOD_KEY = ("site_id", "valid_from")
@@ -55,7 +56,7 @@ def merge_stations(table: Table, staged: DataFrame, batch: Batch | None = None)
 def periods_past_mark(stored: DataFrame, staged: DataFrame, run_date: date) -> DataFrame:
     """The periods of the rows loaded after midnight UTC on the history's latest start, seen on their own."""
     recent = newer_than(staged, "loaded_at_utc", stored, utc_midnight("valid_from"))
-    return price_periods(daily_snapshots(recent), run_date)
+    return price_periods(price_snapshots(recent), run_date)
 
 
 def merge_periods(table: Table, staged: DataFrame, run_date: date, batch: Batch | None = None) -> None:
@@ -65,21 +66,39 @@ def merge_periods(table: Table, staged: DataFrame, run_date: date, batch: Batch
     extends or closes an older period and drifts from a rebuild; ``PriceLedger`` doesn't.
     """
     if not table.exists():
-        table.replace(price_periods(daily_snapshots(staged), run_date), batch=batch)
+        table.replace(price_periods(price_snapshots(staged), run_date), batch=batch)
     elif not table.has(batch):
         with cached(periods_past_mark(table.read(), staged, run_date)) as changes:
             months = table.partitions_of(changes)
             table.replace(upsert(table.read(months), changes, PERIOD_KEY), months, batch)
 
 
-def build_marts(warehouse: Warehouse, raw: DataFrame, run_date: date, run_id: str | None = None) -> None:
-    """Register both views and bring the four mart tables up to date with ``raw``.
+def replace_averages(table: Table, recomputed: DataFrame, new: Appended) -> None:
+    """Store the ``recomputed`` averages of the days that have ``new`` rows, keeping those of all other days."""
+    months = months_of(new.partitions)
+    other_days = table.read(months).where(~by_day(F.col("extraction_date")).isin(*new.partitions))
+    table.replace(recomputed.unionByName(other_days), months, new.batch)
+
+
+def refresh_averages(warehouse: Warehouse) -> None:
+    """Make the daily averages equal a full rebuild, by working out again only the days that got new raw rows."""
+    table = warehouse.daily_averages
+    new = warehouse.raw.unseen_by(table)
+    if not new.seen_version:
+        table.replace(daily_averages(stage_prices(all_raw_rows(warehouse))), batch=new.batch)
+    elif new.partitions:
+        rows = warehouse.raw.read(named(new.partitions)).unionByName(archived_rows(warehouse))
+        replace_averages(table, daily_averages(stage_prices(rows.where(in_partitions(new.partitions)))), new)
+
+
+def build_marts(warehouse: Warehouse, run_date: date, run_id: str | None = None, raw: DataFrame | None = None) -> None:
+    """Register both views and bring the four marts up to date with the warehouse's raw rows, or with ``raw``.
 
     Independent tables are built side by side. A failure skips only what depends on it, and is raised once
-    the rest is done. Each table remembers ``run_id`` (by default the date), so a retry does just what is
+    the rest is done. The tables remember ``run_id`` (by default the date), so a retry does just what is
     left; give another id to build the same date again.
     """
-    staged = register_views(raw)
+    staged = register_views(all_raw_rows(warehouse) if raw is None else raw)
     batch = Batch(run_id or str(run_date))
 
     def stations() -> None:
@@ -90,7 +109,10 @@ def build_marts(warehouse: Warehouse, raw: DataFrame, run_date: date, run_id: st
         warehouse.current_prices.replace(current_prices(warehouse.periods.read()), batch=batch)
 
     def averages() -> None:
-        warehouse.daily_averages.replace(daily_averages(staged), batch=batch)
+        if raw is None:
+            refresh_averages(warehouse)
+        else:
+            warehouse.daily_averages.replace(daily_averages(staged), batch=batch)
 
     side_by_side(warehouse.spark, periods_then_current_prices, stations, averages)
 

@@ -37,7 +37,8 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def table(self, name: str, schema: StructType, partition: Column | None = None) -> Table:
+    def table(self, name: str, schema: StructType, partition: Column | str = "") -> Table:
+        """The table in the folder ``name``."""
         return Table(self.spark, f"{self.path}/{name}", schema, partition)
 
     def tables(self) -> dict[str, Table]:

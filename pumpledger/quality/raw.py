@@ -1,5 +1,8 @@
 """Audits of the raw table: what was loaded, when, and how readable it is."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +17,12 @@ from pumpledger.schemas import MEAN_PENCE, PRICES, RAW, RAW_TEXT_LIMITS
 def untypable_rows(raw: DataFrame) -> DataFrame:
     """The raw rows with a value that staging can't read, each with its ``failures``: column to text."""
 
-    def failure(name: str) -> Column:
-        text = F.col(name)
-        is_stated = text != NO_PRICE if name in PRICES else text.isNotNull()
-        return F.when(is_stated & READERS[name](name).isNull(), F.struct(F.lit(name).alias("key"), text.alias("value")))
+    def fails(name: str) -> Column:
+        is_stated = F.col(name) != NO_PRICE if name in PRICES else F.isnotnull(name)
+        return is_stated & READERS[name](name).isNull()
 
-    failures = [failure(name) for name in READERS]
-    failing = raw.where(F.coalesce(*failures).isNotNull())
+    failures = (F.when(fails(name), F.struct(F.lit(name).alias("key"), F.col(name).alias("value"))) for name in READERS)
+    failing = raw.where(reduce(or_, map(fails, READERS)))
     return failing.withColumn("failures", F.map_from_entries(F.array_compact(F.array(*failures))))
 
 

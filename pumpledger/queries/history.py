@@ -9,20 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpledger.models import history
-from pumpledger.models.staging import daily_snapshots
+from pumpledger.models.staging import price_snapshots
 from pumpledger.models.stations import station_versions
 from pumpledger.plans.marts import merge_periods
 from pumpledger.quality.history import drift
 from pumpledger.queries.workspace import at_utc, new_warehouse
 from pumpledger.reports import timelines
-from pumpledger.schemas import PRICES
 from pumpledger.sources.dataset import Dataset
 
 
 def price_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot beside the previous prices, showing why the history does or doesn't start a run there."""
-    snapshots = Dataset(spark, data_dir).snapshots
-    return history.flag_price_changes(snapshots.select("site_id", "extraction_date", *PRICES))
+    return history.flag_price_changes(Dataset(spark, data_dir).prices.drop("loaded_at_utc"))
 
 
 def price_periods(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
@@ -67,31 +65,31 @@ def period_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = new_warehouse(data).periods
     merge_periods(merged, data.staged.where(_loaded_before(data.run_date)), data.run_date - timedelta(1))
     merge_periods(merged, data.staged, data.run_date)
-    return drift(merged.read(), history.price_periods(data.snapshots, data.run_date))
+    return drift(merged.read(), history.price_periods(data.prices, data.run_date))
 
 
 def price_periods_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history whose periods never overlap."""
     data = Dataset(spark, data_dir)
-    return history.null_safe_periods(data.snapshots, data.run_date)
+    return history.null_safe_periods(data.prices, data.run_date)
 
 
 def price_periods_gap_limited(spark: SparkSession, data_dir: str, max_gap_days: int = 3) -> DataFrame:
     """A history that claims no price across a station's long silences."""
     data = Dataset(spark, data_dir)
-    return history.gap_limited_periods(data.snapshots, data.run_date, max_gap_days)
+    return history.gap_limited_periods(data.prices, data.run_date, max_gap_days)
 
 
 def price_periods_by_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history per retailer and site, for retailers that use the same ids."""
     data, station = Dataset(spark, data_dir), ("retailer_brand", "site_id")
-    return history.price_periods(daily_snapshots(data.staged, station), data.run_date, station)
+    return history.price_periods(price_snapshots(data.staged, station), data.run_date, station)
 
 
 def periods_with_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price periods under the owner and name that the station had at the time."""
     data = Dataset(spark, data_dir)
-    periods = history.null_safe_periods(data.snapshots, data.run_date)
+    periods = history.null_safe_periods(data.prices, data.run_date)
     return timelines.periods_by_version(periods, station_versions(data.staged))
 
 
@@ -104,7 +102,7 @@ def prices_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] | None
 def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's monthly mean prices, weighted by the days that each held."""
     data = Dataset(spark, data_dir)
-    return timelines.time_weighted_prices(history.null_safe_periods(data.snapshots, data.run_date), data.run_date)
+    return timelines.time_weighted_prices(history.null_safe_periods(data.prices, data.run_date), data.run_date)
 
 
 def daily_price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

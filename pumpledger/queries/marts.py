@@ -21,13 +21,13 @@ from pumpledger.sources.dataset import Dataset
 
 def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed raw rows, also registered as the view ``staged_prices``."""
-    marts.register_views(Dataset(spark, data_dir).raw)
+    marts.register_views(Dataset(spark, data_dir).table("raw_prices"))
     return spark.table(marts.STAGED_VIEW)
 
 
 def audit_suspicious_prices(spark: SparkSession, data_dir: str, low: float = 100, high: float = 250) -> DataFrame:
     """The staged rows with a flag on unlikely E10 prices, also registered as the view ``audited_prices``."""
-    marts.register_views(Dataset(spark, data_dir).raw, low=low, high=high)
+    marts.register_views(Dataset(spark, data_dir).table("raw_prices"), low=low, high=high)
     return spark.table(marts.AUDIT_VIEW)
 
 
@@ -84,7 +84,7 @@ def daily_brand_averages_deduplicated(spark: SparkSession, data_dir: str) -> Dat
 def export_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the price history with each station's latest description, as one flat table."""
     data = Dataset(spark, data_dir)
-    periods = history.price_periods(data.snapshots, data.run_date)
+    periods = history.price_periods(data.prices, data.run_date)
     return new_warehouse(data).publish("export", history.with_station(periods, stations.station_dimension(data.staged)))
 
 
@@ -92,7 +92,7 @@ def build_marts(spark: SparkSession, data_dir: str, run_date: date | None = None
     """Build both views and all four marts from nothing, and give control totals of each."""
     data = Dataset(spark, data_dir)
     warehouse = new_warehouse(data)
-    marts.build_marts(warehouse, data.raw, run_date or data.run_date)
+    marts.build_marts(warehouse, run_date or data.run_date, raw=data.raw)
 
     def totals(name: str, rows: DataFrame, e10: str | None) -> DataFrame:
         sites = F.count_distinct("site_id") if "site_id" in rows.columns else F.lit(None)

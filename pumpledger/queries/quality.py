@@ -99,7 +99,7 @@ def site_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
     """The prices far from the day's market for their fuel."""
-    return prices.price_outliers(Dataset(spark, data_dir).snapshots, factor)
+    return prices.price_outliers(Dataset(spark, data_dir).prices, factor)
 
 
 def reconcile_pushes_with_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

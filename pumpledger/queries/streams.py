@@ -7,25 +7,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.queries.workspace import new_warehouse, restore_files
+from pumpledger.session import LISTING_TASKS_SETTING, setting
 from pumpledger.sources.dataset import Dataset
 from pumpledger.streaming import feeds, live, marts, pushes
-from pumpledger.streaming.replay import deliveries, replay
+from pumpledger.streaming.replay import Replay
 
 
 def stream_load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the feed files as they land."""
     data = Dataset(spark, data_dir)
     warehouse = new_warehouse(data)
-    for delivery in deliveries(data.table("feed_files"), "landed_at"):
-        restore_files(warehouse, delivery)
-        feeds.start_loading(warehouse).awaitTermination()
+    with setting(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
+        for delivery in Replay(data.table("feed_files"), "landed_at").deliveries():
+            restore_files(warehouse, delivery)
+            feeds.start_loading(warehouse).awaitTermination()
     feeds.load_hidden_files(warehouse)
     return warehouse.raw.read()
 
 
 def _after_raw_stream(data: Dataset, start: Callable[[Warehouse, DataFrame], StreamingQuery]) -> Warehouse:
     warehouse = new_warehouse(data)
-    replay(data.table("raw_prices"), "processed_at", lambda raw: start(warehouse, raw))
+    Replay(data.table("raw_prices"), "processed_at").feed(lambda raw: start(warehouse, raw))
     return warehouse
 
 
@@ -45,7 +47,8 @@ def stream_daily_brand_averages(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _stream_pushes(data: Dataset, warehouse: Warehouse, *tables: live.LiveTable) -> None:
-    replay(data.table("feed_pushes"), "received_at", lambda stream: pushes.start_updates(warehouse, stream, tables))
+    replay = Replay(data.table("feed_pushes"), "received_at")
+    replay.feed(lambda stream: pushes.start_updates(warehouse, stream, tables))
 
 
 def _live_table(data: Dataset, kind: Callable[..., live.LiveTable], *settings: object) -> DataFrame:

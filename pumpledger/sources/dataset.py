@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pumpledger import schemas
 from pumpledger.models.quotes import fuel_quotes
-from pumpledger.models.staging import daily_snapshots, stage_prices
+from pumpledger.models.staging import daily_snapshots, price_snapshots, stage_prices
 from pumpledger.sources.folder import Folder
 from pumpledger.sources.raw import latest_day
 
@@ -27,6 +27,8 @@ TABLES = {
 
 # Below this size a shuffle costs more than parsing on one core does.
 _WORTH_SPREADING_BYTES = 2**19
+# By default Spark cuts a file into pieces no smaller than this.
+_LEAST_SPLIT_BYTES = 2**22
 
 
 class Dataset:
@@ -40,18 +42,21 @@ class Dataset:
         return f"{self.path}/{name}.parquet"
 
     def table(self, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        """Read a table. If its scan would leave most cores idle, it is first dealt out by ``spread_by``."""
+        """Read a table. If its scan would leave most cores idle, it is first dealt out by ``spread_by``.
+
+        Later steps on those columns then need no shuffle of their own. A large table is never treated so.
+        """
         rows = self.spark.read.schema(TABLES[name]).parquet(self.location(name))
-        if spread_by and self._has_few_row_groups(name):
+        if spread_by and self._is_worth_spreading(name):
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *spread_by)
         return rows
 
-    def _has_few_row_groups(self, name: str) -> bool:
-        """Whether the table is one sizeable file that Spark can split for at most a quarter of the cores."""
+    def _is_worth_spreading(self, name: str) -> bool:
+        """Whether the table is one sizeable file that at most two tasks would read."""
         file = Folder(self.spark, self.location(name))
-        if file.file_size() < _WORTH_SPREADING_BYTES:
+        if (size := file.file_size()) < _WORTH_SPREADING_BYTES:
             return False
-        return parquet.read_metadata(file.uri).num_row_groups * 4 <= self.spark.sparkContext.defaultParallelism
+        return size <= 2 * _LEAST_SPLIT_BYTES or parquet.read_metadata(file.uri).num_row_groups <= 2
 
     @cached_property
     def files(self) -> DataFrame:
@@ -69,6 +74,10 @@ class Dataset:
     def snapshots(self) -> DataFrame:
         return daily_snapshots(self.staged)
 
+    @cached_property
+    def prices(self) -> DataFrame:
+        return price_snapshots(self.staged)
+
     def quotes(self, fuels: Sequence[str] = schemas.FUELS) -> DataFrame:
         return fuel_quotes(self.snapshots, fuels)
 

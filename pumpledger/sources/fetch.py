@@ -1,0 +1,62 @@
+"""Fetching the retailers' feeds, from the executors."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Iterator
+from datetime import date
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pumpledger import __version__
+from pumpledger.functions.calendar import day_literal
+from pumpledger.session import materialize
+
+_HEADERS = {"User-Agent": f"pumpledger/{__version__}", "Accept": "application/json"}
+# No answer at all, and the statuses that tell a client to come back later.
+_WORTH_RETRYING = {None, 408, 429, 500, 502, 503, 504}
+
+
+def fetch_feeds(
+    retailers: DataFrame, day: date, retries: int = 3, pause_s: float = 30, timeout_s: float = 20
+) -> DataFrame:
+    """Request each active retailer's ``feed_url``, and return every attempt as a response for ``day``.
+
+    A passing failure is retried after a pause that doubles each time. No failure stops the job: landing
+    judges the responses. They are stored before they are returned, so using them never fetches again.
+    """
+
+    def request(url: str) -> tuple[int | None, bytes | None]:
+        try:
+            with urlopen(Request(url, headers=_HEADERS), timeout=timeout_s) as answer:
+                return answer.status or 200, answer.read()
+        except HTTPError as refusal:
+            return refusal.code, None
+        except (OSError, HTTPException, ValueError):
+            return None, None
+
+    def attempts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for feed in (feed for batch in batches for feed in batch.to_pylist()):
+            for attempt in range(retries + 1):
+                status, body = request(feed["feed_url"])
+                answer = {"http_status": pa.array([status], pa.int32()), "body": pa.array([body], pa.binary())}
+                yield pa.record_batch({"retailer": [feed["retailer"]], "at_us": [time.time_ns() // 1000], **answer})
+                if status not in _WORTH_RETRYING or attempt == retries:
+                    break
+                time.sleep(pause_s * 2**attempt)
+
+    feeds = retailers.where("is_active").repartition(retailers.sparkSession.sparkContext.defaultParallelism, "retailer")
+    responses = feeds.mapInArrow(attempts, "retailer string, at_us long, http_status int, body binary").select(
+        F.xxhash64("retailer", "at_us").alias("response_id"),
+        "retailer",
+        day_literal(day).alias("target_date"),
+        F.timestamp_micros("at_us").alias("fetched_at"),
+        "http_status",
+        F.col("body").cast("string"),
+    )
+    return materialize(responses)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpledger.functions.calendar import day_literal
-from pumpledger.functions.casts import day_text, to_day
+from pumpledger.functions.casts import to_day
 from pumpledger.functions.fields import optional_field
 from pumpledger.schemas import RAW
-from pumpledger.sources.table import Batch, Table, by_day, named
+from pumpledger.sources.table import UNDATED, Batch, Table, by_day, named
 
 
 def load_time(loaded_at: datetime | Column | None) -> Column:
@@ -32,6 +32,12 @@ def latest_day(raw: DataFrame) -> date:
     return days.select(F.max(to_day("extracted_date"))).first()[0] or datetime.now(UTC).date()
 
 
+def in_partitions(names: Collection[str]) -> Column:
+    """Whether a raw row belongs to one of the named days. It compares text, so that Parquet can skip the rest."""
+    on_day = F.col("extracted_date").isin([name.replace("-", "_") for name in names if name != UNDATED])
+    return on_day | to_day("extracted_date").isNull() if UNDATED in names else on_day
+
+
 class RawTable(Table):
     """One folder per feed day, whose files each hold a narrow range of retailers."""
 
@@ -44,8 +50,7 @@ class RawTable(Table):
 
     def for_day(self, day: date) -> DataFrame:
         """One feed day, without opening the folders of the others."""
-        rows = self.read(named([day]))
-        return rows.where(F.col("extracted_date") == day_text(day_literal(day)))
+        return self.read(named([day])).where(in_partitions([day.isoformat()]))
 
     def for_retailer(self, retailer: str | None) -> DataFrame:
         """One retailer. Parquet's minimum and maximum values skip the files and pages of the others."""

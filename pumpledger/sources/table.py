@@ -9,9 +9,11 @@ version that it was made from, and nothing is ever deleted. A table has one writ
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -28,8 +30,6 @@ Partitions = Callable[[str], bool]
 OPEN, UNDATED = "open", "undated"
 # Folders that may hold rows of any partition.
 _MIXED = ""
-# The writer under which a table notes the version of the table that it follows.
-_FOLLOWED = "followed-table"
 # A page is the least that Parquet can skip, so clustered tables get smaller ones than usual.
 _CLUSTERED_PAGE_ROWS = 1_000
 
@@ -54,6 +54,11 @@ def named(names: Iterable[object]) -> Partitions:
     return frozenset(map(str, names)).__contains__
 
 
+def months_of(days: Iterable[str]) -> Partitions:
+    """The monthly partitions that hold the daily ones with these names."""
+    return named(day if day == UNDATED else date.fromisoformat(day).replace(day=1) for day in days)
+
+
 def _all(name: str) -> bool:
     return True
 
@@ -88,8 +93,9 @@ class _Version:
 class Table:
     """A stored table. Until its first write it reads as empty.
 
-    ``partition`` gives each row the name of its partition, so that reads and rewrites can leave the others
-    alone. ``cluster_by`` keeps similar rows of a partition together, so that Parquet statistics skip the rest.
+    ``partition`` names the partition of each row, or as plain text that of all new rows, so that reads and
+    rewrites can leave the others alone. ``cluster_by`` keeps similar rows of a partition together, so that
+    Parquet statistics skip the rest.
     """
 
     def __init__(
@@ -97,7 +103,7 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition: Column | None = None,
+        partition: Column | str = _MIXED,
         cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -105,6 +111,7 @@ class Table:
         self.partition = partition
         self._cluster_by = cluster_by
         self._folder = Folder(spark, path)
+        self._as_writer = f"table-{posixpath.basename(self._folder.location)}"
         self._known = _Version()
 
     def exists(self) -> bool:
@@ -127,13 +134,13 @@ class Table:
 
         Unlike a high-water mark on a time column, this misses no late row and reads no old one.
         """
-        current, seen = self._current(), max(follower.last_batch(_FOLLOWED), 0)
+        current, seen = self._current(), max(follower.last_batch(self._as_writer), 0)
         if seen:
             versions = map(self._version, range(seen + 1, current.number + 1))
             added = {folder: name for version in versions for name, folder in version.appended.items()}
         else:
             added = {folder: name for name, folders in current.folders.items() for folder in folders}
-        return Appended(self._scan(added), frozenset(added.values()), seen, Batch(_FOLLOWED, current.number))
+        return Appended(self._scan(added), frozenset(added.values()), seen, Batch(self._as_writer, current.number))
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that ``rows`` belong to. There are no more of them than days in the calendar."""
@@ -164,10 +171,16 @@ class Table:
         return sorted(self._folder.locate(folder) for folder in set().union(*earlier) - latest if _is_own(folder))
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        locations = [self._folder.locate(folder) if _is_own(folder) else folder for folder in folders]
-        if not locations:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*locations, recursiveFileLookup=True)
+        own, adopted = [], []
+        for folder in folders:
+            if _is_own(folder):
+                own.append(self._folder.locate(folder))
+            else:
+                adopted.append(folder)
+        # Scanned together with many small files, a large adopted one wouldn't be split.
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        scans = [reader.parquet(*locations) for locations in (own, adopted) if locations]
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, self.schema)
 
     def _change(self, rows: DataFrame, replaced: Partitions | None, batch: Batch | None) -> None:
         if self.has(batch):
@@ -184,9 +197,9 @@ class Table:
         """Write rows to a new folder, and tell where each partition went."""
         folder = f"data/{uuid4().hex}"
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if self.partition is None:
+        if isinstance(self.partition, str):
             rows.write.parquet(self._folder.locate(folder))
-            return {_MIXED: folder}
+            return {self.partition: folder}
 
         # Rebalancing has a large partition written by many tasks, and makes a single file of a small one.
         spread = rows.withColumn("part", self.partition).hint("rebalance", "part")

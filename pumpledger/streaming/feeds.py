@@ -20,7 +20,8 @@ def start_loading(warehouse: Warehouse, every: str | None = None) -> StreamingQu
     """Append each new file of the landing folder to the raw table once, or quarantine it."""
 
     def store(files: DataFrame, batch: Batch) -> None:
-        load_files(warehouse, files, batch=batch)
+        # Spark gives a task only a few dozen files however small, and each task would write files of its own.
+        load_files(warehouse, files.coalesce(warehouse.spark.sparkContext.defaultParallelism), batch=batch)
 
     return start(warehouse, "feeds", warehouse.landing.read_stream(), store, every)
 

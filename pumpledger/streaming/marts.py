@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pumpledger.models.averages import averages_of_totals, site_totals
 from pumpledger.models.staging import stage_prices
 from pumpledger.models.stations import descriptions, latest_descriptions
+from pumpledger.plans.marts import replace_averages
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.sources.table import Batch, by_day, named
 from pumpledger.streaming.runner import start
@@ -36,16 +37,11 @@ def start_ledger(warehouse: Warehouse, raw: DataFrame, every: str | None = None)
 def start_averages(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Maintain the daily averages from stored totals per site, which keep the station counts exact."""
     staged = stage_prices(raw).select("extraction_date", "retailer_brand", "site_id", "price_e10", "price_b7")
-    day = by_day(F.col("extraction_date"))
-    totals = warehouse.table("site_totals", site_totals(staged).schema, day)
-    averages = warehouse.daily_averages
+    totals = warehouse.table("site_totals", site_totals(staged).schema, by_day(F.col("extraction_date")))
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        touched = rows.select(day, averages.partition).distinct().collect()
-        days, months = {name for name, _ in touched}, {name for _, name in touched}
         totals.append(site_totals(rows), batch)
-        other_days = averages.read(named(months)).where(~day.isin(days))
-        recomputed = averages_of_totals(totals.read(named(days)))
-        averages.replace(recomputed.unionByName(other_days), named(months), batch)
+        new = totals.unseen_by(warehouse.daily_averages)
+        replace_averages(warehouse.daily_averages, averages_of_totals(totals.read(named(new.partitions))), new)
 
     return start(warehouse, "averages", staged, store, every)

@@ -1,6 +1,6 @@
 """Replaying a stored table through a streaming job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +8,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pumpledger.session import work_folder
 
+_LEAST_FILE_ROWS = 2_000
 
-def deliveries(rows: DataFrame, time: str, count: int = 3) -> list[DataFrame]:
-    """Split rows into up to ``count`` parts of similar size in order of ``time``, unknown times last."""
-    micros = F.unix_micros(time)
-    shares = [part / count for part in range(1, count)]
-    bounds = sorted(set(rows.select(F.percentile_approx(micros, shares, 100)).first()[0] or ()))
-    parts = []
-    for bound in bounds:
-        is_due = F.col(time) <= F.timestamp_micros(F.lit(bound))
-        parts.append(rows.where(is_due))
-        rows = rows.where(~is_due | F.col(time).isNull())
-    return [*parts, rows]
-
-
-def replay(rows: DataFrame, time: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Feed ``rows`` to a job in several deliveries. It stops after each and resumes from its checkpoint."""
-    inbox = work_folder(rows.sparkSession, "inbox")
-    for delivery in deliveries(rows, time):
-        delivery.write.mode("append").parquet(inbox)
-        start(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+
+class Replay:
+    """Stored rows as up to ``count`` deliveries of similar size in order of ``time``, unknown times last."""
+
+    def __init__(self, rows: DataFrame, time: str, count: int = 3):
+        shares = [part / count for part in range(1, count)]
+        bounds, size = rows.select(F.percentile_approx(F.unix_micros(time), shares, 100), F.count("*")).first()
+        self._rows, self._time, self._bounds = rows, time, sorted(set(bounds or ()))
+        # A delivery comes as a file per core, so that all of them can read it.
+        self._file_rows = max(size // (count * rows.sparkSession.sparkContext.defaultParallelism), _LEAST_FILE_ROWS)
+
+    def deliveries(self) -> Iterator[DataFrame]:
+        """Every row, in exactly one delivery."""
+        remaining = self._rows
+        for bound in self._bounds:
+            is_due = F.col(self._time) <= F.timestamp_micros(F.lit(bound))
+            yield remaining.where(is_due)
+            remaining = remaining.where(~is_due | F.isnull(self._time))
+        yield remaining
+
+    def feed(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
+        """Stream the deliveries to a job. It stops after each and resumes from its checkpoint."""
+        spark = self._rows.sparkSession
+        inbox = work_folder(spark, "inbox")
+        for delivery in self.deliveries():
+            delivery.write.option("maxRecordsPerFile", self._file_rows).mode("append").parquet(inbox)
+            start(spark.readStream.schema(delivery.schema).parquet(inbox)).awaitTermination()

@@ -3,7 +3,9 @@
 import pytest
 
 from pumpledger.cli import CHECKS_FAILED, main
-from tests.support.rows import day, document, instant, raw_row, values, write_tables
+from pumpledger.schemas import RAW
+from pumpledger.sources.database import RawDatabase
+from tests.support.rows import day, document, frame, instant, raw_row, values, write_tables
 
 
 @pytest.fixture
@@ -37,6 +39,15 @@ def test_the_steps_can_be_run_one_by_one(run, warehouse):
     assert values(warehouse.ledger.read(), "price_e10_pence") == [(140,), (141,), (999,)]
 
 
+def test_marts_can_be_built_from_rows_sent_to_a_database(spark, run, warehouse, monkeypatch):
+    monkeypatch.setenv("PUMPLEDGER_JDBC_URL", RawDatabase.from_environment(spark, {}, or_embedded=True).url)
+    warehouse.raw.append(frame(spark, RAW, [raw_row("sent", 1), raw_row("kept back", 2)]))
+    run("transfer", f"--date={day(1)}")
+    run("build", f"--date={day(1)}", "--database")
+    run("build", f"--date={day(1)}", "--database")
+    assert values(warehouse.current_prices.read(), "site_id") == [("sent",)]
+
+
 def test_streams_take_what_has_arrived_and_end(run, warehouse, tmp_path_factory):
     raw = write_tables(tmp_path_factory.mktemp("raw"), {"raw_prices": [raw_row("b", 1)]})
     message = (1, "Acme", instant(1), document({"c": 150}))

@@ -7,16 +7,21 @@ from pathlib import Path
 import pytest
 
 from pumpledger.quality.feeds import all_grades
-from pumpledger.schemas import FEED_RESPONSES
+from pumpledger.schemas import FEED_RESPONSES, RETAILERS
 from pumpledger.sources.feeds import fetch_outcomes, flatten_feeds, parse_feeds
+from pumpledger.sources.fetch import fetch_feeds
 from tests.support.rows import day, frame, instant, values
 
 FILES = "file_path string, body string"
 PATH = "Acme/2024_01_20.json"
 
 
+def file_of(spark, *entries: str):
+    return frame(spark, FILES, [(PATH, '{"stations": [' + ",\n".join(entries) + "]}")])
+
+
 def opened(spark, *entries: str):
-    return parse_feeds(frame(spark, FILES, [(PATH, '{"stations": [' + ",\n".join(entries) + "]}")]))
+    return parse_feeds(file_of(spark, *entries))
 
 
 def in_entry_order(rows, *columns: str) -> list[tuple]:
@@ -85,7 +90,7 @@ def test_a_misshapen_entry_gives_a_row_and_spoils_no_other(spark):
 
 def test_further_grades_are_kept_once_each(spark):
     entry = '{"prices": {"LPG": 1, "LPG": 89.9, "e10": " 140 ", "B7": 0.0, "E5": "N/A", "HVO": 1.00049999999999999999}}'
-    grades = values(all_grades(opened(spark, entry, '{"prices": [1]}')), "grade", "price")
+    grades = values(all_grades(file_of(spark, entry, '{"prices": [1]}')), "grade", "price")
     assert grades == [("HVO", 1), ("LPG", Decimal("89.9")), ("e10", 140)]
 
 
@@ -104,6 +109,16 @@ def test_the_latest_good_response_wins_over_later_failures(spark):
     assert values(outcomes, "retailer", "attempts", "response_id", "reason") == expected
 
 
+def test_fetching_retries_silent_feeds_and_skips_inactive_ones(spark, tmp_path):
+    feed = tmp_path / "feed.json"
+    feed.write_text('{"stations": ["é"]}', encoding="utf-8")
+    urls = {"Acme": feed.as_uri(), "Gone": (tmp_path / "gone.json").as_uri(), "Paused": feed.as_uri()}
+    retailers = frame(spark, RETAILERS, [(name, url, name != "Paused") for name, url in urls.items()])
+    outcomes = fetch_outcomes(fetch_feeds(retailers, day(1), retries=2, pause_s=0.01))
+    expected = [(PATH, 1, None, '{"stations": ["é"]}'), ("Gone/2024_01_20.json", 3, "no_answer", None)]
+    assert values(outcomes, "file_path", "attempts", "reason", "body") == expected
+
+
 def test_files_come_back_as_written_under_any_name(spark, warehouse):
     files = {"A b/[1]*{x}%20.json": "é😀\r\n", "_hidden/.also": "x", "a:b/empty.json": "", "packed.gz": "plain"}
     assert values(warehouse.landing.listing()) == []

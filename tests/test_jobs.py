@@ -89,6 +89,16 @@ def test_daily_runs_reruns_archiving_and_backfills_keep_the_ledger_exact(spark,
         assert_ledger_is_rebuild(warehouse)
 
 
+def test_refreshed_averages_equal_a_rebuild_with_late_archived_and_undated_rows(spark, warehouse, awkward_data):
+    warehouse.raw.create(adopt=str(Path(awkward_data, "raw_prices.parquet")))
+    for rows in ([], [raw_row("a", 51), raw_row("a", 2)], [raw_row("b", 2, extracted_date="None")], []):
+        warehouse.raw.append(frame(spark, RAW, rows))
+        maintenance.archive_old_rows(warehouse, day(51))
+        marts.refresh_averages(warehouse)
+        rebuilt = specified("daily_brand_averages", raw_prices=maintenance.all_raw_rows(warehouse).toArrow())
+        assert_same_rows(warehouse.daily_averages.read(), rebuilt)
+
+
 def test_a_day_without_loads_closes_the_open_periods_of_the_ledger(spark, warehouse):
     warehouse.raw.append(frame(spark, RAW, [raw_row("a", 1)]))
     marts.refresh_ledger(warehouse, day(1))

@@ -108,7 +108,7 @@ def test_reading_one_raw_day_opens_only_its_folder(spark, warehouse):
 def test_a_database_gives_back_all_that_was_appended(spark):
     listed = [raw_row(" a ", 1, address="😀\r\n'"), raw_row("", 9, processed_at=instant(9, 1e-6))]
     rows = frame(spark, RAW, [*listed, raw_row(None, 2, processed_at=None)])
-    database = RawDatabase.from_environment(spark, {})
+    database = RawDatabase.from_environment(spark, {}, or_embedded=True)
     database.append(rows)
     database.append(rows)
     assert_same_rows(database.read(), rows.union(rows))
@@ -134,4 +134,4 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     with pytest.raises(RuntimeError, match="all executors share"):
         session.work_folder(spark, "step")
     with pytest.raises(RuntimeError, match="all executors can reach"):
-        RawDatabase.from_environment(spark, {})
+        RawDatabase.from_environment(spark, {}, or_embedded=True)
