@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
+from math import sqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpledger.functions.geo import EARTH_RADIUS_M, chord, chord_under, distance_m, length_of, point
+from pumpledger.operators.components import with_component
 from pumpledger.operators.ranking import top_per_key
 from pumpledger.session import materialize, materialize_measured
 
@@ -32,8 +34,15 @@ class SplitRule(NamedTuple):
     """When to stop splitting cells and compare points. It affects speed only, never the result."""
 
     cell_points: int = 256
+    mean_cell_points: int = 16
     total_comparisons: int = 1_000_000
 
+    def is_met(self, largest: int | None, mean: float | None, total: int | None) -> bool:
+        """Whether open cells of these populations are few enough or small enough. Null means that none is open."""
+        if (total or 0) <= self.total_comparisons:
+            return True
+        return largest <= self.cell_points and mean <= self.mean_cell_points
+
 
 class Neighbourhoods(NamedTuple):
     """Who is near whom, with crowds named once instead of point by point.
@@ -62,7 +71,7 @@ def neighbourhoods(points: DataFrame, radius_m: float, rule: SplitRule = SplitRu
     """Find the places at most ``radius_m`` from each place of ``points``, which come from `with_place`."""
     places = points.select("place", "at").distinct()
 
-    def settle(cells: DataFrame) -> DataFrame:
+    def settle(cells: DataFrame, edge: int) -> DataFrame:
         is_crowd = (F.col("population") > 1) & (F.col("farthest") <= chord_under(radius_m) - _SLACK_M)
         return cells.withColumn("is_open", ~is_crowd)
 
@@ -75,6 +84,31 @@ def neighbourhoods(points: DataFrame, radius_m: float, rule: SplitRule = SplitRu
     return Neighbourhoods(singles.unionByName(covered.select(*named)), crowds.select(*named))
 
 
+def with_chain(points: DataFrame, link_m: float, rule: SplitRule = SplitRule()) -> DataFrame:
+    """Add ``component``, shared exactly by the ``points`` that steps of at most ``link_m`` connect.
+
+    The points of a cell narrower than one step are all linked, and form a clique. So the search only has to
+    find one link between two cliques, and drops all their other pairs as soon as it has.
+    """
+    sure_m = chord_under(link_m) - _SLACK_M
+    clique_edge = max((edge for edge in _EDGES if edge * sqrt(3) <= sure_m), default=0)
+    points = points.withColumn("clique", _home(clique_edge) if clique_edge else F.col("place"))
+    places = points.select("clique", "at").distinct()
+    links = []
+
+    def settle(cells: DataFrame, edge: int) -> DataFrame:
+        if edge > clique_edge:
+            return cells
+        ahead = cells.withColumn("other_clique", F.col("witness.clique")).where("clique < other_clique")
+        proven = ahead.where(chord("at", "witness.at") <= sure_m).select("clique", "other_clique").distinct()
+        links.append(materialize(proven))
+        return ahead.join(links[-1], proven.columns, "left_anti")
+
+    finest = _descend(places, places, link_m, settle, rule, [F.min(F.struct("clique", "at")).alias("witness")])[-1]
+    links.append(_open_points(finest, places, link_m).where("clique < other.clique").select("clique", "other.clique"))
+    return with_component(points, "clique", reduce(DataFrame.union, links).toDF("a", "b")).drop("clique")
+
+
 def nearest_of_other_label(points: DataFrame, key: str, label: str, rule: SplitRule = SplitRule()) -> DataFrame:
     """Add ``nearest``: ``distance_m``, ``key`` and ``label`` of the closest point with another label.
 
@@ -87,15 +121,15 @@ def nearest_of_other_label(points: DataFrame, key: str, label: str, rule: SplitR
     witness = F.struct(label, "at")
     witnesses = [F.min(witness).alias("first_witness"), F.max(witness).alias("last_witness")]
 
-    def settle(cells: DataFrame) -> DataFrame:
+    def settle(cells: DataFrame, edge: int) -> DataFrame:
         """Drop the cells without another label, and those beyond a point known to have one."""
         known = [
             F.when(F.col(name)[label] != F.col(label), chord("at", f"{name}.at"))
             for name in ("first_witness", "last_witness")
         ]
         mixed = cells.withColumn("known", F.least(*known)).where(F.col("known").isNotNull())
-        bounded = mixed.withColumn("bound", F.min("known").over(Window.partitionBy(key)) + _SLACK_M)
-        return bounded.where(F.col("closest") <= F.col("bound")).withColumn("is_open", F.lit(True))
+        bounded = mixed.withColumn("reach", F.min("known").over(Window.partitionBy(key)) + _SLACK_M)
+        return bounded.where("closest <= reach")
 
     match = F.struct("distance_m", F.col("other")[key].alias(key), F.col("other")[label].alias(label))
     found = []
@@ -111,14 +145,14 @@ def _descend(
     seekers: DataFrame,
     targets: DataFrame,
     radius_m: float,
-    settle: Callable[[DataFrame], DataFrame],
+    settle: Callable[[DataFrame, int], DataFrame],
     rule: SplitRule,
     summary: Sequence[Column] = (),
 ) -> list[_Level]:
     """Pair the seekers with ever smaller cells of targets within the radius.
 
-    ``settle`` sees each pair with the ``closest`` and ``farthest`` that the cell's points can be. It drops
-    the pairs that can't matter and sets ``is_open`` on those that need a closer look.
+    ``settle`` sees each pair with the ``closest`` and ``farthest`` that the cell's points can be. It may drop
+    pairs, clear ``is_open`` on those that need no closer look, and lower the seeker's ``reach``.
     """
     reach = radius_m + _SLACK_M
     parent_edge = min((edge for edge in _EDGES if edge >= 2 * reach), default=_EDGES[0])
@@ -130,6 +164,8 @@ def _descend(
     span = {
         "closest": length_of("greatest(low.{axis} - at.{axis}, at.{axis} - high.{axis}, 0)"),
         "farthest": length_of("greatest(at.{axis} - low.{axis}, high.{axis} - at.{axis})"),
+        "reach": F.lit(reach),
+        "is_open": F.lit(True),
     }
     open_points = F.when(F.col("is_open"), F.col("population"))
 
@@ -138,14 +174,15 @@ def _descend(
         cells = targets.groupBy(_home(parent_edge).alias("parent"), _home(edge).alias("cell")).agg(
             F.count("*").alias("population"), *box, *summary
         )
-        near = frontier.join(cells, "parent").withColumns(span).where(F.col("closest") <= reach)
+        near = frontier.join(cells, "parent").withColumns(span).where("closest <= reach")
         kept, left = materialize_measured(
-            settle(near).select(*seekers.columns, "cell", "population", "is_open"),
+            settle(near, edge).select(*seekers.columns, "cell", "population", "reach", "is_open"),
             largest=F.max(open_points),
+            mean=F.avg(open_points),
             total=F.sum(open_points),
         )
         levels.append(_Level(edge, kept))
-        if not left["total"] or left["largest"] <= rule.cell_points or left["total"] <= rule.total_comparisons:
+        if rule.is_met(**left):
             break
         frontier = kept.where("is_open").select(*seekers.columns, F.col("cell").alias("parent"))
         parent_edge = edge
@@ -156,7 +193,7 @@ def _open_points(level: _Level, targets: DataFrame, radius_m: float) -> DataFram
     """Pair the seekers with the ``other`` points of their open cells that lie within the radius."""
     others = targets.select(_home(level.edge).alias("cell"), F.struct(*targets.columns).alias("other"))
     ends = ("at", "other.at")
-    pairs = level.cells.where("is_open").join(others, "cell").where(chord(*ends) <= radius_m + _SLACK_M)
+    pairs = level.cells.where("is_open").join(others, "cell").where(chord(*ends) <= F.col("reach"))
     return pairs.withColumn("distance_m", distance_m(*ends)).where(F.col("distance_m") <= radius_m)
 
 

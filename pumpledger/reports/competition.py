@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from pumpledger.functions.geo import is_located
 from pumpledger.models.quotes import in_districts
 from pumpledger.models.staging import identified
-from pumpledger.operators.components import with_component
 from pumpledger.operators.ranking import top_per_key
-from pumpledger.operators.spatial import SplitRule, nearest_of_other_label, neighbourhoods, with_place
+from pumpledger.operators.spatial import SplitRule, nearest_of_other_label, neighbourhoods, with_chain, with_place
 from pumpledger.schemas import PENCE
 from pumpledger.session import materialize
 
@@ -46,9 +45,7 @@ def nearest_competitor(stations: DataFrame, rule: SplitRule = SplitRule()) -> Da
 
 def local_markets(stations: DataFrame, link_m: float = 2_000, rule: SplitRule = SplitRule()) -> DataFrame:
     """Group stations that are chained by steps of at most ``link_m``, and count who holds each market."""
-    located = _located(stations)
-    near = neighbourhoods(located, link_m, rule)
-    members = materialize(with_component(located, "place", near.reach.unionByName(near.crowds).toDF("a", "b")))
+    members = materialize(with_chain(_located(stations), link_m, rule).select("site_id", "retailer_brand", "component"))
     holdings = members.groupBy("component", "retailer_brand").agg(F.count("*").alias("own_brand_sites"))
     markets = members.groupBy("component").agg(
         F.min("site_id").alias("market_id"),

@@ -1,5 +1,6 @@
 """Small files and listings, through the file systems and credentials that Spark itself uses."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,8 +21,8 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The place as an escaped URI, as Arrow takes it."""
-        return self._root.toUri().toASCIIString()
+        """The place as an escaped URI with the scheme by which Arrow knows its file system."""
+        return re.sub(r"\As3[an]:", "s3:", self._root.toUri().toASCIIString())
 
     def file_size(self) -> int:
         """The size in bytes if the place is a single file, else 0."""

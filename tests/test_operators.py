@@ -12,7 +12,7 @@ from pumpledger.operators.components import with_component
 from pumpledger.operators.quantiles import with_median
 from pumpledger.operators.ranking import banded_rank
 from pumpledger.operators.series import as_of_join
-from pumpledger.operators.spatial import SplitRule, nearest_of_other_label, neighbourhoods, with_place
+from pumpledger.operators.spatial import SplitRule, nearest_of_other_label, neighbourhoods, with_chain, with_place
 from pumpledger.reports import competition
 from tests.support.compare import assert_same_rows, read_tables, specified
 from tests.support.rows import frame, values
@@ -64,6 +64,17 @@ def test_neighbourhoods_hold_each_near_place_exactly_once(spark):
     assert found == sorted((one[0], other[0]) for one in places for other in places if metres(one, other) <= 3_000)
 
 
+@pytest.mark.parametrize("link_m", [0, 600, 1_900])
+def test_chains_are_those_of_all_pairs(spark, link_m):
+    points, chains = scattered_points(), []
+    for point in points:
+        touched = [chain for chain in chains if any(metres(point, other) <= link_m for other in chain)]
+        chains = [chain for chain in chains if chain not in touched] + [{point}.union(*touched)]
+    chained = with_chain(with_place(frame(spark, POINTS, points)), link_m, EAGER)
+    found = chained.groupBy("component").agg(F.sort_array(F.collect_list("id"))).collect()
+    assert sorted(ids for _, ids in found) == sorted(sorted(point[0] for point in chain) for chain in chains)
+
+
 def test_a_crowd_within_reach_of_itself_is_not_paired(spark):
     random = Random(5)
     crowd = [(number, "a", 51.5 + random.random() / 200, random.random() / 200) for number in range(3_000)]
