@@ -21,7 +21,7 @@ from pumpledger.session import build_session
 from pumpledger.sources.database import RawDatabase
 from pumpledger.sources.fetch import fetch_feeds
 from pumpledger.streaming import feeds, live, pushes
-from pumpledger.streaming import marts as streamed_marts
+from pumpledger.streaming.marts import start_averages, start_ledger, start_stations
 
 CHECKS_FAILED = 3
 
@@ -111,8 +111,7 @@ def stream_marts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the dimension, the ledger and the daily averages current from arriving raw rows."""
     warehouse = Warehouse(spark, options.warehouse)
     raw = spark.readStream.schema(schemas.RAW).parquet(options.inbox)
-    starters = (streamed_marts.start_stations, streamed_marts.start_ledger, streamed_marts.start_averages)
-    running = [start(warehouse, raw, options.every) for start in starters]
+    running = [start(warehouse, raw, options.every) for start in (start_stations, start_ledger, start_averages)]
     while running:
         running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
 

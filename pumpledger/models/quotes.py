@@ -15,6 +15,7 @@ LOWEST_PRICE, HIGHEST_PRICE = 100, 300
 
 
 def is_plausible(price: Column) -> Column:
+    """Whether a price in pence could be real."""
     return price.between(LOWEST_PRICE, HIGHEST_PRICE)
 
 

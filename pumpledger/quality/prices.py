@@ -6,10 +6,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.models.quotes import by_fuel
+from pumpledger.models.quotes import by_fuel, is_plausible
+from pumpledger.models.staging import identified
 from pumpledger.operators.quantiles import with_median
 from pumpledger.operators.ranking import latest_per_key
-from pumpledger.operators.series import as_of_join
+from pumpledger.operators.series import as_of_join, so_far
+from pumpledger.schemas import PENCE
+
+# The wrong units that feeds use, and the pence in each.
+_WRONG_UNITS = {"pounds": Decimal(100), "tenths": Decimal("0.1")}
 
 
 def price_outliers(snapshots: DataFrame, factor: float = 5) -> DataFrame:
@@ -27,6 +32,27 @@ def price_outliers(snapshots: DataFrame, factor: float = 5) -> DataFrame:
     return outliers.select("site_id", *market, "price", "median_price", "median_deviation")
 
 
+def unit_slips(snapshots: DataFrame, tolerance_pence: int = 15) -> DataFrame:
+    """The prices sent in pounds or tenths of a penny, with what was meant.
+
+    A correction is offered only if it lies within ``tolerance_pence`` of the site's last plausible price, so
+    markers such as ``999.9`` and ``-1`` get none.
+    """
+    price, previous = F.col("price"), F.col("previous_price")
+    last_plausible = F.last(F.when(is_plausible(price), price), ignorenulls=True)
+    units = (F.struct(F.lit(name).alias("unit"), F.lit(pence).alias("pence")) for name, pence in _WRONG_UNITS.items())
+    meant = price * F.col("pence")
+    return (
+        by_fuel(identified(snapshots), ["site_id", "extraction_date"])
+        .where(price > 0)
+        .withColumn("previous_price", last_plausible.over(so_far(["site_id", "fuel"], "extraction_date")))
+        .select("*", F.inline(F.array(*units)))
+        .where(F.abs(meant - previous) <= tolerance_pence)
+        .withColumn("corrected_price", meant.cast(PENCE))
+        .select("site_id", "extraction_date", "fuel", "price", "unit", "corrected_price", "previous_price")
+    )
+
+
 def reconcile_with_updates(
     quotes: DataFrame, updates: DataFrame, fetch_time: timedelta = timedelta(hours=9)
 ) -> DataFrame:

@@ -29,6 +29,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def has_specification(name: str) -> bool:
+    """Whether SQL states the named query or building block."""
     return (_SQL / f"{name}.sql").is_file()
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pumpledger.functions.fields import optional_field
 from pumpledger.models.quotes import HIGHEST_PRICE, LOWEST_PRICE
+from pumpledger.models.stations import station_dimension
 from pumpledger.plans import maintenance, marts
-from pumpledger.quality import checks, feeds, history, prices, raw
+from pumpledger.quality import checks, feeds, history, prices, raw, stations
 from pumpledger.queries.workspace import new_warehouse
 from pumpledger.sources.dataset import Dataset
 from pumpledger.sources.feeds import parse_feeds
@@ -40,9 +41,9 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period keys and station ids that occur more than once."""
     data = Dataset(spark, data_dir)
     periods = checks.repeated_keys(data.table("stored_periods"), marts.PERIOD_KEY)
-    stations = checks.repeated_values(data.table("stored_stations"), "site_id")
+    sites = checks.repeated_values(data.table("stored_stations"), "site_id")
     return periods.select(F.lit("stored_periods").alias("table_name"), "*").unionByName(
-        stations.withColumn("table_name", F.lit("stored_stations")), allowMissingColumns=True
+        sites.withColumn("table_name", F.lit("stored_stations")), allowMissingColumns=True
     )
 
 
@@ -102,6 +103,16 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: float = 5) -> Dat
     return prices.price_outliers(Dataset(spark, data_dir).prices, factor)
 
 
+def price_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices sent in pounds or tenths of a penny, each with the price that was meant."""
+    return prices.unit_slips(Dataset(spark, data_dir).prices)
+
+
+def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations with missing, swapped or impossible coordinates, or far from their postcode district."""
+    return stations.misplaced_stations(station_dimension(Dataset(spark, data_dir).staged))
+
+
 def reconcile_pushes_with_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily price beside the last real-time update before the morning's fetch."""
     data = Dataset(spark, data_dir)
@@ -129,6 +140,12 @@ def feed_all_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.all_grades(Dataset(spark, data_dir).files)
 
 
+def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each retailer's feed is healthy, blocked, failing, silent, paused or not configured."""
+    data = Dataset(spark, data_dir)
+    return feeds.feed_status(*map(data.table, ("retailers", "feed_responses", "raw_prices")), data.run_date)
+
+
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days without raw rows of an active retailer."""
     data = Dataset(spark, data_dir)

@@ -25,4 +25,5 @@ def restore_files(warehouse: Warehouse, files: DataFrame) -> None:
 
 
 def at_utc(day: date, hour: int = 0, minute: int = 0) -> datetime:
+    """A time of day in UTC."""
     return datetime.combine(day, time(hour, minute), UTC)
