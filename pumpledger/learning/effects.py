@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger.functions.money import decimal_mean, double_mean
-from pumpledger.models.quotes import in_districts, market_prices, price_totals
+from pumpledger.models.quotes import MARKET, in_districts, market_prices, price_totals, with_market
 from pumpledger.schemas import MEAN_PENCE
 from pumpledger.session import materialize
 
-_MARKET = ["extraction_date", "fuel"]
 _PASSES_PER_PLAN = 2
 
 
 def pass_through(quotes: DataFrame, min_quotes: int = 14) -> DataFrame:
     """The least-squares line of each site's price on the market's. A slope of 1 moves with the market."""
     mean = decimal_mean(F.col("price_total"), F.col("quote_count")).cast(MEAN_PENCE)
-    market = price_totals(quotes, *_MARKET).select(*_MARKET, mean.alias("market"))
+    market = price_totals(quotes, *MARKET).select(*MARKET, mean.alias("market"))
     lines = (
-        quotes.join(market, _MARKET)
+        with_market(quotes, market)
         .groupBy("site_id", "fuel")
         .agg(
             F.count("*").alias("quote_count"),
@@ -39,7 +38,7 @@ def price_effects(quotes: DataFrame, passes: int = 10) -> DataFrame:
     """
     local = in_districts(quotes)
     cells = materialize(
-        local.join(market_prices(local), _MARKET)
+        with_market(local, market_prices(local))
         .groupBy("fuel", F.col("retailer_brand").alias("retailer"), "district")
         .agg(
             F.count("*").alias("quote_count"),

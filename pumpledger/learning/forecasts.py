@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pumpledger.functions.calendar import day_literal
 from pumpledger.functions.money import clamp
-from pumpledger.models.quotes import HIGHEST_PRICE, LOWEST_PRICE, market_prices
+from pumpledger.models.quotes import HIGHEST_PRICE, LOWEST_PRICE, market_prices, with_market
 from pumpledger.operators.series import trailing_days, with_previous
 from pumpledger.session import materialize, materialize_measured
 
@@ -37,7 +37,7 @@ def _e10_series(quotes: DataFrame) -> DataFrame:
     market = market_prices(e10).withColumns({f"trend_{days}d": above_mean_of(days) for days in (4, 10, _MEMORY_DAYS)})
     margin = F.col("price") - F.col("market")
     usual_margin = F.avg(margin).over(trailing_days(["site_id"], _DAY, _MEMORY_DAYS))
-    return e10.join(market, [_DAY, "fuel"]).withColumn("gap", margin - usual_margin)
+    return with_market(e10, market).withColumn("gap", margin - usual_margin)
 
 
 def _store_cases(cases: DataFrame, features: Mapping[str, Column], *keep: str) -> tuple[DataFrame, date | None]:

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.models.quotes import market_prices
+from pumpledger.models.quotes import market_prices, with_market
 from pumpledger.operators.series import with_previous
 from pumpledger.session import materialize_measured
 
@@ -17,8 +17,7 @@ _NO_SPREAD = 1e-12
 def station_segments(quotes: DataFrame, segments: int = 4, min_quotes: int = 28, seed: int = 1) -> DataFrame:
     """Cluster sites with k-means on how dear their E10 is and how often it changes. Segment 1 is the cheapest."""
     e10 = quotes.where(F.col("fuel") == "E10")
-    compared = e10.join(market_prices(e10), ["extraction_date", "fuel"])
-    series = with_previous(compared, ["site_id"], "extraction_date", ["price"])
+    series = with_previous(with_market(e10, market_prices(e10)), ["site_id"], "extraction_date", ["price"])
     traits = series.groupBy("site_id").agg(
         F.avg(F.col("price") / F.col("market")).alias("relative_price"),
         F.avg((F.col("price") != F.col("previous_price")).cast("int")).alias("change_rate"),

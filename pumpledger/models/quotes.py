@@ -12,6 +12,7 @@ from pumpledger.schemas import FUELS, PRICE_COLUMNS
 
 # Pence per litre. Anything else is a typing slip, another unit or a placeholder.
 LOWEST_PRICE, HIGHEST_PRICE = 100, 300
+MARKET = ("extraction_date", "fuel")
 
 
 def is_plausible(price: Column) -> Column:
@@ -21,7 +22,9 @@ def is_plausible(price: Column) -> Column:
 
 def by_fuel(rows: DataFrame, keep: Sequence[str], columns: Mapping[str, str] = PRICE_COLUMNS) -> DataFrame:
     """Turn one price column per fuel into rows of ``fuel`` and ``price``."""
-    return rows.unpivot(list(keep), [F.col(name).alias(fuel) for fuel, name in columns.items()], "fuel", "price")
+    # Unlike unpivot, a generator keeps the partitioning of its input.
+    pairs = ", ".join(f"'{fuel}', {name}" for fuel, name in columns.items())
+    return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (fuel, price)")
 
 
 def fuel_quotes(snapshots: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
@@ -45,4 +48,13 @@ def price_totals(quotes: DataFrame, *keys: str) -> DataFrame:
 
 def market_prices(quotes: DataFrame) -> DataFrame:
     """The ``market`` price of each day and fuel: the mean of its quotes."""
-    return quotes.groupBy("extraction_date", "fuel").agg(double_mean(F.sum("price"), F.count("*")).alias("market"))
+    return quotes.groupBy(*MARKET).agg(double_mean(F.sum("price"), F.count("*")).alias("market"))
+
+
+def with_market(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add to each row the ``figures`` of its day and fuel.
+
+    The figures have one row per day for each of the four fuels, however many stations there are. That bound
+    makes them safe to broadcast, which spares ``rows`` a shuffle on so few keys.
+    """
+    return rows.join(F.broadcast(figures), list(MARKET))

@@ -14,7 +14,7 @@ from pumpledger.plans.ledger import PriceLedger
 from pumpledger.sources.folder import Folder
 from pumpledger.sources.landing import LandingFolder
 from pumpledger.sources.raw import RawTable
-from pumpledger.sources.table import Table, by_day, by_month
+from pumpledger.sources.table import MIXED, Table, by_day, by_month
 
 
 class Warehouse:
@@ -37,7 +37,7 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def table(self, name: str, schema: StructType, partition: Column | str = "") -> Table:
+    def table(self, name: str, schema: StructType, partition: Column | str = MIXED) -> Table:
         """The table in the folder ``name``."""
         return Table(self.spark, f"{self.path}/{name}", schema, partition)
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.models.quotes import by_fuel, is_plausible
+from pumpledger.models.quotes import MARKET, by_fuel, is_plausible, with_market
 from pumpledger.models.staging import identified
 from pumpledger.operators.quantiles import with_median
 from pumpledger.operators.ranking import latest_per_key
@@ -19,17 +19,17 @@ _WRONG_UNITS = {"pounds": Decimal(100), "tenths": Decimal("0.1")}
 
 def price_outliers(snapshots: DataFrame, factor: float = 5) -> DataFrame:
     """The prices more than ``factor`` median absolute deviations from the median of their day and fuel."""
-    market = ["extraction_date", "fuel"]
     prices = by_fuel(snapshots, ["site_id", "extraction_date"]).where(F.col("price").isNotNull())
     deviation = F.abs(F.col("price") - F.col("median_price"))
 
-    centred = with_median(prices.groupBy(*market, "price").count(), market, "price", "median_price")
-    spread = with_median(centred.withColumn("deviation", deviation), market, "deviation", "median_deviation")
-    norms = spread.select(
-        *market, F.col("median_price").cast("decimal(11,4)"), F.col("median_deviation").cast("decimal(13,5)")
-    ).distinct()
-    outliers = prices.join(norms, market).where(deviation > F.col("median_deviation") * F.lit(Decimal(str(factor))))
-    return outliers.select("site_id", *market, "price", "median_price", "median_deviation")
+    centred = with_median(prices.groupBy(*MARKET, "price").count(), MARKET, "price", "median_price")
+    spread = with_median(centred.withColumn("deviation", deviation), MARKET, "deviation", "median_deviation")
+    norms = spread.groupBy(*MARKET).agg(
+        F.max("median_price").cast("decimal(11,4)").alias("median_price"),
+        F.max("median_deviation").cast("decimal(13,5)").alias("median_deviation"),
+    )
+    outliers = with_market(prices, norms).where(deviation > F.col("median_deviation") * F.lit(Decimal(str(factor))))
+    return outliers.select("site_id", *MARKET, "price", "median_price", "median_deviation")
 
 
 def unit_slips(snapshots: DataFrame, tolerance_pence: int = 15) -> DataFrame:

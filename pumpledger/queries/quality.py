@@ -75,7 +75,7 @@ def repair_stored_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows with unreadable values, and count each such value."""
     data = Dataset(spark, data_dir)
-    return raw.cast_failures(maintenance.quarantine_untypable(new_warehouse(data), data.raw).read())
+    return raw.cast_failures(maintenance.quarantine_untypable(new_warehouse(data), data.table("raw_prices")).read())
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

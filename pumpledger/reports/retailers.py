@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumpledger.functions.money import decimal_mean, double_mean
-from pumpledger.models.quotes import in_districts, price_totals
+from pumpledger.models.quotes import MARKET, in_districts, price_totals, with_market
 from pumpledger.models.staging import dated, identified
 from pumpledger.operators.ranking import banded_rank
 from pumpledger.operators.series import so_far, trailing_days, with_previous
@@ -22,15 +22,14 @@ _RETAILER_FUEL = ("retailer_brand", "fuel")
 
 def league_table(quotes: DataFrame) -> DataFrame:
     """Retailers ranked by mean price per day and fuel, with their premium and the rank of the day before."""
-    market = ["extraction_date", "fuel"]
-    totals = materialize(price_totals(quotes, *market, "retailer_brand"))
+    totals = materialize(price_totals(quotes, *MARKET, "retailer_brand"))
     market_price = decimal_mean(F.sum("price_total"), F.sum("quote_count")).cast(MEAN_PENCE)
     means = totals.withColumn("mean_price", decimal_mean(F.col("price_total"), F.col("quote_count")).cast(MEAN_PENCE))
-    ranked = banded_rank(means, market, "mean_price", F.floor(F.col("mean_price") * 100), "price_rank")
+    ranked = banded_rank(means, MARKET, "mean_price", F.floor(F.col("mean_price") * 100), "price_rank")
     table = with_previous(ranked, _RETAILER_FUEL, "extraction_date", ["extraction_date", "price_rank"])
     was_yesterday = F.datediff("extraction_date", "previous_extraction_date") == 1
-    return table.join(totals.groupBy(*market).agg(market_price.alias("market_price")), market).select(
-        *market,
+    return with_market(table, totals.groupBy(*MARKET).agg(market_price.alias("market_price"))).select(
+        *MARKET,
         "retailer_brand",
         F.col("quote_count").alias("site_count"),
         "mean_price",

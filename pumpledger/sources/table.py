@@ -29,7 +29,7 @@ Partitions = Callable[[str], bool]
 # Partition names are ISO days or months. These two sort after all of them.
 OPEN, UNDATED = "open", "undated"
 # Folders that may hold rows of any partition.
-_MIXED = ""
+MIXED = ""
 # A page is the least that Parquet can skip, so clustered tables get smaller ones than usual.
 _CLUSTERED_PAGE_ROWS = 1_000
 
@@ -103,7 +103,7 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition: Column | str = _MIXED,
+        partition: Column | str = MIXED,
         cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -127,7 +127,7 @@ class Table:
     def read(self, partitions: Partitions = _all, version: int | None = None) -> DataFrame:
         """At least the rows of ``partitions``: adopted files are always read, so callers still filter."""
         stored = (self._current() if version is None else self._version(version)).folders
-        return self._scan(folder for name in stored if name == _MIXED or partitions(name) for folder in stored[name])
+        return self._scan(folder for name in stored if name == MIXED or partitions(name) for folder in stored[name])
 
     def unseen_by(self, follower: Table) -> Appended:
         """What was appended since ``follower`` was last brought up to date from this table; at first, all of it.
@@ -149,7 +149,7 @@ class Table:
     def create(self, adopt: str | None = None) -> None:
         """Create the table unless it exists: empty, or holding the Parquet data at ``adopt`` uncopied."""
         if not self.exists():
-            self._commit(_Version(1, {_MIXED: [Folder(self.spark, adopt).location]} if adopt else {}))
+            self._commit(_Version(1, {MIXED: [Folder(self.spark, adopt).location]} if adopt else {}))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless the table has ``batch`` already."""
@@ -157,7 +157,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Partitions = _all, batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of exactly what ``read(partitions)`` gives."""
-        self._change(rows, lambda name: name == _MIXED or partitions(name), batch)
+        self._change(rows, lambda name: name == MIXED or partitions(name), batch)
 
     def consolidate(self, max_folders: int = 16) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
