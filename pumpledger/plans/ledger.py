@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from pumpledger.models.history import collapse_runs, flag_price_changes, period_end
 from pumpledger.models.staging import SITE, price_snapshots
 from pumpledger.schemas import DAY, INSTANT, PERIODS, PRICES, schema
-from pumpledger.session import cached
+from pumpledger.session import materialize_measured
 from pumpledger.sources.table import OPEN, Batch, Table, by_month, named, since
 
 _SIGHTING = schema(extraction_date=DAY, loaded_at_utc=INSTANT)
@@ -51,11 +51,10 @@ class PriceLedger:
             self.table.replace(_periods(new, run_date), batch=batch)
             return
 
-        with cached(new):
-            first_day, last_day = new.agg(F.min("extraction_date"), F.max("extraction_date")).first()
-            run_date = run_date or max(filter(None, (last_day, self._last_day())), default=date.min)
-            months = since(min(first_day or run_date, run_date).replace(day=1))
-            self.table.replace(_corrected(self.table.read(months), new, run_date), months, batch)
+        new, days = materialize_measured(new, first=F.min("extraction_date"), last=F.max("extraction_date"))
+        run_date = run_date or max(filter(None, (days["last"], self._last_day())), default=date.min)
+        months = since(min(days["first"] or run_date, run_date).replace(day=1))
+        self.table.replace(_corrected(self.table.read(months), new, run_date), months, batch)
 
     def _last_day(self) -> date | None:
         return self.table.read(named([OPEN])).agg(F.max(_last_sighting())).first()[0]

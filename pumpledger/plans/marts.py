@@ -18,7 +18,7 @@ from pumpledger.operators.merge import newer_than, upsert
 from pumpledger.plans.maintenance import all_raw_rows, archived_rows
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.quality.checks import mart_checks, run_checks
-from pumpledger.session import cached, side_by_side
+from pumpledger.session import materialize, side_by_side
 from pumpledger.sources.raw import in_partitions
 from pumpledger.sources.table import Appended, Batch, Table, by_day, months_of, named
 
@@ -47,10 +47,10 @@ def merge_stations(table: Table, staged: DataFrame, batch: Batch | None = None)
     """Merge the descriptions loaded since the dimension's newest one into it, or build it if there is none."""
     if not table.exists():
         table.replace(station_dimension(staged), batch=batch)
-        return
-    stored = table.read()
-    changes = station_dimension(newer_than(staged, "loaded_at_utc", stored, F.col("last_updated_at")))
-    table.replace(upsert(stored, changes, ["site_id"]), batch=batch)
+    elif not table.has(batch):
+        stored = table.read()
+        changes = station_dimension(newer_than(staged, "loaded_at_utc", stored, F.col("last_updated_at")))
+        table.replace(upsert(stored, changes, ["site_id"]), batch=batch)
 
 
 def periods_past_mark(stored: DataFrame, staged: DataFrame, run_date: date) -> DataFrame:
@@ -68,9 +68,9 @@ def merge_periods(table: Table, staged: DataFrame, run_date: date, batch: Batch
     if not table.exists():
         table.replace(price_periods(price_snapshots(staged), run_date), batch=batch)
     elif not table.has(batch):
-        with cached(periods_past_mark(table.read(), staged, run_date)) as changes:
-            months = table.partitions_of(changes)
-            table.replace(upsert(table.read(months), changes, PERIOD_KEY), months, batch)
+        changes = materialize(periods_past_mark(table.read(), staged, run_date))
+        months = table.partitions_of(changes)
+        table.replace(upsert(table.read(months), changes, PERIOD_KEY), months, batch)
 
 
 def replace_averages(table: Table, recomputed: DataFrame, new: Appended) -> None:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpledger.plans.ingest import load_files
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.schemas import TEXT, schema
-from pumpledger.session import cached
+from pumpledger.session import materialize
 from pumpledger.sources.table import Batch, named
 from pumpledger.streaming.runner import start
 
@@ -28,13 +27,13 @@ def start_loading(warehouse: Warehouse, every: str | None = None) -> StreamingQu
 
 def load_hidden_files(warehouse: Warehouse) -> None:
     """Load or quarantine, once each, the empty and oddly named files that the stream can't see."""
-    swept = warehouse.table("swept_files", schema(file_path=TEXT, sweep=TEXT), F.col("sweep"))
-    # The paths are recorded before they are loaded, so a sweep that stopped resumes with the same ones.
     batch = Batch(_SWEEPER, warehouse.raw.last_batch(_SWEEPER) + 1)
+    swept = warehouse.table("swept_files", schema(file_path=TEXT), str(batch.number))
+    # The paths are recorded before they are loaded, so a sweep that stopped resumes with the same ones.
     if not swept.has(batch):
-        with cached(warehouse.landing.hidden_from_stream().join(swept.read(), "file_path", "left_anti")) as unseen:
-            if unseen.isEmpty():
-                return
-            swept.append(unseen.withColumn("sweep", F.lit(str(batch.number))), batch)
+        unseen = materialize(warehouse.landing.hidden_from_stream().join(swept.read(), "file_path", "left_anti"))
+        if unseen.isEmpty():
+            return
+        swept.append(unseen, batch)
     paths = swept.read(named([batch.number]))
     load_files(warehouse, warehouse.landing.read(paths), batch=batch)
