@@ -1,5 +1,7 @@
 """Conversions between days and instants, in UTC whatever the session's time zone. Columns are given by name."""
 
+import json
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -34,3 +36,8 @@ def shifted(day: date, days: int) -> date:
 def day_literal(day: date | None) -> Column:
     """A date as a column. Unlike ``F.lit``, this also takes the early years of a mistyped date."""
     return F.expr(f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)")
+
+
+def days_literal(days: Iterable[date]) -> Column:
+    """Any number of dates as one array column, in order and without repeats."""
+    return F.from_json(F.lit(json.dumps(sorted({day.isoformat() for day in days}))), "array<date>")

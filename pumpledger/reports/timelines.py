@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpledger.functions.calendar import day_literal
+from pumpledger.functions.calendar import day_literal, days_literal
 from pumpledger.functions.money import double_mean
 from pumpledger.models.quotes import by_fuel, is_plausible
 from pumpledger.models.staging import identified
@@ -71,8 +71,7 @@ def mondays_of(periods: DataFrame) -> list[date]:
 
 def prices_as_of(periods: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each site's prices on each of ``days``. Where periods overlap, the one that started last counts."""
-    asked = F.from_json(F.lit(str(sorted({day.isoformat() for day in days}))), "array<date>")
-    covered = F.filter(asked, lambda day: day.between(F.col("valid_from"), F.coalesce("valid_to", day)))
+    covered = F.filter(days_literal(days), lambda day: day.between(F.col("valid_from"), F.coalesce("valid_to", day)))
     return (
         identified(periods)
         .withColumn("as_of_date", F.explode(covered))

@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.functions.calendar import day_literal, shifted, utc_day
+from pumpledger.functions.calendar import day_literal, days_literal, shifted, utc_day
 from pumpledger.models import updates
 from pumpledger.models.stations import station_districts
 from pumpledger.plans.warehouse import Warehouse
@@ -38,8 +38,10 @@ def _days_changed(new: Appended) -> list[date]:
     return [date.fromisoformat(name) for name in new.partitions]
 
 
-def _whole_days(span: timedelta) -> int:
-    return ceil(span / timedelta(days=1))
+def _days_within(span: timedelta, new: Appended) -> set[date]:
+    """The days that can hold a time at most ``span`` from a new update."""
+    margin = ceil(span / timedelta(days=1))
+    return {shifted(day, shift) for day in _days_changed(new) for shift in range(-margin, margin + 1)}
 
 
 class PriceBoard:
@@ -129,19 +131,18 @@ class RepricingWaves:
         self._quiet = quiet
 
     def follow(self, log: Table) -> None:
-        """Work out again every wave that ends late enough to be extended, from its first update on."""
+        """Work out again the waves that come near a new update, from the days of the log that they span."""
         new = log.unseen_by(self.table)
         if not new.partitions:
             return
-        first_changed = min(_days_changed(new))
-        days = since(shifted(first_changed, -_whole_days(self._quiet)))
-        reopened = self.table.read(days).select("retailer", F.col("wave_start").alias("changed_at"))
-        first_day = reopened.select(F.least(F.min(utc_day("changed_at")), day_literal(first_changed))).first()[0]
+        nearby = _days_within(self._quiet, new)
+        wave_days = F.sequence(utc_day("wave_start"), utc_day("wave_end"))
+        is_affected = F.arrays_overlap(wave_days, days_literal(nearby))
+        spanned = self.table.read(since(min(nearby))).where(is_affected).select(F.explode(wave_days)).distinct()
+        days = named(nearby.union(day for (day,) in spanned.collect()))
 
-        starts = reopened.unionByName(new.rows.select(*reopened.columns))
-        restarts = starts.groupBy("retailer").agg(F.min("changed_at").alias("restart"))
-        affected = log.read(since(first_day)).join(restarts, "retailer").where("changed_at >= restart")
-        self.table.replace(updates.repricing_waves(affected, self._quiet), days, new.batch)
+        recomputed = updates.repricing_waves(log.read(days), self._quiet).where(is_affected)
+        self.table.replace(recomputed.unionByName(self.table.read(days).where(~is_affected)), days, new.batch)
 
 
 class UndercutAlerts:
@@ -173,8 +174,7 @@ class UndercutAlerts:
         new = log.unseen_by(self.table)
         if not new.partitions:
             return
-        margin = _whole_days(self._within)
-        nearby = named(shifted(day, shift) for day in _days_changed(new) for shift in range(-margin, margin + 1))
+        nearby = named(_days_within(self._within, new))
         earlier = log.read(nearby, new.seen_version).withColumn("is_new", F.lit(False))
         placed = earlier.unionByName(new.rows.withColumn("is_new", F.lit(True))).join(self._districts, "site_id")
         self.table.append(updates.undercuts(placed, self._within), new.batch)

@@ -97,6 +97,18 @@ def test_a_late_update_voids_an_alert_and_joins_two_waves(spark, tmp_path, wareh
     assert after(push(4, 50, 9, 141)) == ([(4, -5)], [(1,), (3,)])
 
 
+def test_a_late_update_extends_a_wave_of_several_days_and_rewrites_no_later_day(spark, tmp_path, warehouse):
+    inbox, waves = Inbox(spark, tmp_path / "inbox", FEED_PUSHES), live.RepricingWaves(warehouse)
+    two_long_waves = [push(step, 1, step / 2, 140) for step in (*range(200), *range(202, 400))]
+    files = []
+    for messages in ([*two_long_waves, push(500, 30, 9, 140)], [push(501, 1, -0.5, 140)]):
+        inbox.deliver(messages)
+        pushes.start_updates(warehouse, inbox.stream, [waves]).awaitTermination()
+        files.append(set(waves.table.read().inputFiles()))
+    assert [count for _, count in values(waves.table.read(), "wave_start", "update_count")] == [201, 198, 1]
+    assert len(files[0] & files[1]) == 2
+
+
 def test_a_live_table_added_later_catches_up(spark, tmp_path, warehouse):
     inbox, board = Inbox(spark, tmp_path / "inbox", FEED_PUSHES), live.PriceBoard(warehouse)
     for number, tables in ((9, []), (1, [board]), (2, []), (3, [board])):
