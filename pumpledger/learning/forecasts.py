@@ -5,8 +5,7 @@ Every feature of a day is computed over trailing windows, so nothing later can r
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,6 +21,7 @@ from pumpledger.session import materialize, materialize_measured
 
 _DAY = "extraction_date"
 _MEMORY_DAYS = 28
+_TRENDS = {f"trend_{days}d": days for days in (4, 10, _MEMORY_DAYS)}
 # A station strays this many pence from its usual margin in normal trade. Beyond lie slips, soon corrected.
 _NORMAL_GAP = 4.0
 _RIDGE = 1e-3
@@ -34,17 +34,22 @@ def _e10_series(quotes: DataFrame) -> DataFrame:
     def above_mean_of(days: int) -> Column:
         return F.col("market") - F.avg("market").over(trailing_days(["fuel"], _DAY, days))
 
-    market = market_prices(e10).withColumns({f"trend_{days}d": above_mean_of(days) for days in (4, 10, _MEMORY_DAYS)})
+    market = market_prices(e10).withColumns({name: above_mean_of(days) for name, days in _TRENDS.items()})
     margin = F.col("price") - F.col("market")
     usual_margin = F.avg(margin).over(trailing_days(["site_id"], _DAY, _MEMORY_DAYS))
     return with_market(e10, market).withColumn("gap", margin - usual_margin)
 
 
-def _store_cases(cases: DataFrame, features: Mapping[str, Column], *keep: str) -> tuple[DataFrame, date | None]:
+def _store_cases(cases: DataFrame, features: Sequence[Column], *keep: str) -> tuple[DataFrame, Column]:
     """Store the cases once for all the passes of a fit, and find the last day among them."""
-    values = F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in features.values()))
+    values = F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
     stored, measured = materialize_measured(cases.select(*keep, values.alias("features")), last_day=F.max(_DAY))
-    return stored.withColumn("features", array_to_vector("features")), measured["last_day"]
+    return stored.withColumn("features", array_to_vector("features")), day_literal(measured["last_day"])
+
+
+def _can_learn_from(training: DataFrame) -> bool:
+    """Whether the cases have more than one outcome."""
+    return bool(training.select(F.min("label") < F.max("label")).first()[0])
 
 
 def forecast_prices(quotes: DataFrame, horizon_days: int = 7, test_days: int = 28) -> DataFrame:
@@ -57,81 +62,79 @@ def forecast_prices(quotes: DataFrame, horizon_days: int = 7, test_days: int = 2
     price_ahead = F.max("price").over(by_day.rangeBetween(horizon_days, horizon_days))
     series = _e10_series(quotes).withColumn("actual_price", price_ahead)
     normal_gap = clamp(F.col("gap"), -_NORMAL_GAP, _NORMAL_GAP)
-    features = {
-        "normal_gap": normal_gap,
-        "excess_gap": F.col("gap") - normal_gap,
-        **{name: F.col(name) for name in series.columns if name.startswith("trend_")},
-    }
+    features = [normal_gap, F.col("gap") - normal_gap, *map(F.col, _TRENDS)]
     stored, last_day = _store_cases(series, features, "site_id", _DAY, "price", "actual_price")
+
     move = (F.col("actual_price") - F.col("price")).cast("double")
-    cases = stored.where(F.col("actual_price").isNotNull()).withColumns(
-        {"forecast_date": F.date_add(_DAY, horizon_days), "label": move}
-    )
-    days_to_end = F.datediff(day_literal(last_day), "forecast_date")
+    cases = stored.where(move.isNotNull()).withColumns({"forecast_date": F.date_add(_DAY, horizon_days), "label": move})
+    days_to_end = F.datediff(last_day, "forecast_date")
     training, test = cases.where(days_to_end >= test_days - 1 + horizon_days), cases.where(days_to_end < test_days)
 
-    if training.where(F.col("label") != 0).select("label").distinct().limit(2).count() < 2:
-        scored = test.withColumn("prediction", F.lit(0.0))
-    else:
+    if _can_learn_from(training):
         scored = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False).fit(training).transform(test)
+    else:
+        scored = test.withColumn("prediction", F.lit(0.0))
     predicted = clamp(F.col("price") + F.col("prediction"), LOWEST_PRICE, HIGHEST_PRICE).alias("predicted_price")
     return scored.select("site_id", "forecast_date", F.col("price").alias("base_price"), "actual_price", predicted)
 
 
-def _log_odds_so_far(changes: Column, cases: Column, earlier: WindowSpec) -> Column:
-    """The log-odds of a change among earlier cases, starting from one change in five."""
-    changed, seen = (F.coalesce(F.sum(count).over(earlier), F.lit(0)) for count in (changes, cases))
-    return F.log((changed + 1) / (seen - changed + 4))
-
-
 def predict_changes(quotes: DataFrame, test_days: int = 14) -> DataFrame:
     """The chance, as seen the day before, that a site's E10 price changes on each of the last ``test_days``.
 
     A logistic regression weighs how often the site and its retailer reprice, overall and on that weekday,
     with the price's age and the market's pace. Without both outcomes to learn from, the chance is a half.
     """
+    site_days = materialize(_site_habits(_e10_series(quotes)))
+    cases = site_days.join(_retailer_habits(site_days), ["retailer", _DAY], "left")
+    names = ["site_habit", "retailer_habit", "retailer_weekday_habit", "price_age", "gap", "market_pace"]
+    features = [*map(F.col, names), *(F.weekday(_DAY) == weekday for weekday in range(6))]
+    stored, last_day = _store_cases(cases, features, "site_id", _DAY, "label")
 
-    def earlier(*keys: str) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    known, is_test = stored.where(F.isnotnull("label")), F.datediff(last_day, _DAY) < test_days
+    training, test = known.where(~is_test), known.where(is_test)
 
-    pairs = with_previous(_e10_series(quotes), ["site_id"], _DAY, [_DAY, "price", "retailer_brand", "gap", "trend_4d"])
+    if _can_learn_from(training):
+        model = LogisticRegression(regParam=_RIDGE, maxIter=20, tol=1e-4).fit(training)
+        scored = model.transform(test).withColumn("change_probability", vector_to_array("probability")[1])
+    else:
+        scored = test.withColumn("change_probability", F.lit(0.5))
+    return scored.select("site_id", _DAY, (F.col("label") == 1).alias("price_changed"), "change_probability")
+
+
+def _site_habits(series: DataFrame) -> DataFrame:
+    """What was known of a site before each quote. ``label`` is 1 for a change, and null after a missing day."""
+    pairs = with_previous(series, ["site_id"], _DAY, [_DAY, "price", "retailer_brand", "gap", "trend_4d"])
     moved = F.col("price") != F.col("previous_price")
-    changes, cases = F.col("label"), F.col("label").isNotNull().cast("int")
-    last_move = F.max(F.when(F.coalesce(moved, F.lit(True)), F.col(_DAY))).over(earlier("site_id"))
-    days = materialize(
-        pairs.withColumn("label", F.when(F.datediff(_DAY, f"previous_{_DAY}") == 1, moved.cast("int"))).select(
-            "site_id",
-            _DAY,
-            "label",
-            F.weekday(_DAY).alias("weekday"),
-            F.col("previous_retailer_brand").alias("retailer"),
-            _log_odds_so_far(changes, cases, earlier("site_id")).alias("site_habit"),
-            F.log(F.datediff(_DAY, last_move)).alias("price_age"),
-            F.least(F.abs("previous_gap"), F.lit(_NORMAL_GAP)).alias("gap"),
-            F.abs("previous_trend_4d").alias("market_pace"),
-        )
+    last_move = F.max(F.when(F.coalesce(moved, F.lit(True)), F.col(_DAY))).over(_earlier_days("site_id"))
+    return pairs.withColumn("label", F.when(F.datediff(_DAY, f"previous_{_DAY}") == 1, moved.cast("int"))).select(
+        "site_id",
+        _DAY,
+        "label",
+        F.col("previous_retailer_brand").alias("retailer"),
+        _log_odds_so_far(F.col("label"), F.isnotnull("label").cast("int"), "site_id").alias("site_habit"),
+        F.log(F.datediff(_DAY, last_move)).alias("price_age"),
+        F.least(F.abs("previous_gap"), F.lit(_NORMAL_GAP)).alias("gap"),
+        F.abs("previous_trend_4d").alias("market_pace"),
     )
+
+
+def _retailer_habits(site_days: DataFrame) -> DataFrame:
+    """How often each retailer's sites had changed their price before each day."""
+    days = site_days.groupBy("retailer", _DAY).agg(F.sum("label").alias("changes"), F.count("label").alias("cases"))
     totals = F.col("changes"), F.col("cases")
-    habits = (
-        days.groupBy("retailer", "weekday", _DAY)
-        .agg(F.sum(changes).alias("changes"), F.sum(cases).alias("cases"))
-        .select(
-            "retailer",
-            _DAY,
-            _log_odds_so_far(*totals, earlier("retailer")).alias("retailer_habit"),
-            _log_odds_so_far(*totals, earlier("retailer", "weekday")).alias("retailer_weekday_habit"),
-        )
+    return days.select(
+        "retailer",
+        _DAY,
+        _log_odds_so_far(*totals, "retailer").alias("retailer_habit"),
+        _log_odds_so_far(*totals, "retailer", F.weekday(_DAY)).alias("retailer_weekday_habit"),
     )
-    names = ["site_habit", "retailer_habit", "retailer_weekday_habit", "price_age", "gap", "market_pace"]
-    features = {name: F.col(name) for name in names} | {f"weekday_{n}": F.col("weekday") == n for n in range(6)}
-    stored, last_day = _store_cases(days.join(habits, ["retailer", _DAY], "left"), features, "site_id", _DAY, "label")
-    known = stored.where(F.col("label").isNotNull())
-    is_test = F.datediff(day_literal(last_day), _DAY) < test_days
-    training, test = known.where(~is_test), known.where(is_test)
 
-    if training.select("label").distinct().count() < 2:
-        scored = test.withColumn("change_probability", F.lit(0.5))
-    else:
-        model = LogisticRegression(regParam=_RIDGE, maxIter=20, tol=1e-4).fit(training)
-        scored = model.transform(test).withColumn("change_probability", vector_to_array("probability")[1])
-    return scored.select("site_id", _DAY, (F.col("label") == 1).alias("price_changed"), "change_probability")
+
+def _earlier_days(*keys: str | Column) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _log_odds_so_far(changes: Column, cases: Column, *keys: str | Column) -> Column:
+    """The log-odds of a change among the earlier cases of ``keys``, starting from one change in five."""
+    changed, seen = (F.coalesce(F.sum(count).over(_earlier_days(*keys)), F.lit(0)) for count in (changes, cases))
+    return F.log((changed + 1) / (seen - changed + 4))

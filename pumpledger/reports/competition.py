@@ -11,7 +11,7 @@ from pumpledger.operators.spatial import SplitRule, nearest_of_other_label, neig
 from pumpledger.schemas import PENCE
 from pumpledger.session import materialize
 
-_BLOCK_DAYS = 32
+_BLOCK, _BLOCK_DAYS = ("fuel", "block"), 32
 
 
 def cheapest_by_district(quotes: DataFrame, places: int = 3) -> DataFrame:
@@ -69,38 +69,36 @@ def local_price_position(
     """
     located = _located(stations)
     near = neighbourhoods(located, radius_m, rule)
-    day_number = F.unix_date("extraction_date")
-    offset = F.pmod(day_number, F.lit(_BLOCK_DAYS))
-    prices = materialize(
-        quotes.join(located, "site_id").select(
-            "site_id",
-            "place",
-            "fuel",
-            (day_number - offset).alias("block"),
-            offset.alias("offset"),
-            (F.col("price") * 1000).cast("int").alias("mills"),
-        )
-    )
-    block = ["fuel", "block"]
-    own = prices.groupBy("site_id", "place", *block).agg(
+    prices = materialize(_in_blocks(quotes.join(located, "site_id")))
+    own = prices.groupBy("site_id", "place", *_BLOCK).agg(
         F.map_from_entries(F.collect_list(F.struct("offset", "mills"))).alias("own_prices")
     )
     histograms = (
         prices.withColumn("group", F.col("place"))
         .unionByName(prices.join(near.crowds, "place"))
-        .groupBy("group", *block, "offset", "mills")
+        .groupBy("group", *_BLOCK, "offset", "mills")
         .count()
-        .groupBy("group", *block)
+        .groupBy("group", *_BLOCK)
         .agg(F.collect_list(F.struct("offset", "mills", "count")).alias("histogram"))
     )
-    compared = (
-        own.join(near.reach.join(histograms, "group"), ["place", *block])
-        .select("site_id", *block, "own_prices", F.inline("histogram"))
+    return _positions(
+        own.join(near.reach.join(histograms, "group"), ["place", *_BLOCK])
+        .select("site_id", *_BLOCK, "own_prices", F.inline("histogram"))
         .withColumn("own", F.try_element_at("own_prices", "offset"))
         .where(F.col("own").isNotNull())
     )
 
-    # Every station is within its own reach, so its own quote is taken out again.
+
+def _in_blocks(quotes: DataFrame) -> DataFrame:
+    """Quotes in whole numbers: the day as a ``block`` plus an ``offset``, the price in thousandths of a penny."""
+    day_number = F.unix_date("extraction_date")
+    offset = F.pmod(day_number, F.lit(_BLOCK_DAYS))
+    numbers = {"block": day_number - offset, "offset": offset, "mills": (F.col("price") * 1000).cast("int")}
+    return quotes.withColumns(numbers).select("site_id", "place", "fuel", *numbers)
+
+
+def _positions(compared: DataFrame) -> DataFrame:
+    """Sum up the prices around each quote. A station is within its own reach, so its ``own`` is taken out again."""
     mills, count, own_mills = F.col("mills"), F.col("count"), F.col("own")
     neighbours = F.sum(count) - 1
     is_matched = F.sum(F.when(mills == own_mills, count)) > 1

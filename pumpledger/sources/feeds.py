@@ -17,6 +17,7 @@ from pumpledger.sources.raw import load_time
 
 _FEED_PATH = r"\A([^/]+)/(\d{4}_\d\d_\d\d)\.json\z"
 _FIRST_ERROR_STATUS = 400
+_LONGEST_FOLDER_NAME = 255
 
 
 def feed_path(retailer: Column, day: Column) -> Column:
@@ -39,7 +40,7 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """
     path = feed_path(F.col("retailer"), F.col("target_date"))
     reason = (
-        F.when(~stays_inside(path), "unsafe_name")
+        F.when(~stays_inside(path) | (F.octet_length("retailer") > _LONGEST_FOLDER_NAME), "unsafe_name")
         .when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") >= _FIRST_ERROR_STATUS, "error_status")
         .when(~is_json_value("body"), "not_json")

@@ -39,30 +39,9 @@ class LandingFolder:
 
     def listing(self) -> DataFrame:
         """``file_path`` and ``body_bytes`` of every file. Retailers' folders are listed in parallel."""
-        uri = self._folder.uri
-
-        def lister(recursive: bool):
-            def list_folders(batches: Batches) -> Batches:
-                files, root = FileSystem.from_uri(uri)
-                for batch in batches:
-                    for entry in batch.to_pylist():
-                        found = [entry]
-                        if entry["body_bytes"] is None:
-                            inside = FileSelector(posixpath.join(root, entry["file_path"]), True, recursive)
-                            found = [
-                                {"file_path": posixpath.relpath(info.path, root), "body_bytes": info.size}
-                                for info in files.get_file_info(inside)
-                                if not info.base_name.startswith(_DRAFT_PREFIX)
-                            ]
-                        yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-            return list_folders
-
-        # An entry without a size is a folder.
-        columns = "file_path string, body_bytes long"
         top = self.spark.sql("SELECT '' AS file_path, CAST(NULL AS LONG) AS body_bytes")
-        retailers = self._spread(top.mapInArrow(lister(recursive=False), columns))
-        return retailers.mapInArrow(lister(recursive=True), columns).where(F.col("body_bytes").isNotNull())
+        retailers = self._spread(self._open_folders(top, recursive=False))
+        return self._open_folders(retailers, recursive=True).where(F.col("body_bytes").isNotNull())
 
     def read(self, paths: DataFrame | None = None) -> DataFrame:
         """``file_path``, ``landed_at`` and ``body`` of all files, or of those in ``paths`` that exist."""
@@ -138,6 +117,25 @@ class LandingFolder:
         ignored_name = F.col("file_path").rlike(r"(?:\A|/)[._]|\._COPYING_(?:/|\z)")
         return self.listing().where((F.col("body_bytes") == 0) | ignored_name)
 
+    def _open_folders(self, entries: DataFrame, recursive: bool) -> DataFrame:
+        """Replace each folder, which is an entry without a size, by what it holds."""
+        uri = self._folder.uri
+
+        def open_folders(batches: Batches) -> Batches:
+            files, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                yield batch.drop_null()
+                for folder in batch.filter(batch["body_bytes"].is_null())["file_path"].to_pylist():
+                    inside = FileSelector(posixpath.join(root, folder), allow_not_found=True, recursive=recursive)
+                    found = [
+                        {"file_path": posixpath.relpath(info.path, root), "body_bytes": info.size}
+                        for info in files.get_file_info(inside)
+                        if not info.base_name.startswith(_DRAFT_PREFIX)
+                    ]
+                    yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+        return entries.mapInArrow(open_folders, "file_path string, body_bytes long")
+
     def _spread(self, paths: DataFrame) -> DataFrame:
         """Paths are small but each costs a request, so they go to all cores whatever their size."""
         return paths.repartition(self.spark.sparkContext.defaultParallelism, "file_path")

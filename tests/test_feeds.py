@@ -103,10 +103,12 @@ def test_the_latest_good_response_wins_over_later_failures(spark):
         (5, "Down", day(1), instant(1, 9), 200, "<html>"),
         (6, "Down", day(1), instant(1, 10), None, None),
         (7, "..", day(1), instant(1, 9), 200, "{}"),
+        (8, "é" * 128, day(1), instant(1, 9), 200, "{}"),
     ]
     outcomes = fetch_outcomes(frame(spark, FEED_RESPONSES, responses))
     expected = [("..", 1, 7, "unsafe_name"), ("Acme", 4, 2, None), ("Down", 2, 6, "no_answer")]
-    assert values(outcomes, "retailer", "attempts", "response_id", "reason") == expected
+    too_long = ("é" * 128, 1, 8, "unsafe_name")
+    assert values(outcomes, "retailer", "attempts", "response_id", "reason") == [*expected, too_long]
 
 
 def test_fetching_retries_silent_feeds_and_skips_inactive_ones(spark, tmp_path):
