@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from pumpledger.functions.calendar import day_literal
+from pumpledger.functions.calendar import day_literal, shifted
 from pumpledger.functions.casts import to_day
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.quality.history import repair
@@ -41,7 +41,7 @@ def archive_old_rows(warehouse: Warehouse, run_date: date, keep_days: int = 30)
     A move takes effect with its second write, which drops the rows from the raw table. If it stops before
     that, the next move gets the same number and replaces the unfinished copy, so no row is lost or doubled.
     """
-    cutoff = run_date - timedelta(keep_days)
+    cutoff = shifted(run_date, -keep_days)
     move = warehouse.raw.last_batch(_ARCHIVER) + 1
 
     def expired(name: str) -> bool:

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pumpledger import session
@@ -114,6 +115,20 @@ def test_a_database_gives_back_all_that_was_appended(spark):
     assert_same_rows(database.read(), rows.union(rows))
 
 
+def test_tasks_that_die_after_writing_leave_no_row_twice(spark, warehouse):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost")
+
+    rows = frame(spark, RAW, [raw_row(str(site), 1 + site % 2) for site in range(12_000)])
+    flaky = rows.coalesce(1).mapInArrow(dying_once, RAW)
+    database = RawDatabase.from_environment(spark, {}, or_embedded=True)
+    for target in (warehouse.raw, warehouse.table("unpartitioned", RAW), database):
+        target.append(flaky)
+        assert_same_rows(target.read(), rows)
+
+
 def test_database_settings_come_from_the_environment_and_stay_out_of_logs(spark):
     # These credentials are made up for the test.
     settings = {"URL": "jdbc:postgresql://db.example/prices", "USER": "loader", "PASSWORD": "not-a-secret"}
