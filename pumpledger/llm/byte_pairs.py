@@ -1,7 +1,8 @@
 """Token ids from a ``tokenizers`` JSON file."""
 
 import json
-from itertools import chain
+import re
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +10,14 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pumpledger.llm.ragged import Ragged
-from pumpledger.llm.word_cache import WordCache
+from pumpledger.llm.word_cache import WordCache, spaces_after_words
 
-_WORDS_PER_CALL = 2048
+# Latin, Greek and Cyrillic letters of long standing: a word of these is one piece to every byte-level splitter.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others as characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_INVISIBLE_BYTES] = 0x100 + np.arange(len(_INVISIBLE_BYTES))
 
 
 class TextEncoder:
@@ -23,7 +29,7 @@ class TextEncoder:
     def __init__(self, path: str):
         definition = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
         self._definition = json.dumps(definition)
-        self._cache = WordCache(self._encode_words) if _treats_words_apart(definition) else None
+        self._cache = WordCache(_word_starts, self._encode_words) if _treats_words_apart(definition) else None
         self._loaded = None
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -39,23 +45,46 @@ class TextEncoder:
         return self._loaded
 
     def _encode_words(self, words: list[str]) -> Ragged:
-        ids, lengths = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer().encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return Ragged.from_lengths(np.concatenate(ids), np.concatenate(lengths))
+        """A plain word needs no splitting and goes straight to the library's model, which is five times faster."""
+        tokenizer = self._tokenizer()
+        merge, data = tokenizer.model.tokenize, Ragged.from_strings(pa.array(words))
+        spelling = _SPELLING[data.values].tobytes().decode("utf-16-le")
+        ids, offsets = [], [0]
+        for word, (start, stop) in zip(words, pairwise(data.offsets.tolist())):
+            if _PLAIN_WORD.fullmatch(word):
+                ids += [token.id for token in merge(spelling[start:stop])]
+            else:
+                ids += tokenizer.encode(word, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(offsets))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Besides at spaces, a byte-level splitter cuts before a letter's comma or full stop, and around a lone newline."""
+    cuts = spaces_after_words(data)
+    letters = (data | 0x20) - ord("a") < 26
+    # Two bytes that begin with C3 are a letter, but for the signs of multiplication and division.
+    accented = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    letters[1:] |= accented
+    letters[:-1] |= accented
+    stops = (data == ord(".")) | (data == ord(","))
+    cuts[1:] |= letters[:-1] & stops[1:]
+    visible = letters | stops
+    lone_newlines = visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    cuts[1:-1] |= lone_newlines
+    cuts[2:] |= lone_newlines
+    return cuts
 
 
 def _treats_words_apart(definition: dict) -> bool:
     """Whether a word with the white space before it has the same ids wherever it stands."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", ())
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", ()))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(re.search("[ \n.,]", token["content"]) or token["content"].isalpha() for token in added)
     )

@@ -2,7 +2,7 @@
 
 The block is cut into *lanes* that advance in step, so that NumPy codes one id of every lane at once. Each lane
 has its own range coder; all share one model, which starts blank in every block and learns after every step.
-Only integer arithmetic is used, so every machine decodes what any other has encoded.
+All arithmetic is exact, so every machine decodes what any other has encoded.
 """
 
 import struct
@@ -11,7 +11,8 @@ import numpy as np
 
 MAX_VOCABULARY = 2**19
 
-_LANE_IDS = 512
+# Not a power of two, which would make turning lanes into steps thrash the cache.
+_LANE_IDS = 500
 _HEADER = "<QI"
 
 # Order-0 frequencies sum to at most 2**20 and the mixing weights to 2**7.
@@ -21,12 +22,11 @@ _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 _DIGIT_BITS, _LOW_BITS = 32, 30
 _FULL_RANGE = 1 << (_DIGIT_BITS + _LOW_BITS)
 
-_ORDER2_BITS = 18
+_ORDER2_BITS = 17
 _TRUST_BITS = 4
 _MAX_TRUST = (1 << _TRUST_BITS) - 1
-# A context's trust in its prediction after a miss and after a hit, for each trust before.
-_NEXT_TRUST = np.array([(max(trust - 1, 0), min(trust + 3, _MAX_TRUST)) for trust in range(_MAX_TRUST + 1)]).ravel()
-_REFRESH_STEPS = 64
+# A context's trust in its prediction rises by this with a hit. A miss lowers it by one, or at zero replaces it.
+_TRUST_GAIN = 3
 
 
 class _Mixture:
@@ -42,66 +42,73 @@ class _Mixture:
         # For each context of order 1, then of order 2: the predicted id, with the trust in the low bits.
         self._table = np.zeros(vocabulary + (1 << _ORDER2_BITS), np.int32)
         self._contexts = np.repeat([[0], [vocabulary]], lanes, axis=1)
+        self._previous = np.zeros(lanes, np.int32)
         # For each situation, how often neither order was right, order 1 alone, order 2 alone, and both.
         self._outcomes = np.zeros((2 << 2 * _TRUST_BITS, 4), np.int64)
         self._steps = 0
         self._refresh()
         self._predict()
 
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each lane's id starts in the cumulative mixture, and its width."""
-        below, at = self._peaks * (self._guesses < ids), self._peaks * (self._guesses == ids)
-        start = self._weight * self._starts.take(ids) + below[0] + below[1]
-        return start, self._weight * self._widths.take(ids) + at[0] + at[1]
-
     def find(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold these points: with the two peaks taken out, order 0 alone tells."""
         if self._id_at is None:
             ids = np.arange(self._vocabulary, dtype=np.min_scalar_type(self._vocabulary))
             self._id_at = np.repeat(ids, self._widths)
-        peak_starts = self._weight * self._starts.take(self._guesses)
-        second_is_lower = self._guesses[1] < self._guesses[0]
-        peak_starts[0] += self._peaks[1] * second_is_lower
-        peak_starts[1] += self._peaks[0] * ~second_is_lower
-        passed = np.minimum(np.maximum(points - peak_starts, 0), self._peaks)
-        return self._id_at.take((points - passed[0] - passed[1]) // self._weight, mode="clip").astype(np.int64)
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Take in each lane's id and predict the next. Of lanes in the same context, the last has its way."""
-        hits = self._guesses == ids
-        np.add.at(self._counts, ids, 1)
-        np.add.at(self._outcomes.reshape(-1), (self._situation * 2 + hits[1]) * 2 + hits[0], 1)
-        guesses = ids + (self._guesses - ids) * (self._trust > 0)
-        entries = guesses << _TRUST_BITS | _NEXT_TRUST.take(self._trust * 2 + hits)
-        self._table.put(self._contexts, entries.astype(np.int32))
-
-        pair = (self._contexts[0] * 0x9E3779B1 + ids * 0x85EBCA6B) >> 12
-        self._contexts[1] = self._vocabulary + (pair & ((1 << _ORDER2_BITS) - 1))
-        self._contexts[0] = ids
+        passed = points - self._weight * self._starts.take(self._guesses, mode="clip")
+        second_is_lower = (self._guesses[1] - self._guesses[0]) >> 31
+        passed[0] -= self._peaks[1] & second_is_lower
+        passed[1] -= self._peaks[0] & ~second_is_lower
+        passed = np.minimum(passed & ~(passed >> 31), self._peaks)
+        # Doubles divide integers of this size exactly, and faster.
+        levels = ((points - passed[0] - passed[1]) / self._weight).astype(np.intp)
+        return self._id_at.take(levels, mode="clip").astype(np.int32)
+
+    def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each lane's id starts in the cumulative mixture, and its width. The model then learns the ids."""
+        # Masks of all ones, where a prediction lies below the id and where it is the id.
+        below, hits = (self._guesses - ids) >> 31, ((self._guesses ^ ids) - 1) >> 31
+        before, within, positions = self._peaks & below, self._peaks & hits, ids.astype(np.intp)
+        start = self._weight * self._starts.take(positions, mode="clip") + before[0] + before[1]
+        width = self._weight * self._widths.take(positions, mode="clip") + within[0] + within[1]
+        self._learn(ids, positions, hits)
+        self._predict()
+        return start, width
+
+    def _learn(self, ids: np.ndarray, positions: np.ndarray, hits: np.ndarray) -> None:
+        """Of lanes in the same context, the last has its way."""
+        np.add.at(self._counts, positions, 1)
+        outcomes = (self._situation * 2 - hits[1]) * 2 - hits[0]
+        self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
+
+        trust = self._trust - 1 + (hits & (_TRUST_GAIN + 1))
+        kept = self._guesses << _TRUST_BITS | (trust | -(trust >> _TRUST_BITS)) & _MAX_TRUST
+        entries = kept ^ ((kept ^ ids << _TRUST_BITS) & trust >> 31)
+        self._table[self._contexts.reshape(-1)] = entries.reshape(-1)
+
+        pair = (self._previous * 0x2C1B3C6D + ids * 0x297A2D39).view(np.uint32) >> (32 - _ORDER2_BITS)
+        self._contexts[0], self._contexts[1], self._previous = positions, pair + self._vocabulary, ids
         self._steps += 1
-        if self._steps.bit_count() == 1 or self._steps % _REFRESH_STEPS == 0:
+        if self._steps.bit_count() == 1:
             self._refresh()
-        self._predict()
 
     def _predict(self) -> None:
-        entries = self._table.take(self._contexts).astype(np.int64)
+        entries = self._table.take(self._contexts, mode="clip")
         self._guesses, self._trust = entries >> _TRUST_BITS, entries & _MAX_TRUST
-        agreed = self._guesses[0] == self._guesses[1]
-        self._situation = (self._trust[0] << _TRUST_BITS | self._trust[1]) * 2 + agreed
-        weights = self._weights.take(self._situation, axis=1)
-        self._weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
-        self._peaks = weights << _FREQUENCY_BITS
+        agreed = ((self._guesses[0] ^ self._guesses[1]) - 1) >> 31
+        self._situation = (self._trust[0] << _TRUST_BITS | self._trust[1]) * 2 - agreed
+        self._peaks = self._peak_table.take(self._situation, axis=1, mode="clip")
+        self._weight = ((1 << _TOTAL_BITS) - self._peaks[0] - self._peaks[1]) >> _FREQUENCY_BITS
 
     def _refresh(self) -> None:
-        """Turn the counts into frequencies and weights. Every id keeps a width, and order 0 a weight."""
+        """Turn the counts, each time they have doubled, into frequencies and weights. No id is left without a chance."""
         spare = (1 << _FREQUENCY_BITS) - self._vocabulary
         shares = self._counts * 256 + 1
-        self._widths = 1 + shares * spare // shares.sum()
-        self._starts = np.cumsum(self._widths) - self._widths
+        self._widths = (1 + shares * spare // shares.sum()).astype(np.int32)
+        self._starts = np.cumsum(self._widths, dtype=np.int32) - self._widths
         self._id_at = None
         _, first, second, both = self._outcomes.T
         credit = np.stack((2 * first + both, 2 * second + both)) << _WEIGHT_BITS
-        self._weights = credit // (2 * self._outcomes.sum(axis=1) + 4)
+        self._peak_table = (credit // (2 * self._outcomes.sum(axis=1) + 4)).astype(np.int32) << _FREQUENCY_BITS
 
 
 def compress(ids: np.ndarray) -> bytes:
@@ -112,29 +119,28 @@ def compress(ids: np.ndarray) -> bytes:
     lanes, steps = _shape(len(ids))
     model = _Mixture(vocabulary, lanes)
     low, size = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
-    digits, counts = np.zeros((steps + 1, lanes), np.int64), np.zeros(lanes, np.int64)
+    digits, senders = [], []
 
-    for row in np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy():
-        current = row.astype(np.int64)
-        start, width = model.interval(current)
+    for current in np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int32, order="C"):
+        start, width = model.advance(current)
         size >>= _TOTAL_BITS
         low += size * start
         size *= width
         narrow = np.flatnonzero(size < 1 << _LOW_BITS)
-        digits.put(counts[narrow] * lanes + narrow, low[narrow] >> _LOW_BITS)
-        counts[narrow] += 1
-        low[narrow] = (low[narrow] & ((1 << _LOW_BITS) - 1)) << _DIGIT_BITS
+        digits.append(low[narrow])
+        senders.append(narrow)
+        low[narrow] = (digits[-1] & ((1 << _LOW_BITS) - 1)) << _DIGIT_BITS
         size[narrow] <<= _DIGIT_BITS
-        model.learn(current)
 
     # Rounded up, one more digit and zeros after it stay inside the last range.
-    digits[counts, np.arange(lanes)] = (low + (1 << _LOW_BITS) - 1) >> _LOW_BITS
-    stream = digits.T[np.arange(steps + 1) <= counts[:, None]]
+    digits.append(low + (1 << _LOW_BITS) - 1)
+    lane_of = np.concatenate([*senders, np.arange(lanes)]).astype(np.min_scalar_type(lanes))
+    stream = np.concatenate(digits)[np.argsort(lane_of, kind="stable")] >> _LOW_BITS
     while (carries := stream >> _DIGIT_BITS).any():
         stream -= carries << _DIGIT_BITS
         stream[:-1] += carries[1:]
     header = struct.pack(_HEADER, len(ids), vocabulary)
-    return header + (counts + 1).astype("<u2").tobytes() + stream.astype("<u4").tobytes()
+    return header + np.bincount(lane_of).astype("<u2").tobytes() + stream.astype("<u4").tobytes()
 
 
 def decompress(coded: bytes) -> np.ndarray:
@@ -154,15 +160,14 @@ def decompress(coded: bytes) -> np.ndarray:
     ids = np.empty((steps, lanes), "<u4")
     for step in range(steps):
         size >>= _TOTAL_BITS
-        ids[step] = current = model.find(offset // size)
-        start, width = model.interval(current)
+        ids[step] = current = model.find((offset // size).astype(np.int32))
+        start, width = model.advance(current)
         offset -= size * start
         size *= width
         narrow = np.flatnonzero(size < 1 << _LOW_BITS)
         offset[narrow] = offset[narrow] << _DIGIT_BITS | refills[cursor[narrow]]
         cursor[narrow] += 1
         size[narrow] <<= _DIGIT_BITS
-        model.learn(current)
     return np.ascontiguousarray(ids.T).reshape(-1)[:count]
 
 

@@ -1,7 +1,7 @@
-"""Tokenising each distinct word once, for tokenizers whose tokens never run from a word into the space after it."""
+"""Tokenising each distinct word once instead of every time that it occurs."""
 
 from collections.abc import Callable
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -10,34 +10,44 @@ from pumpledger.llm.ragged import Ragged
 
 # The last but one UTF-8 byte of every space beyond ASCII, and of the space marker U+2581.
 _MAY_BE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x96, 0x9A, 0xC2))
-# What an entry takes besides its word and ids.
-_ENTRY_BYTES = 120
+# What a word takes in memory, and each of its ids together with the bytes that it spells.
+_WORD_BYTES, _ID_BYTES = 120, 8
 
 
 class WordCache:
-    """Remembers the ids of words. It starts afresh when it holds ``capacity`` bytes, which changes no result."""
+    """Remembers the ids of words. On reaching ``capacity`` bytes it forgets the newer half, which changes no result.
 
-    def __init__(self, encode_words: Callable[[list[str]], Ragged], capacity: int = 2**26):
+    ``word_starts`` marks the bytes before which the tokenizer is sure to cut.
+    """
+
+    def __init__(
+        self,
+        word_starts: Callable[[np.ndarray], np.ndarray],
+        encode_words: Callable[[list[str]], Ragged],
+        capacity: int = 3 * 2**25,
+    ):
+        self._word_starts = word_starts
         self._encode_words = encode_words
         self._capacity = capacity
-        self._clear()
+        self._rows: dict[bytes, int] = {}
+        self._ids = Ragged.from_lengths(np.empty(0, np.int32), [])
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        words, text_offsets = _split(Ragged.from_strings(texts))
-        coded = words.to_binary().dictionary_encode()
-        rows = self._rows_of(coded.dictionary.to_numpy(zero_copy_only=False))
-        ids = self._ids.take(rows).take(coded.indices.to_numpy().astype(np.int64))
-        return Ragged(ids.values, ids.offsets[text_offsets])
-
-    def _clear(self) -> None:
-        self._rows: dict[bytes, int] = {}
-        self._ids = Ragged.from_lengths(np.empty(0, np.int32), [])
-        self._size = 0
+        data = Ragged.from_strings(texts)
+        cuts = self._word_starts(data.values)
+        cuts[data.firsts] = True
+        starts = np.flatnonzero(cuts)
+        words = Ragged(data.values, np.append(starts, len(cuts))).to_binary().dictionary_encode()
+        rows = self._rows_of(words.dictionary.to_numpy(zero_copy_only=False))
+        ids = Ragged.from_lists(self._ids.take(rows).to_lists().take(words.indices))
+        return Ragged(ids.values, ids.offsets[np.searchsorted(starts, data.offsets)])
 
     def _rows_of(self, words: np.ndarray) -> np.ndarray:
-        if self._size > self._capacity:
-            self._clear()
+        while _WORD_BYTES * len(self._ids) + _ID_BYTES * len(self._ids.values) > self._capacity:
+            # The words met first are the common ones.
+            self._rows = dict(islice(self._rows.items(), len(self._rows) // 2))
+            self._ids = self._ids.take(np.arange(len(self._rows)))
         rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
         if len(new := words[rows < 0]):
             added, held = self._encode_words([word.decode() for word in new]), self._ids
@@ -45,17 +55,13 @@ class WordCache:
             self._ids = Ragged(np.concatenate((held.values, added.values), dtype=np.int32), offsets)
             rows[rows < 0] = np.arange(len(held), len(self._ids))
             self._rows.update(zip(new, range(len(held), len(self._ids))))
-            self._size += sum(map(len, new)) + 4 * len(added.values) + _ENTRY_BYTES * len(new)
         return rows
 
 
-def _split(texts: Ragged) -> tuple[Ragged, np.ndarray]:
-    """Cut before each space that surely doesn't follow white space. Gives the words and each text's first one."""
-    data = texts.values
+def spaces_after_words(data: np.ndarray) -> np.ndarray:
+    """Marks the spaces in UTF-8 text that surely don't follow white space."""
     cuts = data == 0x20
     cuts[1:] &= data[:-1] > 0x20
     after_wide = np.flatnonzero(cuts[2:] & (data[1:-1] >= 0x80))
     cuts[after_wide + 2] = ~_MAY_BE_SPACE[data[after_wide]]
-    cuts[texts.firsts] = True
-    starts = np.flatnonzero(cuts)
-    return Ragged(data, np.append(starts, len(data))), np.searchsorted(starts, texts.offsets)
+    return cuts
