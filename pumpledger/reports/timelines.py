@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpledger.functions.arrays import count_leading
 from pumpledger.functions.calendar import day_literal, days_literal
 from pumpledger.functions.money import double_mean
 from pumpledger.models.quotes import by_fuel, is_plausible
@@ -71,9 +72,15 @@ def mondays_of(periods: DataFrame) -> list[date]:
 
 def prices_as_of(periods: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each site's prices on each of ``days``. Where periods overlap, the one that started last counts."""
-    covered = F.filter(days_literal(days), lambda day: day.between(F.col("valid_from"), F.coalesce("valid_to", day)))
+    # Two binary searches find the days of a period, so the work follows the result and not the number of days.
+    dates = days_literal(days)
+    before = count_leading(dates, len(days), lambda day: day < F.col("valid_from"))
+    until = count_leading(dates, len(days), lambda day: day <= F.coalesce("valid_to", day))
+    covered = F.slice(dates, F.col("before") + 1, F.greatest(until - F.col("before"), F.lit(0)))
     return (
         identified(periods)
+        .where(F.isnotnull("valid_from"))
+        .withColumn("before", before)
         .withColumn("as_of_date", F.explode(covered))
         .groupBy("as_of_date", "site_id")
         .agg(F.max(F.struct("valid_from", *PENCE_PRICES)).alias("period"), F.count("*").alias("covering_rows"))
