@@ -35,8 +35,8 @@ def price_outliers(snapshots: DataFrame, factor: float = 5) -> DataFrame:
 def unit_slips(snapshots: DataFrame, tolerance_pence: int = 15) -> DataFrame:
     """The prices sent in pounds or tenths of a penny, with what was meant.
 
-    A correction is offered only if it lies within ``tolerance_pence`` of the site's last plausible price, so
-    markers such as ``999.9`` and ``-1`` get none.
+    A correction is offered only if it is plausible and within ``tolerance_pence`` of the site's last plausible
+    price, so markers such as ``999.9`` and ``-1`` get none.
     """
     price, previous = F.col("price"), F.col("previous_price")
     last_plausible = F.last(F.when(is_plausible(price), price), ignorenulls=True)
@@ -47,7 +47,7 @@ def unit_slips(snapshots: DataFrame, tolerance_pence: int = 15) -> DataFrame:
         .where(price > 0)
         .withColumn("previous_price", last_plausible.over(so_far(["site_id", "fuel"], "extraction_date")))
         .select("*", F.inline(F.array(*units)))
-        .where(F.abs(meant - previous) <= tolerance_pence)
+        .where(is_plausible(meant) & (F.abs(meant - previous) <= tolerance_pence))
         .withColumn("corrected_price", meant.cast(PENCE))
         .select("site_id", "extraction_date", "fuel", "price", "unit", "corrected_price", "previous_price")
     )

@@ -5,3 +5,4 @@ FROM (SELECT site_id, extraction_date, unnest(['E10', 'B7', 'E5', 'SDV']) AS fue
       FROM daily_snapshots) s
 ASOF JOIN fuel_quotes q ON s.site_id = q.site_id AND s.fuel = q.fuel AND s.extraction_date > q.extraction_date
 JOIN (VALUES ('pounds', 100), ('tenths', 0.1)) units(unit, factor) ON abs(s.price * factor - q.price) <= 15
+WHERE s.price * factor BETWEEN 100 AND 300
