@@ -18,27 +18,42 @@ _DAY = r"\A(?!0000)\d{4}_\d\d_\d\d\z"
 _FEED_TIME = r"\A(\d\d)/(\d\d)/((?!0000)\d{4}) (\d\d:\d\d:\d\d)\z"
 
 
-def to_coordinate(column: str) -> Column:
+def coordinate_sql(column: str) -> str:
     """Degrees as a finite double, without a range check."""
     number = f"CASE WHEN {column} RLIKE r'{_NUMBER}' THEN try_cast({column} AS DOUBLE) END"
-    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
 
 
-def to_price(column: str) -> Column:
+def price_sql(column: str) -> str:
     """Pence to three places. Only the exact marker means "no price": ``0.0`` is a price of zero."""
     # Rescaling a decimal such as 1e-99999999 takes minutes, so those are recognised as doubles.
     is_tiny = f"abs(try_cast({column} AS DOUBLE)) < 1e-4"
-    return F.expr(f"""
+    return f"""
         try_cast(
             CASE WHEN {column} = '{NO_PRICE}' THEN NULL
                  WHEN {column} RLIKE r'{_PLAIN_NUMBER}' THEN {column}
                  WHEN {column} RLIKE r'{_NUMBER}' THEN if({is_tiny}, '0', {column})
-            END AS DECIMAL(10, 3))""")
+            END AS DECIMAL(10, 3))"""
 
 
-def to_day(column: str) -> Column:
+def day_sql(column: str) -> str:
     """A real date written ``YYYY_MM_DD``."""
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_DAY}' THEN try_cast(replace({column}, '_', '-') AS DATE) END")
+    return f"CASE WHEN {column} RLIKE r'{_DAY}' THEN try_cast(replace({column}, '_', '-') AS DATE) END"
+
+
+def to_coordinate(column: str) -> Column:
+    """:func:`coordinate_sql` as a column."""
+    return F.expr(coordinate_sql(column))
+
+
+def to_price(column: str) -> Column:
+    """:func:`price_sql` as a column."""
+    return F.expr(price_sql(column))
+
+
+def to_day(column: str) -> Column:
+    """:func:`day_sql` as a column."""
+    return F.expr(day_sql(column))
 
 
 def day_text(day: Column) -> Column:

@@ -5,32 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.functions.casts import to_coordinate, to_day, to_price
+from pumpledger.functions.casts import coordinate_sql, day_sql, price_sql
 from pumpledger.operators.ranking import latest_per_key
 from pumpledger.schemas import PRICES
 
 SITE = ("site_id",)
-# How each raw text column that isn't plain text is read.
+# The SQL that reads each raw text column that isn't plain text.
 READERS = {
-    "latitude": to_coordinate,
-    "longitude": to_coordinate,
-    **dict.fromkeys(PRICES, to_price),
-    "extracted_date": to_day,
+    "latitude": coordinate_sql,
+    "longitude": coordinate_sql,
+    **dict.fromkeys(PRICES, price_sql),
+    "extracted_date": day_sql,
 }
 _RENAMED = {"brand": "retailer_brand", "extracted_date": "extraction_date", "processed_at": "loaded_at_utc"}
+STAGED_COLUMNS_SQL = [
+    f"{READERS.get(name, str)(name)} AS {_RENAMED.get(name, name)}"
+    for name in ("site_id", "brand", "station_name", "address", "postcode", *READERS, "processed_at")
+]
 
 
-def stage_prices(raw: DataFrame) -> DataFrame:
-    """Type every raw row. Text stays as it is, unreadable values become null, and no row is dropped."""
-    typed = (read(name).alias(name) for name, read in READERS.items())
-    rows = raw.select("site_id", "brand", "station_name", "address", "postcode", *typed, "processed_at")
-    return rows.withColumnsRenamed(_RENAMED)
+def stage_prices(raw: DataFrame, numeric_zero_is_null: bool = False) -> DataFrame:
+    """Type every raw row. Text stays as it is, unreadable values become null, and no row is dropped.
+
+    The price ``0`` means "no price". With ``numeric_zero_is_null``, so does any other spelling of zero.
+    """
+    staged = raw.selectExpr(*STAGED_COLUMNS_SQL)
+    return staged.withColumns({name: F.nullifzero(name) for name in PRICES}) if numeric_zero_is_null else staged
+
+
+def suspicious_sql(low: float = 100, high: float = 250) -> str:
+    """``is_suspicious_price``: whether there is an E10 price, and it lies outside the limits in pence."""
+    return f"coalesce(price_e10 NOT BETWEEN {low} AND {high}, false) AS is_suspicious_price"
 
 
 def flag_suspicious(staged: DataFrame, low: float = 100, high: float = 250) -> DataFrame:
-    """Add ``is_suspicious_price``: whether there is an E10 price, and it lies outside the limits in pence."""
-    outside = ~F.col("price_e10").between(low, high)
-    return staged.withColumn("is_suspicious_price", F.coalesce(outside, F.lit(False)))
+    """Add the flag of :func:`suspicious_sql`."""
+    return staged.selectExpr("*", suspicious_sql(low, high))
 
 
 def dated(staged: DataFrame) -> DataFrame:

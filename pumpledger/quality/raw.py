@@ -19,7 +19,7 @@ def untypable_rows(raw: DataFrame) -> DataFrame:
 
     def fails(name: str) -> Column:
         is_stated = F.col(name) != NO_PRICE if name in PRICES else F.isnotnull(name)
-        return is_stated & READERS[name](name).isNull()
+        return is_stated & F.expr(READERS[name](name)).isNull()
 
     failures = (F.when(fails(name), F.struct(F.lit(name).alias("key"), F.col(name).alias("value"))) for name in READERS)
     failing = raw.where(reduce(or_, map(fails, READERS)))
