@@ -1,70 +1,71 @@
-"""Reading untrusted JSON text with ``from_json``, without its liberties.
+"""Taking untrusted JSON text apart without changing it.
 
-Left alone, ``from_json`` accepts single quotes, ``NaN`` and text after the value, and respells numbers
-(``0.0004`` becomes ``4.0E-4``).
+Left alone, ``from_json`` accepts single quotes, ``NaN`` and text after the value, respells numbers (``0.0004``
+becomes ``4.0E-4``) and can't tell a list from a string that holds one. So it only judges whether a text is JSON.
+Patterns then cut out the *raw* values: stretches of the original text, with the quotes of strings still on.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stands for all keys in `quote_numbers`. No closing quote is followed by a letter, so none is taken for an opening one.
-ANY_KEY = r'\w[^"\\]*+'
+# How deep lists and objects may be nested in a document.
+MAX_DEPTH = 128
 
 _STANDARD = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_END_KEY = "pumpledger:end-of-document"
-_END = f'{{"{_END_KEY}":null}}'
-
+_END = '{"pumpledger:end-of-document":null}'
 
-def _followed_by_end(column: str, element_type: str) -> str:
-    """SQL that parses ``[<text>, <end marker>]``. Only exactly one complete value leaves the marker second."""
-    return f"from_json(concat('[', {column}, ',{_END}]'), 'array<{element_type}>', {_STANDARD})"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|' * MAX_DEPTH + "(?!)" + r")*+[\]}]" * MAX_DEPTH
+_VALUE = rf"{_STRING}|[\w.+-]++|{_NESTED}"
+# Each match starts where the last one ended, so only the outermost level is cut.
+_MEMBER = rf"\G(?:\A\s*+\{{|\s*+,)\s*+({_STRING})\s*+:\s*+({_VALUE})"
+_ELEMENT = rf"\G(?:\A\[|\s*+,)\s*+({_VALUE})"
 
 
 def is_json_value(column: str) -> Column:
     """Whether the named column holds exactly one complete JSON value of any shape. Never null."""
-    return F.expr(f"slice({_followed_by_end(column, 'string')}, 2, 2) <=> array('{_END}')")
+    # Only exactly one complete value leaves the end marker second in the list.
+    parsed = f"from_json(concat('[', {column}, ',{_END}]'), 'array<string>', {_STANDARD})"
+    return F.expr(f"slice({parsed}, 2, 2) <=> array('{_END}')")
 
 
-def document_members(column: str) -> Column:
-    """The ``key``, ``value`` pairs of a document in order; null unless it is one complete JSON object."""
-    # Transforming a one-element array gives the parsed text a name, so that it is parsed once.
-    return F.expr(f"""
-        transform(array({_followed_by_end(column, "map<string,string>")}), parsed ->
-            CASE WHEN size(parsed) = 2 AND map_contains_key(get(parsed, 1), '{_END_KEY}')
-                 THEN map_entries(parsed[0]) END)[0]""")
+def is_json_object(column: str) -> Column:
+    """Whether the named column holds exactly one JSON object, at most ``MAX_DEPTH`` deep. Never null."""
+    return is_json_value(column) & F.col(column).rlike(rf"\A\s*+(?=\{{){_NESTED}\s*+\z")
 
 
-def members(value: Column) -> Column:
-    """The ``key``, ``value`` pairs of an object taken from a document; null for any other value."""
-    return F.map_entries(F.from_json(value, "map<string,string>"))
+def members(raw: Column) -> Column:
+    """Each ``key`` of an object with its raw ``value``, in order. Other values have none."""
+    keys, values = (F.regexp_extract_all(raw, F.lit(_MEMBER), group) for group in (1, 2))
+    return F.zip_with(keys, values, lambda key, value: F.struct(as_text(key).alias("key"), value.alias("value")))
 
 
-def elements(value: Column) -> Column:
-    """The elements, as text, of a list taken from a document; null for any other value."""
-    return F.from_json(value, "array<string>")
+def elements(raw: Column) -> Column:
+    """The raw elements of a list; null for any other value."""
+    return F.when(raw.startswith("["), F.regexp_extract_all(raw, F.lit(_ELEMENT), 1))
 
 
-def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
-    """Turn the numbers under ``keys`` into strings, so that parsing keeps their spelling."""
-    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+def member(pairs: Column, key: str) -> Column:
+    """The raw value of ``key`` among :func:`members`, or null. Of a repeated key, the last counts."""
+    return F.try_element_at(F.filter(pairs, lambda pair: pair["key"] == key), F.lit(-1))["value"]
 
 
-def blank_strings(text: Column) -> Column:
-    """Empty every string but the keys, after which :func:`json_type` can't mistake one for a number."""
-    return F.regexp_replace(text, rf'"(?:({_STRING_CONTENT})(?="\s*+:)|{_STRING_CONTENT})"', '"$1"')
+def as_text(raw: Column) -> Column:
+    """What a string says, null for null, and any other value as it is written."""
+    return (
+        F.when(~raw.startswith('"'), F.when(raw != "null", raw))
+        .when(raw.contains("\\"), F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>")[0])
+        .otherwise(F.substring(raw, 2, F.length(raw) - 2))
+    )
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a member of text that went through :func:`blank_strings`."""
+def json_type(raw: Column) -> Column:
+    """The JSON type of a raw value."""
     return (
-        F.when(value.isNull(), "null")
-        .when(value == "", "string")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
+        F.when(raw == "null", "null")
+        .when(raw.startswith('"'), "string")
+        .when(raw.isin("true", "false"), "boolean")
+        .when(raw.startswith("{"), "object")
+        .when(raw.startswith("["), "array")
         .otherwise("number")
     )

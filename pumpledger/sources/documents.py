@@ -4,8 +4,8 @@
      "stations": [{"site_id": "..", "brand": "..", "address": "..", "postcode": "..",
                    "location": {"latitude": 53.1, "longitude": -0.2}, "prices": {"E10": 141.9}}]}
 
-Any field may be missing or of another type. Documents are therefore opened one level at a time against
-declared schemas: nothing is inferred, and one odd entry can't spoil its neighbours.
+Any field may be missing or of another type. Documents are therefore opened one level at a time: nothing is
+inferred, every value stays as it was written, and one odd entry can't spoil its neighbours.
 """
 
 from collections.abc import Sequence
@@ -13,44 +13,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.functions.arrays import once
 from pumpledger.functions.casts import to_feed_time
-from pumpledger.functions.json_text import document_members, elements, quote_numbers
-from pumpledger.schemas import FUELS, TEXT, schema
+from pumpledger.functions.json_text import as_text, elements, is_json_object, member, members
+from pumpledger.schemas import FUELS
 
-_LOCATION = schema(latitude=TEXT, longitude=TEXT)
-_STATION = schema(
-    site_id=TEXT,
-    brand=TEXT,
-    address=TEXT,
-    postcode=TEXT,
-    location=_LOCATION,
-    prices=schema(**dict.fromkeys(FUELS, TEXT)),
-)
-VALUE_KEYS = ("site_id", "brand", "address", "postcode", *_LOCATION.names, *FUELS)
-# The opening quote of a string that stands where the list or an entry belongs and looks like one. Such a
-# string gets a prefix, because once parsed it couldn't be told from the real thing.
-_ENCODED_JSON = r'((?:"(?i:stations)"\s*+:|[\[,])\s*+")(?= *+[\[{])'
 
-
-def parse_documents(rows: DataFrame, as_written: Sequence[str] = VALUE_KEYS) -> DataFrame:
-    """Add ``last_updated``, ``entries`` (the station list, as JSON texts) and ``reason`` for each ``body``.
+def parse_documents(rows: DataFrame) -> DataFrame:
+    """Add ``last_updated``, ``entries`` (the station list, as raw JSON values) and ``reason`` for each ``body``.
 
     ``reason`` is null if there are entries, and else ``malformed``, ``no_stations``, ``not_a_list`` or
-    ``empty``. The list is under the first key that reads ``stations`` in any letter case. Numbers under the
-    keys ``as_written`` become strings, which keeps their spelling.
+    ``empty``. The list is under the first key that reads ``stations`` in any letter case.
     """
-    body = F.regexp_replace("body", _ENCODED_JSON, "$1text:")
-    if as_written:
-        body = quote_numbers(body, as_written)
     opened = (
-        rows.withColumn("text", body)
-        .withColumn("members", document_members("text"))
+        rows.withColumn("members", F.when(is_json_object("body"), members(F.col("body"))))
         .selectExpr(
             "*",
-            "get(filter(members, member -> lower(member.key) = 'stations'), 0) AS listed",
+            "get(filter(members, member -> lower(member.key) = 'stations'), 0).value AS listed",
             "get(filter(members, member -> member.key = 'last_updated'), 0).value AS updated",
         )
-        .withColumns({"last_updated": to_feed_time("updated"), "entries": elements(F.col("listed.value"))})
+        .withColumns({"updated": as_text(F.col("updated")), "entries": elements(F.col("listed"))})
+        .withColumn("last_updated", to_feed_time("updated"))
     )
     reason = F.expr("""
         CASE WHEN members IS NULL THEN 'malformed'
@@ -63,6 +46,17 @@ def parse_documents(rows: DataFrame, as_written: Sequence[str] = VALUE_KEYS) ->
     return opened.select(*rows.columns, F.inline(F.array(parsed)))
 
 
-def parse_station(entry: Column) -> Column:
-    """The known fields of a station entry, as text. Whatever is absent or misshapen is null."""
-    return F.from_json(entry, _STATION)
+def with_station(entries: DataFrame) -> DataFrame:
+    """Add ``station``: the known fields of each ``entry``, as text. Whatever is absent or misshapen is null."""
+
+    def texts(pairs: Column, keys: Sequence[str]) -> list[Column]:
+        return [once(member(pairs, key), as_text).alias(key) for key in keys]
+
+    def inner(pairs: Column, key: str, keys: Sequence[str]) -> Column:
+        return once(once(member(pairs, key), members), lambda found: F.struct(*texts(found, keys))).alias(key)
+
+    def station(pairs: Column) -> Column:
+        plain = texts(pairs, ("site_id", "brand", "address", "postcode"))
+        return F.struct(*plain, inner(pairs, "location", ("latitude", "longitude")), inner(pairs, "prices", FUELS))
+
+    return entries.withColumn("station", F.explode(F.transform(F.array(members(F.col("entry"))), station)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +10,11 @@ from pyspark.sql import functions as F
 from pumpledger.functions.casts import NO_PRICE, day_text, to_day
 from pumpledger.functions.json_text import is_json_value
 from pumpledger.schemas import PRICE_COLUMNS, RAW, REJECTED_FEEDS
-from pumpledger.sources.documents import VALUE_KEYS, parse_documents, parse_station
-from pumpledger.sources.landing import stays_inside
+from pumpledger.sources.documents import parse_documents, with_station
 from pumpledger.sources.raw import load_time
 
 _FEED_PATH = r"\A([^/]+)/(\d{4}_\d\d_\d\d)\.json\z"
 _FIRST_ERROR_STATUS = 400
-_LONGEST_FOLDER_NAME = 255
 
 
 def feed_path(retailer: Column, day: Column) -> Column:
@@ -40,8 +37,7 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """
     path = feed_path(F.col("retailer"), F.col("target_date"))
     reason = (
-        F.when(~stays_inside(path) | (F.octet_length("retailer") > _LONGEST_FOLDER_NAME), "unsafe_name")
-        .when(F.col("http_status").isNull(), "no_answer")
+        F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") >= _FIRST_ERROR_STATUS, "error_status")
         .when(~is_json_value("body"), "not_json")
     )
@@ -60,9 +56,9 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_feeds(files: DataFrame, as_written: Sequence[str] = VALUE_KEYS) -> DataFrame:
+def parse_feeds(files: DataFrame) -> DataFrame:
     """Open feed files (``file_path``, ``body``). A stray path is rejected as ``bad_path`` whatever it holds."""
-    feeds = with_feed_address(parse_documents(files, as_written))
+    feeds = with_feed_address(parse_documents(files))
     return feeds.withColumn("reason", F.when(F.col("feed_date").isNull(), "bad_path").otherwise(F.col("reason")))
 
 
@@ -88,7 +84,7 @@ def flatten_feeds(feeds: DataFrame, loaded_at: datetime | Column | None = None)
     The retailer in the path is the row's ``brand``; what the entry calls its brand is the station's name.
     """
     per_file = {"extracted_date": day_text(F.col("feed_date")), "processed_at": load_time(loaded_at)}
-    stations = station_entries(feeds.withColumns(per_file)).withColumn("station", parse_station(F.col("entry")))
+    stations = with_station(station_entries(feeds.withColumns(per_file)))
     station = F.col("station")
     values = {
         "brand": F.col("retailer"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pumpledger.functions.casts import to_price
 from pumpledger.models.quotes import by_fuel, is_plausible
 from pumpledger.schemas import FUELS, PRICE_UPDATES
-from pumpledger.sources.documents import parse_documents, parse_station
+from pumpledger.sources.documents import parse_documents, with_station
 
 
 def parse_pushes(pushes: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def price_updates(parsed: DataFrame) -> DataFrame:
     stations = (
         parsed.where(F.col("reason").isNull())
         .withColumnRenamed("last_updated", "changed_at")
-        .select(*message, F.explode(F.transform("entries", lambda entry: parse_station(entry))).alias("station"))
+        .select(*message, F.explode("entries").alias("entry"))
+        .transform(with_station)
         .select(*message, "station.site_id", "station.prices.*")
         .where(F.col("site_id").isNotNull())
         .withColumns({fuel: to_price(fuel) for fuel in FUELS})
