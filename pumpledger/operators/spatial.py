@@ -1,8 +1,8 @@
 """Exact neighbour searches on the globe that never compare all points of a crowded area.
 
 Space is cut into nested cubes, called cells. A search joins each seeker to the summaries (population and
-bounding box) of the cells around it, settles every cell that it can from the summary alone, and splits
-the others. Single points are compared only once the open cells are small. All joins are equi-joins on
+bounding box) of the cells around it, settles every cell that it can from the summary alone, compares
+the single points of the small ones, and splits the crowded ones. All joins are equi-joins on
 cell numbers, and points with equal coordinates count as one ``place`` throughout.
 """
 
@@ -31,17 +31,9 @@ _SEARCH_RADII_M = (8_000, 4 * EARTH_RADIUS_M)
 
 
 class SplitRule(NamedTuple):
-    """When to stop splitting cells and compare points. It affects speed only, never the result."""
+    """A cell with more than ``cell_points`` points is split. This affects speed only, never the result."""
 
-    cell_points: int = 256
-    mean_cell_points: int = 16
-    total_comparisons: int = 1_000_000
-
-    def is_met(self, largest: int | None, mean: float | None, total: int | None) -> bool:
-        """Whether open cells of these populations are few enough or small enough. Null means that none is open."""
-        if (total or 0) <= self.total_comparisons:
-            return True
-        return largest <= self.cell_points and mean <= self.mean_cell_points
+    cell_points: int = 32
 
 
 class Neighbourhoods(NamedTuple):
@@ -56,9 +48,15 @@ class Neighbourhoods(NamedTuple):
     crowds: DataFrame
 
 
-class _Level(NamedTuple):
-    edge: int
+class _Search(NamedTuple):
+    """The pairs of a seeker and a cell that weren't split, and the edges of all cells looked at."""
+
     cells: DataFrame
+    edges: list[int]
+
+    def homes(self) -> Column:
+        """One row for each such cell that holds ``at``."""
+        return F.explode(F.array(*map(_home, self.edges))).alias("cell")
 
 
 def with_place(rows: DataFrame) -> DataFrame:
@@ -75,11 +73,10 @@ def neighbourhoods(points: DataFrame, radius_m: float, rule: SplitRule = SplitRu
         is_crowd = (F.col("population") > 1) & (F.col("farthest") <= chord_under(radius_m) - _SLACK_M)
         return cells.withColumn("is_open", ~is_crowd)
 
-    levels = _descend(places, places, radius_m, settle, rule)
-    singles = _open_points(levels[-1], places, radius_m).select("place", F.col("other.place").alias("group"))
-    covered = reduce(DataFrame.unionByName, (level.cells for level in levels)).where(~F.col("is_open"))
-    homes = places.select("place", F.explode(F.array(*(_home(level.edge) for level in levels))).alias("cell"))
-    crowds = homes.join(covered.select("cell").distinct(), "cell", "left_semi")
+    search = _descend(places, places, radius_m, settle, rule)
+    singles = _open_points(search, places, radius_m).select("place", F.col("other.place").alias("group"))
+    covered = search.cells.where(~F.col("is_open"))
+    crowds = places.select("place", search.homes()).join(covered.select("cell").distinct(), "cell", "left_semi")
     named = ("place", F.col("cell").cast("string").alias("group"))
     return Neighbourhoods(singles.unionByName(covered.select(*named)), crowds.select(*named))
 
@@ -104,8 +101,8 @@ def with_chain(points: DataFrame, link_m: float, rule: SplitRule = SplitRule())
         links.append(materialize(proven))
         return ahead.join(links[-1], proven.columns, "left_anti")
 
-    finest = _descend(places, places, link_m, settle, rule, [F.min(F.struct("clique", "at")).alias("witness")])[-1]
-    links.append(_open_points(finest, places, link_m).where("clique < other.clique").select("clique", "other.clique"))
+    search = _descend(places, places, link_m, settle, rule, [F.min(F.struct("clique", "at")).alias("witness")])
+    links.append(_open_points(search, places, link_m).where("clique < other.clique").select("clique", "other.clique"))
     return with_component(points, "clique", reduce(DataFrame.union, links).toDF("a", "b")).drop("clique")
 
 
@@ -128,14 +125,14 @@ def nearest_of_other_label(points: DataFrame, key: str, label: str, rule: SplitR
             for name in ("first_witness", "last_witness")
         ]
         mixed = cells.withColumn("known", F.least(*known)).where(F.col("known").isNotNull())
-        bounded = mixed.withColumn("reach", F.min("known").over(Window.partitionBy(key)) + _SLACK_M)
+        bounded = mixed.withColumn("reach", F.least("reach", F.min("known").over(Window.partitionBy(key)) + _SLACK_M))
         return bounded.where("closest <= reach")
 
     match = F.struct("distance_m", F.col("other")[key].alias(key), F.col("other")[label].alias(label))
     found = []
     for radius_m in _SEARCH_RADII_M:
-        finest = _descend(seekers, targets, radius_m, settle, rule, witnesses)[-1]
-        candidates = _open_points(finest, targets, radius_m).where(F.col("other")[label] != F.col(label))
+        search = _descend(seekers, targets, radius_m, settle, rule, witnesses)
+        candidates = _open_points(search, targets, radius_m).where(F.col("other")[label] != F.col(label))
         found.append(materialize(candidates.groupBy("place", label).agg(F.min(match).alias("nearest"))))
         seekers = seekers.join(found[-1], ["place", label], "left_anti")
     return points.join(reduce(DataFrame.unionByName, found), ["place", label], "left")
@@ -148,7 +145,7 @@ def _descend(
     settle: Callable[[DataFrame, int], DataFrame],
     rule: SplitRule,
     summary: Sequence[Column] = (),
-) -> list[_Level]:
+) -> _Search:
     """Pair the seekers with ever smaller cells of targets within the radius.
 
     ``settle`` sees each pair with the ``closest`` and ``farthest`` that the cell's points can be. It may drop
@@ -156,7 +153,7 @@ def _descend(
     """
     reach = radius_m + _SLACK_M
     parent_edge = min((edge for edge in _EDGES if edge >= 2 * reach), default=_EDGES[0])
-    frontier = seekers.withColumn("parent", F.explode(_cells_around(reach, parent_edge)))
+    frontier = seekers.withColumns({"reach": F.lit(reach), "parent": F.explode(_cells_around(reach, parent_edge))})
     box = [
         F.expr("struct(min(at.x) AS x, min(at.y) AS y, min(at.z) AS z) AS low"),
         F.expr("struct(max(at.x) AS x, max(at.y) AS y, max(at.z) AS z) AS high"),
@@ -164,36 +161,31 @@ def _descend(
     span = {
         "closest": length_of("greatest(low.{axis} - at.{axis}, at.{axis} - high.{axis}, 0)"),
         "farthest": length_of("greatest(at.{axis} - low.{axis}, high.{axis} - at.{axis})"),
-        "reach": F.lit(reach),
         "is_open": F.lit(True),
     }
-    open_points = F.when(F.col("is_open"), F.col("population"))
 
-    levels = []
+    levels = {}
     for edge in _EDGES[_EDGES.index(parent_edge) :]:
         cells = targets.groupBy(_home(parent_edge).alias("parent"), _home(edge).alias("cell")).agg(
             F.count("*").alias("population"), *box, *summary
         )
         near = frontier.join(cells, "parent").withColumns(span).where("closest <= reach")
-        kept, left = materialize_measured(
-            settle(near, edge).select(*seekers.columns, "cell", "population", "reach", "is_open"),
-            largest=F.max(open_points),
-            mean=F.avg(open_points),
-            total=F.sum(open_points),
-        )
-        levels.append(_Level(edge, kept))
-        if rule.is_met(**left):
+        splits = F.col("is_open") & (F.col("population") > rule.cell_points) & F.lit(edge > _EDGES[-1])
+        pairs = settle(near, edge).select(*seekers.columns, "cell", "reach", "is_open", splits.alias("splits"))
+        kept, measured = materialize_measured(pairs, crowded=F.bool_or("splits"))
+        levels[edge] = kept.where(~F.col("splits"))
+        if not measured["crowded"]:
             break
-        frontier = kept.where("is_open").select(*seekers.columns, F.col("cell").alias("parent"))
+        frontier = kept.where("splits").select(*seekers.columns, "reach", F.col("cell").alias("parent"))
         parent_edge = edge
-    return levels
+    return _Search(reduce(DataFrame.union, levels.values()), list(levels))
 
 
-def _open_points(level: _Level, targets: DataFrame, radius_m: float) -> DataFrame:
+def _open_points(search: _Search, targets: DataFrame, radius_m: float) -> DataFrame:
     """Pair the seekers with the ``other`` points of their open cells that lie within the radius."""
-    others = targets.select(_home(level.edge).alias("cell"), F.struct(*targets.columns).alias("other"))
+    others = targets.select(search.homes(), F.struct(*targets.columns).alias("other"))
     ends = ("at", "other.at")
-    pairs = level.cells.where("is_open").join(others, "cell").where(chord(*ends) <= F.col("reach"))
+    pairs = search.cells.where("is_open").join(others, "cell").where(chord(*ends) <= F.col("reach"))
     return pairs.withColumn("distance_m", distance_m(*ends)).where(F.col("distance_m") <= radius_m)
 
 
