@@ -8,18 +8,20 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpledger import schemas
-from pumpledger.plans import ingest, maintenance, marts
+from pumpledger.plans import ingest, maintenance, marts, publication
 from pumpledger.plans.daily import DailyRun
 from pumpledger.plans.warehouse import Warehouse
+from pumpledger.quality.checks import Check, parse_checks
 from pumpledger.queries.catalog import all_queries
 from pumpledger.session import build_session
 from pumpledger.sources.database import RawDatabase
-from pumpledger.sources.fetch import fetch_feeds
+from pumpledger.sources.landing import LandingFolder
 from pumpledger.streaming import feeds, live, pushes
 from pumpledger.streaming.marts import start_averages, start_ledger, start_stations
 
@@ -28,10 +30,9 @@ CHECKS_FAILED = 3
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 
-def fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Request the feeds of the active retailers, and append every attempt to the table of responses."""
-    retailers = spark.read.schema(schemas.RETAILERS).parquet(options.retailers)
-    fetch_feeds(retailers, options.date).write.mode("append").parquet(options.responses)
+def init(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a warehouse with a chosen number of site buckets. Other commands start one with eight."""
+    Warehouse(spark, options.warehouse, options.site_buckets)
 
 
 def daily(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -40,7 +41,8 @@ def daily(spark: SparkSession, options: argparse.Namespace) -> int:
     responses = spark.read.schema(schemas.FEED_RESPONSES).parquet(options.responses)
     retailers = spark.read.schema(schemas.RETAILERS).parquet(options.retailers)
     days = (options.date + timedelta(offset) for offset in range(options.days))
-    passed = [DailyRun(warehouse, day, responses, retailers, attempt=options.attempt).run() for day in days]
+    settings = {"attempt": options.attempt, "checks": options.checks}
+    passed = [DailyRun(warehouse, day, responses, retailers, **settings).run() for day in days]
     return 0 if all(passed) else CHECKS_FAILED
 
 
@@ -62,16 +64,34 @@ def transfer(spark: SparkSession, options: argparse.Namespace) -> None:
     RawDatabase.from_environment(spark).append(Warehouse(spark, options.warehouse).raw.for_day(options.date))
 
 
+def load_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append all landed files to the database at PUMPLEDGER_JDBC_URL, each whole or not at all."""
+    warehouse = Warehouse(spark, options.warehouse)
+    landing = LandingFolder(spark, options.landing) if options.landing else warehouse.landing
+    ingest.load_into_database(warehouse, landing.read(), RawDatabase.from_environment(spark))
+
+
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the dimension and the history, and rebuild current prices and daily averages."""
     raw = RawDatabase.from_environment(spark).read() if options.database else None
     marts.build_marts(Warehouse(spark, options.warehouse), options.date, options.run_id or uuid4().hex, raw)
 
 
+def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the marts by a full rebuild from all raw rows, and report the keys that changed."""
+    report = marts.full_refresh(Warehouse(spark, options.warehouse), options.date)
+    _present(report.where("outcome != 'unchanged'"), options)
+
+
+def publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the views and marts in the session's catalog, in the place of the last publication."""
+    publication.publish(Warehouse(spark, options.warehouse), options.namespace)
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the data tests on the stored marts."""
     warehouse, run_id = Warehouse(spark, options.warehouse), f"check-{uuid4().hex}"
-    passed = marts.gate_marts(warehouse, run_id)
+    passed = marts.gate_marts(warehouse, run_id, options.checks)
     _present(marts.check_results(warehouse, run_id), options)
     return 0 if passed else CHECKS_FAILED
 
@@ -102,9 +122,7 @@ def tidy(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def stream_feeds(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load feed files as they land, each once."""
-    warehouse = Warehouse(spark, options.warehouse)
-    feeds.load_hidden_files(warehouse)
-    feeds.start_loading(warehouse, options.every).awaitTermination()
+    feeds.start_loading(Warehouse(spark, options.warehouse), options.every).awaitTermination()
 
 
 def stream_marts(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -144,12 +162,20 @@ def _present(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.preview, truncate=False)
 
 
+def _declared_checks(path: str) -> Sequence[Check]:
+    return parse_checks(Path(path).read_text(encoding="utf-8"))
+
+
 def _arguments() -> dict[str, dict]:
     return {
         "warehouse": {"help": "the folder that holds the landing area and the tables"},
         "name": {"choices": all_queries(), "metavar": "name", "help": "one of the names below"},
         "data": {"help": "a folder of input tables, each as <name>.parquet"},
         "statement": {"help": "a SELECT statement"},
+        "namespace": {"help": "a database of the session's catalog"},
+        "--site-buckets": {"type": int, "required": True, "help": "about one for each million sites"},
+        "--checks": {"type": _declared_checks, "default": (), "help": "a TOML file of data tests (the standard eight)"},
+        "--landing": {"help": "a landing area outside the warehouse, such as s3a://feeds"},
         "--responses": {"required": True, "help": "a Parquet table of fetch attempts"},
         "--retailers": {"required": True, "help": "a Parquet table of the configured feeds"},
         "--inbox": {"required": True, "help": "a folder in which Parquet files arrive"},
@@ -169,13 +195,16 @@ def _arguments() -> dict[str, dict]:
 
 _RESULT = ("--output", "--format", "--preview")
 _COMMANDS: dict[Command, tuple[str, ...]] = {
-    fetch: ("--retailers", "--responses", "--date"),
-    daily: ("warehouse", "--responses", "--retailers", "--date", "--days", "--attempt"),
+    init: ("warehouse", "--site-buckets"),
+    daily: ("warehouse", "--responses", "--retailers", "--date", "--days", "--attempt", "--checks"),
     land: ("warehouse", "--responses"),
     load: ("warehouse", "--retailers", "--date", "--target-date", *_RESULT),
     transfer: ("warehouse", "--date"),
+    load_database: ("warehouse", "--landing"),
     build: ("warehouse", "--date", "--run-id", "--database"),
-    check: ("warehouse", *_RESULT),
+    rebuild: ("warehouse", "--date", *_RESULT),
+    check: ("warehouse", "--checks", *_RESULT),
+    publish: ("warehouse", "namespace"),
     refresh: ("warehouse", "--date"),
     backfill: ("warehouse", "--date"),
     archive: ("warehouse", "--date", "--keep-days"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pumpledger.functions.calendar import day_literal
 from pumpledger.functions.money import pence_to_pounds
 from pumpledger.models.staging import SITE
-from pumpledger.operators.series import differs_from_previous, number_runs, with_previous
+from pumpledger.operators.series import differs_from_previous, number_runs, so_far, with_previous
 from pumpledger.schemas import DESCRIPTION, PENCE_PRICES, PRICES
 
 
@@ -27,12 +27,22 @@ def flag_price_changes(snapshots: DataFrame, station: Sequence[str] = SITE) -> D
     A run starts when a fuel that is priced on both days has moved, and after every snapshot without E10.
     Any other fuel may drop out or appear without starting one.
     """
-    moved = reduce(or_, (F.col(name) != F.col(f"previous_{name}") for name in PRICES))
-    starts_run = F.coalesce(F.col("previous_price_e10").isNull() | moved, F.lit(False))
+    starts_run = F.coalesce(F.col("previous_price_e10").isNull() | _has_moved(), F.lit(False))
     flagged = with_previous(snapshots, station, "extraction_date", PRICES).withColumn("starts_run", starts_run)
     return number_runs(flagged, station, "extraction_date", F.col("starts_run"))
 
 
+def explain_price_changes(snapshots: DataFrame) -> DataFrame:
+    """:func:`flag_price_changes` with the ``start_reason``: ``first``, ``price``, ``no_previous_e10`` or null."""
+    is_first = F.row_number().over(so_far(SITE, "extraction_date")) == 1
+    reason = F.when(is_first, "first").when(_has_moved(), "price").when(F.col("starts_run"), "no_previous_e10")
+    return flag_price_changes(snapshots).withColumn("start_reason", reason)
+
+
+def _has_moved() -> Column:
+    return reduce(or_, (F.col(name) != F.col(f"previous_{name}") for name in PRICES))
+
+
 def period_end(last_day: Column, run_date: date) -> Column:
     """``valid_to`` of a period last seen on ``last_day``."""
     return F.when(~last_day.eqNullSafe(day_literal(run_date)), last_day)

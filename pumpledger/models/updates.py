@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from pumpledger.functions.calendar import slot_start, time_slot
 from pumpledger.functions.money import double_mean
+from pumpledger.operators.pairs import spread_join
 from pumpledger.operators.series import number_runs, with_previous
 from pumpledger.schemas import PENCE
+from pumpledger.session import materialize
 
 _SERIES = ("site_id", "fuel")
 _ORDER = ("changed_at", "push_id")
@@ -103,14 +106,15 @@ def repricing_waves(updates: DataFrame, quiet: timedelta) -> DataFrame:
     )
 
 
-def undercuts(updates: DataFrame, within: timedelta) -> DataFrame:
+def undercuts(updates: DataFrame, within: timedelta, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """The updates answered by a lower price of another retailer and site in the same ``district``.
 
     Only pairs with a side that ``is_new`` are given. Sites are matched on a summary per time slot first, so
-    the updates of a busy site meet only those of sites that can undercut it, and never each other.
+    the updates of a busy site meet only those of sites that can undercut it, and never each other. A crowded
+    district or site is spread over many tasks. ``keep`` stores the steps that are read more than once.
     """
     market = ["district", "fuel"]
-    slotted = updates.withColumn("slot", time_slot("changed_at", within))
+    slotted = keep(updates.withColumn("slot", time_slot("changed_at", within)))
     sites = slotted.groupBy(*market, "slot", "site_id").agg(
         F.min("price").alias("low"),
         F.max("price").alias("high"),
@@ -124,15 +128,15 @@ def undercuts(updates: DataFrame, within: timedelta) -> DataFrame:
     involves_new = F.col("is_new") | F.col("rival_is_new")
     answering = as_rival(sites).withColumn("slot", F.explode(F.array(F.col("rival_slot") - 1, "rival_slot")))
     candidates = (
-        sites.join(answering, [*market, "slot"])
+        spread_join(sites, answering, [*market, "slot"])
         .where(involves_new & (F.col("site_id") != F.col("rival_site_id")) & (F.col("rival_low") < F.col("high")))
         .where(F.coalesce(F.col("only_retailer") != F.col("rival_only_retailer"), F.lit(True)))
         .select(*market, "slot", "site_id", "rival_slot", "rival_site_id")
     )
+    challenged = keep(spread_join(slotted, keep(candidates), [*market, "slot", "site_id"]))
     delay = F.unix_seconds("rival_changed_at") - F.unix_seconds("changed_at")
     return (
-        slotted.join(candidates, [*market, "slot", "site_id"])
-        .join(as_rival(slotted), [*market, "rival_slot", "rival_site_id"])
+        spread_join(challenged, as_rival(slotted), [*market, "rival_slot", "rival_site_id"])
         .where(involves_new & (F.col("retailer") != F.col("rival_retailer")) & (F.col("rival_price") < F.col("price")))
         .where((delay > 0) & (delay <= within.total_seconds()))
         .select(

@@ -1,19 +1,30 @@
 """Incremental loading: selecting new rows and merging them into a target."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.functions.calendar import utc_day
 
-def newer_than(rows: DataFrame, time: str, target: DataFrame, mark: Column) -> DataFrame:
+# Rows, or a function that can leave out those before a given UTC day.
+Source = DataFrame | Callable[[date], DataFrame]
+
+
+def newer_than(rows: Source, time: str, target: DataFrame, mark: Column) -> DataFrame:
     """The rows whose ``time`` is strictly after the target's greatest ``mark``, its high-water mark.
 
     A null time never qualifies, and a target without a mark admits nothing.
     """
     # As a literal, the mark reaches Parquet statistics and database queries alike.
-    mark_us = target.select(F.unix_micros(F.max(mark))).first()[0]
-    return rows.where(F.col(time) > F.timestamp_micros(F.lit(mark_us).cast("long")))
+    mark_us, day = target.select(F.max(mark).alias("mark")).select(F.unix_micros("mark"), utc_day("mark")).first()
+    return rows_since(rows, day or date.max).where(F.col(time) > F.timestamp_micros(F.lit(mark_us).cast("long")))
+
+
+def rows_since(rows: Source, day: date = date.min) -> DataFrame:
+    """At least the rows from ``day`` on."""
+    return rows if isinstance(rows, DataFrame) else rows(day)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -13,6 +14,7 @@ from pumpledger.functions.calendar import day_literal
 from pumpledger.plans.ingest import active_retailers, files_of_day, land_responses, load_files
 from pumpledger.plans.marts import build_marts, gate_marts, refresh_ledger
 from pumpledger.plans.warehouse import Warehouse
+from pumpledger.quality.checks import Check
 from pumpledger.sources.table import Batch
 
 log = logging.getLogger(__name__)
@@ -32,6 +34,7 @@ class DailyRun:
     retailers: DataFrame
     loaded_at: datetime | None = None
     attempt: int = 1
+    checks: Sequence[Check] = ()
 
     @property
     def run_id(self) -> str:
@@ -48,7 +51,7 @@ class DailyRun:
         self.land()
         self.load()
         self.build()
-        return gate_marts(self.warehouse, self.run_id)
+        return gate_marts(self.warehouse, self.run_id, self.checks)
 
     def land(self) -> None:
         """Store the day's responses of the active retailers as files."""

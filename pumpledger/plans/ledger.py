@@ -10,9 +10,10 @@ from pyspark.sql.types import ArrayType
 
 from pumpledger.models.history import collapse_runs, flag_price_changes, period_end
 from pumpledger.models.staging import SITE, price_snapshots
+from pumpledger.plans.revision import revise
 from pumpledger.schemas import DAY, INSTANT, PERIODS, PRICES, schema
-from pumpledger.session import materialize_measured
-from pumpledger.sources.table import OPEN, Batch, Table, by_month, named, since
+from pumpledger.session import stored
+from pumpledger.sources.table import DIVIDER, OPEN, Batch, Table, by_month, divided, named, since
 
 _SIGHTING = schema(extraction_date=DAY, loaded_at_utc=INSTANT)
 _STORED = schema(PERIODS, sightings=ArrayType(_SIGHTING), next_run_from=DAY)
@@ -24,13 +25,15 @@ class PriceLedger:
     Each period keeps its ``sightings`` (one day and load time per snapshot) and ``next_run_from``, the day
     on which the site's next run of prices starts. A row for some day can only affect the runs that hadn't
     been succeeded before that day, so just those are unfolded into snapshots and collapsed again. Runs are
-    stored under the month in which they were succeeded, and a refresh leaves all months before its earliest
-    new row alone. Its cost follows the number of sites and the lateness of the rows, not the history's age.
+    stored by site bucket and by the month in which they were succeeded. A refresh reads a bucket back to its
+    earliest new row, and rewrites only the partitions in which a period really changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, site_bucket: Column):
         is_open = F.col("valid_to").isNull() | F.col("next_run_from").isNull()
-        self.table = Table(spark, path, _STORED, F.when(is_open, OPEN).otherwise(by_month(F.col("next_run_from"))))
+        age = F.when(is_open, OPEN).otherwise(by_month(F.col("next_run_from")))
+        self.table = Table(spark, path, _STORED, divided(age, site_bucket))
+        self._site_bucket = site_bucket
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -51,10 +54,17 @@ class PriceLedger:
             self.table.replace(_periods(new, run_date), batch=batch)
             return
 
-        new, days = materialize_measured(new, first=F.min("extraction_date"), last=F.max("extraction_date"))
-        run_date = run_date or max(filter(None, (days["last"], self._last_day())), default=date.min)
-        months = since(min(days["first"] or run_date, run_date).replace(day=1))
-        self.table.replace(_corrected(self.table.read(months), new, run_date), months, batch)
+        with stored(new) as snapshots:
+            by_bucket = snapshots.groupBy(self._site_bucket)
+            spans = by_bucket.agg(F.min("extraction_date"), F.max("extraction_date")).collect()
+            first_days = {bucket: first for bucket, first, _ in spans}
+            run_date = run_date or max([self._last_day() or date.min, *(last for *_, last in spans)])
+
+            def may_change(name: str) -> bool:
+                first_day = first_days.get(name.partition(DIVIDER)[2], run_date)
+                return since(min(first_day, run_date).replace(day=1))(name)
+
+            revise(self.table, *_corrections(self.table.read(may_change), snapshots, run_date), batch)
 
     def _last_day(self) -> date | None:
         return self.table.read(named([OPEN])).agg(F.max(_last_sighting())).first()[0]
@@ -65,21 +75,22 @@ def _last_sighting() -> Column:
 
 
 def _periods(snapshots: DataFrame, run_date: date) -> DataFrame:
-    sightings = F.collect_list(F.struct(*_SIGHTING.names))
+    sightings = F.sort_array(F.collect_list(F.struct(*_SIGHTING.names)))
     periods = collapse_runs(flag_price_changes(snapshots), SITE, run_date, sightings=sightings, run=F.col("run_number"))
     next_run = Window.partitionBy("site_id").orderBy("run").rangeBetween(1, 1)
     return periods.withColumn("next_run_from", F.min("valid_from").over(next_run)).drop("run")
 
 
-def _corrected(stored: DataFrame, new: DataFrame, run_date: date) -> DataFrame:
-    """The ``stored`` periods after taking in the ``new`` snapshots and moving to ``run_date``."""
+def _corrections(periods: DataFrame, new: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
+    """The ``periods`` that the ``new`` snapshots and the move to ``run_date`` affect, and what becomes of them."""
     touched = new.groupBy(F.col("site_id").alias("touched_site")).agg(F.min("extraction_date").alias("first_new_day"))
-    marked = stored.join(touched, F.col("site_id").eqNullSafe(F.col("touched_site")), "left")
-    first_new_day = F.col("first_new_day")
+    marked = periods.join(touched, F.col("site_id").eqNullSafe(F.col("touched_site")), "left")
+    first_new_day, end = F.col("first_new_day"), period_end(_last_sighting(), run_date)
     is_affected = first_new_day.isNotNull() & (F.coalesce("next_run_from", first_new_day) >= first_new_day)
+    outdated = marked.where(is_affected | ~end.eqNullSafe(F.col("valid_to")))
 
     prices = (F.col(f"{name}_pence").alias(name) for name in PRICES)
-    unfolded = marked.where(is_affected).select("site_id", *prices, F.inline("sightings"))
-    unaffected = marked.where(~is_affected).withColumn("valid_to", period_end(_last_sighting(), run_date))
+    unfolded = outdated.where(is_affected).select("site_id", *prices, F.inline("sightings"))
+    redated = outdated.where(~is_affected).withColumn("valid_to", end)
     recomputed = _periods(price_snapshots(unfolded.unionByName(new)), run_date)
-    return recomputed.unionByName(unaffected.select(*_STORED.names))
+    return outdated, recomputed.unionByName(redated.select(*_STORED.names))

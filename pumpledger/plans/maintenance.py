@@ -8,31 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from pumpledger.functions.calendar import day_literal, shifted
+from pumpledger.functions.calendar import day_literal, shifted, utc_day
 from pumpledger.functions.casts import to_day
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.quality.history import repair
 from pumpledger.quality.raw import untypable_rows
 from pumpledger.schemas import BIGINT, BOOLEAN, PERIODS, RAW, RAW_TEXT_LIMITS, TEXT, schema
-from pumpledger.sources.table import Batch, Table, named
+from pumpledger.sources.raw import loaded_since
+from pumpledger.sources.table import DIVIDER, MIXED, Batch, Partitions, Table, named
 
 _ARCHIVER = "archive"
 
 
-def _archive(warehouse: Warehouse, move: int) -> Table:
-    """The long-term table, in which the rows of each move form one partition."""
-    return warehouse.table("archive", RAW, str(move))
+def _archive(warehouse: Warehouse, partition: str = MIXED) -> Table:
+    """The long-term table. Each move is a partition, named by its number and its latest feed or load day."""
+    return warehouse.table("archive", RAW, partition)
 
 
-def archived_rows(warehouse: Warehouse) -> DataFrame:
-    """The rows that have left the raw table. Those of an unfinished move are still there, and not here."""
+def _finished_moves(warehouse: Warehouse, since: date) -> Partitions:
     last_move = warehouse.raw.last_batch(_ARCHIVER)
-    return _archive(warehouse, last_move).read(lambda name: int(name) <= last_move)
+    return lambda name: int(name.partition(DIVIDER)[0]) <= last_move and loaded_since(since)(name)
 
 
-def all_raw_rows(warehouse: Warehouse) -> DataFrame:
-    """Every row ever loaded, live or archived."""
-    return warehouse.raw.read().unionByName(archived_rows(warehouse))
+def archived_rows(warehouse: Warehouse, since: date = date.min) -> DataFrame:
+    """The rows that have left the raw table, or at least those with a feed or load day from ``since`` on.
+
+    Those of an unfinished move are still there, and not here.
+    """
+    return _archive(warehouse).read(_finished_moves(warehouse, since))
+
+
+def all_raw_rows(warehouse: Warehouse, since: date = date.min) -> DataFrame:
+    """Every row ever loaded, live or archived. Files that hold only loads before ``since`` aren't opened."""
+    return warehouse.raw.read(loaded_since(since)).unionByName(archived_rows(warehouse, since))
+
+
+def raw_locations(warehouse: Warehouse) -> list[str]:
+    """The Parquet folders of :func:`all_raw_rows`."""
+    return warehouse.raw.locations() + _archive(warehouse).locations(_finished_moves(warehouse, date.min))
 
 
 def archive_old_rows(warehouse: Warehouse, run_date: date, keep_days: int = 30) -> None:
@@ -49,7 +62,8 @@ def archive_old_rows(warehouse: Warehouse, run_date: date, keep_days: int = 30)
 
     rows = warehouse.raw.read(expired)
     is_old = F.coalesce(to_day("extracted_date") < day_literal(cutoff), F.lit(False))
-    _archive(warehouse, move).replace(rows.where(is_old), named([move]))
+    latest = rows.where(is_old).agg(F.max(F.greatest(to_day("extracted_date"), utc_day("processed_at")))).first()[0]
+    _archive(warehouse, f"{move}{DIVIDER}{latest or date.min}").replace(rows.where(is_old), named([move]))
     warehouse.raw.replace(rows.where(~is_old), expired, Batch(_ARCHIVER, move))
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +16,15 @@ from pumpledger.models.averages import daily_averages
 from pumpledger.models.history import current_prices, price_periods
 from pumpledger.models.staging import flag_suspicious, price_snapshots, stage_prices
 from pumpledger.models.stations import station_dimension
-from pumpledger.operators.merge import newer_than, upsert
+from pumpledger.operators.merge import Source, newer_than, rows_since, upsert
 from pumpledger.plans.maintenance import all_raw_rows, archived_rows
+from pumpledger.plans.revision import merge_into
 from pumpledger.plans.warehouse import Warehouse
-from pumpledger.quality.checks import mart_checks, run_checks
-from pumpledger.session import materialize, side_by_side
+from pumpledger.quality.checks import MART_CHECKS, Check, run_checks, tables_of
+from pumpledger.quality.history import changed_keys
+from pumpledger.session import side_by_side
 from pumpledger.sources.raw import in_partitions
-from pumpledger.sources.table import Appended, Batch, Table, by_day, months_of, named
+from pumpledger.sources.table import UNDATED, Appended, Batch, Table, by_day, months_of, named
 
 STAGED_VIEW, AUDIT_VIEW = "staged_prices", "audited_prices"
 PERIOD_KEY = ("site_id", "valid_from")
@@ -43,34 +47,31 @@ def register_warehouse(warehouse: Warehouse) -> None:
     register_views(all_raw_rows(warehouse))
 
 
-def merge_stations(table: Table, staged: DataFrame, batch: Batch | None = None) -> None:
+def merge_stations(table: Table, staged: Source, batch: Batch | None = None) -> None:
     """Merge the descriptions loaded since the dimension's newest one into it, or build it if there is none."""
     if not table.exists():
-        table.replace(station_dimension(staged), batch=batch)
+        table.replace(station_dimension(rows_since(staged)), batch=batch)
     elif not table.has(batch):
-        stored = table.read()
-        changes = station_dimension(newer_than(staged, "loaded_at_utc", stored, F.col("last_updated_at")))
-        table.replace(upsert(stored, changes, ["site_id"]), batch=batch)
+        changes = station_dimension(newer_than(staged, "loaded_at_utc", table.read(), F.col("last_updated_at")))
+        merge_into(table, changes, partial(upsert, keys=["site_id"]), batch)
 
 
-def periods_past_mark(stored: DataFrame, staged: DataFrame, run_date: date) -> DataFrame:
+def periods_past_mark(stored: DataFrame, staged: Source, run_date: date) -> DataFrame:
     """The periods of the rows loaded after midnight UTC on the history's latest start, seen on their own."""
     recent = newer_than(staged, "loaded_at_utc", stored, utc_midnight("valid_from"))
     return price_periods(price_snapshots(recent), run_date)
 
 
-def merge_periods(table: Table, staged: DataFrame, run_date: date, batch: Batch | None = None) -> None:
+def merge_periods(table: Table, staged: Source, run_date: date, batch: Batch | None = None) -> None:
     """Merge the periods of recent loads into the history, or build it if there is none.
 
     Only the months in which a new period starts are rewritten. The merge sees no earlier prices, so it never
     extends or closes an older period and drifts from a rebuild; ``PriceLedger`` doesn't.
     """
     if not table.exists():
-        table.replace(price_periods(price_snapshots(staged), run_date), batch=batch)
+        table.replace(price_periods(price_snapshots(rows_since(staged)), run_date), batch=batch)
     elif not table.has(batch):
-        changes = materialize(periods_past_mark(table.read(), staged, run_date))
-        months = table.partitions_of(changes)
-        table.replace(upsert(table.read(months), changes, PERIOD_KEY), months, batch)
+        merge_into(table, periods_past_mark(table.read(), staged, run_date), partial(upsert, keys=PERIOD_KEY), batch)
 
 
 def replace_averages(table: Table, recomputed: DataFrame, new: Appended) -> None:
@@ -87,7 +88,8 @@ def refresh_averages(warehouse: Warehouse) -> None:
     if not new.seen_version:
         table.replace(daily_averages(stage_prices(all_raw_rows(warehouse))), batch=new.batch)
     elif new.partitions:
-        rows = warehouse.raw.read(named(new.partitions)).unionByName(archived_rows(warehouse))
+        first_day = min(map(date.fromisoformat, new.partitions - {UNDATED}), default=date.max)
+        rows = warehouse.raw.read(named(new.partitions)).unionByName(archived_rows(warehouse, first_day))
         replace_averages(table, daily_averages(stage_prices(rows.where(in_partitions(new.partitions)))), new)
 
 
@@ -101,11 +103,14 @@ def build_marts(warehouse: Warehouse, run_date: date, run_id: str | None = None,
     staged = register_views(all_raw_rows(warehouse) if raw is None else raw)
     batch = Batch(run_id or str(run_date))
 
+    def loaded_since(day: date) -> DataFrame:
+        return stage_prices(all_raw_rows(warehouse, day)) if raw is None else staged
+
     def stations() -> None:
-        merge_stations(warehouse.stations, staged, batch)
+        merge_stations(warehouse.stations, loaded_since, batch)
 
     def periods_then_current_prices() -> None:
-        merge_periods(warehouse.periods, staged, run_date, batch)
+        merge_periods(warehouse.periods, loaded_since, run_date, batch)
         warehouse.current_prices.replace(current_prices(warehouse.periods.read()), batch=batch)
 
     def averages() -> None:
@@ -117,6 +122,33 @@ def build_marts(warehouse: Warehouse, run_date: date, run_id: str | None = None,
     side_by_side(warehouse.spark, periods_then_current_prices, stations, averages)
 
 
+def full_refresh(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """Replace the four marts by a rebuild from all raw rows, live and archived, and report what that changed.
+
+    No old row is carried over, and later merges go on from the new tables. Each table changes whole or not at all.
+    """
+    staged = stage_prices(all_raw_rows(warehouse))
+    old_stations, old_periods = warehouse.stations.read(), warehouse.periods.read()
+
+    def periods_then_current_prices() -> None:
+        warehouse.periods.replace(price_periods(price_snapshots(staged), run_date))
+        warehouse.current_prices.replace(current_prices(warehouse.periods.read()))
+
+    def averages() -> None:
+        table = warehouse.daily_averages
+        seen = warehouse.raw.unseen_by(table).batch
+        table.replace(daily_averages(staged), batch=None if table.has(seen) else seen)
+
+    stations = partial(warehouse.stations.replace, station_dimension(staged))
+    side_by_side(warehouse.spark, periods_then_current_prices, stations, averages)
+    reports = (
+        changed_keys("stations", old_stations, warehouse.stations.read(), ["site_id"]),
+        changed_keys("periods", old_periods, warehouse.periods.read(), PERIOD_KEY),
+    )
+    counts, shown = ("rows_before", "rows_after", "outcome"), ("price_e10_pence", "valid_to", "last_updated_at")
+    return DataFrame.unionByName(*reports, allowMissingColumns=True).select("table_name", *PERIOD_KEY, *counts, *shown)
+
+
 def refresh_ledger(warehouse: Warehouse, run_date: date) -> None:
     """Bring the ledger up to ``run_date`` with the raw rows appended since its last refresh, of any days."""
     new = warehouse.raw.unseen_by(warehouse.ledger.table)
@@ -125,14 +157,23 @@ def refresh_ledger(warehouse: Warehouse, run_date: date) -> None:
     warehouse.ledger.refresh(stage_prices(rows), run_date, new.batch if new.partitions else None)
 
 
-def gate_marts(warehouse: Warehouse, run_id: str) -> bool:
-    """Run all data tests on the stored marts and store the results. Success is recorded only if all pass."""
-    results = run_checks(mart_checks(warehouse.periods.read(), warehouse.stations.read()))
-    warehouse.check_results.append(results.withColumn("run_id", F.lit(run_id)), Batch(run_id))
+def gate_marts(
+    warehouse: Warehouse, run_id: str, checks: Sequence[Check] = (), tables: Mapping[str, DataFrame] | None = None
+) -> bool:
+    """Run all ``checks``, by default ``MART_CHECKS``, on the warehouse's tables or on ``tables``.
+
+    The results are stored. Success is recorded, and true returned, only if no check of severity ``error`` failed.
+    """
+    checks = checks or MART_CHECKS
+    if tables is None:
+        tables = {name: getattr(warehouse, name).read() for name in tables_of(checks)}
+    warehouse.check_results.append(run_checks(checks, tables).withColumn("run_id", F.lit(run_id)), Batch(run_id))
 
-    failures = {row.check_name: row.failures for row in check_results(warehouse, run_id).collect()}
+    results = check_results(warehouse, run_id).collect()
+    failures = {row.check_name: row.failures for row in results}
     if failed := {name: count for name, count in failures.items() if count}:
         log.warning("Run %s failed checks: %s", run_id, failed)
+    if not all(row.gate_open for row in results):
         return False
     if not warehouse.successes.contains(run_id):
         warehouse.successes.create_text(run_id, json.dumps({"run_id": run_id, "checks": list(failures)}))

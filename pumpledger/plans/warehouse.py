@@ -14,11 +14,17 @@ from pumpledger.plans.ledger import PriceLedger
 from pumpledger.sources.folder import Folder
 from pumpledger.sources.landing import LandingFolder
 from pumpledger.sources.raw import RawTable
-from pumpledger.sources.table import MIXED, Table, by_day, by_month
+from pumpledger.sources.table import MIXED, Table, by_day, by_month, by_site
+
+_BUCKETS_FILE = "site_buckets"
 
 
 class Warehouse:
-    """Names the tables under ``path``. None exists until a job writes it."""
+    """Names the tables under ``path``. None exists until a job writes it.
+
+    Tables that are updated site by site are dealt into ``site_buckets``, of which a change rewrites only those
+    that it touches. The number is recorded when the warehouse is first opened, and holds from then on.
+    """
 
     TABLES = (
         "raw",
@@ -33,9 +39,13 @@ class Warehouse:
         "check_results",
     )
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, site_buckets: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
+        folder = Folder(spark, self.path)
+        if not folder.contains(_BUCKETS_FILE):
+            folder.create_text(_BUCKETS_FILE, str(site_buckets))
+        self.site_bucket = by_site(int(folder.read_text(_BUCKETS_FILE)))
 
     def table(self, name: str, schema: StructType, partition: Column | str = MIXED) -> Table:
         """The table in the folder ``name``."""
@@ -61,7 +71,7 @@ class Warehouse:
 
     @cached_property
     def stations(self) -> Table:
-        return self.table("stations", schemas.STATIONS)
+        return self.table("stations", schemas.STATIONS, self.site_bucket)
 
     @cached_property
     def periods(self) -> Table:
@@ -71,7 +81,7 @@ class Warehouse:
     @cached_property
     def ledger(self) -> PriceLedger:
         """The history that always equals a full rebuild."""
-        return PriceLedger(self.spark, f"{self.path}/ledger")
+        return PriceLedger(self.spark, f"{self.path}/ledger", self.site_bucket)
 
     @cached_property
     def current_prices(self) -> Table:

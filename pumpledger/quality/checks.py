@@ -1,13 +1,67 @@
-"""Data tests. Each gives the rows or keys that fail it, so an empty result is a pass."""
+"""Data tests: the rows or keys that break a rule, and suites of named rules that users declare."""
 
+from __future__ import annotations
+
+import tomllib
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpledger.models.quotes import HIGHEST_PRICE, LOWEST_PRICE
 
+_KINDS = ("not_null", "range", "reference", "unique", "unique_combination")
+_SEVERITIES = ("error", "warn")
+
+
+@dataclass(frozen=True)
+class Check:
+    """A named rule for one column of a table, or with ``unique_combination`` for several.
+
+    A ``range`` has inclusive limits ``low`` and ``high``, of which one may be left out. A ``reference`` must be
+    found in the ``parent``, given as ``table.column``. Only a failed check of severity ``error`` shuts the gate.
+    """
+
+    name: str
+    table: str
+    kind: str
+    columns: Sequence[str]
+    severity: str = "error"
+    low: float | None = None
+    high: float | None = None
+    parent: str = ""
+
+    def __post_init__(self) -> None:
+        counted = 0 if isinstance(self.columns, str) else len(self.columns)
+        demands = {
+            f"a kind out of {', '.join(_KINDS)}": self.kind in _KINDS,
+            "the severity error or warn": self.severity in _SEVERITIES,
+            "a list of one column": counted == 1 or (counted > 1 and self.kind == "unique_combination"),
+            "a low or high limit": self.kind != "range" or (self.low, self.high) != (None, None),
+            "a parent written as table.column": self.kind != "reference" or "." in self.parent,
+        }
+        if unmet := [demand for demand, is_met in demands.items() if not is_met]:
+            raise ValueError(f"The check {self.name} needs {' and '.join(unmet)}.")
+
+
+MART_CHECKS = (
+    Check("periods_site_not_null", "periods", "not_null", ["site_id"]),
+    Check("periods_from_not_null", "periods", "not_null", ["valid_from"]),
+    Check("periods_e10_not_null", "periods", "not_null", ["price_e10_pence"]),
+    Check("periods_e10_range", "periods", "range", ["price_e10_pence"], low=LOWEST_PRICE, high=HIGHEST_PRICE),
+    Check("periods_site_known", "periods", "reference", ["site_id"], parent="stations.site_id"),
+    Check("periods_key_unique", "periods", "unique_combination", ["site_id", "valid_from"]),
+    Check("stations_site_not_null", "stations", "not_null", ["site_id"]),
+    Check("stations_site_unique", "stations", "unique", ["site_id"]),
+)
+
+
+def parse_checks(declaration: str) -> Sequence[Check]:
+    """The checks of a TOML text with a section for each, named after it. If there is none, ``MART_CHECKS``."""
+    return [Check(name, **fields) for name, fields in tomllib.loads(declaration).items()] or MART_CHECKS
+
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
     """The rows without a value in ``column``."""
@@ -17,7 +71,7 @@ def null_rows(rows: DataFrame, column: str) -> DataFrame:
 def out_of_range(rows: DataFrame, column: str, low: float, high: float) -> DataFrame:
     """The rows outside the inclusive limits, with ``breach`` as ``low`` or ``high``. Null passes."""
     breach = F.when(F.col(column) < low, "low").otherwise("high")
-    return rows.where((F.col(column) < low) | (F.col(column) > high)).withColumn("breach", breach)
+    return rows.where(_is_outside(column, low, high)).withColumn("breach", breach)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,27 +91,61 @@ def orphans(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).join(parents.select(column).distinct(), column, "left_anti")
 
 
-def mart_checks(periods: DataFrame, stations: DataFrame) -> dict[str, DataFrame]:
-    """The tests that the price history and the station dimension must pass, by name."""
-    period_key = ["site_id", "valid_from"]
-    return {
-        "periods_site_not_null": null_rows(periods, "site_id"),
-        "periods_from_not_null": null_rows(periods, "valid_from"),
-        "periods_e10_not_null": null_rows(periods, "price_e10_pence"),
-        "periods_e10_range": out_of_range(periods, "price_e10_pence", LOWEST_PRICE, HIGHEST_PRICE),
-        "periods_site_known": orphans(periods, stations, "site_id"),
-        "periods_key_unique": repeated_keys(periods.select(*period_key), period_key),
-        "stations_site_not_null": null_rows(stations, "site_id"),
-        "stations_site_unique": repeated_values(stations.select("site_id"), "site_id"),
-    }
-
-
-def run_checks(checks: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check with its ``failures``, whether it ``passed``, and ``gate_open`` if all did."""
-    counts = [
-        failing.agg(F.lit(name).alias("check_name"), F.count("*").alias("failures"))
-        for name, failing in checks.items()
-    ]
-    results = reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("failures") == 0)
-    verdict = results.agg(F.collect_list(F.struct("*")).alias("results"), F.bool_and("passed").alias("gate_open"))
+def tables_of(checks: Sequence[Check]) -> set[str]:
+    """The names of the tables that the checks read."""
+    return {name for check in checks for name in (check.table, check.parent.rpartition(".")[0]) if name}
+
+
+def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per check with its ``failures``, whether it ``passed``, and ``gate_open`` if all errors did.
+
+    Failures are rows, or keys for the two unique kinds. All rules on single rows share one scan of their table.
+    """
+    counts = [_key_failures(check, tables) for check in checks if _breaks(check) is None]
+    for table in dict.fromkeys(check.table for check in checks):
+        counts.append(_row_failures([check for check in checks if check.table == table], tables[table]))
+    results = (
+        reduce(DataFrame.union, counts)
+        .groupBy("check")
+        .agg(F.sum("rows_checked").alias("rows_checked"), F.sum("failures").alias("failures"))
+        .select("check.*", "rows_checked", "failures", (F.col("failures") == 0).alias("passed"))
+    )
+    gate_open = F.bool_and(F.col("passed") | (F.col("severity") != "error"))
+    verdict = results.agg(F.collect_list(F.struct("*")).alias("results"), gate_open.alias("gate_open"))
     return verdict.select(F.inline(F.sort_array("results")), "gate_open")
+
+
+def _is_outside(column: str, low: float | None, high: float | None) -> Column:
+    """Spark sorts NaN above infinity, so it fails even without an upper limit."""
+    return (F.col(column) < F.lit(low)) | (F.col(column) > F.lit(float("inf") if high is None else high))
+
+
+def _breaks(check: Check) -> Column | None:
+    """The condition under which a row fails, for the kinds that need no other row."""
+    if check.kind == "range":
+        return _is_outside(check.columns[0], check.low, check.high)
+    return F.isnull(check.columns[0]) if check.kind == "not_null" else None
+
+
+def _tally(check: Check, rows_checked: Column, failures: Column) -> Column:
+    about = {"check_name": check.name, "table_name": check.table, "severity": check.severity}
+    described = F.struct(*(F.lit(value).alias(name) for name, value in about.items()))
+    return F.struct(described.alias("check"), rows_checked.alias("rows_checked"), failures.alias("failures"))
+
+
+def _row_failures(checks: Sequence[Check], rows: DataFrame) -> DataFrame:
+    conditions = (F.lit(False) if condition is None else condition for condition in map(_breaks, checks))
+    tallies = (_tally(check, F.count("*"), F.count_if(condition)) for check, condition in zip(checks, conditions))
+    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
+
+def _key_failures(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Values are counted before they are compared, so a crowded one crosses the shuffle as a single row."""
+    key = F.struct(*check.columns) if check.kind == "unique_combination" else F.col(check.columns[0])
+    keys = tables[check.table].select(key.alias("key")).where(F.col("key").isNotNull()).groupBy("key").count()
+    if check.kind == "reference":
+        parent, _, column = check.parent.rpartition(".")
+        failing, failures = orphans(keys, tables[parent].select(F.col(column).alias("key")), "key"), F.sum("count")
+    else:
+        failing, failures = keys.where("count > 1"), F.count("*")
+    return failing.agg(_tally(check, F.lit(0), F.coalesce(failures, F.lit(0))).alias("tally")).select("tally.*")

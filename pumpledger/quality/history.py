@@ -1,5 +1,6 @@
 """Audits and repairs of a stored price history."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -95,3 +96,26 @@ def drift(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
         F.col("merged.valid_to").alias("merged_valid_to"),
         F.col("rebuilt.valid_to").alias("rebuilt_valid_to"),
     )
+
+
+def changed_keys(table_name: str, before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of two states of a table, with ``rows_before``, ``rows_after`` and the columns of its row after.
+
+    The ``outcome`` is ``added``, ``removed``, ``unchanged`` (one equal row on each side) or ``replaced``.
+    """
+    values = F.struct(*(name for name in after.columns if name not in keys))
+    sides = before.select(*keys, values.alias("old")).unionByName(after.select(*keys, values.alias("new")), True)
+    rows_before, rows_after = F.count("old"), F.count("new")
+    outcome = (
+        F.when(rows_before == 0, "added")
+        .when(rows_after == 0, "removed")
+        .when((rows_before + rows_after == 2) & (F.max("old") == F.max("new")), "unchanged")
+        .otherwise("replaced")
+    )
+    compared = sides.groupBy(*keys).agg(
+        rows_before.alias("rows_before"),
+        rows_after.alias("rows_after"),
+        outcome.alias("outcome"),
+        F.max("new").alias("new"),
+    )
+    return compared.select(F.lit(table_name).alias("table_name"), "*", "new.*").drop("new")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpledger.models import history
+from pumpledger.models.intraday import intraday_history
 from pumpledger.models.staging import price_snapshots
 from pumpledger.models.stations import station_versions
 from pumpledger.plans.marts import merge_periods
@@ -16,11 +17,12 @@ from pumpledger.quality.history import drift
 from pumpledger.queries.workspace import at_utc, new_warehouse
 from pumpledger.reports import timelines
 from pumpledger.sources.dataset import Dataset
+from pumpledger.sources.pushes import parse_pushes, price_updates
 
 
 def price_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot beside the previous prices, showing why the history does or doesn't start a run there."""
-    return history.flag_price_changes(Dataset(spark, data_dir).prices.drop("loaded_at_utc"))
+    return history.explain_price_changes(Dataset(spark, data_dir).prices.drop("loaded_at_utc"))
 
 
 def price_periods(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
@@ -86,6 +88,13 @@ def price_periods_by_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_periods(price_snapshots(data.staged, station), data.run_date, station)
 
 
+def intraday_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the history to the second that the daily feeds and the pushes give together."""
+    data = Dataset(spark, data_dir)
+    updates = price_updates(parse_pushes(data.table("feed_pushes")))
+    return new_warehouse(data).publish("intraday_history", intraday_history(data.quotes(), updates))
+
+
 def periods_with_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price periods under the owner and name that the station had at the time."""
     data = Dataset(spark, data_dir)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpledger.functions.calendar import day_literal
+from pumpledger.functions.calendar import day_literal, shifted
 from pumpledger.models import averages, history, staging, stations
-from pumpledger.plans import marts
+from pumpledger.plans import maintenance, marts, publication
 from pumpledger.plans.daily import DailyRun
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.queries.workspace import at_utc, new_warehouse
@@ -114,6 +115,25 @@ def build_marts(spark: SparkSession, data_dir: str, run_date: date | None = None
     return reduce(DataFrame.unionByName, models)
 
 
+def full_refresh_marts(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """Replace the stored marts by a rebuild from the live and archived raw rows, and report on every key."""
+    data = Dataset(spark, data_dir)
+    warehouse = new_warehouse(data, raw="raw_prices", stations="stored_stations", periods="stored_periods")
+    maintenance.archive_old_rows(warehouse, data.run_date)
+    return marts.full_refresh(warehouse, run_date or data.run_date)
+
+
+def publish_marts(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Publish yesterday's marts and then today's in one namespace, and describe what another session finds."""
+    data, namespace = Dataset(spark, data_dir), namespace or f"fuel_{uuid4().hex}"
+    yesterday, today = new_warehouse(data), new_warehouse(data, raw="raw_prices")
+    yesterday.raw.append(data.raw.where(F.col("processed_at") < at_utc(data.run_date)))
+    for warehouse, run_date in ((yesterday, shifted(data.run_date, -1)), (today, data.run_date)):
+        marts.build_marts(warehouse, run_date)
+        publication.publish(warehouse, namespace)
+    return publication.describe_published(spark.newSession(), namespace)
+
+
 def _running_warehouse(data: Dataset) -> Warehouse:
     """A warehouse as it stands before a daily run: raw rows, dimension and history."""
     warehouse = new_warehouse(data, raw="raw_prices")

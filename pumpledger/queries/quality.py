@@ -1,6 +1,8 @@
 """Data tests on the stored marts, and audits of everything upstream."""
 
+from datetime import date
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from pumpledger.sources.dataset import Dataset
 from pumpledger.sources.feeds import parse_feeds
 from pumpledger.sources.pushes import parse_pushes, price_updates
 
+_INPUT_CHECKS = Path(__file__).with_name("input_checks.toml")
+_STORED_MARTS = {"periods": "stored_periods", "stations": "stored_stations"}
 _REQUIRED_COLUMNS = {"stored_periods": ("site_id", "valid_from", "price_e10_pence"), "stored_stations": ("site_id",)}
 
 
@@ -22,7 +26,16 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all eight data tests on ``stored_periods`` and ``stored_stations``."""
     warehouse = new_warehouse(Dataset(spark, data_dir), periods="stored_periods", stations="stored_stations")
     marts.gate_marts(warehouse, "gate")
-    return marts.check_results(warehouse, "gate")
+    return marts.check_results(warehouse, "gate").select("check_name", "failures", "passed", "gate_open")
+
+
+def declared_checks(spark: SparkSession, data_dir: str, declaration: Path = _INPUT_CHECKS) -> DataFrame:
+    """Run the data tests that a TOML file declares for the input tables. Only errors shut the gate."""
+    data, declared = Dataset(spark, data_dir), checks.parse_checks(declaration.read_text(encoding="utf-8"))
+    warehouse = new_warehouse(data)
+    tables = {name: data.table(_STORED_MARTS.get(name, name)) for name in checks.tables_of(declared)}
+    marts.gate_marts(warehouse, "declared", declared, tables)
+    return marts.check_results(warehouse, "declared")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +129,7 @@ def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_pushes_with_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily price beside the last real-time update before the morning's fetch."""
     data = Dataset(spark, data_dir)
-    updates = price_updates(parse_pushes(data.table("feed_pushes", ["push_id"])))
+    updates = price_updates(parse_pushes(data.table("feed_pushes")))
     return prices.reconcile_with_updates(data.quotes(), updates)
 
 
@@ -140,10 +153,10 @@ def feed_all_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.all_grades(Dataset(spark, data_dir).files)
 
 
-def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_status(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Whether each retailer's feed is healthy, blocked, failing, silent, paused or not configured."""
     data = Dataset(spark, data_dir)
-    return feeds.feed_status(*map(data.table, ("retailers", "feed_responses", "raw_prices")), data.run_date)
+    return feeds.feed_status(*map(data.table, ("retailers", "feed_responses", "raw_prices")), run_date)
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

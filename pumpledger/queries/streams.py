@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpledger.plans.warehouse import Warehouse
-from pumpledger.queries.workspace import new_warehouse, restore_files
-from pumpledger.session import LISTING_TASKS_SETTING, setting
+from pumpledger.queries.workspace import new_warehouse
 from pumpledger.sources.dataset import Dataset
 from pumpledger.streaming import feeds, live, marts, pushes
 from pumpledger.streaming.replay import Replay
@@ -17,11 +16,9 @@ def stream_load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the feed files as they land."""
     data = Dataset(spark, data_dir)
     warehouse = new_warehouse(data)
-    with setting(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
-        for delivery in Replay(data.table("feed_files"), "landed_at").deliveries():
-            restore_files(warehouse, delivery)
-            feeds.start_loading(warehouse).awaitTermination()
-    feeds.load_hidden_files(warehouse)
+    for delivery in Replay(data.files, "landed_at").deliveries():
+        warehouse.landing.write(delivery)
+        feeds.start_loading(warehouse).awaitTermination()
     return warehouse.raw.read()
 
 

@@ -2,13 +2,9 @@
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.session import work_folder
 from pumpledger.sources.dataset import Dataset
-from pumpledger.sources.landing import stays_inside
 
 
 def new_warehouse(data: Dataset, **starting_tables: str) -> Warehouse:
@@ -19,11 +15,6 @@ def new_warehouse(data: Dataset, **starting_tables: str) -> Warehouse:
     return warehouse
 
 
-def restore_files(warehouse: Warehouse, files: DataFrame) -> None:
-    """Put a table of files into the landing folder, but for paths that no file inside it could have."""
-    warehouse.landing.write(files.where(stays_inside(F.col("file_path"))))
-
-
 def at_utc(day: date, hour: int = 0, minute: int = 0) -> datetime:
     """A time of day in UTC."""
     return datetime.combine(day, time(hour, minute), UTC)

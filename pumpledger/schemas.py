@@ -94,4 +94,13 @@ PRICE_UPDATES = schema(
 FAILED_FETCHES = schema(retailer=TEXT, target_date=DAY, attempts=BIGINT, last_status=INT, reason=TEXT)
 REJECTED_FEEDS = schema(file_path=TEXT, retailer=TEXT, feed_date=DAY, reason=TEXT, body=TEXT)
 REJECTED_PUSHES = schema(FEED_PUSHES, reason=TEXT)
-CHECK_RESULTS = schema(run_id=TEXT, check_name=TEXT, failures=BIGINT, passed=BOOLEAN, gate_open=BOOLEAN)
+CHECK_RESULTS = schema(
+    run_id=TEXT,
+    check_name=TEXT,
+    table_name=TEXT,
+    severity=TEXT,
+    rows_checked=BIGINT,
+    failures=BIGINT,
+    passed=BOOLEAN,
+    gate_open=BOOLEAN,
+)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -15,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,16 +24,18 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even if that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default encoding of timestamps has no statistics, so a filter on load time couldn't skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The default is a task for each folder or file, which takes far longer to start than to run.
-    LISTING_TASKS_SETTING: "64",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streams and iterative jobs repeat their plans, and these two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changes_lock = Lock()
+_changes_in_use: Counter[tuple[int, str]] = Counter()
+_values_before: dict[tuple[int, str], str] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them."""
@@ -42,13 +45,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a setting of the session for a while."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a setting of the session for a while. Of threads that do so together, the last to end restores it."""
+    key = (id(spark), name)
+    with _changes_lock:
+        _values_before.setdefault(key, spark.conf.get(name))
+        _changes_in_use[key] += 1
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _changes_lock:
+            _changes_in_use[key] -= 1
+            if not _changes_in_use[key]:
+                del _changes_in_use[key]
+                spark.conf.set(name, _values_before.pop(key))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -90,7 +105,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and gives the optimizer true sizes.
     """
-    folder = work_folder(rows.sparkSession, "step")
+    return _write_and_read(rows, work_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that only this block needs. The folder made for them is then removed."""
+    spark = rows.sparkSession
+    folder = work_folder(spark, "step")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

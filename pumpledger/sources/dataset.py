@@ -6,13 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpledger import schemas
 from pumpledger.models.quotes import fuel_quotes
 from pumpledger.models.staging import daily_snapshots, price_snapshots, stage_prices
-from pumpledger.sources.folder import Folder
 from pumpledger.sources.raw import latest_day
 
 TABLES = {
@@ -25,11 +23,6 @@ TABLES = {
     "stored_periods": schemas.PERIODS,
 }
 
-# Below this size a shuffle costs more than parsing on one core does.
-_WORTH_SPREADING_BYTES = 2**19
-# By default Spark cuts a file into pieces no smaller than this.
-_LEAST_SPLIT_BYTES = 2**22
-
 
 class Dataset:
     """The input tables under ``path``, read with their declared schemas, and the first things made of them."""
@@ -41,30 +34,16 @@ class Dataset:
     def location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
-    def table(self, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        """Read a table. If its scan would leave most cores idle, it is first dealt out by ``spread_by``.
-
-        Later steps on those columns then need no shuffle of their own. A large table is never treated so.
-        """
-        rows = self.spark.read.schema(TABLES[name]).parquet(self.location(name))
-        if spread_by and self._is_worth_spreading(name):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *spread_by)
-        return rows
-
-    def _is_worth_spreading(self, name: str) -> bool:
-        """Whether the table is one sizeable file that at most two tasks would read."""
-        file = Folder(self.spark, self.location(name))
-        if (size := file.file_size()) < _WORTH_SPREADING_BYTES:
-            return False
-        return size <= 2 * _LEAST_SPLIT_BYTES or parquet.read_metadata(file.uri).num_row_groups <= 2
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
 
     @cached_property
     def files(self) -> DataFrame:
-        return self.table("feed_files", ["file_path"])
+        return self.table("feed_files")
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.table("raw_prices", ["site_id"])
+        return self.table("raw_prices")
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -84,4 +63,4 @@ class Dataset:
     @cached_property
     def run_date(self) -> date:
         """The latest day in the raw table."""
-        return latest_day(self.table("raw_prices"))
+        return latest_day(self.raw)

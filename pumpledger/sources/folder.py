@@ -24,9 +24,8 @@ class Folder:
         """The place as an escaped URI with the scheme by which Arrow knows its file system."""
         return re.sub(r"\As3[an]:", "s3:", self._root.toUri().toASCIIString())
 
-    def file_size(self) -> int:
-        """The size in bytes if the place is a single file, else 0."""
-        return self._files.getFileStatus(self._root).getLen() if self._files.isFile(self._root) else 0
+    def is_file(self) -> bool:
+        return self._files.isFile(self._root)
 
     def contains(self, name: str) -> bool:
         return self._files.exists(self._path(self._root, name))

@@ -1,33 +1,39 @@
 """The landing folder: one JSON file per retailer and day, at ``<retailer>/<YYYY_MM_DD>.json``.
 
-Spark's own writers can't name files, and its readers pass over empty and hidden ones and treat names as
-patterns. So the executors list, read and write these files through Arrow. The task functions are nested
-to keep them self-contained: executors don't need this package installed.
+Spark's own writers can't name files, and its readers pass over empty and hidden ones, treat names as patterns
+and fail on a colon. So the executors list, read and write these files themselves, with the session's settings.
+
+The folder can hold a file under any path. One that isn't a plain ``<folder>/<name>``, such as ``../x`` or the
+name of a folder, is kept in ``_escaped`` under its hash, with the path on a first line of its own.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
+import sys
 from collections.abc import Iterator
-from uuid import uuid4
+from hashlib import sha256
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpledger.sources.folder import Folder
-
-Batches = Iterator[pa.RecordBatch]
+from pumpledger.session import materialize_measured
+from pumpledger.sources.store import DRAFTS, Store, store_at
 
-_DRAFT_PREFIX = ".landing-"
-_UNSAFE_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
-_BATCH_BYTES = 16 * 2**20
+# Tasks receive this module's code with their work, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
 
-def stays_inside(path: Column) -> Column:
-    """Whether a relative path names a file inside its folder: no empty, ``.`` or ``..`` parts."""
-    return ~path.rlike(_UNSAFE_PATH)
+_ESCAPED = "_escaped"
+_LONGEST_NAME = 255
+_BATCH_BYTES = 2**24
+_TASK_BYTES = 2**26
+_LISTING = "file_path string, body_bytes long"
 
 
 class LandingFolder:
@@ -35,37 +41,24 @@ class LandingFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self._files = _Files(store_at(spark, path))
 
     def listing(self) -> DataFrame:
         """``file_path`` and ``body_bytes`` of every file. Retailers' folders are listed in parallel."""
         top = self.spark.sql("SELECT '' AS file_path, CAST(NULL AS LONG) AS body_bytes")
-        retailers = self._spread(self._open_folders(top, recursive=False))
-        return self._open_folders(retailers, recursive=True).where(F.col("body_bytes").isNotNull())
+        retailers = self._spread(top.mapInArrow(self._files.open_folders, _LISTING))
+        return retailers.mapInArrow(self._files.open_folders, _LISTING).where(F.col("body_bytes").isNotNull())
 
-    def read(self, paths: DataFrame | None = None) -> DataFrame:
-        """``file_path``, ``landed_at`` and ``body`` of all files, or of those in ``paths`` that exist."""
-        uri = self._folder.uri
-        columns = pa.schema({"file_path": pa.string(), "landed_us": pa.int64(), "body": pa.binary()})
+    def read(self, paths: DataFrame | None = None, total_bytes: int = 0) -> DataFrame:
+        """``file_path``, ``landed_at`` and ``body`` of all files, or of those in ``paths`` that exist.
 
-        def read_files(batches: Batches) -> Batches:
-            files, root = FileSystem.from_uri(uri)
-            held, held_bytes = [], 0
-            for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-                info = files.get_file_info(f"{root}/{path}")
-                if info.is_file:
-                    with files.open_input_stream(info.path, compression=None) as stream:
-                        held.append({"file_path": path, "landed_us": info.mtime_ns // 1000, "body": stream.read()})
-                    held_bytes += info.size
-                if held_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(held, columns)
-                    held, held_bytes = [], 0
-            yield pa.RecordBatch.from_pylist(held, columns)
-
-        wanted = self.listing() if paths is None else paths.where(stays_inside(F.col("file_path")))
-        content = self._spread(wanted.select("file_path")).mapInArrow(
-            read_files, "file_path string, landed_us long, body binary"
-        )
+        ``total_bytes``, if known, is the size of those files, by which tasks are sized.
+        """
+        if paths is None:
+            paths, measured = materialize_measured(self.listing(), size=F.sum("body_bytes"))
+            total_bytes = measured["size"] or 0
+        wanted = self._spread(paths.select("file_path"), total_bytes)
+        content = wanted.mapInArrow(self._files.read, "file_path string, landed_us long, body binary")
         return content.select(
             "file_path", F.timestamp_micros("landed_us").alias("landed_at"), F.col("body").cast("string")
         )
@@ -73,69 +66,83 @@ class LandingFolder:
     def write(self, documents: DataFrame) -> None:
         """Store each ``body`` at its ``file_path``, replacing any file there and touching no other.
 
-        A file appears whole or not at all, and a retried task writes the same bytes again. A path that
-        would leave the folder fails the job.
+        A file appears whole or not at all, and a retried task writes the same bytes again.
         """
-        uri = self._folder.uri
-
-        def write_files(batches: Batches) -> Batches:
-            files, root = FileSystem.from_uri(uri)
-            for batch in batches:
-                for path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
-                    folder = posixpath.dirname(f"{root}/{path}")
-                    draft = f"{folder}/{_DRAFT_PREFIX}{uuid4().hex}"
-                    files.create_dir(folder)
-                    with files.open_output_stream(draft, compression=None) as stream:
-                        stream.write(body.as_buffer())
-                    files.move(draft, f"{root}/{path}")
-                yield batch.select(["file_path"])
-
-        path = F.col("file_path")
-        refusal = F.raise_error(F.concat(F.lit("Path leaves the landing folder: "), path))
-        checked = documents.select(F.when(stays_inside(path), path).otherwise(refusal).alias("file_path"), "body")
-        written = self._spread(checked).mapInArrow(write_files, "file_path string")
-        written.write.format("noop").mode("append").save()
-
-    def read_stream(self) -> DataFrame:
-        """The files as a stream, each path once. It misses those of :meth:`hidden_from_stream`."""
-        files, root = FileSystem.from_uri(self._folder.uri)
-        files.create_dir(root)
-        arrivals = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .options(recursiveFileLookup=True, maxFileAge="36500d")
-            .load(self._folder.location)
-        )
-        return arrivals.select(
-            F.substr("path", F.lit(len(self._folder.location) + 2)).alias("file_path"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("content").cast("string").alias("body"),
-        )
+        spread = documents.select("file_path", "body").repartition("file_path")
+        spread.mapInArrow(self._files.write, "file_path string").write.format("noop").mode("append").save()
+
+    def _spread(self, paths: DataFrame, total_bytes: int = 0) -> DataFrame:
+        """Paths are small but each costs a request, so they go at least to all cores."""
+        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
+        return paths.repartition(tasks, "file_path")
+
+
+class _Files:
+    """What the tasks do."""
 
-    def hidden_from_stream(self) -> DataFrame:
-        """The listing of the files that Spark's readers ignore: empty, or named like hidden or partial ones."""
-        ignored_name = F.col("file_path").rlike(r"(?:\A|/)[._]|\._COPYING_(?:/|\z)")
-        return self.listing().where((F.col("body_bytes") == 0) | ignored_name)
-
-    def _open_folders(self, entries: DataFrame, recursive: bool) -> DataFrame:
-        """Replace each folder, which is an entry without a size, by what it holds."""
-        uri = self._folder.uri
-
-        def open_folders(batches: Batches) -> Batches:
-            files, root = FileSystem.from_uri(uri)
-            for batch in batches:
-                yield batch.drop_null()
-                for folder in batch.filter(batch["body_bytes"].is_null())["file_path"].to_pylist():
-                    inside = FileSelector(posixpath.join(root, folder), allow_not_found=True, recursive=recursive)
-                    found = [
-                        {"file_path": posixpath.relpath(info.path, root), "body_bytes": info.size}
-                        for info in files.get_file_info(inside)
-                        if not info.base_name.startswith(_DRAFT_PREFIX)
-                    ]
-                    yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-        return entries.mapInArrow(open_folders, "file_path string, body_bytes long")
-
-    def _spread(self, paths: DataFrame) -> DataFrame:
-        """Paths are small but each costs a request, so they go to all cores whatever their size."""
-        return paths.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+    def __init__(self, store: Store):
+        self._store = store
+
+    def write(self, batches: Batches) -> Batches:
+        for batch in batches:
+            for path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
+                is_plain = self._has_room_for(path)
+                with self._store.create(path if is_plain else _escaped(path)) as file:
+                    file.write(b"" if is_plain else f"{json.dumps(path)}\n".encode())
+                    file.write(body.as_buffer())
+            yield batch.select(["file_path"])
+
+    def read(self, batches: Batches) -> Batches:
+        files, root = self._store.connect()
+        columns = pa.schema({"file_path": pa.string(), "landed_us": pa.int64(), "body": pa.binary()})
+        held, held_bytes = [], 0
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            for name in [path, _escaped(path)] if _stays_inside(path) else [_escaped(path)]:
+                if (info := files.get_file_info(f"{root}/{name}")).is_file:
+                    held.append({"file_path": path, "landed_us": info.mtime_ns // 1000, "body": self._content(name)[1]})
+                    held_bytes += info.size
+                    break
+            if held_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, columns)
+                held, held_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, columns)
+
+    def open_folders(self, batches: Batches) -> Batches:
+        """Replace each folder, which is an entry without a size, by what it holds: the top by one level."""
+        files, root = self._store.connect()
+        for batch in batches:
+            yield batch.drop_null()
+            for folder in batch.filter(batch["body_bytes"].is_null())["file_path"].to_pylist():
+                inside = FileSelector(posixpath.join(root, folder), allow_not_found=True, recursive=bool(folder))
+                found = {posixpath.relpath(info.path, root): info.size for info in files.get_file_info(inside)}
+                if folder == _ESCAPED:
+                    found = {path: len(body) for path, body in map(self._content, found)}
+                found.pop(DRAFTS, None)
+                yield pa.record_batch([list(found), list(found.values())], batch.schema)
+
+    def _content(self, name: str) -> tuple[str, bytes]:
+        """The path that a stored file stands for, and its body."""
+        with self._store.open(name) as file:
+            content = file.read()
+        if not name.startswith(f"{_ESCAPED}/"):
+            return name, content
+        path, _, body = content.partition(b"\n")
+        return json.loads(path), body
+
+    def _has_room_for(self, path: str) -> bool:
+        if path.count("/") != 1 or not _stays_inside(path):
+            return False
+        files, root = self._store.connect()
+        folder, file = files.get_file_info([f"{root}/{posixpath.dirname(path)}", f"{root}/{path}"])
+        return not folder.is_file and file.type != FileType.Directory
+
+
+def _stays_inside(path: str) -> bool:
+    """Whether a file system would take the path as naming an ordinary file inside the folder."""
+    parts = path.split("/")
+    fits = "\0" not in path and len(path.encode()) <= 4 * _LONGEST_NAME and parts[0] not in (_ESCAPED, DRAFTS)
+    return fits and all(part not in ("", ".", "..") and len(part.encode()) <= _LONGEST_NAME for part in parts)
+
+
+def _escaped(path: str) -> str:
+    return f"{_ESCAPED}/{sha256(path.encode()).hexdigest()}"

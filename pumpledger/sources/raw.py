@@ -8,10 +8,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpledger.functions.calendar import utc_day
 from pumpledger.functions.casts import to_day
 from pumpledger.functions.fields import optional_field
 from pumpledger.schemas import RAW
-from pumpledger.sources.table import UNDATED, Batch, Table, by_day, named
+from pumpledger.sources.table import DIVIDER, UNDATED, Batch, Partitions, Table, by_day, divided, named
 
 
 def load_time(loaded_at: datetime | Column | None) -> Column:
@@ -38,11 +39,17 @@ def in_partitions(names: Collection[str]) -> Column:
     return on_day | to_day("extracted_date").isNull() if UNDATED in names else on_day
 
 
+def loaded_since(day: date) -> Partitions:
+    """The partitions of the raw table and the archive that can hold rows loaded on ``day`` or later."""
+    return lambda name: name.partition(DIVIDER)[2] >= day.isoformat()
+
+
 class RawTable(Table):
-    """One folder per feed day, whose files each hold a narrow range of retailers."""
+    """One folder per feed day and day of loading, whose files each hold a narrow range of retailers."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, RAW, by_day(to_day("extracted_date")), ["brand", "site_id"])
+        layout = divided(by_day(to_day("extracted_date")), by_day(utc_day("processed_at")))
+        super().__init__(spark, path, RAW, layout, ["brand", "site_id"])
 
     def append(self, rows: DataFrame, batch: Batch | None = None, loaded_at: datetime | None = None) -> None:
         """Add rows as they are, repeats included. Those without a load time get ``loaded_at`` or the clock."""

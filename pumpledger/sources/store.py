@@ -19,6 +19,8 @@ from pumpledger.sources.folder import Folder
 # Tasks receive this module's code with their work, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DRAFTS = "_drafts"
+
 # Hadoop's ``fs.s3a.*`` settings, and what Arrow calls them.
 _S3_OPTIONS = {
     "endpoint": "endpoint_override",
@@ -53,14 +55,14 @@ class Store:
         return files.open_input_file(f"{root}/{name}")
 
     @contextmanager
-    def create(self, name: str, drafts: str = "_drafts") -> Iterator[pa.NativeFile]:
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears whole or not at all, in place of any earlier one of that name.
 
-        Until it is complete it lies in the folder ``drafts``, relative to this one.
+        Until it is complete it lies in the folder ``DRAFTS``.
         """
         files, root = self.connect()
         target = f"{root}/{name}"
-        draft = posixpath.normpath(f"{root}/{drafts}/{uuid4().hex}")
+        draft = f"{root}/{DRAFTS}/{uuid4().hex}"
         for path in (draft, target):
             files.create_dir(posixpath.dirname(path))
         with files.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:

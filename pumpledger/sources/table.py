@@ -1,8 +1,8 @@
 """Parquet tables whose changes become visible all at once.
 
 Spark can't merge into plain Parquet, and overwriting a folder destroys the old rows before the new ones
-exist. So each write goes to a new folder, and only then does a small numbered version file list the
-folders that make up the table. A failed job leaves the table as it was, a DataFrame keeps reading the
+exist. So each write goes to a new folder, and only then does a small numbered version file say which
+writes make up the table. A failed job leaves the table as it was, a DataFrame keeps reading the
 version that it was made from, and nothing is ever deleted. A table has one writer at a time.
 """
 
@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
+from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pumpledger.session import no_rows
+from pumpledger.session import no_rows, setting
 from pumpledger.sources.folder import Folder
 
 Partitions = Callable[[str], bool]
@@ -30,6 +31,8 @@ Partitions = Callable[[str], bool]
 OPEN, UNDATED = "open", "undated"
 # Folders that may hold rows of any partition.
 MIXED = ""
+# What follows this sign in a partition's name divides it further, by load day or by site.
+DIVIDER = "@"
 # A page is the least that Parquet can skip, so clustered tables get smaller ones than usual.
 _CLUSTERED_PAGE_ROWS = 1_000
 
@@ -44,14 +47,25 @@ def by_month(day: Column) -> Column:
     return by_day(F.trunc(day, "month"))
 
 
+def by_site(buckets: int) -> Column:
+    """Partition names that deal the sites into ``buckets``."""
+    return F.pmod(F.xxhash64("site_id"), F.lit(buckets)).cast("string")
+
+
+def divided(name: Column, division: Column) -> Column:
+    """Partition names with a further division."""
+    return F.concat(name, F.lit(DIVIDER), division)
+
+
 def since(day: date) -> Partitions:
     """The partitions named ``day`` or later, and the open and undated ones."""
     return lambda name: name >= day.isoformat()
 
 
 def named(names: Iterable[object]) -> Partitions:
-    """The partitions with these names or days."""
-    return frozenset(map(str, names)).__contains__
+    """The partitions with these names or days, and their divisions."""
+    wanted = frozenset(map(str, names))
+    return lambda name: name in wanted or name.partition(DIVIDER)[0] in wanted
 
 
 def months_of(days: Iterable[str]) -> Partitions:
@@ -64,10 +78,13 @@ def _all(name: str) -> bool:
 
 
 class Batch(NamedTuple):
-    """Names one write, so that repeating it after a stop does nothing. A writer's numbers only go up."""
+    """Names one write, so that repeating it after a stop does nothing.
+
+    A writer's numbers only go up. A writer without a number, such as one day's run, writes only once.
+    """
 
     writer: str
-    number: int = 0
+    number: int | None = None
 
 
 class Appended(NamedTuple):
@@ -84,10 +101,14 @@ class Appended(NamedTuple):
 
 @dataclass
 class _Version:
+    """What one write added, and for each partition the ranges of versions whose folders are ``live``."""
+
     number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    appended: dict[str, str] = field(default_factory=dict)
+    written: dict[str, str] = field(default_factory=dict)
+    live: dict[str, list[list[int]]] = field(default_factory=dict)
+    is_append: bool = False
     batches: dict[str, int] = field(default_factory=dict)
+    single_writer: str | None = None
 
 
 class Table:
@@ -113,6 +134,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._as_writer = f"table-{posixpath.basename(self._folder.location)}"
         self._known = _Version()
+        self._written: dict[int, tuple[dict[str, str], bool]] = {}
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -122,12 +144,20 @@ class Table:
         return self._current().batches.get(writer, -1)
 
     def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.last_batch(batch.writer) >= batch.number
+        if batch is None:
+            return False
+        if batch.number is None:
+            return self._current().single_writer == batch.writer or self._folder.contains(_receipt(batch.writer))
+        return self.last_batch(batch.writer) >= batch.number
 
     def read(self, partitions: Partitions = _all, version: int | None = None) -> DataFrame:
         """At least the rows of ``partitions``: adopted files are always read, so callers still filter."""
-        stored = (self._current() if version is None else self._version(version)).folders
-        return self._scan(folder for name in stored if name == MIXED or partitions(name) for folder in stored[name])
+        return self._scan(self._folders(self._current() if version is None else self._version(version), partitions))
+
+    def locations(self, partitions: Partitions = _all) -> list[str]:
+        """The folders of plain Parquet files that :meth:`read` would open."""
+        folders = self._folders(self._current(), partitions)
+        return [self._folder.locate(folder) if _is_own(folder) else folder for folder in folders]
 
     def unseen_by(self, follower: Table) -> Appended:
         """What was appended since ``follower`` was last brought up to date from this table; at first, all of it.
@@ -136,20 +166,22 @@ class Table:
         """
         current, seen = self._current(), max(follower.last_batch(self._as_writer), 0)
         if seen:
-            versions = map(self._version, range(seen + 1, current.number + 1))
-            added = {folder: name for version in versions for name, folder in version.appended.items()}
+            writes = map(self._write_of, range(seen + 1, current.number + 1))
+            added = {folder: name for written, is_append in writes if is_append for name, folder in written.items()}
         else:
-            added = {folder: name for name, folders in current.folders.items() for folder in folders}
-        return Appended(self._scan(added), frozenset(added.values()), seen, Batch(self._as_writer, current.number))
+            added = self._folders(current)
+        partitions = frozenset(name.partition(DIVIDER)[0] for name in added.values())
+        return Appended(self._scan(added), partitions, seen, Batch(self._as_writer, current.number))
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that ``rows`` belong to. There are no more of them than days in the calendar."""
+        """The partitions that ``rows`` belong to. The calendar and the site buckets bound their number."""
         return named(name for (name,) in rows.select(self.partition).distinct().collect())
 
     def create(self, adopt: str | None = None) -> None:
         """Create the table unless it exists: empty, or holding the Parquet data at ``adopt`` uncopied."""
         if not self.exists():
-            self._commit(_Version(1, {MIXED: [Folder(self.spark, adopt).location]} if adopt else {}))
+            adopted = {MIXED: Folder(self.spark, adopt).location} if adopt else {}
+            self._commit(_Version(1, adopted, {name: [[1, 1]] for name in adopted}))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless the table has ``batch`` already."""
@@ -161,14 +193,35 @@ class Table:
 
     def consolidate(self, max_folders: int = 16) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
-        if scattered := [name for name, folders in self._current().folders.items() if len(folders) > max_folders]:
+        live = self._current().live
+        if scattered := [name for name in live if sum(last - first + 1 for first, last in live[name]) > max_folders]:
             self.replace(self.read(named(scattered)), named(scattered))
 
-    def retired_folders(self) -> list[str]:
+    def retired_folders(self) -> Iterator[str]:
         """The folders that only earlier versions use. They can go once no reader or follower is behind."""
-        versions = [self._version(number) for number in range(self._current().number + 1)]
-        *earlier, latest = ({folder for held in version.folders.values() for folder in held} for version in versions)
-        return sorted(self._folder.locate(folder) for folder in set().union(*earlier) - latest if _is_own(folder))
+        current = self._current()
+        in_use = self._folders(current)
+        for number in range(1, current.number):
+            for folder in sorted(self._version(number).written.values()):
+                if _is_own(folder) and folder not in in_use:
+                    yield self._folder.locate(folder)
+
+    def _folders(self, version: _Version, partitions: Partitions = _all) -> dict[str, str]:
+        """The live folders of some partitions, each with its partition's name."""
+        return {
+            self._write_of(number)[0][name]: name
+            for name, ranges in version.live.items()
+            if name == MIXED or partitions(name)
+            for first, last in ranges
+            for number in range(first, last + 1)
+        }
+
+    def _write_of(self, number: int) -> tuple[dict[str, str], bool]:
+        """The folders that a version wrote, and whether it appended them."""
+        if number not in self._written:
+            version = self._version(number)
+            self._written[number] = version.written, version.is_append
+        return self._written[number]
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         own, adopted = [], []
@@ -186,12 +239,23 @@ class Table:
         if self.has(batch):
             return
         current = self._current()
-        written = self._write(rows)
-        folders = {name: held for name, held in current.folders.items() if not (replaced and replaced(name))}
-        for name, folder in written.items():
-            folders[name] = [*folders.get(name, ()), folder]
-        batches = {**current.batches, batch.writer: batch.number} if batch else current.batches
-        self._commit(_Version(current.number + 1, folders, {} if replaced else written, batches))
+        # Timestamps in Spark's default encoding have no statistics, so a filter on time couldn't skip any.
+        with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+            version = _Version(current.number + 1, self._write(rows), is_append=not replaced, batches=current.batches)
+        version.live = {name: ranges for name, ranges in current.live.items() if not (replaced and replaced(name))}
+        for name in version.written:
+            *earlier, (first, last) = version.live.get(name, [[version.number, current.number]])
+            extended = [[first, version.number]] if last == current.number else [[first, last], [version.number] * 2]
+            version.live[name] = earlier + extended
+
+        if batch and batch.number is None:
+            version.single_writer = batch.writer
+        elif batch:
+            version.batches = current.batches | {batch.writer: batch.number}
+        # A writer that writes once is named in its own version only, and from then on by a receipt.
+        if current.single_writer and not self._folder.contains(_receipt(current.single_writer)):
+            self._folder.create_text(_receipt(current.single_writer), current.single_writer)
+        self._commit(version)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder, and tell where each partition went."""
@@ -236,5 +300,9 @@ def _is_own(folder: str) -> bool:
     return folder.startswith("data/")
 
 
+def _receipt(writer: str) -> str:
+    return f"receipts/{sha256(writer.encode()).hexdigest()}"
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012}.json"

@@ -1,39 +1,49 @@
-"""Loading feed files as they land."""
+"""Loading feed files as they land.
+
+Spark's file source lists a whole tree in one process, remembers every path there, overlooks some names and fails
+on others. So the stream only sets the pace. At each trigger the executors list the landing folder, and a stored
+record of the paths taken so far tells which files are new.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpledger.plans.ingest import load_files
 from pumpledger.plans.warehouse import Warehouse
-from pumpledger.schemas import TEXT, schema
-from pumpledger.session import materialize
-from pumpledger.sources.table import Batch, named
+from pumpledger.schemas import BIGINT, TEXT, schema
+from pumpledger.session import stored
+from pumpledger.sources.table import Table
 from pumpledger.streaming.runner import start
 
-_SWEEPER = "sweep"
+MAX_BATCH_BYTES = 2**35
 
 
-def start_loading(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_loading(warehouse: Warehouse, every: str | None = None, max_bytes: int = MAX_BATCH_BYTES) -> StreamingQuery:
     """Append each new file of the landing folder to the raw table once, or quarantine it."""
-
-    def store(files: DataFrame, batch: Batch) -> None:
-        # Spark gives a task only a few dozen files however small, and each task would write files of its own.
-        load_files(warehouse, files.coalesce(warehouse.spark.sparkContext.defaultParallelism), batch=batch)
-
-    return start(warehouse, "feeds", warehouse.landing.read_stream(), store, every)
-
-
-def load_hidden_files(warehouse: Warehouse) -> None:
-    """Load or quarantine, once each, the empty and oddly named files that the stream can't see."""
-    batch = Batch(_SWEEPER, warehouse.raw.last_batch(_SWEEPER) + 1)
-    swept = warehouse.table("swept_files", schema(file_path=TEXT), str(batch.number))
-    # The paths are recorded before they are loaded, so a sweep that stopped resumes with the same ones.
-    if not swept.has(batch):
-        unseen = materialize(warehouse.landing.hidden_from_stream().join(swept.read(), "file_path", "left_anti"))
-        if unseen.isEmpty():
-            return
-        swept.append(unseen, batch)
-    paths = swept.read(named([batch.number]))
-    load_files(warehouse, warehouse.landing.read(paths), batch=batch)
+    triggers = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(warehouse, "feeds", triggers, lambda _rows, _batch: load_new_files(warehouse, max_bytes), every)
+
+
+def load_new_files(warehouse: Warehouse, max_bytes: int = MAX_BATCH_BYTES) -> None:
+    """Load or quarantine every file that wasn't taken before. A backlog goes in batches of about ``max_bytes``."""
+    taken = warehouse.table("taken_files", schema(file_path=TEXT, body_bytes=BIGINT))
+    _load_recorded(warehouse, taken)
+    with stored(warehouse.landing.listing().join(taken.read(), "file_path", "anti")) as unseen:
+        files, size = unseen.agg(F.count("*"), F.sum("body_bytes")).first()
+        parts = min(max(ceil((size or 0) / max_bytes), 1), files)
+        for part in range(parts):
+            taken.append(unseen.where(F.pmod(F.xxhash64("file_path"), F.lit(parts)) == part))
+            _load_recorded(warehouse, taken)
+    taken.consolidate(max_folders=64)
+
+
+def _load_recorded(warehouse: Warehouse, taken: Table) -> None:
+    """Paths are recorded before they are loaded, so a batch that stopped resumes with the same ones."""
+    new = taken.unseen_by(warehouse.raw)
+    if new.partitions:
+        size = new.rows.agg(F.sum("body_bytes")).first()[0] or 0
+        load_files(warehouse, warehouse.landing.read(new.rows, size), batch=new.batch)

@@ -5,6 +5,7 @@ Each table remembers how far it has read the log, and works out again only the d
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date, timedelta
 from math import ceil
 from typing import Protocol
@@ -12,13 +13,14 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.functions.calendar import day_literal, days_literal, shifted, utc_day
+from pumpledger.functions.calendar import days_literal, shifted, utc_day
 from pumpledger.models import updates
 from pumpledger.models.stations import station_districts
+from pumpledger.plans.revision import merge_into, revise
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, PENCE, PRICE_UPDATES, TEXT, schema
-from pumpledger.session import materialize
-from pumpledger.sources.table import OPEN, Appended, Table, by_day, named, since
+from pumpledger.session import materialize, stored
+from pumpledger.sources.table import OPEN, Appended, Table, by_day, divided, named, since
 
 
 class LiveTable(Protocol):
@@ -52,13 +54,13 @@ class PriceBoard:
     )
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("live_prices", self.SCHEMA)
+        self.table = warehouse.table("live_prices", self.SCHEMA, warehouse.site_bucket)
 
     def follow(self, log: Table) -> None:
         new = log.unseen_by(self.table)
         if new.partitions:
-            counted = new.rows.withColumn("update_count", F.lit(1)).select(*self.SCHEMA.names)
-            self.table.replace(updates.live_prices(self.table.read().unionByName(counted)), batch=new.batch)
+            newest = updates.live_prices(new.rows.withColumn("update_count", F.lit(1)))
+            merge_into(self.table, newest, lambda board, more: updates.live_prices(board.unionByName(more)), new.batch)
 
 
 class HourlyPrices:
@@ -94,7 +96,7 @@ class PriceJumps:
     """Alerts on prices that moved by at least ``min_pence``. A late update may add alerts or void them.
 
     Each update is stored with the price before it, and each series' last update apart from the rest. So a
-    micro-batch needs only those last updates and the days from its earliest change on.
+    micro-batch works out again only the series that it touches, each from its earliest new change on.
     """
 
     _UPDATE = schema(site_id=TEXT, fuel=TEXT, push_id=BIGINT, changed_at=INSTANT)
@@ -104,19 +106,26 @@ class PriceJumps:
     def __init__(self, warehouse: Warehouse, min_pence: float = 5):
         day = _day_of("changed_at")
         self.table = warehouse.table("price_jumps", self.SCHEMA, day)
-        self._steps = warehouse.table("price_steps", self._STEPS, F.when(F.col("is_last"), OPEN).otherwise(day))
+        layout = F.when(F.col("is_last"), divided(F.lit(OPEN), warehouse.site_bucket)).otherwise(day)
+        self._steps = warehouse.table("price_steps", self._STEPS, layout)
         self._min_pence = min_pence
 
     def follow(self, log: Table) -> None:
         new = log.unseen_by(self._steps)
         if new.partitions:
-            days = since(min(_days_changed(new)))
-            self._steps.replace(updates.price_steps(self._steps.read(days), new.rows), days, new.batch)
+            steps = self._affected(self._steps, new, always=F.col("is_last"))
+            revise(self._steps, steps, updates.price_steps(steps, new.rows), new.batch)
         new = log.unseen_by(self.table)
         if new.partitions:
-            first_day = min(_days_changed(new))
-            steps = self._steps.read(since(first_day)).where(utc_day("changed_at") >= day_literal(first_day))
-            self.table.replace(updates.price_jumps(steps, self._min_pence), since(first_day), new.batch)
+            alerts = updates.price_jumps(self._affected(self._steps, new), self._min_pence)
+            revise(self.table, self._affected(self.table, new), alerts, new.batch)
+
+    @staticmethod
+    def _affected(table: Table, new: Appended, always: Column | bool = False) -> DataFrame:
+        """The rows of the series that got ``new`` updates, from the earliest of those on."""
+        touched = new.rows.groupBy("site_id", "fuel").agg(F.min("changed_at").alias("earliest"))
+        rows = table.read(since(min(_days_changed(new)))).join(touched, ["site_id", "fuel"])
+        return rows.where((F.col("changed_at") >= F.col("earliest")) | always)
 
 
 class RepricingWaves:
@@ -177,4 +186,6 @@ class UndercutAlerts:
         nearby = named(_days_within(self._within, new))
         earlier = log.read(nearby, new.seen_version).withColumn("is_new", F.lit(False))
         placed = earlier.unionByName(new.rows.withColumn("is_new", F.lit(True))).join(self._districts, "site_id")
-        self.table.append(updates.undercuts(placed, self._within), new.batch)
+        with ExitStack() as steps:
+            alerts = updates.undercuts(placed, self._within, lambda rows: steps.enter_context(stored(rows)))
+            self.table.append(alerts, new.batch)

@@ -10,6 +10,7 @@ from pumpledger.models.averages import averages_of_totals, site_totals
 from pumpledger.models.staging import stage_prices
 from pumpledger.models.stations import descriptions, latest_descriptions
 from pumpledger.plans.marts import replace_averages
+from pumpledger.plans.revision import merge_into
 from pumpledger.plans.warehouse import Warehouse
 from pumpledger.sources.table import Batch, by_day, named
 from pumpledger.streaming.runner import start
@@ -17,10 +18,12 @@ from pumpledger.streaming.runner import start
 
 def start_stations(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Maintain the station dimension. A description replaces the stored one only if it was loaded later."""
-    stations = warehouse.stations
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_descriptions(stored.unionByName(new))
 
     def store(candidates: DataFrame, batch: Batch) -> None:
-        stations.replace(latest_descriptions(stations.read().unionByName(candidates)), batch=batch)
+        merge_into(warehouse.stations, latest_descriptions(candidates), merge, batch)
 
     return start(warehouse, "stations", descriptions(stage_prices(raw)), store, every)
 
