@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pumpledger.functions.money import decimal_mean, double_mean
 from pumpledger.models.quotes import MARKET, in_districts, price_totals, with_market
 from pumpledger.models.staging import dated, identified
+from pumpledger.operators.pairs import spread_join
 from pumpledger.operators.ranking import banded_rank
 from pumpledger.operators.series import so_far, trailing_days, with_previous
 from pumpledger.schemas import MEAN_PENCE
@@ -127,7 +128,7 @@ def price_followers(changes: DataFrame, max_lag_days: int = 3) -> DataFrame:
     """How often, and how fast, one retailer's price moves are repeated by another in the same district.
 
     Stations are counted per retailer before the join, so each joined row is a leader and a follower that
-    the result has to count.
+    the result has to count. A crowded district is spread over many tasks.
     """
     move = ["district", "fuel", "is_rise", "change_date"]
     moves = materialize(
@@ -141,7 +142,7 @@ def price_followers(changes: DataFrame, max_lag_days: int = 3) -> DataFrame:
         .agg(F.min("lag").alias("lag"))
     )
     followed = (
-        leads.join(responses, move)
+        spread_join(leads, responses, move)
         .where(F.col("leader") != F.col("follower"))
         .groupBy("leader", "follower", "fuel")
         .agg(
