@@ -116,6 +116,7 @@ def _files(random: Random) -> list[tuple]:
     numbers = (-1, 0, 20, 21, *range(LAST_DAY, LAST_DAY + 3))
     paths = {f"{name}/{day_name(number)}.json": number for name in (*RETAILERS, "Unlisted") for number in numbers}
     strays = ("notes.txt", "Acme/2024_02_30.json", "Acme/old/2024_01_20.json", "Acme/2024_01_20.JSON", "Acme/.hidden")
+    strays += ("Acme", "./2024_01_20.json", "Acme/2024-01-20T09:00.json", "_a=b/2024_01_20.json")
     files = [
         (path, instant(number, 8), _feed(random, _stated(number - random.randint(-1, 2), 23.5)))
         for path, number in (paths | dict.fromkeys(strays, 1)).items()

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, time, timedelta
 import pandas as pd
 import pyarrow as pa
 from pyarrow import compute
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pumpledger.schemas import BIGINT, DAY, DOUBLE, INT, PRICE_COLUMNS, RAW, TEXT, schema
 from tests.support.compare import run_sql, specified
@@ -177,3 +178,16 @@ def brand_price_effects(tables: Tables) -> pa.Table:
                 rows.append((fuel, factor, value, len(members), members.iloc[0] + group["price"].mean()))
     columns = schema(fuel=TEXT, factor=TEXT, factor_value=TEXT, quote_count=BIGINT, adjusted_price=DOUBLE)
     return arrow_table(columns, rows)
+
+
+def publish_marts(tables: Tables) -> pa.Table:
+    views = dict.fromkeys(("stage_prices", "audit_suspicious_prices"), "view")
+    marts = dict.fromkeys(("station_dimension", "price_periods", "current_prices", "daily_brand_averages"), "table")
+    rows = []
+    for name, kind in (views | marts).items():
+        relation = specified(name, **tables)
+        for number, column in enumerate(from_arrow_schema(relation.schema), start=1):
+            nulls = relation[column.name].null_count
+            rows.append((name, column.name, kind, number, column.dataType.simpleString(), len(relation), nulls))
+    place = schema(relation_name=TEXT, column_name=TEXT, kind=TEXT, column_number=INT)
+    return arrow_table(schema(place, data_type=TEXT, row_count=BIGINT, null_count=BIGINT), rows)

@@ -2,25 +2,39 @@
 
 from decimal import Decimal
 
+import pytest
+
 from pumpledger.models.staging import price_snapshots
 from pumpledger.quality.feeds import feed_status
 from pumpledger.quality.prices import price_outliers, unit_slips
 from pumpledger.quality.raw import untypable_rows
 from pumpledger.quality.stations import misplaced_stations
 from pumpledger.schemas import FEED_RESPONSES, RAW, RETAILERS, STATIONS
-from tests.support.rows import day, frame, instant, raw_row, staged, values
+from tests.support.rows import day, document, frame, instant, raw_row, staged, values
 
 
 def test_each_retailer_gets_the_state_of_its_feed(spark):
     statuses = {"blocked": (200, 403), "failing": (403, None), "healthy": (403, 200), "paused": (403,), "silent": ()}
     fetches = [(name, number, status) for name in statuses for number, status in enumerate(statuses[name])]
-    responses = [(index, name, day(n), instant(n), status, "{}") for index, (name, n, status) in enumerate(fetches)]
+    body = document({"a": 140})
+    responses = [(index, name, day(n), instant(n), status, body) for index, (name, n, status) in enumerate(fetches)]
     loads = [raw_row("a", number, brand=name) for name, number in (("healthy", 7), ("silent", 6), ("unconfigured", 9))]
     retailers = frame(spark, RETAILERS, [(name, "", name != "paused") for name in statuses])
     report = feed_status(retailers, frame(spark, FEED_RESPONSES, responses), frame(spark, RAW, loads), day(10))
     assert values(report, "retailer", "status") == [(name, name) for name in (*statuses, "unconfigured")]
 
 
+@pytest.mark.parametrize(("body", "state"), [("{}", ("failing", 29)), (document({"a": 140}), ("silent", 0))])
+def test_a_lone_feed_that_loads_nothing_is_not_healthy(spark, body, state):
+    responses = frame(spark, FEED_RESPONSES, [(n, "Acme", day(n), instant(n), 200, body) for n in range(2, 31)])
+    report = feed_status(frame(spark, RETAILERS, [("Acme", "", True)]), responses, frame(spark, RAW, [raw_row("a", 1)]))
+    assert values(report, "status", "days_failed") == [state]
+
+
+def test_a_marker_is_not_corrected_to_an_implausible_price(spark):
+    assert unit_slips(price_snapshots(staged(spark, [raw_row("a", 1, "109.9"), raw_row("a", 2, "999.9")]))).isEmpty()
+
+
 def test_a_wrong_unit_is_corrected_only_near_an_earlier_price(spark):
     prices = ["1.409", "140.9", "1.419", "999.9", "1429", "-1", "2.5"]
     slips = unit_slips(price_snapshots(staged(spark, [raw_row("a", n, price) for n, price in enumerate(prices)])))

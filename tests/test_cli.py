@@ -27,7 +27,7 @@ def test_daily_runs_can_be_queried_archived_and_tidied(run, capsys):
     run("sql", "SELECT sum(price_e10_gbp) FROM ledger JOIN audited_prices ON valid_from = extraction_date")
     assert "2.81" in capsys.readouterr().out
     run("tidy")
-    assert any("/raw/" in line and line.endswith(str(day(1))) for line in capsys.readouterr().out.splitlines())
+    assert any("/raw/" in line and f"part={day(1)}@" in line for line in capsys.readouterr().out.splitlines())
 
 
 def test_the_steps_can_be_run_one_by_one(run, warehouse):
@@ -39,6 +39,25 @@ def test_the_steps_can_be_run_one_by_one(run, warehouse):
     assert values(warehouse.ledger.read(), "price_e10_pence") == [(140,), (141,), (999,)]
 
 
+def test_marts_can_be_rebuilt_checked_by_own_rules_and_published(spark, run, tmp_path):
+    (tmp_path / "rules.toml").write_text('[dated]\ntable = "periods"\nkind = "not_null"\ncolumns = ["valid_from"]')
+    run("init", "--site-buckets=2")
+    assert run("daily", RESPONSES, RETAILERS, f"--date={day(3)}", "--checks={inputs}/rules.toml") == 0
+    run("rebuild", f"--date={day(4)}")
+    run("publish", "fuel_cli")
+    assert values(spark.table("fuel_cli.price_periods"), "price_e10_pence", "valid_to") == [(999, day(3))]
+
+
+def test_landed_files_can_go_straight_to_a_database(spark, run, warehouse, monkeypatch):
+    monkeypatch.setenv("PUMPLEDGER_JDBC_URL", RawDatabase.from_environment(spark, {}, or_embedded=True).url)
+    run("land", RESPONSES)
+    too_long = ("Long/2024_01_20.json", document({"fits": 140, "x" * 101: 140}))
+    warehouse.landing.write(frame(spark, "file_path string, body string", [too_long]))
+    run("load-database")
+    assert values(RawDatabase.from_environment(spark).read(), "site_id") == [("a",)] * 3
+    assert values(warehouse.rejected_feeds.read(), "retailer", "reason") == [("Long", "too_long")]
+
+
 def test_marts_can_be_built_from_rows_sent_to_a_database(spark, run, warehouse, monkeypatch):
     monkeypatch.setenv("PUMPLEDGER_JDBC_URL", RawDatabase.from_environment(spark, {}, or_embedded=True).url)
     warehouse.raw.append(frame(spark, RAW, [raw_row("sent", 1), raw_row("kept back", 2)]))

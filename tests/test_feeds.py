@@ -4,12 +4,10 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
-import pytest
-
-from pumpledger.quality.feeds import all_grades
-from pumpledger.schemas import FEED_RESPONSES, RETAILERS
+from pumpledger.quality.feeds import all_grades, schema_drift
+from pumpledger.schemas import FEED_RESPONSES
 from pumpledger.sources.feeds import fetch_outcomes, flatten_feeds, parse_feeds
-from pumpledger.sources.fetch import fetch_feeds
+from pumpledger.sources.store import s3_options
 from tests.support.rows import day, frame, instant, values
 
 FILES = "file_path string, body string"
@@ -42,7 +40,10 @@ def test_each_fault_of_a_document_has_its_reason(spark):
         "{}": "no_stations",
         '{"data": {"stations": [{}]}}': "no_stations",
         '{"stations": "[{}]"}': "not_a_list",
+        '{"stations": "\\n[{\\"site_id\\":\\"ghost\\"}]"}': "not_a_list",
         '{"stations": ""}': "not_a_list",
+        '{"stations": [' + "[" * 126 + "]" * 126 + "]}": None,
+        '{"stations": [' + "[" * 127 + "]" * 127 + "]}": "malformed",
         '{"Stations": 1, "stations": [{}]}': "not_a_list",
         '{"stations": [], "Stations": [{}]}': "empty",
         '{"stations": [], "stations": [{}]}': "empty",
@@ -73,6 +74,19 @@ def test_strings_pass_unchanged_even_if_they_look_like_json(spark):
     assert in_entry_order(rows, "station_name", "address", "site_id") == [(text, text, "1.5") for text in texts]
 
 
+def test_lists_and_objects_in_place_of_a_value_stay_as_written(spark):
+    texts = ['["Unit 1", "[rear]"]', '{ "postcode": 12345,\n "amount": 139.90 }', '[[], {"a": "}\\"]"}, 1E2]', "{}"]
+    rows = flatten_feeds(opened(spark, *(f'{{"address": {text}, "prices": {{"B7": {text}}}}}' for text in texts)))
+    assert in_entry_order(rows, "address", "price_b7") == [(text, text) for text in texts]
+
+
+def test_keys_that_look_like_json_keep_their_names(spark):
+    file = file_of(spark, '{"prices": {"E10": 140, "[promo]": 130, "{x\\u007d": "120"}}', '"{\\"ghost\\": 1}"')
+    assert values(all_grades(file), "grade") == [("E10",), ("[promo]",), ("{x}",)]
+    fields = {"prices": "object", "prices.E10": "number", "prices.[promo]": "number", "prices.{x}": "string"}
+    assert dict(values(schema_drift(file), "field_name", "json_type")) == fields
+
+
 def test_a_misshapen_entry_gives_a_row_and_spoils_no_other(spark):
     entries = [
         "null",
@@ -106,21 +120,11 @@ def test_the_latest_good_response_wins_over_later_failures(spark):
         (8, "é" * 128, day(1), instant(1, 9), 200, "{}"),
     ]
     outcomes = fetch_outcomes(frame(spark, FEED_RESPONSES, responses))
-    expected = [("..", 1, 7, "unsafe_name"), ("Acme", 4, 2, None), ("Down", 2, 6, "no_answer")]
-    too_long = ("é" * 128, 1, 8, "unsafe_name")
+    expected = [("..", 1, 7, None), ("Acme", 4, 2, None), ("Down", 2, 6, "no_answer")]
+    too_long = ("é" * 128, 1, 8, None)
     assert values(outcomes, "retailer", "attempts", "response_id", "reason") == [*expected, too_long]
 
 
-def test_fetching_retries_silent_feeds_and_skips_inactive_ones(spark, tmp_path):
-    feed = tmp_path / "feed.json"
-    feed.write_text('{"stations": ["é"]}', encoding="utf-8")
-    urls = {"Acme": feed.as_uri(), "Gone": (tmp_path / "gone.json").as_uri(), "Paused": feed.as_uri()}
-    retailers = frame(spark, RETAILERS, [(name, url, name != "Paused") for name, url in urls.items()])
-    outcomes = fetch_outcomes(fetch_feeds(retailers, day(1), retries=2, pause_s=0.01))
-    expected = [(PATH, 1, None, '{"stations": ["é"]}'), ("Gone/2024_01_20.json", 3, "no_answer", None)]
-    assert values(outcomes, "file_path", "attempts", "reason", "body") == expected
-
-
 def test_files_come_back_as_written_under_any_name(spark, warehouse):
     files = {"A b/[1]*{x}%20.json": "é😀\r\n", "_hidden/.also": "x", "a:b/empty.json": "", "packed.gz": "plain"}
     assert values(warehouse.landing.listing()) == []
@@ -136,7 +140,21 @@ def test_landing_again_replaces_only_that_file(spark, warehouse):
     assert values(warehouse.landing.read(wanted), "file_path", "body") == [("a/1.json", "new"), ("a/2.json", "second")]
 
 
-def test_nothing_is_written_outside_the_landing_folder(spark, warehouse):
-    with pytest.raises(Exception, match="leaves the landing folder"):
-        warehouse.landing.write(frame(spark, FILES, [("../outside.json", "{}")]))
+def test_paths_that_no_folder_could_hold_are_kept_and_nothing_is_written_outside(spark, warehouse):
+    paths = ["../outside.json", "./2024_01_20.json", "/abs", "a//b", "", "Acme", PATH, f"{PATH}/x", "é" * 3_000 + "/x"]
+    files = {path: f"{number}\n" for number, path in enumerate([*paths, "nul\0/x", "_escaped/x", "_drafts/x"])}
+    for _ in range(2):
+        warehouse.landing.write(frame(spark, FILES, files.items()))
+    assert values(warehouse.landing.read(), "file_path", "body") == sorted(files.items())
+    assert dict(values(warehouse.landing.listing())) == {path: len(body) for path, body in files.items()}
     assert not Path(warehouse.path, "outside.json").exists()
+
+
+def test_an_object_store_is_reached_with_the_sessions_settings(spark):
+    # The address and credentials are made up for the test.
+    settings = {"endpoint": "store.example:9000", "access.key": "any", "bucket.feeds.access.key": "own"}
+    session = spark.newSession()
+    for name, value in (settings | {"secret.key": "s", "connection.ssl.enabled": "false"}).items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    expected = {"endpoint_override": "store.example:9000", "access_key": "own", "secret_key": "s", "scheme": "http"}
+    assert s3_options(session, "feeds") == expected

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pumpledger.models import history
 from pumpledger.models.averages import daily_averages
-from pumpledger.models.staging import daily_snapshots, flag_suspicious
+from pumpledger.models.staging import daily_snapshots, flag_suspicious, price_snapshots, stage_prices
 from pumpledger.operators.merge import newer_than, upsert
 from pumpledger.plans.marts import merge_periods, merge_stations
 from pumpledger.schemas import RAW
@@ -118,10 +118,30 @@ def test_a_refresh_rewrites_no_month_before_its_rows(spark, warehouse):
     ledger.refresh(staged(spark, [raw_row("a", number, 100 + number) for number in (1, 5, 20, 50)]))
     before = set(ledger.read().inputFiles())
     ledger.refresh(staged(spark, [raw_row("a", 51)]))
-    assert {file.split("/")[-2] for file in before & set(ledger.read().inputFiles())} == {
-        "part=2024-01-01",
-        "part=2024-02-01",
-    }
+    kept = before & set(ledger.read().inputFiles())
+    assert {file.split("/")[-2].partition("@")[0] for file in kept} == {"part=2024-01-01", "part=2024-02-01"}
+
+
+def test_a_very_late_row_rewrites_one_month_of_one_bucket(spark, warehouse):
+    rows = [raw_row(str(site), number, 100 + number) for site in range(40) for number in (1, 5, 20, 50, 80)]
+    warehouse.ledger.refresh(staged(spark, rows))
+    before = set(warehouse.ledger.read().inputFiles())
+    warehouse.ledger.refresh(staged(spark, [late := raw_row("7", 2, 199)]))
+    assert len(before) > 30 and len(before - set(warehouse.ledger.read().inputFiles())) == 1
+    assert_same_rows(warehouse.ledger.read(), specified("price_periods", raw_prices=arrow_table(RAW, [*rows, late])))
+
+
+def test_each_run_has_the_reason_why_it_starts(spark):
+    rows = [raw_row("a", number, price) for number, price in enumerate(["140", "140", "141", "0", "141"])]
+    flags = history.explain_price_changes(price_snapshots(staged(spark, rows)))
+    explained = values(flags, "extraction_date", "start_reason")
+    assert [reason for _, reason in explained] == ["first", None, "price", None, "no_previous_e10"]
+
+
+def test_any_spelling_of_zero_can_mean_no_price(spark):
+    raw = frame(spark, RAW, [raw_row("a", 1, price) for price in ("0", "0.0", "1")])
+    assert values(stage_prices(raw), "price_e10") == [(0,), (1,), (None,)]
+    assert values(stage_prices(raw, numeric_zero_is_null=True), "price_e10") == [(1,), (None,), (None,)]
 
 
 @pytest.mark.parametrize("late_share", [0.03, 1])

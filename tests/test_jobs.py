@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from pumpledger.plans import ingest, maintenance, marts
+from pumpledger.operators.merge import newer_than
+from pumpledger.plans import ingest, maintenance, marts, publication
 from pumpledger.plans.daily import DailyRun
 from pumpledger.plans.warehouse import Warehouse
+from pumpledger.quality.checks import MART_CHECKS, Check, parse_checks, run_checks
 from pumpledger.quality.history import overlaps, repair
 from pumpledger.schemas import FEED_RESPONSES, RAW, RETAILERS
 from tests.support.compare import assert_same_rows, read_tables, specified
@@ -134,3 +136,78 @@ def test_a_repair_accounts_for_every_row_and_leaves_nothing_to_repair(spark, awk
     assert periods.count() + sum(copies for (copies,) in values(set_aside, "copies")) == stored.count()
     assert overlaps(periods).isEmpty()
     assert repair(periods.drop("end_changed")).periods.where("end_changed").isEmpty()
+
+
+def test_the_daily_merges_open_no_old_raw_or_archive_files(spark, warehouse, monkeypatch):
+    warehouse.raw.append(frame(spark, RAW, [raw_row("a", number, 100 + number) for number in (1, 20, 40, 41)]))
+    maintenance.archive_old_rows(warehouse, day(41))
+    marts.build_marts(warehouse, day(41))
+    warehouse.raw.append(frame(spark, RAW, [raw_row("a", 42), raw_row("late", 2, processed_at=instant(42))]))
+    opened = []
+
+    def recording(*arguments):
+        rows = newer_than(*arguments)
+        opened.append({Path(file).parent.name for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(marts, "newer_than", recording)
+    marts.build_marts(warehouse, day(42))
+    assert opened == [{f"part={day(feed)}@{day(load)}" for feed, load in ((41, 41), (42, 42), (2, 42))}] * 2
+    assert values(warehouse.stations.read(), "site_id") == [("a",), ("late",)]
+
+
+def test_a_full_refresh_ends_the_drift_and_merges_go_on_from_it(warehouse, run_of):
+    run_of(1).run()
+    warehouse.periods.append(warehouse.periods.read().replace({"a": "gone"}))
+    with stopping_at("periods"):
+        marts.full_refresh(warehouse, day(1))
+    assert warehouse.periods.read().count() == 4
+    report = marts.full_refresh(warehouse, day(1)).where("table_name = 'periods'")
+    assert values(report, "site_id", "outcome") == [("a", "unchanged"), ("b", "replaced"), ("gone", "removed")]
+    assert set(values(marts.full_refresh(warehouse, day(1)), "outcome")) == {("unchanged",)}
+    run_of(2).run()
+    assert values(warehouse.current_prices.read(), "site_id", "price_e10_pence") == [("a", 140), ("b", 145)]
+    assert warehouse.daily_averages.read().count() == 2
+
+
+def test_a_publication_replaces_the_last_and_a_failed_one_leaves_it_readable(spark, warehouse, run_of, monkeypatch):
+    def counts() -> list[int]:
+        return [spark.newSession().table(f"fuel_test.{name}").count() for name in ("stage_prices", "price_periods")]
+
+    run_of(1).run()
+    publication.publish(warehouse, "fuel_test")
+    run_of(2).run()
+    assert counts() == [2, 2]
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="broken off"):
+        periods = warehouse.periods.read()
+        patched.setattr(warehouse.periods, "read", lambda: periods.where("raise_error('broken off') IS NULL"))
+        publication.publish(warehouse, "fuel_test")
+    assert counts() == [4, 2]
+    publication.publish(warehouse, "fuel_test")
+    assert (counts(), warehouse.raw.read().count()) == ([4, 3], 4)
+
+
+def test_only_errors_shut_the_gate_and_all_checks_run(spark, warehouse):
+    tables = {"prices": frame(spark, "pence double", [(float("nan"),), (None,), (1.0,), (150.0,), (150.0,)])}
+    warnings = [
+        Check("low", "prices", "range", ["pence"], "warn", low=100),
+        Check("once", "prices", "unique", ["pence"], "warn"),
+    ]
+    error = Check("given", "prices", "not_null", ["pence"])
+    assert marts.gate_marts(warehouse, "warned", warnings, tables)
+    assert not marts.gate_marts(warehouse, "failed", [error, *warnings], tables)
+    assert [warehouse.successes.contains(run) for run in ("warned", "failed")] == [True, False]
+    results = values(marts.check_results(warehouse, "failed"), "check_name", "rows_checked", "failures")
+    assert results == [("given", 5, 1), ("low", 5, 2), ("once", 5, 1)]
+
+
+def test_all_rules_on_single_rows_share_one_scan(spark, awkward_data, capsys):
+    periods = spark.read.parquet(str(Path(awkward_data, "stored_periods.parquet")))
+    run_checks(MART_CHECKS[:4], {"periods": periods}).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_an_empty_declaration_means_the_standard_checks_and_a_faulty_one_is_refused():
+    assert parse_checks("# nothing yet") == MART_CHECKS
+    with pytest.raises(ValueError, match="known needs a parent"):
+        parse_checks('[known]\ntable = "raw"\nkind = "reference"\ncolumns = ["brand"]')

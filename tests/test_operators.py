@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumpledger.operators.components import with_component
+from pumpledger.operators.pairs import spread_join
 from pumpledger.operators.quantiles import with_median
 from pumpledger.operators.ranking import banded_rank
 from pumpledger.operators.series import as_of_join
@@ -18,7 +19,7 @@ from tests.support.compare import assert_same_rows, read_tables, specified
 from tests.support.rows import frame, values
 
 # Splits cells as far as a crowded country would need.
-EAGER = SplitRule(cell_points=2, total_comparisons=0)
+EAGER = SplitRule(cell_points=2)
 POINTS = "id int, label string, latitude double, longitude double"
 
 
@@ -99,6 +100,14 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert values(groups.drop("component")) == expected
 
 
+def test_the_pairs_of_a_crowded_key_are_all_formed_by_several_tasks(spark):
+    left = spark.range(600).selectExpr("if(id < 500, 0, id) AS key", "id AS one")
+    right = left.withColumnRenamed("one", "other")
+    pairs = spread_join(left, right, ["key"])
+    assert_same_rows(pairs, left.join(right, "key"))
+    assert max(values(pairs.groupBy(F.spark_partition_id()).count(), "count")) < (500 * 500 * 0.6,)
+
+
 def test_a_banded_rank_is_the_plain_rank(spark):
     random = Random(6)
     rows = [(random.choice("aab"), random.randint(-50, 50)) for _ in range(300)]

@@ -52,8 +52,12 @@ def test_a_crowded_site_id_is_reduced_before_the_shuffle(plan_of, staged, model)
     assert operators[operators.index("Exchange") - 1].endswith("Aggregate")
 
 
-def test_one_unsplittable_file_is_shuffled_once_and_no_more(spark, plan_of, data_root):
-    assert steps(plan_of(history.price_periods_null_safe(spark, str(data_root / "sf0.1")))).count("Exchange") == 1
+def test_the_plan_is_the_same_at_every_size_and_for_many_files(spark, plan_of, data_root, data, tmp_path):
+    data.raw.repartition(3).write.parquet(str(tmp_path / "raw_prices.parquet"))
+    folders = (data_root / "sf0.01", data_root / "sf0.1", tmp_path)
+    small, large, split = (steps(plan_of(history.price_periods_null_safe(spark, str(folder)))) for folder in folders)
+    assert small == large == split
+    assert small[small.index("Exchange") - 1].endswith("Aggregate")
 
 
 def test_the_high_water_mark_and_the_open_end_reach_the_scan(plan_of, data, staged):
@@ -64,7 +68,8 @@ def test_the_high_water_mark_and_the_open_end_reach_the_scan(plan_of, data, stag
 
 def test_documents_are_parsed_once_and_without_a_shuffle(plan_of, data):
     plan = plan_of(flatten_feeds(parse_feeds(data.table("feed_files"))).where(F.col("brand") != ""))
-    assert plan.count("from_json(ArrayType(MapType") == 1
+    assert len(re.findall(r"RLIKE\(body#", plan)) == 1
+    assert len(re.findall(r"regexp_extract_all\(entry#", plan)) == 2
     assert "Exchange" not in steps(plan)
 
 

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
+from pyarrow import compute
 
 from pumpledger.queries.catalog import all_queries, has_specification
 from tests.support import plain
@@ -67,6 +68,15 @@ def test_every_entry_is_loaded_once_with_one_time_per_file(result, tables):
     assert set(result.to_pandas().groupby(["brand", "extracted_date"])["processed_at"].nunique()) == {1}
 
 
+@on_both
+@of("object_store_to_database")
+def test_the_database_gets_exactly_the_files_that_fit(result, tables):
+    too_long = specified("feed_length_violations", **tables)["file_path"]
+    fitting = tables["feed_files"].filter(~compute.field("file_path").isin(too_long))
+    assert_same_rows(result.drop_columns("processed_at"), plain.loaded_feeds({"feed_files": fitting}))
+    assert result["processed_at"].null_count == 0
+
+
 @on_both
 @of("daily_brand_averages")
 def test_averages_come_newest_and_cheapest_first(name, result, tables):
@@ -174,4 +184,5 @@ def test_every_delivery_gets_a_score_and_few_are_flagged(result, tables):
 @pytest.mark.parametrize("data", ["empty_data"])
 @of(*QUERIES)
 def test_empty_tables_give_only_the_fixed_rows(name, result):
-    assert len(result) == {"build_marts": 6, "quality_gate": 8, "raw_column_profile": 12}.get(name, 0)
+    fixed = {"build_marts": 6, "declared_checks": 8, "publish_marts": 64, "quality_gate": 8, "raw_column_profile": 12}
+    assert len(result) == fixed.get(name, 0)

@@ -1,8 +1,10 @@
 """Stored tables: all-or-nothing writes, partitions, followers, and the raw table in Parquet and over JDBC."""
 
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
+from pyarrow import parquet
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -55,6 +57,16 @@ def test_a_repeated_batch_is_stored_once(open_table, rows):
     assert held(open_table().read()) == [10, 11, 20]
 
 
+def test_version_files_stay_small_and_still_know_every_run(tmp_path, open_table, rows, monkeypatch):
+    table, some = open_table(), rows(10)
+    monkeypatch.setattr(table, "_write", lambda _: {str(day(1)): f"data/{uuid4().hex}"})
+    for run in range(200):
+        table.append(some, Batch(f"run {run}"))
+    assert max(file.stat().st_size for file in (tmp_path / "table/versions").glob("*.json")) < 300
+    assert [open_table().has(Batch(f"run {run}")) for run in (0, 198, 199, 200)] == [True, True, True, False]
+    assert len(open_table().locations()) == 200
+
+
 def test_replacing_some_partitions_leaves_the_files_of_the_others(open_table, rows):
     table = open_table()
     table.append(rows(10, 20, 30))
@@ -89,7 +101,7 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path, open_t
     table.replace(table.read(since(day(2))).where("value < 20"), since(day(2)))
     table.create()
     assert (held(table.read()), held(spark.read.parquet(outside))) == ([10], [10, 20])
-    assert table.retired_folders() == []
+    assert list(table.retired_folders()) == []
 
 
 def test_the_raw_table_fills_absent_columns_and_load_times(spark, warehouse):
@@ -102,10 +114,39 @@ def test_the_raw_table_fills_absent_columns_and_load_times(spark, warehouse):
 def test_reading_one_raw_day_opens_only_its_folder(spark, warehouse):
     warehouse.raw.append(frame(spark, RAW, [raw_row("a", 1), raw_row("b", 2), raw_row("c", 2, brand="")]))
     assert values(warehouse.raw.for_day(day(2)), "site_id") == [("b",), ("c",)]
-    assert {Path(file).parent.name for file in warehouse.raw.for_day(day(2)).inputFiles()} == {f"part={day(2)}"}
+    opened = warehouse.raw.for_day(day(2)).inputFiles()
+    assert {Path(file).parent.name for file in opened} == {f"part={day(2)}@{day(2)}"}
     assert values(warehouse.raw.for_retailer(""), "site_id") == [("c",)]
 
 
+def test_raw_files_have_the_statistics_that_skip_times_and_retailers(spark, warehouse):
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    warehouse.raw.append(frame(spark, RAW, [raw_row(str(site), 1, brand=f"R{site % 7}") for site in range(99)]))
+    (file,) = Path(warehouse.path, "raw").rglob("*.parquet")
+    assert parquet.read_metadata(file).row_group(0).column(RAW.names.index("processed_at")).statistics.max == instant(1)
+    brands = parquet.ParquetFile(file).read(["brand"])["brand"].to_pylist()
+    assert brands == sorted(brands)
+    assert "EqualTo(brand,R3)" in warehouse.raw.for_retailer("R3")._jdf.queryExecution().toString()
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before == "INT96"
+
+
+def test_one_load_is_read_from_a_database_in_even_parts(spark):
+    database = RawDatabase.from_environment(spark, {"PUMPLEDGER_JDBC_CONNECTIONS": "4"}, or_embedded=True)
+    database.append(frame(spark, RAW, [raw_row(f"{site % 100:02}'{site}", 1) for site in range(2_000)]))
+    assert values(database.read().groupBy(F.spark_partition_id()).count(), "count") == [(500,)] * 4
+
+
+def test_a_declared_database_table_is_created_once_and_enforces_its_limits(spark):
+    database = RawDatabase.from_environment(spark, {}, or_embedded=True)
+    database.create()
+    database.append(frame(spark, RAW, [raw_row("a", 1, address="😀" * 255)]))
+    database.create()
+    one_file = frame(spark, RAW, [raw_row("b", 1), raw_row("c", 1, postcode="P" * 99)])
+    with pytest.raises(Exception, match="truncation"):
+        database.append(one_file, together="brand")
+    assert values(database.read(), "site_id") == [("a",)]
+
+
 def test_a_database_gives_back_all_that_was_appended(spark):
     listed = [raw_row(" a ", 1, address="😀\r\n'"), raw_row("", 9, processed_at=instant(9, 1e-6))]
     rows = frame(spark, RAW, [*listed, raw_row(None, 2, processed_at=None)])
@@ -142,6 +183,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert all(shared in file for file in session.materialize(rows(10)).inputFiles())
 
 
+def test_a_finished_step_gives_up_its_folder(rows):
+    with session.stored(rows(10)) as step:
+        folder = Path(step.inputFiles()[0].removeprefix("file://")).parent
+        assert held(step) == [10] and folder.exists()
+    assert not folder.exists() and folder.parent.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "spark.unset.dir")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -11,7 +11,7 @@ from pumpledger.streaming import feeds, live, marts, pushes
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, specified
 from tests.support.faults import stopping_at
-from tests.support.rows import arrow_table, document, frame, instant, values
+from tests.support.rows import arrow_table, document, frame, instant, raw_row, values
 
 
 class Inbox:
@@ -117,20 +117,47 @@ def test_a_live_table_added_later_catches_up(spark, tmp_path, warehouse):
     assert values(board.table.read(), "price", "update_count") == [(149, 4)]
 
 
+def test_one_late_update_leaves_the_files_of_other_sites_and_days(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, tmp_path / "inbox", FEED_PUSHES)
+    tables = [live.PriceBoard(warehouse), live.PriceJumps(warehouse)]
+    prices = {number: dict.fromkeys("abcdefghijklmnop", 130 + 10 * number) for number in range(1, 6)}
+    everywhere = [(number, "Acme", instant(number), document(prices[number], instant(number))) for number in prices]
+    files = []
+    for messages in (everywhere, [push(9, 2, 8, 149)]):
+        inbox.deliver(messages)
+        pushes.start_updates(warehouse, inbox.stream, tables).awaitTermination()
+        files.append([set(kept.table.read().inputFiles()) for kept in tables])
+    assert [(len(before) > 3, len(before - after)) for before, after in zip(*files)] == [(True, 1), (True, 1)]
+
+
+def test_a_new_description_rewrites_only_the_bucket_of_its_site(spark, tmp_path, warehouse):
+    inbox, files = Inbox(spark, tmp_path / "inbox", RAW), []
+    for rows in ([raw_row(str(site), 1) for site in range(60)], [raw_row("7", 2)]):
+        inbox.deliver(rows)
+        marts.start_stations(warehouse, inbox.stream).awaitTermination()
+        files.append(set(warehouse.stations.read().inputFiles()))
+    assert (len(files[0]), len(files[0] & files[1])) == (8, 7)
+
+
 def test_each_landed_file_is_loaded_or_quarantined_once(spark, warehouse):
     deliveries = [
         [("A b [1]/2024_01_20.json", document({"a": 140})), ("Acme/2024_01_20.json", "{}")],
-        [("_Under/2020_01_01.json", document({"b": 140})), ("Acme/2024_01_21.json", ""), ("notes.txt", "x")],
+        [("_a=b/2020_01_01.json", document({"b": 140})), ("Acme/2024_01_21.json", ""), ("Acme/20T09:00.json", "x")],
     ]
     for files in deliveries:
         warehouse.landing.write(frame(spark, "file_path string, body string", files))
         with stopping_at("raw"):
             feeds.start_loading(warehouse).awaitTermination()
         feeds.start_loading(warehouse).awaitTermination()
-    with stopping_at("raw"):
-        feeds.load_hidden_files(warehouse)
-    feeds.load_hidden_files(warehouse)
-    feeds.load_hidden_files(warehouse)
+    feeds.start_loading(warehouse).awaitTermination()
 
-    assert values(warehouse.raw.read(), "brand", "site_id") == [("A b [1]", "a"), ("_Under", "b")]
+    assert values(warehouse.raw.read(), "brand", "site_id") == [("A b [1]", "a"), ("_a=b", "b")]
     assert values(warehouse.rejected_feeds.read(), "reason") == [("bad_path",), ("malformed",), ("no_stations",)]
+
+
+def test_a_backlog_is_taken_whole_in_bounded_batches(spark, warehouse):
+    files = [(f"R{number}/2024_01_20.json", document({"a": 140})) for number in range(12)]
+    warehouse.landing.write(frame(spark, "file_path string, body string", files))
+    feeds.start_loading(warehouse, max_bytes=4 * len(files[0][1])).awaitTermination()
+    loaded = values(warehouse.raw.read(), "brand", "processed_at")
+    assert (len(dict(loaded)), len(loaded), len(set(dict(loaded).values()))) == (12, 12, 3)
