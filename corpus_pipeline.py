@@ -42,7 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's piece ids, none for a null text, and whether they decode to exactly that text."""
     coded = with_pieces(docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL))
-    return coded.select("doc_id", "ids", "n_tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "ids", "n_tokens", lossless.alias("lossless"))
 
 
 STAGES = [
