@@ -155,7 +155,8 @@ def _in_window(view: str) -> Column:
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = _templates(benchmark.select("item_id", F.xxhash64("text").alias("text_hash"), "text").distinct())
     length = F.array_size("words")
-    windows = _windows(items.withColumn("width", F.greatest(F.lit(_LEAST_WORDS), F.least(F.lit(window), length))), window)
+    width = F.greatest(F.lit(_LEAST_WORDS), F.least(F.lit(window), length))
+    windows = _windows(items.withColumn("width", width), window)
     ordinary_words = F.array_size(F.filter(_in_window("template"), lambda word: ~word.isin(*_PLACEHOLDERS)))
     return windows.where((F.col("templated") == 0) | (ordinary_words >= _LEAST_WORDS)).select(
         "key",

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _LIMITS = {"number": ("minimum", "maximum"), "string": ("minLength", "maxLength"), "array": ("minItems", "maxItems")}
 _CHECKED = {"type", "enum", "required", "properties", "additionalProperties", "items"}.union(*_LIMITS.values())
 _ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
+# The values of one level that are still to be checked, and the broken rules found so far.
+_STATE = "struct<nodes: array<struct<path: string, value: variant, schema: variant>>, found: array<string>>"
 
 
 def require_supported(schema: Mapping | bool) -> None:
@@ -42,9 +44,8 @@ def violations(value: Column, schema: Column, depth: int) -> Column:
         inner = F.filter(F.flatten(F.transform(state["nodes"], _children)), lambda node: node["schema"].isNotNull())
         return F.struct(inner.alias("nodes"), F.concat(state["found"], found).alias("found"))
 
-    start = F.struct(F.array(_node(F.lit("$"), value, schema)), F.array())
-    typed = start.cast("struct<nodes: array<struct<path: string, value: variant, schema: variant>>, found: array<string>>")
-    return F.aggregate(F.array_repeat(F.lit(0), depth), typed, descend, lambda state: F.array_sort(state["found"]))
+    start = F.struct(F.array(_node(F.lit("$"), value, schema)), F.array()).cast(_STATE)
+    return F.aggregate(F.array_repeat(F.lit(0), depth), start, descend, lambda state: F.array_sort(state["found"]))
 
 
 def json_type(value: Column) -> Column:

@@ -1,8 +1,11 @@
 """Pairing each document with the next one in id order, without sorting the corpus in one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpledger.functions.arrays import count_leading
+from pumpledger.session import shuffle_partitions
+
 _RANGES_PER_PARTITION = 32
 _MAX_RANGES = 2**20
 
@@ -14,14 +17,15 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     below it, so one shuffle is enough. Null ids come last, and rows with one id go by descending text.
     """
     ids = docs.select("doc_id").dropna().distinct()
-    ranges = min(_RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession), _MAX_RANGES)
     sample = ids.orderBy(F.xxhash64("doc_id")).limit(ranges).agg(F.collect_list("doc_id")).first()[0]
     greatest, has_nulls = docs.agg(F.max("doc_id"), F.bool_or(F.isnull("doc_id"))).first()
     tops = sorted({*sample, greatest} - {None})
 
     # Range i reaches up to tops[i]. Range -1 holds the rows without an id.
     bounds = F.from_json(F.lit(str(tops)), "array<long>")
-    ranged = docs.select("doc_id", "text", F.when(F.isnull("doc_id"), -1).otherwise(_rank(bounds, len(tops))).alias("own"))
+    lower_tops = count_leading(bounds, len(tops), lambda top: top < F.col("doc_id"))
+    ranged = docs.select("doc_id", "text", F.when(F.isnull("doc_id"), -1).otherwise(lower_tops).alias("own"))
     own = F.col("own")
     is_top = F.isnull("doc_id") | (F.col("doc_id") == F.get(bounds, own))
     above = F.when(own < len(tops) - 1, own + 1).otherwise(-1 if has_nulls else 0)
@@ -29,12 +33,3 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     dealt = ranged.select("doc_id", "text", F.posexplode(homes).alias("copy", "range"))
     descending = Window.partitionBy("range").orderBy("copy", F.desc("doc_id"), F.desc("text"))
     return dealt.withColumn("next_text", F.lead("text").over(descending)).where("copy = 0").drop("copy", "range")
-
-
-def _rank(bounds: Column, count: int) -> Column:
-    """How many of the sorted bounds are below ``doc_id``, by binary search."""
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, below + step - 1) < F.col("doc_id"), below + step).otherwise(below)
-
-    return F.aggregate(F.lit([2**power for power in reversed(range(count.bit_length() + 1))]), F.lit(0), advance)

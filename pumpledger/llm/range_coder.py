@@ -100,7 +100,7 @@ class _Mixture:
         self._weight = ((1 << _TOTAL_BITS) - self._peaks[0] - self._peaks[1]) >> _FREQUENCY_BITS
 
     def _refresh(self) -> None:
-        """Turn the counts, each time they have doubled, into frequencies and weights. No id is left without a chance."""
+        """Turn the counts, each time they have doubled, into frequencies and weights. Every id keeps a chance."""
         spare = (1 << _FREQUENCY_BITS) - self._vocabulary
         shares = self._counts * 256 + 1
         self._widths = (1 + shares * spare // shares.sum()).astype(np.int32)

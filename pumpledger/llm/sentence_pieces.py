@@ -31,7 +31,8 @@ class PieceModel:
         library = SentencePieceProcessor(model_file=path)
         everything = list(range(library.get_piece_size()))
         texts, scores = library.id_to_piece(everything), np.array(library.get_score(everything))
-        self._is_byte, self._is_control = np.array(library.is_byte(everything)), np.array(library.is_control(everything))
+        self._is_byte = np.array(library.is_byte(everything))
+        self._is_control = np.array(library.is_control(everything))
         ordinary = ~(self._is_byte | self._is_control | np.array(library.is_unknown(everything)))
         pieces = {texts[number].replace(_SPACE_MARK, " "): number for number in np.flatnonzero(ordinary).tolist()}
         if self._is_byte.sum() != 256 or any(" " in piece.lstrip(" ") for piece in pieces):

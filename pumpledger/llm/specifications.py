@@ -7,8 +7,8 @@ WITH RECURSIVE words AS (
     ) AS words
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM words WHERE len(words) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -51,8 +51,8 @@ grouped AS (
     FROM payloads)
 SELECT page_id,
        strlen(payload) AS payload_bytes,
-       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || bits[i:i + 4])::INT] FOR i IN range(1, 160, 5)], '')
-           AS payload_digest,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || bits[i:i + 4])::INT]
+                        FOR i IN range(1, 160, 5)], '') AS payload_digest,
        CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
        nullif(original, page_id) AS refers_to
 FROM grouped

@@ -96,14 +96,17 @@ def _in_dependency_order(calls: Column) -> Column:
         def blocked(call: Column) -> Column:
             return F.arrays_overlap(call["depends_on"], state["waiting"]["id"]).eqNullSafe(True)
 
-        free = F.filter(state["waiting"], lambda call: ~blocked(call))
-        return F.struct(F.concat(state["done"], free).alias("done"), F.filter(state["waiting"], blocked).alias("waiting"))
+        done = F.concat(state["done"], F.filter(state["waiting"], lambda call: ~blocked(call)))
+        return F.struct(done.alias("done"), F.filter(state["waiting"], blocked).alias("waiting"))
 
     def marked(some: Column, cyclic: bool) -> Column:
         return F.transform(some, lambda call: F.struct(call.alias("call"), F.lit(cyclic).alias("cyclic")))
 
+    def finish(state: Column) -> Column:
+        return F.concat(marked(state["done"], False), marked(state["waiting"], True))
+
     start = F.struct(F.array(), calls).cast(f"struct<done: {CALLS}, waiting: {CALLS}>")
-    return F.aggregate(calls, start, release, lambda end: F.concat(marked(end["done"], False), marked(end["waiting"], True)))
+    return F.aggregate(calls, start, release, finish)
 
 
 def _checked_calls(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -121,7 +124,11 @@ def _checked_calls(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     parsed, schema = F.col("parsed"), F.col("schema")
     depth = max(map(schema_depth, tools.values()), default=0)
     broken = F.when(parsed.isNotNull() & schema.isNotNull(), violations(parsed, schema, depth))
-    faults = {"unknown tool": schema.isNull(), "malformed arguments": parsed.isNull(), "dependency cycle": F.col("cyclic")}
+    faults = {
+        "unknown tool": schema.isNull(),
+        "malformed arguments": parsed.isNull(),
+        "dependency cycle": F.col("cyclic"),
+    }
     # A variant keeps its keys sorted. Arguments that aren't JSON are kept as a string.
     canonical = F.struct(
         F.coalesce(parsed, F.col("arguments").cast("variant")).alias("arguments"),
