@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pumpledger.llm.ragged import Ragged, spans
-from pumpledger.llm.skew import with_leader
+from pumpledger.llm.skew import broadcast_if_small, with_leader, with_totals
 from pumpledger.llm.superminhash import Banding, band_keys, choose_banding, shingle_sets
 from pumpledger.llm.texts import text_portions, whole_text
 from pumpledger.llm.union_find import UnionFind, merge_groups
@@ -56,10 +56,10 @@ def near_duplicate_groups(
     signed = materialize(texts.mapInArrow(sign, "doc_id long, n_shingles long, set_hash binary, bands array<long>"))
 
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = materialize(with_leader(linkable.select("doc_id", "set_hash"), "set_hash", "doc_id", "inner"))
-    originals = linkable.join(copies.where("doc_id != leader"), ["doc_id", "set_hash"], "anti")
+    copies = materialize(with_leader(linkable.select("doc_id", "set_hash"), "set_hash", "doc_id"))
+    originals = linkable.join(broadcast_if_small(copies.where("doc_id != leader")), ["doc_id", "set_hash"], "anti")
     members = materialize(_neighbourhoods(originals, banding, block_shingles))
-    candidates = materialize(texts.join(members, "doc_id", "semi"))
+    candidates = materialize(texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi"))
     verify = partial(_verify, candidates, width=shingle_words, threshold=Fraction(threshold).limit_denominator())
 
     equal = copies.select(F.col("doc_id").alias("node"), F.col("leader").alias("root"))
@@ -81,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     groups = near_duplicate_groups(docs, shingle_words, threshold)
     by_id = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("doc_id").alias("copies"))
     affected = materialize(by_id.where("NOT kept OR copies > 1"))
-    kept = docs.join(affected, "doc_id", "anti")
+    kept = docs.join(broadcast_if_small(affected), "doc_id", "anti")
     if not (repeated := affected.where("kept")).isEmpty():
         kept = kept.union(docs.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id", "text"]))
     return kept.to(docs.schema)
@@ -102,21 +102,16 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, banding: Banding) -> It
 
 def _neighbourhoods(signed: DataFrame, banding: Banding, block_shingles: int) -> DataFrame:
     """Each neighbourhood's members (``leader``, ``doc_id``, ``weight``), and how many ``blocks`` it needs."""
-    weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
-    shared = with_leader(signed.select("doc_id", weight, F.explode("bands").alias("band")), "band", "doc_id", "inner")
+    weight = F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(block_shingles)).alias("weight")
+    shared = with_leader(signed.select("doc_id", weight, F.explode("bands").alias("band")), "band", "doc_id")
     members = (
         shared.groupBy("doc_id", "weight")
         .agg(F.count("*").alias("shared"), F.collect_set("leader").alias("leaders"))
         .where(F.col("shared") >= banding.shared)
         .select(F.explode("leaders").alias("leader"), "doc_id", "weight")
     )
-    blocks = _blocks_for(F.col("weight"), block_shingles).alias("blocks")
-    sizes = members.groupBy("leader").agg(blocks, F.count("*").alias("members"))
-    return members.join(sizes.where("members > 1").drop("members"), "leader")
-
-
-def _blocks_for(weight: Column, block_shingles: int) -> Column:
-    return F.least(F.ceil(F.sum(weight) / block_shingles), F.count(weight))
+    sized = with_totals(members, ["leader"], "doc_id", "size > 1", size=(F.sum, F.lit(1)), load=(F.sum, "weight"))
+    return sized.select("leader", "doc_id", "weight", F.ceil(F.col("load") / block_shingles).alias("blocks"))
 
 
 def _place_among(count: str) -> Column:
@@ -135,19 +130,20 @@ def _own_blocks(members: DataFrame) -> DataFrame:
 def _straggler_blocks(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
     """Blocks in which each member outside its neighbourhood's largest component meets every other member."""
     labelled = _with_component(members.drop("blocks"), components)
-    weights = labelled.groupBy("leader", "component_id").agg(F.sum("weight").alias("weight"))
-    largest = weights.groupBy("leader").agg(F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"))
-    marked = materialize(labelled.join(largest, "leader").withColumn("strays", F.expr("component_id != largest")))
-    strays = F.col("strays")
-    counts = marked.groupBy("leader").agg(
-        _blocks_for(F.when(strays, F.col("weight")), block_shingles).alias("stray_parts"),
-        _blocks_for(F.when(~strays, F.col("weight")), block_shingles).alias("settled_parts"),
-    )
+    weighed = materialize(with_totals(labelled, ["leader", "component_id"], "doc_id", load=(F.sum, "weight")))
+    heaviest = (F.max, F.struct("load", "component_id"))
+    ranked = with_totals(weighed, ["leader"], "doc_id", top=heaviest, whole=(F.sum, "weight"))
+    strays = F.col("component_id") != F.col("top.component_id")
+    counts = {
+        "stray_parts": F.ceil((F.col("whole") - F.col("top.load")) / block_shingles),
+        "settled_parts": F.ceil(F.col("top.load") / block_shingles),
+    }
     # Stray parts are numbered first. Each meets every other part; settled parts needn't meet each other.
     own = F.when(strays, _place_among("stray_parts")).otherwise(F.col("stray_parts") + _place_among("settled_parts"))
     partners = F.sequence(F.lit(0), F.col("stray_parts") + F.when(strays, F.col("settled_parts")).otherwise(0) - 1)
     return (
-        marked.join(counts.where("stray_parts > 0"), "leader")
+        ranked.withColumns(counts)
+        .where("stray_parts > 0")
         .select("doc_id", "leader", own.alias("own"), F.explode(partners).alias("other"))
         .where("own != other")
         .select("doc_id", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
@@ -173,8 +169,8 @@ def _verify(texts: DataFrame, blocks: DataFrame, width: int, threshold: Fraction
             if (linked := np.bincount(roots)[roots] > 1).any():
                 yield pa.record_batch({"node": ids[linked], "root": ids[roots[linked]]})
 
-    dealt = blocks.join(texts, "doc_id").repartition("block").sortWithinPartitions("block", "doc_id")
-    return dealt.mapInArrow(confirm, "node long, root long")
+    dealt = texts.join(broadcast_if_small(blocks), "doc_id").repartition("block")
+    return dealt.sortWithinPartitions("block", "doc_id").mapInArrow(confirm, "node long, root long")
 
 
 def similar_groups(sets: tuple[np.ndarray, ...], threshold: Fraction) -> np.ndarray:

@@ -1,9 +1,15 @@
-"""Grouping by keys of which one may hold a large share of all rows."""
+"""Grouping and joining on keys of which one may hold a large share of all rows."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 4096
+BROADCAST_BYTES = 2**25
+
+# An aggregate that can be applied to its own results, such as ``F.sum``, and what to apply it to.
+Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def salt(member: str) -> Column:
@@ -11,14 +17,27 @@ def salt(member: str) -> Column:
     return F.pmod(F.xxhash64(member), F.lit(SALTS)).cast("int")
 
 
-def with_leader(rows: DataFrame, key: str, member: str, how: str = "left") -> DataFrame:
-    """Add ``leader``, the least ``member`` among the rows that share ``key``.
+def with_totals(rows: DataFrame, keys: Sequence[str], member: str, having: str = "true", **totals: Total) -> DataFrame:
+    """Add the ``totals`` of each row's group, keeping the groups for which the SQL condition ``having`` holds.
 
-    It is null for a row that is alone with its key; ``how="inner"`` leaves those rows out. Groups are reduced
-    and joined back in salted parts, so no task receives a whole group.
+    Unlike a window, this reduces and joins a group in parts, salted by ``member``, so no task receives all of it.
     """
     salted = rows.withColumn("salt", salt(member))
-    parts = salted.groupBy(key, "salt").agg(F.min(member).alias("leader"), F.count("*").alias("members"))
-    group = Window.partitionBy(key)
-    totals = parts.withColumns({"leader": F.min("leader").over(group), "members": F.sum("members").over(group)})
-    return salted.join(totals.where("members > 1"), [key, "salt"], how).drop("salt", "members")
+    parts = salted.groupBy(*keys, "salt").agg(*(reduce(value).alias(name) for name, (reduce, value) in totals.items()))
+    group = Window.partitionBy(*keys)
+    whole = parts.withColumns({name: reduce(name).over(group) for name, (reduce, _) in totals.items()})
+    return salted.join(whole.where(having), [*keys, "salt"]).drop("salt")
+
+
+def with_leader(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """The rows that share their ``key`` with another, each with the least ``member`` among those as ``leader``."""
+    return with_totals(rows, [key], member, "size > 1", leader=(F.min, member), size=(F.sum, F.lit(1))).drop("size")
+
+
+def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 64, limit: int | None = None) -> DataFrame:
+    """Mark stored rows for broadcasting if they take at most ``limit`` bytes, by default ``BROADCAST_BYTES``.
+
+    That spares the texts that they are joined to a shuffle. Beyond the limit, the join shuffles as usual.
+    """
+    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(stored) if size <= (BROADCAST_BYTES if limit is None else limit) else stored

@@ -130,7 +130,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     keyed = pages.withColumn("content", F.unhex(F.sha2("text", 256)))
     eligible = keyed.where(F.col("page_id").isNotNull() & (F.octet_length("text") >= min_bytes))
     digests = materialize(eligible.select("page_id", "content", "url"))
-    revisits = with_leader(digests.drop("url").distinct(), "content", "page_id", "inner").where("page_id != leader")
+    revisits = with_leader(digests.drop("url").distinct(), "content", "page_id").where("page_id != leader")
     addresses = digests.groupBy(F.col("page_id").alias("leader"), "content").agg(F.min("url").alias("leader_url"))
     return keyed.join(materialize(revisits.join(addresses, ["leader", "content"])), ["page_id", "content"], "left")
 
