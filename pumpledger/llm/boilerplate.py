@@ -9,7 +9,7 @@ from math import ceil, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpledger.llm.skew import salt
+from pumpledger.llm.skew import broadcast_if_small, salt, with_totals
 from pumpledger.llm.texts import row_key
 from pumpledger.session import materialize
 
@@ -74,7 +74,8 @@ def _cuts(docs: DataFrame, site: Column | str, min_sites: int, sketch_bits: int,
     occurrences = voters.select("*", F.posexplode("lines").alias("at", "line")).where(F.col("line").isNotNull())
     shared = _widespread(occurrences, min_sites, sketch_bits).select("line", F.explode("salts").alias("salt"))
     cuts = occurrences.join(shared, ["line", "salt"]).groupBy("row", "filled").agg(F.collect_set("at").alias("at"))
-    return materialize(cuts.select("row", "at", (F.array_size("at") == F.col("filled")).alias("leaves_blank")))
+    stored = materialize(cuts.select("row", "at", (F.array_size("at") == F.col("filled")).alias("leaves_blank")))
+    return broadcast_if_small(stored, 128 + 4 * F.array_size("at"))
 
 
 def _lines() -> Column:
@@ -84,10 +85,9 @@ def _lines() -> Column:
 def _one_vote_per_text(hashed: DataFrame) -> DataFrame:
     """Give all rows with the same text the site of the first one that has a site."""
     texts = hashed.withColumn("text_hash", F.col("row.text_hash"))
-    first = F.min(F.when(F.col("site").isNotNull(), F.struct("row.doc_id", "site")))["site"]
-    mirrored = texts.groupBy("text_hash").agg(first.alias("origin"), F.count("*").alias("copies")).where("copies > 1")
-    voters = texts.join(mirrored, "text_hash", "left")
-    return materialize(voters.select("row", F.coalesce("origin", "site").alias("site"), "lines"))
+    origin = F.when(F.col("site").isNotNull(), F.struct("row.doc_id", "site"))
+    voters = with_totals(texts, ["text_hash"], "row", origin=(F.min, origin))
+    return materialize(voters.select("row", "origin.site", "lines"))
 
 
 def _widespread(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
