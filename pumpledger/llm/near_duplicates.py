@@ -4,7 +4,8 @@ Documents with equal shingle sets are first reduced to one. The band buckets tha
 form a *neighbourhood*, so every candidate pair lies in one. A neighbourhood is cut into blocks of bounded size,
 and a task finds all links in a block on the full sets and returns only the groups that they make. Pairs never
 become rows. Where a neighbourhood has several blocks, the members left outside its largest component then meet
-all the others, block by block: a crowd of near copies costs linear work, and no candidate is skipped.
+all the others, block by block, so a crowd of near copies costs linear work. A crowd of strangers, such as pages of
+one template, is first regrouped by its rarest shingles, which loses no link either.
 """
 
 from collections.abc import Iterator
@@ -12,22 +13,39 @@ from fractions import Fraction
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pumpledger.llm.ragged import Ragged, spans
 from pumpledger.llm.skew import broadcast_if_small, with_leader, with_totals
 from pumpledger.llm.superminhash import Banding, band_keys, choose_banding, shingle_sets
-from pumpledger.llm.texts import text_portions, whole_text
+from pumpledger.llm.texts import map_texts, text_portions, whole_text
 from pumpledger.llm.union_find import UnionFind, merge_groups
 from pumpledger.session import materialize
 
 # What a document weighs in a block besides its shingles, which bounds the number of short ones too.
 _DOCUMENT_WEIGHT = 512
+# With more blocks of stragglers than this, regrouping a neighbourhood costs less than letting them meet everyone.
+_MOST_STRAY_PARTS = 4
+
+
+class _Rule(NamedTuple):
+    """What links two documents, and how much a block may weigh."""
+
+    width: int
+    threshold: Fraction
+    block_shingles: int
+
+    def weight(self) -> Column:
+        return F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(self.block_shingles)).alias("weight")
+
+    def blocks_for(self, load: Column) -> Column:
+        return F.ceil(load / self.block_shingles)
 
 
 def near_duplicate_groups(
@@ -50,6 +68,7 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
+    rule = _Rule(shingle_words, Fraction(threshold).limit_denominator(), block_shingles)
     banding = choose_banding(threshold, bands, miss_rate)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     sign = partial(_sign, width=shingle_words, banding=banding)
@@ -58,16 +77,13 @@ def near_duplicate_groups(
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = materialize(with_leader(linkable.select("doc_id", "set_hash"), "set_hash", "doc_id"))
     originals = linkable.join(broadcast_if_small(copies.where("doc_id != leader")), ["doc_id", "set_hash"], "anti")
-    members = materialize(_neighbourhoods(originals, banding, block_shingles))
+    members = materialize(_neighbourhoods(originals, banding, rule))
     candidates = materialize(texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi"))
-    verify = partial(_verify, candidates, width=shingle_words, threshold=Fraction(threshold).limit_denominator())
 
     equal = copies.select(F.col("doc_id").alias("node"), F.col("leader").alias("root"))
-    components = materialize(merge_groups(verify(_own_blocks(members)).union(equal)))
+    components = materialize(merge_groups(_verify(candidates, _own_blocks(members), rule).union(equal)))
     if not (divided := members.where("blocks > 1")).isEmpty():
-        meetings = materialize(_straggler_blocks(divided, components, block_shingles))
-        if not meetings.isEmpty():
-            components = merge_groups(verify(meetings).union(components))
+        components = _link_stragglers(divided, components, candidates, rule)
 
     labelled = _with_component(signed.select("doc_id", "n_shingles"), components)
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -100,10 +116,9 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, banding: Banding) -> It
         )
 
 
-def _neighbourhoods(signed: DataFrame, banding: Banding, block_shingles: int) -> DataFrame:
+def _neighbourhoods(signed: DataFrame, banding: Banding, rule: _Rule) -> DataFrame:
     """Each neighbourhood's members (``leader``, ``doc_id``, ``weight``), and how many ``blocks`` it needs."""
-    weight = F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(block_shingles)).alias("weight")
-    shared = with_leader(signed.select("doc_id", weight, F.explode("bands").alias("band")), "band", "doc_id")
+    shared = with_leader(signed.select("doc_id", rule.weight(), F.explode("bands").alias("band")), "band", "doc_id")
     members = (
         shared.groupBy("doc_id", "weight")
         .agg(F.count("*").alias("shared"), F.collect_set("leader").alias("leaders"))
@@ -111,7 +126,7 @@ def _neighbourhoods(signed: DataFrame, banding: Banding, block_shingles: int) ->
         .select(F.explode("leaders").alias("leader"), "doc_id", "weight")
     )
     sized = with_totals(members, ["leader"], "doc_id", "size > 1", size=(F.sum, F.lit(1)), load=(F.sum, "weight"))
-    return sized.select("leader", "doc_id", "weight", F.ceil(F.col("load") / block_shingles).alias("blocks"))
+    return sized.select("leader", "doc_id", "weight", rule.blocks_for(F.col("load")).alias("blocks"))
 
 
 def _place_among(count: str) -> Column:
@@ -127,36 +142,84 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return placed.select("doc_id", F.xxhash64("leader", "place").alias("block"))
 
 
-def _straggler_blocks(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
-    """Blocks in which each member outside its neighbourhood's largest component meets every other member."""
-    labelled = _with_component(members.drop("blocks"), components)
+def _link_stragglers(members: DataFrame, components: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
+    """The components once the links between different blocks of a neighbourhood are added."""
+    unsettled = _unsettled(members, components, rule)
+    if unsettled.isEmpty():
+        return components
+    is_tangled = F.col("stray_parts") > _MOST_STRAY_PARTS
+    if not (tangled := unsettled.where(is_tangled)).isEmpty():
+        regrouped = _by_rarest_shingles(texts.join(tangled, "doc_id", "semi"), rule)
+        unsettled = unsettled.where(~is_tangled).union(_unsettled(regrouped, components, rule))
+    return merge_groups(_verify(texts, _meetings(unsettled), rule).union(components))
+
+
+def _unsettled(members: DataFrame, components: DataFrame, rule: _Rule) -> DataFrame:
+    """The members of the neighbourhoods in which some document ``strays`` from the largest component.
+
+    ``stray_parts`` and ``settled_parts`` are the blocks that the two kinds of member would fill.
+    """
+    labelled = _with_component(members.select("leader", "doc_id", "weight"), components)
     weighed = materialize(with_totals(labelled, ["leader", "component_id"], "doc_id", load=(F.sum, "weight")))
-    heaviest = (F.max, F.struct("load", "component_id"))
-    ranked = with_totals(weighed, ["leader"], "doc_id", top=heaviest, whole=(F.sum, "weight"))
-    strays = F.col("component_id") != F.col("top.component_id")
-    counts = {
-        "stray_parts": F.ceil((F.col("whole") - F.col("top.load")) / block_shingles),
-        "settled_parts": F.ceil(F.col("top.load") / block_shingles),
-    }
-    # Stray parts are numbered first. Each meets every other part; settled parts needn't meet each other.
+    totals = {"top": (F.max, F.struct("load", "component_id")), "whole": (F.sum, "weight")}
+    return materialize(
+        with_totals(weighed, ["leader"], "doc_id", "whole > top.load", **totals).select(
+            "leader",
+            "doc_id",
+            (F.col("component_id") != F.col("top.component_id")).alias("strays"),
+            rule.blocks_for(F.col("whole") - F.col("top.load")).alias("stray_parts"),
+            rule.blocks_for(F.col("top.load")).alias("settled_parts"),
+        )
+    )
+
+
+def _meetings(unsettled: DataFrame) -> DataFrame:
+    """A block for each pair of parts that are not both settled. Stray parts are numbered first."""
+    strays = F.col("strays")
     own = F.when(strays, _place_among("stray_parts")).otherwise(F.col("stray_parts") + _place_among("settled_parts"))
     partners = F.sequence(F.lit(0), F.col("stray_parts") + F.when(strays, F.col("settled_parts")).otherwise(0) - 1)
     return (
-        ranked.withColumns(counts)
-        .where("stray_parts > 0")
-        .select("doc_id", "leader", own.alias("own"), F.explode(partners).alias("other"))
+        unsettled.select("doc_id", "leader", own.alias("own"), F.explode(partners).alias("other"))
         .where("own != other")
         .select("doc_id", F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
     )
 
 
+def _by_rarest_shingles(texts: DataFrame, rule: _Rule) -> DataFrame:
+    """Neighbourhoods that hold every linked pair of ``texts``, by prefix filtering (Xiao et al., 2008).
+
+    Two linked sets overlap in a share t of the larger and 2t / (1 + t) of the smaller. So the rarest shingle that
+    they have in common is followed in each by enough commoner ones to make up that share.
+    """
+    width, threshold, _ = rule
+
+    def signed_sets(some: pa.Array) -> pa.Array:
+        sets = shingle_sets(some, width)
+        return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
+    def leaves(share: Fraction) -> Column:
+        return F.col("remaining") * share.denominator >= F.col("n_shingles") * share.numerator
+
+    sets = materialize(texts.select("doc_id", map_texts("text", signed_sets, "array<long>").alias("set")).distinct())
+    sized = sets.withColumns({"set_hash": F.xxhash64("set"), "n_shingles": F.array_size("set").cast("long")})
+    shingles = sized.withColumn("shingle", F.explode("set")).drop("set")
+    shared = with_totals(shingles, ["shingle"], "doc_id", "uses > 1", uses=(F.sum, F.lit(1)))
+    commonest_first = Window.partitionBy("doc_id", "set_hash").orderBy(F.desc("uses"), "shingle")
+    ranked = shared.withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+    prefixes = materialize(ranked.where(leaves(threshold)))
+    totals = {"leader": (F.min, "doc_id"), "of_smaller": (F.bool_or, leaves(2 * threshold / (1 + threshold)))}
+    buckets = with_totals(prefixes, ["shingle"], "doc_id", "of_smaller", **totals)
+    return buckets.select("leader", "doc_id", rule.weight()).distinct()
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _verify(texts: DataFrame, blocks: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _verify(texts: DataFrame, blocks: DataFrame, rule: _Rule) -> DataFrame:
     """The groups (``node``, ``root``) that confirmed links make within each block."""
+    width, threshold, _ = rule
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in text_portions(batches):

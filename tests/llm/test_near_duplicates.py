@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from pumpledger.llm import near_duplicates
 from pumpledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from pumpledger.llm.ragged import Ragged, scramble
 from pumpledger.llm.superminhash import choose_banding, signatures
@@ -50,6 +51,23 @@ def test_groups_are_those_of_all_pairs_however_small_the_blocks(spark, width, th
     assert values(groups) == all_pairs_groups(texts, width, Fraction(threshold))
 
 
+def test_pages_of_one_template_do_not_all_meet_and_keep_their_links(spark, monkeypatch):
+    def page(number: int, own_words: int) -> str:
+        return " ".join([prose(5, 150), *(f"own{number}-{word}" for word in range(own_words))])
+
+    texts = [*(page(number, 25 + number % 9) for number in range(400)), *(page(number, 60) for number in range(30))]
+    verify, shipped = near_duplicates._verify, []
+
+    def counting(candidates, blocks, rule):
+        shipped.append(blocks.count())
+        return verify(candidates, blocks, rule)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    groups = near_duplicate_groups(documents(spark, texts), block_shingles=4_000)
+    assert values(groups) == all_pairs_groups(texts, 5, Fraction("0.8"))
+    assert shipped[1] < 10 * len(texts)
+
+
 def test_the_threshold_itself_links_and_whole_long_texts_count(spark):
     def numbered(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(count))
