@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pumpledger.llm.skew import with_leader
+from pumpledger.llm.skew import broadcast_if_small, with_totals
 from pumpledger.llm.texts import PORTION_BYTES, text_portions, whole_text
 from pumpledger.llm.warc_records import BLANK_LINE, Archive, Gap, Record, format_record, sha1_digest
 from pumpledger.session import materialize
@@ -80,7 +80,8 @@ def write_warc(
                         break
             yield pa.record_batch({"file": [name], "length": [size]})
 
-    texts = pages.select(F.col("page_id").cast("long"), whole_text("url").alias("url"), whole_text("html").alias("text"))
+    page_id = F.col("page_id").cast("long")
+    texts = pages.select(page_id, whole_text("url").alias("url"), whole_text("html").alias("text"))
     written = _with_originals(texts, min_revisit_bytes).mapInArrow(write_files, "file string, length long")
     written.write.parquet(f"{store.location}/{_MANIFEST}")
 
@@ -129,10 +130,11 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Add ``leader`` and ``leader_url`` to the pages that revisit another. Only digests are grouped."""
     keyed = pages.withColumn("content", F.unhex(F.sha2("text", 256)))
     eligible = keyed.where(F.col("page_id").isNotNull() & (F.octet_length("text") >= min_bytes))
-    digests = materialize(eligible.select("page_id", "content", "url"))
-    revisits = with_leader(digests.drop("url").distinct(), "content", "page_id").where("page_id != leader")
-    addresses = digests.groupBy(F.col("page_id").alias("leader"), "content").agg(F.min("url").alias("leader_url"))
-    return keyed.join(materialize(revisits.join(addresses, ["leader", "content"])), ["page_id", "content"], "left")
+    digests = materialize(eligible.groupBy("page_id", "content").agg(F.min("url").alias("url")))
+    grouped = with_totals(digests, ["content"], "page_id", first=(F.min, F.struct("page_id", "url")))
+    revisits = grouped.where("page_id != first.page_id").select("page_id", "content", "first.*")
+    originals = materialize(revisits.toDF("page_id", "content", "leader", "leader_url"))
+    return keyed.join(broadcast_if_small(originals, 128 + F.octet_length("leader_url")), ["page_id", "content"], "left")
 
 
 def _page_record(page: dict, date: str, compression: int | None) -> bytes:
