@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from pumpledger.llm.boilerplate import remove_boilerplate
 from pumpledger.llm.contamination import benchmark_matches, contamination_report
 from pumpledger.llm.cross_entropy import cross_entropy_difference
-from pumpledger.llm.fingerprints import fingerprints, likeness
+from pumpledger.llm.fingerprints import fingerprints
 from pumpledger.llm.near_duplicates import near_duplicate_groups
-from pumpledger.llm.neighbours import with_next_text
 from pumpledger.llm.quality import QualityRanker, fit_to_labels, quantile_threshold
 from pumpledger.llm.sentence_pieces import with_pieces
-from pumpledger.llm.texts import whole_text
 from pumpledger.llm.token_files import read_token_files, write_token_files
 from pumpledger.llm.warc import read_warc, write_warc
 from pumpledger.session import materialize, work_folder
@@ -99,25 +97,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and its likeness to the next document's and to that of a splice of the two.
-
-    The splice is the text with its second half replaced by the beginning of the next one, by descending id.
-    """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", whole_text("text").alias("text"))
-    half = F.floor(F.col("n_chars") / 2)
-    splice = F.concat(F.left("text", F.col("n_chars") - half), F.left("next_text", half))
-    texts = with_next_text(docs).withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", splice)
-    own, edited, following = (F.col("prints")[number] for number in range(3))
-    return texts.withColumn("prints", fingerprints("text", "edited", "next_text")).select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        own.alias("fingerprint"),
-        edited.alias("edited_fingerprint"),
-        likeness(own, edited).alias("near_edited"),
-        likeness(own, following).alias("near_next"),
-    )
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, for ``fingerprints.likeness`` to compare."""
+    return read_table(spark, data_dir, "documents").select("doc_id", fingerprints("text")[0].alias("fingerprint"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

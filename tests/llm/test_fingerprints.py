@@ -1,12 +1,11 @@
-"""Locally consistent parsing, and the pairing of each document with the next."""
+"""Locally consistent parsing, and the fingerprints made from it."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from pumpledger.llm.fingerprints import fingerprints, likeness, phrase_names
-from pumpledger.llm.neighbours import with_next_text
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
-from tests.support.rows import frame, values
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.support.rows import frame
 
 
 def prints_of(docs) -> list[str]:
@@ -38,10 +37,3 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
     rows = rows.withColumn("prints", fingerprints("one", "other", bins=512))
     for estimate, share in rows.select(likeness(F.col("prints")[0], F.col("prints")[1]), exact).collect():
         assert estimate == pytest.approx(1 if share is None else share, abs=0.06)
-
-
-@pytest.mark.parametrize("ids", [[], [5], [None], [9, 9, 4, 4, None, None], [2**63 - 1, *range(900, -99, -3)]])
-def test_each_row_meets_the_next_and_the_last_the_first(spark, ids):
-    texts = [f"{len(ids) - number:04}" for number in range(len(ids))]
-    paired = with_next_text(with_clashing_columns(frame(spark, DOCUMENTS, zip(ids, texts))))
-    assert values(paired, "text", "next_text") == sorted(zip(texts, texts[1:] + texts[:1]))

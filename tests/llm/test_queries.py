@@ -32,7 +32,7 @@ ONE_ROW_EACH = [
     queries.boilerplate_free_texts,
     queries.benchmark_contamination,
     queries.archived_pages,
-    queries.fingerprint_likeness,
+    queries.document_fingerprints,
     queries.quality_scores,
 ]
 
@@ -102,13 +102,10 @@ def test_contaminated_documents_are_those_that_hold_an_item(spark, data):
     assert dict(queries.benchmark_contamination(spark, data).select("doc_id", "item_ids").collect()) == held
 
 
-def test_a_splice_is_more_like_its_document_than_the_next_one_is(spark, data):
-    texts, rows = list(texts_of(data).values()), sorted(queries.fingerprint_likeness(spark, data).collect())
-    splices = [text[: len(text) - len(text) // 2] + texts[at - 1][: len(text) // 2] for at, text in enumerate(texts)]
-    assert [(row.n_chars, row.edited_sha256) for row in rows] == list(zip(map(len, texts), map(digest, splices)))
-    assert len({row.fingerprint for row in rows}) == len(set(texts))
-    wordy = [row for row, text in zip(rows, texts) if len(text.split()) > 50]
-    assert np.mean([row.near_edited > row.near_next + 0.1 for row in wordy]) > 0.97
+def test_exactly_the_equal_texts_have_equal_fingerprints(spark, data):
+    texts, prints = texts_of(data), dict(queries.document_fingerprints(spark, data).collect())
+    pairs = {(texts[doc_id], prints[doc_id]) for doc_id in texts}
+    assert len(pairs) == len(set(texts.values())) == len(set(prints.values()))
 
 
 def test_quality_is_predicted_on_held_out_documents(spark, sample_data):
