@@ -2,18 +2,20 @@
 
 import json
 import re
-from itertools import chain, pairwise
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pumpledger.llm.ragged import Ragged
 from pumpledger.llm.word_cache import WordCache, spaces_after_words
 
 # Latin, Greek and Cyrillic letters of long standing: a word of these is one piece to every byte-level splitter.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+\z"
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others as characters from U+0100 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = np.arange(256, dtype="<u2")
@@ -34,29 +36,29 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        if self._cache:
-            return self._cache.encode(texts)
-        rows = [self._tokenizer().encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return Ragged.from_lengths(np.fromiter(chain.from_iterable(rows), np.int32), list(map(len, rows)))
+        return self._cache.encode(texts) if self._cache else self._encode_each(texts)
 
     def _tokenizer(self) -> Tokenizer:
         if self._loaded is None:
             self._loaded = Tokenizer.from_str(self._definition)
         return self._loaded
 
-    def _encode_words(self, words: list[str]) -> Ragged:
+    def _encode_each(self, texts: pa.Array) -> Ragged:
+        rows = [self._tokenizer().encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return Ragged.from_lengths(np.fromiter(chain.from_iterable(rows), np.int32), list(map(len, rows)))
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
         """A plain word needs no splitting and goes straight to the library's model, which is five times faster."""
-        tokenizer = self._tokenizer()
-        merge, data = tokenizer.model.tokenize, Ragged.from_strings(pa.array(words))
-        spelling = _SPELLING[data.values].tobytes().decode("utf-16-le")
-        ids, offsets = [], [0]
-        for word, (start, stop) in zip(words, pairwise(data.offsets.tolist())):
-            if _PLAIN_WORD.fullmatch(word):
-                ids += [token.id for token in merge(spelling[start:stop])]
-            else:
-                ids += tokenizer.encode(word, add_special_tokens=False).ids
-            offsets.append(len(ids))
-        return Ragged(np.array(ids, np.int32), np.array(offsets))
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = Ragged.from_strings(words.filter(is_plain)), self._encode_each(words.filter(~is_plain))
+        spellings = np.insert(_SPELLING[plain.values], plain.offsets[1:], ord(" ")).tobytes().decode("utf-16-le")
+        tokens, lengths = [], []
+        for merged in map(self._tokenizer().model.tokenize, spellings.split()):
+            tokens += merged
+            lengths.append(len(merged))
+        ids = np.concatenate((np.fromiter(map(attrgetter("id"), tokens), np.int32, len(tokens)), others.values))
+        rows = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return Ragged.from_lengths(ids, lengths + others.lengths.tolist()).take(rows)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

@@ -91,9 +91,9 @@ class PieceModel:
         opening = surfaces | {number: piece.removeprefix(" ").encode() for piece, number in pieces.items()}
         return pa.array([form.get(n, b"") for form in (inner, opening) for n in range(self._size)], pa.large_binary())
 
-    def _encode_words(self, words: list[str]) -> Ragged:
-        spelling = "".join(words).replace(_SPACE_MARK, " ").encode("utf-32-le")
-        points = Ragged.from_lengths(np.frombuffer(spelling, "<u4").astype(np.int64), list(map(len, words)))
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        spelling = str(Ragged.from_strings(words).values, "utf-8").replace(_SPACE_MARK, " ").encode("utf-32-le")
+        points = Ragged.from_lengths(np.frombuffer(spelling, "<u4").astype(np.int64), pc.utf8_length(words).to_numpy())
         # No merge crosses two characters that no piece has side by side, so text without spaces falls apart too.
         pairs = np.roll(points.values, 1) << 32 | points.values
         cuts = self._neighbours.take(np.searchsorted(self._neighbours, pairs), mode="clip") != pairs

@@ -23,8 +23,8 @@ class WordCache:
     def __init__(
         self,
         word_starts: Callable[[np.ndarray], np.ndarray],
-        encode_words: Callable[[list[str]], Ragged],
-        capacity: int = 3 * 2**25,
+        encode_words: Callable[[pa.Array], Ragged],
+        capacity: int = 5 * 2**25,
     ):
         self._word_starts = word_starts
         self._encode_words = encode_words
@@ -39,18 +39,19 @@ class WordCache:
         cuts[data.firsts] = True
         starts = np.flatnonzero(cuts)
         words = Ragged(data.values, np.append(starts, len(cuts))).to_binary().dictionary_encode()
-        rows = self._rows_of(words.dictionary.to_numpy(zero_copy_only=False))
+        rows = self._rows_of(words.dictionary)
         ids = Ragged.from_lists(self._ids.take(rows).to_lists().take(words.indices))
         return Ragged(ids.values, ids.offsets[np.searchsorted(starts, data.offsets)])
 
-    def _rows_of(self, words: np.ndarray) -> np.ndarray:
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
         while _WORD_BYTES * len(self._ids) + _ID_BYTES * len(self._ids.values) > self._capacity:
             # The words met first are the common ones.
             self._rows = dict(islice(self._rows.items(), len(self._rows) // 2))
             self._ids = self._ids.take(np.arange(len(self._rows)))
+        words = distinct.to_numpy(zero_copy_only=False)
         rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64, len(words))
         if len(new := words[rows < 0]):
-            added, held = self._encode_words([word.decode() for word in new]), self._ids
+            added, held = self._encode_words(distinct.filter(rows < 0).cast(pa.string())), self._ids
             offsets = np.concatenate((held.offsets, held.offsets[-1] + added.offsets[1:]))
             self._ids = Ragged(np.concatenate((held.values, added.values), dtype=np.int32), offsets)
             rows[rows < 0] = np.arange(len(held), len(self._ids))

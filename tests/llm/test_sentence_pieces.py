@@ -79,9 +79,6 @@ def test_equal_ranks_merge_from_the_left_one_at_a_time(length):
 
 
 def test_a_full_cache_changes_no_result():
-    def as_bytes(words: list[str]) -> Ragged:
-        return Ragged.from_strings(pa.array(words))
-
-    cache = WordCache(spaces_after_words, as_bytes, capacity=2_000)
+    cache = WordCache(spaces_after_words, Ragged.from_strings, capacity=2_000)
     for text in map(prose, range(5)):
         assert cache.encode(pa.array([text])).values.tolist() == list(text.encode())
