@@ -3,12 +3,13 @@
 Built from DataFrame functions alone. A text's *template* is its words with a typed placeholder for each
 number, unit and name. Windows of the documents' templates are hash-joined with those of the benchmark. Hits
 that put an item at the same offset of a document form an alignment, whose placeholders are its *slots*. It
-counts if it is long enough and the slots were refilled consistently.
+counts if the slots were refilled consistently, and if the document's alignments cover enough of the item.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpledger.llm.skew import broadcast_if_small
 from pumpledger.llm.texts import row_key, whole_text
 from pumpledger.session import materialize, materialize_measured
 
@@ -41,38 +42,38 @@ def benchmark_matches(
     window: int = 8,
     min_words: int = 13,
     max_conflicts: int = 0,
-    broadcast_bytes: int = 2**26,
+    broadcast_bytes: int = 2**28,
 ) -> DataFrame:
     """One row for each place where a document holds an item of ``benchmark`` (``item_id``, ``text``).
 
     Letter case and punctuation don't matter, and any capitalised word may be a name. Matching windows of
-    ``window`` words must cover ``min_words`` words of the item, or all of a shorter one. Slots conflict when one
-    value of the item became two, or two of its names became one; more than ``max_conflicts`` make it another
-    question. The benchmark's windows are broadcast if they fit in ``broadcast_bytes``, and shuffled otherwise.
+    ``window`` words must cover ``min_words`` words of the item, or all of a shorter one; where words were put in or
+    left out, the parts count together. Slots conflict when one value of the item became two, or two of its names
+    became one; more than ``max_conflicts`` in a part make it another question. The benchmark's windows are
+    broadcast if they fit in ``broadcast_bytes``, and shuffled otherwise.
 
     Columns: ``doc_id``, ``text_hash`` (which tells apart rows of one id), ``item_id``, ``first_word`` (in the
-    document, from 0), ``matched_words``, ``coverage`` (their share of the item) and ``changed_slots``. Null
+    document, from 0), ``matched_words``, ``coverage`` (of the item, by all parts) and ``changed_slots``. Null
     and empty texts, and items of fewer than four words, match nothing. Repeated rows match once.
     """
     if window < _LEAST_WORDS:
         raise ValueError(f"A window needs at least {_LEAST_WORDS} words.")
-    items, measured = materialize_measured(
-        _item_windows(benchmark, window), windows=F.count("*"), widths=F.collect_set(F.array_size("item_words"))
-    )
-    if measured["windows"] * (96 + 16 * window) <= broadcast_bytes:
-        items = F.broadcast(items)
+    widths = F.collect_set(F.array_size("item_words"))
+    items, measured = materialize_measured(_item_windows(benchmark, window), widths=widths)
+    items = broadcast_if_small(items, 96 + 16 * window, broadcast_bytes)
 
     texts = _templates(docs.select(row_key().alias("row"), "text"))
     windows = _windows(texts.withColumn("width", F.explode(F.lit(measured["widths"] or [window]))), window)
     hits = windows.select("row", "start", "key", _in_window("words").alias("words")).join(items, "key")
-    alignments = _alignments(hits)
-    long_enough = F.col("matched_words") >= F.least(F.lit(min_words), "item.length")
-    return alignments.where(long_enough & (F.col("conflicts") <= max_conflicts)).select(
+    consistent = _alignments(hits).where(F.col("conflicts") <= max_conflicts)
+    all_parts = F.flatten(F.collect_set("item_positions").over(Window.partitionBy("row", "item")))
+    together = consistent.withColumn("covered", F.array_size(F.array_distinct(all_parts)))
+    return together.where(F.col("covered") >= F.least(F.lit(min_words), "item.length")).select(
         "row.*",
         "item.item_id",
         "first_word",
         "matched_words",
-        (F.col("matched_words") / F.col("item.length")).alias("coverage"),
+        (F.col("covered") / F.col("item.length")).alias("coverage"),
         "changed_slots",
     )
 
@@ -101,7 +102,7 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, that have no :func:`benchmark_matches`."""
     found = materialize(matches.select(F.struct("doc_id", "text_hash").alias("row")).distinct())
-    return docs.join(found, row_key() == found["row"], "anti")
+    return docs.join(broadcast_if_small(found), row_key() == found["row"], "anti")
 
 
 def _templates(rows: DataFrame) -> DataFrame:
@@ -158,7 +159,8 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     width = F.greatest(F.lit(_LEAST_WORDS), F.least(F.lit(window), length))
     windows = _windows(items.withColumn("width", width), window)
     ordinary_words = F.array_size(F.filter(_in_window("template"), lambda word: ~word.isin(*_PLACEHOLDERS)))
-    return windows.where((F.col("templated") == 0) | (ordinary_words >= _LEAST_WORDS)).select(
+    telling = windows.where((F.col("templated") == 0) | (ordinary_words >= _LEAST_WORDS))
+    return telling.select(
         "key",
         F.struct("item_id", "text_hash", length.alias("length")).alias("item"),
         F.col("start").alias("item_start"),
@@ -174,7 +176,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         return F.transform(
             hit["words"],
             lambda found, step: F.struct(
-                (hit["start"] + step).alias("at"),
+                (hit["item_start"] + step).alias("at"),
                 hit["item_template"][step].alias("kind"),
                 hit["item_words"][step].alias("asked"),
                 found.alias("found"),
@@ -188,13 +190,13 @@ def _alignments(hits: DataFrame) -> DataFrame:
 
     gathered = hits.groupBy("row", "item", (F.col("start") - F.col("item_start")).alias("offset")).agg(
         F.min("start").alias("first_word"),
-        F.array_sort(F.collect_set(F.struct("start", "words", "item_words", "item_template"))).alias("hits"),
+        F.array_sort(F.collect_set(F.struct("item_start", "words", "item_words", "item_template"))).alias("hits"),
     )
     # Each hit adds the words that the next one doesn't cover.
     own_words = F.transform(
         "hits",
         lambda hit, number: F.filter(
-            paired(hit), lambda word: F.coalesce(word["at"] < F.get("hits", number + 1)["start"], F.lit(True))
+            paired(hit), lambda word: F.coalesce(word["at"] < F.get("hits", number + 1)["item_start"], F.lit(True))
         ),
     )
     return (
@@ -205,6 +207,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
             "row",
             "item",
             "first_word",
+            F.col("covered.at").alias("item_positions"),
             F.array_size("covered").alias("matched_words"),
             F.array_size(F.filter("slots", lambda slot: slot["asked"] != slot["found"])).alias("changed_slots"),
             (ambiguous("slots", "asked") + ambiguous("names", "found")).alias("conflicts"),

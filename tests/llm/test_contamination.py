@@ -3,7 +3,7 @@
 import pytest
 
 from pumpledger.llm.contamination import benchmark_matches, contamination_report, drop_contaminated
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
 from tests.support.rows import frame, values
 
 ITEMS = "item_id long, text string"
@@ -30,6 +30,8 @@ def test_copies_and_consistent_variants_are_found_and_look_alikes_are_not(spark,
         question().upper(): ([1], False),
         question().lower().replace(" ", " ,\n"): ([1], False),
         question("Zoë", "Émile", "Zoë", "seven", "miles", "€1,200", "miles"): ([1], True),
+        question("Mary Jane", "Jo", "Mary Jane", "twenty five"): ([1], True),
+        f"{prose(1, 9)} put in {' '.join(words(1, 18)[9:])}": ([2], False),
         question("Bob", "Eve", "Joe"): ([], False),
         question("Bob", "Bob", "Bob"): ([], False),
         question(unit_again="hours"): ([], False),
