@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumpledger.llm import varints
 from pumpledger.llm.ragged import Ragged, scramble
 from pumpledger.llm.texts import hash_strings, text_portions, whole_text
 from pumpledger.session import materialize_measured
@@ -30,7 +31,7 @@ _BYTE_KINDS = np.full(256, _WORD, np.uint8)
 _BYTE_KINDS[: ord(" ") + 1] = _SPACE
 _BYTE_KINDS[list(string.punctuation.encode())] = _SIGN
 
-_COUNTS = "target array<long>, background array<long>"
+_COUNTS = "target binary, background binary"
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double"
 
 
@@ -67,10 +68,10 @@ def cross_entropy_difference(
     )
     marked = blocks.drop("tokens").join(targets.drop("tokens"), "block", "left")
 
-    # A bucket receives about as many n-grams as two or three blocks send.
-    buckets = max(2 * (corpus["tokens"] or 0) // block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    # A bucket receives fewer n-grams than one block sends.
+    buckets = max(8 * (corpus["tokens"] or 0) // block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
     models = _Models(order, len(vocabulary) + 2, prior, buckets, target["tokens"] or 0, corpus["tokens"] or 0)
-    requests = marked.mapInArrow(models.request, f"asker long, bucket long, keys array<long>, {_COUNTS}")
+    requests = marked.mapInArrow(models.request, f"asker long, bucket long, keys binary, {_COUNTS}")
     answers = requests.groupBy("bucket").applyInArrow(_answer, f"asker long, bucket long, {_COUNTS}")
     answered = marked.groupBy("block").cogroup(answers.groupBy("asker"))
     scored = answered.applyInArrow(lambda block, totals: models.score(block, totals), _SCORES)
@@ -151,6 +152,10 @@ class _Block:
         ascending = np.argsort(self.keys)
         self.request_order = ascending[np.argsort(self.buckets[ascending], kind="stable")]
 
+    def count(self, ngrams: np.ndarray) -> np.ndarray:
+        """For each key, how often it is among ``ngrams``."""
+        return np.bincount(ngrams.reshape(-1), minlength=len(self.keys))
+
     def own_counts(self, ngrams: np.ndarray) -> np.ndarray:
         """For each token, how often the n-gram that ends there occurs in its document."""
         pairs = pa.array(self.tokens.owners << 32 | ngrams).dictionary_encode().indices.to_numpy()
@@ -174,14 +179,18 @@ class _Models:
             block = _Block(row, self.order, self.buckets)
             buckets, sizes = np.unique(block.buckets, return_counts=True)
             of_target = block.ngrams.compress(block.in_target[block.tokens.owners], axis=1)
-            lists = {
-                "keys": block.keys,
-                "target": np.bincount(of_target.reshape(-1), minlength=len(block.keys)),
-                "background": np.bincount(block.ngrams.reshape(-1)),
-            }
+            keys, target, background = (
+                Ragged.from_lengths(numbers[block.request_order], sizes)
+                for numbers in (block.keys, block.count(of_target), block.count(block.ngrams))
+            )
             yield pa.record_batch(
-                {"asker": np.full(len(buckets), row["block"]), "bucket": buckets.astype(np.int64)}
-                | {name: Ragged.from_lengths(held[block.request_order], sizes).to_lists() for name, held in lists.items()}
+                {
+                    "asker": np.full(len(buckets), row["block"]),
+                    "bucket": buckets.astype(np.int64),
+                    "keys": varints.pack_ascending(keys),
+                    "target": varints.pack(target),
+                    "background": varints.pack(background),
+                }
             )
 
     def score(self, stored: pa.Table, answers: pa.Table) -> pa.Table:
@@ -196,7 +205,7 @@ class _Models:
             ("background", self.corpus_tokens, True),
         ):
             totals = np.empty(len(block.keys))
-            totals[block.request_order] = answers[name].combine_chunks().flatten().to_numpy()
+            totals[block.request_order] = varints.unpack(answers[name].combine_chunks()).values
             scale = self.target_tokens / max(size, 1)
             counts = [(totals[ngrams] - mine * trained_on) * scale for ngrams, mine in zip(block.ngrams, own)]
             losses = self._losses(block.tokens, counts, (size - np.repeat(lengths, lengths) * trained_on) * scale)
@@ -217,10 +226,10 @@ class _Models:
 
 def _answer(requests: pa.Table) -> pa.Table:
     """Replace each block's counts by the totals of all blocks."""
-    keys = requests["keys"].combine_chunks()
-    entries, sizes = keys.flatten().dictionary_encode().indices.to_numpy(), keys.value_lengths().to_numpy()
+    keys = varints.unpack_ascending(requests["keys"].combine_chunks())
+    entries = pa.array(keys.values).dictionary_encode().indices.to_numpy()
     columns = {"asker": requests["asker"], "bucket": requests["bucket"]}
     for name in ("target", "background"):
-        totals = np.bincount(entries, requests[name].combine_chunks().flatten().to_numpy()).astype(np.int64)
-        columns[name] = Ragged.from_lengths(totals[entries], sizes).to_lists()
+        totals = np.bincount(entries, varints.unpack(requests[name].combine_chunks()).values).astype(np.int64)
+        columns[name] = varints.pack(Ragged(totals[entries], keys.offsets))
     return pa.table(columns)
