@@ -132,7 +132,9 @@ def test_raw_files_have_the_statistics_that_skip_times_and_retailers(spark, ware
 
 def test_one_load_is_read_from_a_database_in_even_parts(spark):
     database = RawDatabase.from_environment(spark, {"PUMPLEDGER_JDBC_CONNECTIONS": "4"}, or_embedded=True)
-    database.append(frame(spark, RAW, [raw_row(f"{site % 100:02}'{site}", 1) for site in range(2_000)]))
+    rows = frame(spark, RAW, [raw_row(f"{site % 100:02}-{site}", 1, postcode="'") for site in range(2_000)])
+    types = ", ".join(f"{name} VARCHAR(99)" for name in ("site_id", "postcode", "extracted_date"))
+    rows.write.jdbc(database.url, database.table, properties={"createTableColumnTypes": types})
     assert values(database.read().groupBy(F.spark_partition_id()).count(), "count") == [(500,)] * 4
 
 
