@@ -2,7 +2,7 @@
 
 Built from DataFrame functions alone. A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may also
 have ``tool_calls``, an array of (``id``, ``name``, ``arguments`` as JSON text, ``depends_on``), or with the role
-``tool``, the ``tool_call_id`` that it answers. Every join is on a conversation and a call or message, and a long
+``tool``, the ``tool_call_id`` that it answers. Every join is on a conversation and a call, and a long
 conversation is put together in parts, so no task holds all of one.
 """
 
@@ -19,6 +19,9 @@ from pumpledger.session import materialize
 
 CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
+# The JSON is put together from fragments, so that a text is shuffled only once. These are their kinds, in order.
+_SPEECH, _CALL, _DEPENDENCY, _RESULT = range(4)
+
 
 def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = 1024) -> DataFrame:
     """One row for each conversation, or for each ``turns_per_part`` turns of a longer one.
@@ -42,26 +45,27 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turn
         require_supported(schema)
     rows = _identified(messages)
     is_result = F.col("role").eqNullSafe("tool")
-    results = rows.where(is_result).withColumn("key", _call_key("tool_call_id"))
-    calls = materialize(_checked_calls(rows.where(~is_result), tools))
+    speech, results = rows.where(~is_result), rows.where(is_result).withColumn("key", _call_key("tool_call_id"))
+    calls = materialize(_checked_calls(speech, tools))
 
     owners = calls.where("id IS NOT NULL").groupBy("key").agg(F.min(F.struct("at", "step", "name")).alias("owner"))
     answers = results.groupBy("key").agg(F.min("at").alias("answer"))
     links = materialize(owners.join(answers.hint("shuffle_hash"), "key", "left")).hint("shuffle_hash")
-    placed = _place_speech(rows.where(~is_result), calls, links).unionByName(_place_results(results, links))
+    placed = _place_speech(speech).union(_place_calls(calls, links)).union(_place_results(results, links))
 
     part = F.floor(F.col("place.turn") / turns_per_part)
-    entry = F.struct("place", "step", "at", "json", "n_calls", "problems")
+    entry = F.struct("place", "kind", "step", "at", "json", "problems")
     parts = placed.groupBy("at.conv_id", part.alias("part")).agg(F.array_sort(F.collect_set(entry)).alias("entries"))
-    problems = F.array_sort(F.flatten("entries.problems"))
+    problems = F.array_sort(F.array_distinct(F.flatten("entries.problems")))
+    listed = F.substr(F.array_join("entries.json", ""), F.lit(2))
     return parts.select(
         "conv_id",
         "part",
-        F.array_size("entries").cast("long").alias("n_messages"),
-        F.aggregate("entries.n_calls", F.lit(0).cast("long"), lambda total, more: total + more).alias("n_calls"),
+        _count_of(_SPEECH, _RESULT).alias("n_messages"),
+        _count_of(_CALL).alias("n_calls"),
         problems.alias("problems"),
         (F.array_size(problems) == 0).alias("valid"),
-        F.concat(F.lit('{"messages":['), F.array_join("entries.json", ","), F.lit("]}")).alias("json"),
+        F.concat(F.lit('{"messages":['), listed, F.lit("]}")).alias("json"),
     )
 
 
@@ -112,9 +116,10 @@ def _in_dependency_order(calls: Column) -> Column:
 def _checked_calls(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row for each call, with its ``step`` in its message, its ``json`` and the problems that it has alone."""
     callers = rows.where(F.array_size("tool_calls") > 0).select("at", "tool_calls").distinct()
-    steps = callers.select("at", F.posexplode(_in_dependency_order(F.col("tool_calls"))).alias("step", "entry"))
+    steps = callers.select("*", F.posexplode(_in_dependency_order(F.col("tool_calls"))).alias("step", "entry"))
+    is_last = (F.col("step") == F.array_size("tool_calls") - 1).alias("is_last")
     catalogue = F.variant_get(F.parse_json(F.lit(json.dumps(tools))), "$", "map<string, variant>")
-    calls = steps.select("at", "step", "entry.cyclic", "entry.call.*").withColumns(
+    calls = steps.select("at", "step", is_last, "entry.cyclic", "entry.call.*").withColumns(
         {
             "parsed": F.when(is_json_value("arguments"), F.try_parse_json("arguments")),
             "schema": F.try_element_at(catalogue, "name"),
@@ -139,55 +144,58 @@ def _checked_calls(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     return calls.select(
         "at",
         "step",
+        "is_last",
         "id",
         "name",
         "depends_on",
         _call_key("id").alias("key"),
-        F.to_json(canonical, {"ignoreNullFields": "true"}).alias("json"),
+        _to_json(canonical).alias("json"),
         _problems("id", faults, broken).alias("problems"),
     )
 
 
-def _place_speech(rows: DataFrame, calls: DataFrame, links: DataFrame) -> DataFrame:
-    """The messages that aren't results, each at its own place and with its calls in order."""
-    is_owner = (F.col("owner.at") == F.col("at")) & (F.col("owner.step") == F.col("step"))
+def _to_json(value: Column) -> Column:
+    return F.to_json(value, {"ignoreNullFields": "true"})
+
+
+def _fragment(kind: int, place: Column, step: Column, text: Column, problems: Column) -> list[Column]:
+    columns = {"kind": F.lit(kind), "place": place, "step": step, "json": text, "problems": problems}
+    return [F.col("at"), *(value.alias(name) for name, value in columns.items())]
+
+
+def _count_of(*kinds: int) -> Column:
+    return F.array_size(F.filter("entries.kind", lambda kind: kind.isin(*kinds))).cast("long")
+
+
+def _place_speech(rows: DataFrame) -> DataFrame:
+    """The messages that aren't results. One with calls ends in an open list, which its calls go on to fill."""
+    has_calls = F.array_size("tool_calls") > 0
+    no_calls_yet = F.when(has_calls, F.array().cast("array<int>")).alias("tool_calls")
+    message = F.concat(F.lit(","), _to_json(F.struct(F.col("text").alias("content"), "role", no_calls_yet)))
+    opened = F.when(has_calls, F.rtrim(message, F.lit("]}"))).otherwise(message)
+    return rows.select(_fragment(_SPEECH, F.col("at"), F.lit(0), opened, F.array()))
+
+
+def _place_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """The calls, each after its message, and the dependencies that aren't met."""
+    at, step = F.col("at"), F.col("step")
+    is_owner = (F.col("owner.at") == at) & (F.col("owner.step") == step)
     faults = {"missing id": F.isnull("id"), "duplicate id": ~is_owner, "no result": is_owner & F.isnull("answer")}
-    linked = calls.join(links, "key", "left").withColumn("problems", F.concat("problems", _problems("id", faults)))
+    text = F.concat("json", F.when(F.col("is_last"), "]}").otherwise(","))
+    linked = calls.join(links, "key", "left")
+    placed = linked.select(_fragment(_CALL, at, step, text, F.concat("problems", _problems("id", faults))))
 
     needs = calls.select("at", "step", "id", F.explode("depends_on").alias("needed"))
-    unmet = {"unknown dependency": F.isnull("owner"), "later dependency": F.col("owner.at") > F.col("at")}
+    unmet = {"unknown dependency": F.isnull("owner"), "later dependency": F.col("owner.at") > at}
     resolved = needs.withColumn("key", _call_key("needed")).join(links, "key", "left")
-    findings = linked.select("at", "step", "json", "problems").union(
-        resolved.select("at", "step", F.lit(None), _problems("id", unmet))
-    )
-    by_message = findings.groupBy("at").agg(
-        F.array_compact(F.array_sort(F.collect_list(F.struct("step", "json")))["json"]).alias("calls"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
-    )
-    message = F.struct(F.col("text").alias("content"), "role", F.transform("calls", _as_variant).alias("tool_calls"))
-    return rows.join(by_message, "at", "left").select(
-        "at",
-        F.col("at").alias("place"),
-        F.lit(-1).alias("step"),
-        F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
-        F.coalesce(F.array_size("calls"), F.lit(0)).alias("n_calls"),
-        F.coalesce("problems", F.array()).alias("problems"),
-    )
+    noted = resolved.select(_fragment(_DEPENDENCY, at, step, F.lit(""), _problems("id", unmet)))
+    return placed.union(noted.where(F.array_size("problems") > 0))
 
 
 def _place_results(results: DataFrame, links: DataFrame) -> DataFrame:
     """The results, each at the place of the call that it answers, or without one at its own."""
-    message = F.struct(F.col("text").alias("content"), "owner.name", "role", "tool_call_id")
+    message = _to_json(F.struct(F.col("text").alias("content"), "owner.name", "role", "tool_call_id"))
     faults = {"result without call": F.isnull("owner"), "duplicate result": F.col("answer") != F.col("at")}
-    return results.join(links, "key", "left").select(
-        "at",
-        F.coalesce("owner.at", "at").alias("place"),
-        F.coalesce("owner.step", F.lit(-1)).alias("step"),
-        F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
-        F.lit(0).alias("n_calls"),
-        _problems("tool_call_id", faults).alias("problems"),
-    )
-
-
-def _as_variant(text: Column) -> Column:
-    return F.parse_json(text)
+    place, text = F.coalesce("owner.at", "at"), F.concat(F.lit(","), message)
+    linked = results.join(links, "key", "left")
+    return linked.select(_fragment(_RESULT, place, F.col("owner.step"), text, _problems("tool_call_id", faults)))
