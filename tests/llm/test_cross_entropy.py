@@ -8,7 +8,9 @@ from math import log2
 import numpy as np
 import pytest
 
+from pumpledger.llm import varints
 from pumpledger.llm.cross_entropy import cross_entropy_difference
+from pumpledger.llm.ragged import Ragged
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support.rows import frame, values
 
@@ -70,3 +72,10 @@ def test_without_a_target_every_row_scores_zero(spark):
     docs = frame(spark, DOCUMENTS, [(None, "a b"), (1, "a b"), (1, "a b"), (2, ODD_TEXTS[-1])])
     scored = cross_entropy_difference(docs, frame(spark, "doc_id long", []))
     assert values(scored, "doc_id", "score") == [(1, 0), (1, 0), (2, 0), (None, 0)]
+
+
+def test_counts_and_keys_of_any_size_survive_packing():
+    rows = [[], [0, 127, 128, 2**14, 2**63 - 1], [], [2**62, 2**63 - 1], [5]]
+    numbers = Ragged.from_lengths(np.array(sum(rows, [])), list(map(len, rows)))
+    for pack, unpack in ((varints.pack, varints.unpack), (varints.pack_ascending, varints.unpack_ascending)):
+        assert unpack(pack(numbers)).to_lists().to_pylist() == rows
