@@ -23,7 +23,7 @@ def whole_text(text: Column | str) -> Column:
 
 
 def row_key() -> Column:
-    """A join key for verdicts on ``text`` that stays right even where ``doc_id`` is null or repeated."""
+    """A join key for findings on ``text`` that stays right even where ``doc_id`` is null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
