@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, even with other numbers, names and units put in.
 
 Built from DataFrame functions alone. A text's *template* is its words with a typed placeholder for each
-number, unit and name. Windows of the documents' templates are hash-joined with those of the benchmark. Hits
-that put an item at the same offset of a document form an alignment, whose placeholders are its *slots*. It
-counts if the slots were refilled consistently, and if the document's alignments cover enough of the item.
+number, unit and name. Windows of the documents' templates are hash-joined with those of the benchmark: first
+with its bare keys, and only where a document has enough of them, with the items behind these. Hits that put an
+item at the same offset of a document form an alignment, whose placeholders are its *slots*. It counts if the
+slots were refilled consistently, and if the document's alignments cover enough of the item.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,10 +48,10 @@ def benchmark_matches(
     """One row for each place where a document holds an item of ``benchmark`` (``item_id``, ``text``).
 
     Letter case and punctuation don't matter, and any capitalised word may be a name. Matching windows of
-    ``window`` words must cover ``min_words`` words of the item, or all of a shorter one; where words were put in or
-    left out, the parts count together. Slots conflict when one value of the item became two, or two of its names
-    became one; more than ``max_conflicts`` in a part make it another question. The benchmark's windows are
-    broadcast if they fit in ``broadcast_bytes``, and shuffled otherwise.
+    ``window`` words must cover ``min_words`` words of the item, or all of a shorter one, and as many of the document;
+    where words were put in or left out, the parts count together. Slots conflict when one value of the item became
+    two, or two of its names became one; more than ``max_conflicts`` in a part make it another question. The
+    benchmark's keys and its windows are each broadcast if they fit in ``broadcast_bytes``, and shuffled otherwise.
 
     Columns: ``doc_id``, ``text_hash`` (which tells apart rows of one id), ``item_id``, ``first_word`` (in the
     document, from 0), ``matched_words``, ``coverage`` (of the item, by all parts) and ``changed_slots``. Null
@@ -60,21 +61,29 @@ def benchmark_matches(
         raise ValueError(f"A window needs at least {_LEAST_WORDS} words.")
     widths = F.collect_set(F.array_size("item_words"))
     items, measured = materialize_measured(_item_windows(benchmark, window), widths=widths)
-    items = broadcast_if_small(items, 96 + 16 * window, broadcast_bytes)
+    needed = F.least(F.lit(min_words), "item.length")
+    keys = materialize(items.groupBy("key").agg(F.min(needed).alias("needed")))
 
     texts = _templates(docs.select(row_key().alias("row"), "text"))
     windows = _windows(texts.withColumn("width", F.explode(F.lit(measured["widths"] or [window]))), window)
-    hits = windows.select("row", "start", "key", _in_window("words").alias("words")).join(items, "key")
+    keyed = windows.select("row", "start", "key", _in_window("words").alias("words"))
+    promising = _promising(keyed.join(broadcast_if_small(keys, 48, broadcast_bytes), "key"))
+    hits = promising.join(broadcast_if_small(items, 96 + 16 * window, broadcast_bytes), "key")
+
     consistent = _alignments(hits).where(F.col("conflicts") <= max_conflicts)
-    all_parts = F.flatten(F.collect_set("item_positions").over(Window.partitionBy("row", "item")))
-    together = consistent.withColumn("covered", F.array_size(F.array_distinct(all_parts)))
-    return together.where(F.col("covered") >= F.least(F.lit(min_words), "item.length")).select(
+    together = consistent.groupBy("row", "item").agg(
+        F.collect_list(F.struct("first_word", "matched_words", "changed_slots")).alias("parts"),
+        _extent(F.collect_set("item_positions")).alias("of_item"),
+        _extent(F.collect_list("positions")).alias("of_document"),
+    )
+    matched = together.where(F.least("of_item", "of_document") >= needed).withColumn("part", F.explode("parts"))
+    return matched.select(
         "row.*",
         "item.item_id",
-        "first_word",
-        "matched_words",
-        (F.col("covered") / F.col("item.length")).alias("coverage"),
-        "changed_slots",
+        "part.first_word",
+        "part.matched_words",
+        (F.col("of_item") / F.col("item.length")).alias("coverage"),
+        "part.changed_slots",
     )
 
 
@@ -169,6 +178,26 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     ).distinct()
 
 
+def _extent(spans: Column) -> Column:
+    """How many words these arrays of positions cover together."""
+    return F.array_size(F.array_distinct(F.flatten(spans)))
+
+
+def _promising(known: DataFrame) -> DataFrame:
+    """The ``known`` windows of the documents in which they cover as many words as one of their items needs.
+
+    So a stock phrase that many items and many documents share isn't paired with each of those items.
+    """
+
+    def span(window: Column) -> Column:
+        return F.sequence(window["start"], window["start"] + F.array_size(window["words"]) - 1)
+
+    gathered = known.groupBy("row").agg(
+        F.min("needed").alias("needed"), F.collect_set(F.struct("start", "key", "words")).alias("windows")
+    )
+    return gathered.where(_extent(F.transform("windows", span)) >= F.col("needed")).select("row", F.inline("windows"))
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the hits that put an item at one offset of a document. There are no more than the item has words."""
 
@@ -208,6 +237,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
             "item",
             "first_word",
             F.col("covered.at").alias("item_positions"),
+            F.transform("covered.at", lambda at: at + F.col("offset")).alias("positions"),
             F.array_size("covered").alias("matched_words"),
             F.array_size(F.filter("slots", lambda slot: slot["asked"] != slot["found"])).alias("changed_slots"),
             (ambiguous("slots", "asked") + ambiguous("names", "found")).alias("conflicts"),

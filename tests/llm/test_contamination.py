@@ -2,6 +2,7 @@
 
 import pytest
 
+from pumpledger.llm import contamination
 from pumpledger.llm.contamination import benchmark_matches, contamination_report, drop_contaminated
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
 from tests.support.rows import frame, values
@@ -54,6 +55,23 @@ def test_a_match_tells_where_and_how_much(spark, benchmark):
     assert values(matches) == [(0, 1, 2, 30, 1, 1), (1, 2, 0, 20, 0.5, 0), (2, 1, 0, 30, 1, 3)]
 
 
+def test_a_phrase_that_an_item_repeats_counts_only_as_often_as_the_document_has_it(spark):
+    refrain = prose(3, 9)
+    items = frame(spark, ITEMS, [(1, f"{refrain} and once more {refrain}"), (2, prose(4, 30))])
+    docs = documents(spark, [refrain, f"{refrain} or {prose(4, 9)}", f"{refrain} again {refrain}"])
+    assert by_id(contamination_report(docs, benchmark_matches(docs, items)), "item_ids") == [[], [], [1]]
+
+
+def test_a_stock_phrase_is_not_paired_with_every_item_that_holds_it(spark, monkeypatch):
+    opening = "which of the following statements about this is true"
+    items = frame(spark, ITEMS, [(number, f"{opening} {prose(number, 20)}") for number in range(50)])
+    docs = documents(spark, [f"{opening} {prose(7, 20)}", *[f"{opening} of owls"] * 200])
+    paired, align = [], contamination._alignments
+    monkeypatch.setattr(contamination, "_alignments", lambda hits: paired.append(hits) or align(hits))
+    assert values(benchmark_matches(docs, items), "doc_id", "item_id") == [(0, 7)]
+    assert values(paired[0].select("row.doc_id").distinct()) == [(0,)]
+
+
 def test_clean_rows_stay_unchanged_whatever_their_ids(spark, benchmark):
     rows = [(None, question(), "a"), (None, "clean", None), (1, prose(2, 20), "b"), *[(1, "clean", "b")] * 2]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, (2, None, "c")]))
