@@ -9,12 +9,13 @@ conversation is put together in parts, so no task holds all of one.
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pumpledger.functions.fields import optional_field
 from pumpledger.functions.json_text import is_json_value
 from pumpledger.llm.json_schema import require_supported, schema_depth, violations
+from pumpledger.llm.skew import broadcast_if_small
 from pumpledger.session import materialize
 
 CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -23,11 +24,17 @@ CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: a
 _SPEECH, _CALL, _DEPENDENCY, _RESULT = range(4)
 
 
-def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = 1024) -> DataFrame:
+def format_conversations(
+    messages: DataFrame,
+    tools: Mapping[str, Mapping],
+    turns_per_part: int = 1024,
+    rows_per_piece: int = 2048,
+    results_per_call: int = 8,
+) -> DataFrame:
     """One row for each conversation, or for each ``turns_per_part`` turns of a longer one.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. Returns ``conv_id``, ``part``,
-    ``n_messages``, ``n_calls``, ``problems`` (sorted), ``valid`` (there are none) and ``json``. That is
+    ``n_messages``, ``n_calls``, ``problems`` (sorted), ``valid`` (there are none), ``json`` and ``piece``. The JSON is
     ``{"messages":[...]}`` with sorted keys and no white space or null fields, the arguments being canonical too.
 
     The order is topological. Messages follow their turns. A message's calls follow those they depend on, and
@@ -40,7 +47,14 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turn
     Rows equal in all those columns count once. Others of one turn are ordered by a hash of their content.
     Messages without a turn make a part of their own, whose number is null, and a null ``conv_id`` is a conversation
     like any other. Other columns are ignored.
+
+    Two limits keep every row small. A part has one ``piece``, numbered 0, unless repeated or missing turn numbers
+    give it more than ``rows_per_piece`` rows. It is then cut between messages into pieces of about that many at most,
+    whose numbers ascend with gaps. And of a call with more than ``results_per_call`` rows of results, only the first
+    result is moved; the others stay where they were logged.
     """
+    if min(turns_per_part, rows_per_piece, results_per_call) < 1:
+        raise ValueError("A part needs at least one turn, a piece one row, and a call one result.")
     for schema in tools.values():
         require_supported(schema)
     rows = _identified(messages)
@@ -49,13 +63,13 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turn
     calls = materialize(_checked_calls(speech, tools))
 
     owners = calls.where("id IS NOT NULL").groupBy("key").agg(F.min(F.struct("at", "step", "name")).alias("owner"))
-    answers = results.groupBy("key").agg(F.min("at").alias("answer"))
+    answers = results.groupBy("key").agg(F.min("at").alias("answer"), (F.count("*") > results_per_call).alias("flood"))
     links = materialize(owners.join(answers.hint("shuffle_hash"), "key", "left")).hint("shuffle_hash")
     placed = _place_speech(speech).union(_place_calls(calls, links)).union(_place_results(results, links))
 
-    part = F.floor(F.col("place.turn") / turns_per_part)
     entry = F.struct("place", "kind", "step", "at", "json", "problems")
-    parts = placed.groupBy("at.conv_id", part.alias("part")).agg(F.array_sort(F.collect_set(entry)).alias("entries"))
+    pieces = _by_piece(placed, messages, turns_per_part, rows_per_piece)
+    parts = pieces.agg(F.array_sort(F.collect_set(entry)).alias("entries"))
     problems = F.array_sort(F.array_distinct(F.flatten("entries.problems")))
     listed = F.substr(F.array_join("entries.json", ""), F.lit(2))
     return parts.select(
@@ -66,6 +80,7 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], turn
         problems.alias("problems"),
         (F.array_size(problems) == 0).alias("valid"),
         F.concat(F.lit('{"messages":['), listed, F.lit("]}")).alias("json"),
+        "piece",
     )
 
 
@@ -83,6 +98,26 @@ def _identified(messages: DataFrame) -> DataFrame:
     return rows.withColumn("at", F.struct("conv_id", "turn", content.alias("content"))).drop("conv_id", "turn")
 
 
+def _by_piece(placed: DataFrame, messages: DataFrame, turns_per_part: int, rows_per_piece: int) -> GroupedData:
+    """Group the fragments by ``conv_id``, ``part`` and ``piece``.
+
+    Each turn of a crowded part is cut into equal ranges of the hash that orders its messages, which keeps the order.
+    """
+
+    def part_of(conv_id: str, turn: str) -> Column:
+        return F.struct(F.col(conv_id).alias("conv_id"), F.floor(F.col(turn) / turns_per_part).alias("part"))
+
+    sized = messages.groupBy(part_of("conv_id", "turn").alias("whole")).agg(
+        F.ceil(F.count("*") / rows_per_piece).alias("ranges")
+    )
+    crowded = broadcast_if_small(materialize(sized.where("ranges > 1")), 64 + F.octet_length(F.to_json("whole")))
+    marked = placed.withColumn("whole", part_of("place.conv_id", "place.turn")).join(crowded, "whole", "left")
+    turn = F.coalesce(F.pmod("place.turn", F.lit(turns_per_part)), F.lit(0))
+    hash_range = F.shiftright((F.shiftright("place.content", 32) + 2**31) * F.col("ranges"), 32)
+    piece = F.coalesce(turn * F.col("ranges") + hash_range, F.lit(0))
+    return marked.groupBy("whole.conv_id", "whole.part", piece.alias("piece"))
+
+
 def _call_key(call_id: str) -> Column:
     return F.struct("at.conv_id", F.col(call_id).alias("id"))
 
@@ -193,9 +228,11 @@ def _place_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _place_results(results: DataFrame, links: DataFrame) -> DataFrame:
-    """The results, each at the place of the call that it answers, or without one at its own."""
+    """The results, each at the place of the call that it answers. Without one, or in a ``flood``, it keeps its own."""
     message = _to_json(F.struct(F.col("text").alias("content"), "owner.name", "role", "tool_call_id"))
-    faults = {"result without call": F.isnull("owner"), "duplicate result": F.col("answer") != F.col("at")}
-    place, text = F.coalesce("owner.at", "at"), F.concat(F.lit(","), message)
+    is_duplicate = F.col("answer") != F.col("at")
+    faults = {"result without call": F.isnull("owner"), "duplicate result": is_duplicate}
+    host = F.when(~(is_duplicate & F.col("flood")), F.col("owner"))
+    place, text = F.coalesce(host["at"], "at"), F.concat(F.lit(","), message)
     linked = results.join(links, "key", "left")
-    return linked.select(_fragment(_RESULT, place, F.col("owner.step"), text, _problems("tool_call_id", faults)))
+    return linked.select(_fragment(_RESULT, place, host["step"], text, _problems("tool_call_id", faults)))

@@ -38,7 +38,11 @@ def result(conv_id: int | None, turn: int, call_id: str | None) -> tuple:
 
 def formatted(spark, rows: list, **options) -> list:
     messages = with_clashing_columns(frame(spark, MESSAGES, rows))
-    return format_conversations(messages, TOOLS, **options).orderBy("conv_id", "part").collect()
+    return format_conversations(messages, TOOLS, **options).orderBy("conv_id", "part", "piece").collect()
+
+
+def messages_of(rows: list) -> list[dict]:
+    return [message for row in rows for message in json.loads(row.json)["messages"]]
 
 
 def test_calls_and_results_are_put_in_dependency_order_as_canonical_json(spark):
@@ -59,7 +63,7 @@ def test_calls_and_results_are_put_in_dependency_order_as_canonical_json(spark):
         {"role": "assistant", "content": "Done."},
     ]
     canonical = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    assert conversation == (1, 0, 7, 4, [], True, canonical)
+    assert conversation == (1, 0, 7, 4, [], True, canonical, 0)
 
 
 def test_every_broken_link_is_named_and_no_message_dropped(spark):
@@ -117,6 +121,24 @@ def test_long_conversations_come_in_parts_and_nulls_have_their_place(spark):
     assert all(row.valid for row in found)
 
 
+def test_a_crowd_with_the_same_turn_numbers_is_cut_into_small_pieces_in_the_same_order(spark):
+    rows = [(None, turn, "user", f"text {number}") for turn in (None, -1, 0, 1) for number in range(300)]
+    rows += [row for call_id in "abcdefgh" for row in (calling(None, 0, call(call_id)), result(None, 1, call_id))]
+    rows += [(1, 0, "user", "a"), (1, 1, "user", "b")]
+    pieces = formatted(spark, rows, rows_per_piece=50)
+    assert messages_of(pieces) == messages_of(formatted(spark, rows))
+    assert sum(row.n_messages for row in pieces) == len(rows)
+    assert all(row.valid and row.n_messages < 80 for row in pieces)
+    assert [(row.piece, row.n_messages) for row in pieces if row.conv_id == 1] == [(0, 2)]
+
+
+def test_a_flood_of_results_is_not_gathered_at_its_call(spark):
+    rows = [calling(1, 0, call("a")), *(result(1, turn, "a") for turn in range(10, 40))]
+    found = formatted(spark, rows, turns_per_part=10)
+    assert [row.n_messages for row in found] == [2, 9, 10, 10]
+    assert [row.problems for row in found] == [[], *[["a: duplicate result"]] * 3]
+
+
 def test_plain_chats_and_empty_tables_need_no_tool_columns(spark):
     chat = frame(spark, "conv_id long, turn long, role string, text string", [(1, 0, "user", "a"), (1, 0, "user", "b")])
     assert [row.n_messages for row in format_conversations(chat, {}).collect()] == [2]
