@@ -4,12 +4,14 @@ Two n-gram models with the same vocabulary, order and smoothing are counted exac
 documents, one on the whole corpus. Neither is ever in one place. The corpus is stored as blocks of token ids;
 each block sends its distinct n-grams with their counts to hash buckets, each bucket adds them up and answers
 every block with the totals, and the block then scores its documents. However common an n-gram is, a block asks
-for it once, and the number of buckets grows with the corpus.
+for it once, and the number of buckets grows with the corpus. Requests for a bucket are pooled in a tree, so no
+task hears from all blocks.
 """
 
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pumpledger.llm import varints
 from pumpledger.llm.ragged import Ragged, scramble
 from pumpledger.llm.texts import hash_strings, text_portions, whole_text
-from pumpledger.session import materialize_measured
+from pumpledger.session import materialize, materialize_measured
 
 # Ids start at 1, so that n-grams of different orders never have the same key.
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
@@ -31,7 +33,9 @@ _BYTE_KINDS = np.full(256, _WORD, np.uint8)
 _BYTE_KINDS[: ord(" ") + 1] = _SPACE
 _BYTE_KINDS[list(string.punctuation.encode())] = _SIGN
 
-_COUNTS = "target binary, background binary"
+_MODELS = ("target", "background")
+_REQUESTS = "asker long, bucket long, keys binary, target binary, background binary"
+_ANSWERS = "asker long, bucket long, target binary, background binary"
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double"
 
 
@@ -42,6 +46,7 @@ def cross_entropy_difference(
     vocabulary_size: int = 2**18,
     prior: float = 100.0,
     block_bytes: int = 2**22,
+    fan_in: int = 2**16,
 ) -> DataFrame:
     """Score each row of ``docs`` by how much more it resembles the documents listed in ``target_ids``.
 
@@ -50,16 +55,20 @@ def cross_entropy_difference(
     target. Tokens are words and runs of punctuation, and an end mark. All but the ``vocabulary_size`` commonest
     are one unknown token. Each order is smoothed with ``prior`` pseudo-counts from the order below. Background
     counts are scaled to the target's size, and a document's own counts are left out when it is scored, so
-    neither a model's size nor having been trained on the document favours it.
+    neither a model's size nor having been trained on the document favours it. A task holds about ``block_bytes``
+    of text, or the requests of about ``fan_in`` blocks; neither changes the result.
 
     A null or empty text is just the end mark. Repeated rows count again, repeated target ids don't, and a null
     id is never in the target. Without target documents every score is 0. Other columns are ignored.
     """
     if not 1 <= order <= _MAX_ORDER or not 0 < vocabulary_size <= 2**_ID_BITS - _FIRST_WORD or prior <= 0:
         raise ValueError("The order must be 1 to 3, the vocabulary below 2**21 - 2 words, and the prior positive.")
+    if fan_in < 2:
+        raise ValueError("A task must pool the requests of at least two blocks.")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     vocabulary = _vocabulary(texts, vocabulary_size, block_bytes)
-    blocks, corpus = materialize_measured(_token_blocks(texts, vocabulary, block_bytes), tokens=F.sum("tokens"))
+    encoded = _token_blocks(texts, vocabulary, block_bytes)
+    blocks, corpus = materialize_measured(encoded, tokens=F.sum("tokens"), blocks=F.count("*"))
 
     listed = blocks.select("block", F.inline(F.arrays_zip(F.col("doc_ids").alias("doc_id"), "lengths")))
     by_block = listed.join(target_ids.select("doc_id"), "doc_id", "semi").groupBy("block")
@@ -71,8 +80,7 @@ def cross_entropy_difference(
     # A bucket receives fewer n-grams than one block sends.
     buckets = max(8 * (corpus["tokens"] or 0) // block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
     models = _Models(order, len(vocabulary) + 2, prior, buckets, target["tokens"] or 0, corpus["tokens"] or 0)
-    requests = marked.mapInArrow(models.request, f"asker long, bucket long, keys binary, {_COUNTS}")
-    answers = requests.groupBy("bucket").applyInArrow(_answer, f"asker long, bucket long, {_COUNTS}")
+    answers = _answers(marked.mapInArrow(models.request, _REQUESTS), corpus["blocks"], fan_in)
     answered = marked.groupBy("block").cogroup(answers.groupBy("asker"))
     scored = answered.applyInArrow(lambda block, totals: models.score(block, totals), _SCORES)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
@@ -224,12 +232,49 @@ class _Models:
         return -np.log2(chances)
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Replace each block's counts by the totals of all blocks."""
-    keys = varints.unpack_ascending(requests["keys"].combine_chunks())
-    entries = pa.array(keys.values).dictionary_encode().indices.to_numpy()
-    columns = {"asker": requests["asker"], "bucket": requests["bucket"]}
-    for name in ("target", "background"):
-        totals = np.bincount(entries, varints.unpack(requests[name].combine_chunks()).values).astype(np.int64)
-        columns[name] = varints.pack(Ragged(totals[entries], keys.offsets))
-    return pa.table(columns)
+def _answers(requests: DataFrame, askers: int, fan_in: int) -> DataFrame:
+    """Replace each asker's counts by the totals of all. For every ``fan_in`` askers, a delegate asks in their stead."""
+    delegates = ceil(askers / fan_in)
+    if delegates <= 1:
+        return requests.groupBy("bucket").applyInArrow(lambda some: _Pool(some).answer(), _ANSWERS)
+    dealt = materialize(requests).withColumn("delegate", F.pmod(F.xxhash64("asker"), F.lit(delegates)))
+    pools = dealt.groupBy("bucket", "delegate")
+    pooled = pools.applyInArrow(lambda some: _Pool(some).joint_request(), _REQUESTS)
+    totals = materialize(_answers(pooled, delegates, fan_in)).groupBy("bucket", "asker")
+    return pools.cogroup(totals).applyInArrow(lambda some, joint: _Pool(some).pass_on(joint), _ANSWERS)
+
+
+class _Pool:
+    """Requests to one bucket, with the distinct keys among them in ascending order."""
+
+    def __init__(self, requests: pa.Table):
+        self._requests = requests
+        self._asked = varints.unpack_ascending(requests["keys"].combine_chunks())
+        coded = pa.array(self._asked.values).dictionary_encode()
+        self._keys, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        self._entries = ranks[coded.indices.to_numpy()]
+
+    def answer(self) -> pa.Table:
+        """The answers, if these are all the requests that the bucket gets."""
+        return self._share_out({name: self._sums(name) for name in _MODELS})
+
+    def joint_request(self) -> pa.Table:
+        """The one request of their delegate."""
+
+        def one_row(numbers: np.ndarray) -> Ragged:
+            return Ragged.from_lengths(numbers, [len(numbers)])
+
+        columns = {"asker": self._requests["delegate"][:1], "bucket": self._requests["bucket"][:1]}
+        columns["keys"] = varints.pack_ascending(one_row(self._keys))
+        return pa.table(columns | {name: varints.pack(one_row(self._sums(name))) for name in _MODELS})
+
+    def pass_on(self, joint: pa.Table) -> pa.Table:
+        """The answers, from the one that their delegate got."""
+        return self._share_out({name: varints.unpack(joint[name].combine_chunks()).values for name in _MODELS})
+
+    def _sums(self, name: str) -> np.ndarray:
+        return np.bincount(self._entries, varints.unpack(self._requests[name].combine_chunks()).values).astype(np.int64)
+
+    def _share_out(self, totals: dict[str, np.ndarray]) -> pa.Table:
+        counts = {name: varints.pack(Ragged(totals[name][self._entries], self._asked.offsets)) for name in _MODELS}
+        return pa.table({"asker": self._requests["asker"], "bucket": self._requests["bucket"]} | counts)

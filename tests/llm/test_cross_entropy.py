@@ -79,3 +79,10 @@ def test_counts_and_keys_of_any_size_survive_packing():
     numbers = Ragged.from_lengths(np.array(sum(rows, [])), list(map(len, rows)))
     for pack, unpack in ((varints.pack, varints.unpack), (varints.pack_ascending, varints.unpack_ascending)):
         assert unpack(pack(numbers)).to_lists().to_pylist() == rows
+
+
+def test_pooling_requests_through_delegates_changes_no_score(spark):
+    docs = documents(spark, [None, "", *(prose(seed, 30) for seed in range(12))])
+    options = {"target_ids": docs.where("doc_id > 8"), "block_bytes": 600}
+    direct, pooled = (cross_entropy_difference(docs, fan_in=fan_in, **options) for fan_in in (1_000, 3))
+    assert sorted(pooled.collect()) == sorted(direct.collect())
