@@ -1,10 +1,10 @@
 """Finding benchmark items in documents, even with other numbers, names and units put in.
 
 Built from DataFrame functions alone. A text's *template* is its words with a typed placeholder for each
-number, unit and name. Windows of the documents' templates are hash-joined with those of the benchmark: first
-with its bare keys, and only where a document has enough of them, with the items behind these. Hits that put an
-item at the same offset of a document form an alignment, whose placeholders are its *slots*. It counts if the
-slots were refilled consistently, and if the document's alignments cover enough of the item.
+number, unit and name. Windows of the documents' templates pass a Bloom filter and are hash-joined with those of the
+benchmark: first with its bare keys, and only where a document has enough of them, with the items behind these. Hits
+that put an item at the same offset of a document form an alignment, whose placeholders are its *slots*. It counts
+if the slots were refilled consistently, and if the document's alignments cover enough of the item.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +35,8 @@ cent cents penny pence dollar dollars euro euros percent degree degrees
 _NUMBER, _UNIT, _NAME = _PLACEHOLDERS = 1, 2, 3
 # A window with fewer ordinary words would match lists of names or figures anywhere.
 _LEAST_WORDS = 4
+# The Bloom filter has at most this many rows of two numbers, however large the benchmark is.
+_FILTER_ROWS = 2**22
 
 
 def benchmark_matches(
@@ -66,7 +68,7 @@ def benchmark_matches(
 
     texts = _templates(docs.select(row_key().alias("row"), "text"))
     windows = _windows(texts.withColumn("width", F.explode(F.lit(measured["widths"] or [window]))), window)
-    keyed = windows.select("row", "start", "key", _in_window("words").alias("words"))
+    keyed = _sifted(windows, keys).select("row", "start", "key", _in_window("words").alias("words"))
     promising = _promising(keyed.join(broadcast_if_small(keys, 48, broadcast_bytes), "key"))
     hits = promising.join(broadcast_if_small(items, 96 + 16 * window, broadcast_bytes), "key")
 
@@ -178,6 +180,17 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     ).distinct()
 
 
+def _sifted(windows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All windows with one of the ``keys``, and few others: about one in a hundred at twenty million keys.
+
+    So the corpus's windows needn't be shuffled even for a benchmark that is too large to broadcast.
+    """
+    line = F.shiftright("key", 18).bitwiseAND(_FILTER_ROWS - 1)
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12)))
+    lines = keys.groupBy(line.alias("line")).agg(F.bit_or(mask).alias("bits"))
+    return windows.join(F.broadcast(lines), (line == F.col("line")) & (mask.bitwiseAND(F.col("bits")) == mask), "semi")
+
+
 def _extent(spans: Column) -> Column:
     """How many words these arrays of positions cover together."""
     return F.array_size(F.array_distinct(F.flatten(spans)))

@@ -72,6 +72,14 @@ def test_a_stock_phrase_is_not_paired_with_every_item_that_holds_it(spark, monke
     assert values(paired[0].select("row.doc_id").distinct()) == [(0,)]
 
 
+def test_a_full_filter_loses_no_key_and_lets_few_others_pass(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "_FILTER_ROWS", 2**10)
+    windows = spark.range(105_000).selectExpr("id", "xxhash64(id) AS key")
+    passed = contamination._sifted(windows, windows.where("id < 5000").select("key"))
+    assert passed.where("id < 5000").count() == 5_000
+    assert passed.where("id >= 5000").count() < 2_000
+
+
 def test_clean_rows_stay_unchanged_whatever_their_ids(spark, benchmark):
     rows = [(None, question(), "a"), (None, "clean", None), (1, prose(2, 20), "b"), *[(1, "clean", "b")] * 2]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, (2, None, "c")]))
