@@ -92,7 +92,9 @@ def scan_warc(spark: SparkSession, path: str, with_content: bool = True, max_rec
     A record must pass its gzip checksum, header syntax, length and block digest. After a failure the scan
     searches on for a gzip member or version line that does pass, and the bytes between become a row whose
     ``record_type`` is ``gap``, with a ``reason``. Every row has its ``file`` and the byte range ``start`` to
-    ``end``. A member or record larger than ``max_record_bytes`` is such a gap too, which bounds a task's memory.
+    ``end``. A record larger than ``max_record_bytes`` is such a gap too, which bounds a task's memory. A file that
+    was gzipped as a whole may have any size. If it breaks off, it is a gap, but still gives the records before the
+    break that have a block digest.
 
     Records have ``url``, ``payload_bytes`` and ``payload_digest`` (for a revisit, those of the payload that it
     stands for), ``page_id`` and ``refers_to`` where :func:`write_warc` made them, and unless ``with_content`` is

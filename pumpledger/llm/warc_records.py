@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+import sys
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
@@ -38,7 +39,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """A failed check."""
+    """A failed check. Whatever was sound before ``searched_to`` has been given out already."""
+
+    def __init__(self, reason: str, searched_to: int = 0):
+        super().__init__(reason)
+        self.searched_to = searched_to
 
 
 def sha1_digest(data: bytes) -> str:
@@ -67,16 +72,17 @@ class Archive:
         """Every sound record and every gap between them, in order. Together they cover the whole file."""
         position, gap = 0, None
         while position < self._size:
+            is_member = self._read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC
             try:
-                records = self._member(position) if self._read(position, 3) == _GZIP_MAGIC else [self._plain(position)]
+                for found in self._member(position) if is_member else [self._plain(position)]:
+                    if gap:
+                        yield gap._replace(end=found.start)
+                    yield found
+                    gap = None
+                position = found.end
             except _Damage as damage:
                 gap = gap or Gap(position, self._size, str(damage))
-                position = self._next_start(position + 1)
-                continue
-            if gap:
-                yield gap._replace(end=position)
-            yield from records
-            position, gap = records[-1].end, None
+                position = self._next_start(max(position + 1, damage.searched_to))
         if gap:
             yield gap
 
@@ -96,29 +102,54 @@ class Archive:
                 return start + found.start()
         return self._size
 
-    def _member(self, start: int) -> list[Record | Gap]:
-        """What a whole gzip member holds. Damage inside it is a gap over the member, beside its sound records."""
-        inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), start
-        while not inflater.eof:
+    def _member(self, start: int) -> Iterator[Record | Gap]:
+        """What a gzip member of any size holds. Damage inside it is a gap over the member, beside its sound records.
+
+        If the member itself is broken, a record counts only if a digest vouches for it and another one follows it.
+        """
+        inner, end, failure = self._open_member(start)
+        position, given_to, reason = 0, 0, None
+        while position < inner._size:
+            try:
+                record = inner._plain(position)
+            except _Damage as damage:
+                position, reason = inner._next_start(position + 1), reason or str(damage)
+                continue
+            position = record.end
+            if not failure or _digest_of(record.fields) and _VERSION_LINE.match(inner._read(position, _START_BYTES)):
+                yield record._replace(start=start, end=end)
+                given_to = position
+        if failure:
+            raise _Damage(failure, max((read_to for _, read_to in self._inflate(start, given_to)), default=0))
+        if reason or not given_to:
+            yield Gap(start, end, reason or "no_record")
+
+    def _open_member(self, start: int) -> tuple["Archive", int, str | None]:
+        """As much of a member as can be inflated, where that ends, and the check that stopped it early, if any."""
+        beginning, size, end, failure = bytearray(), 0, start, None
+        try:
+            for piece, end in self._inflate(start):
+                if (size := size + len(piece)) <= _WINDOW_BYTES:
+                    beginning += piece
+        except _Damage as damage:
+            failure = str(damage)
+        pieces = iter([beginning]) if len(beginning) == size else (piece for piece, _ in self._inflate(start))
+        content = _Stream(pieces, self._max_record_bytes + _MAX_HEADER_BYTES)
+        return Archive(content.read_at, size, self._max_record_bytes), end, failure
+
+    def _inflate(self, start: int, wanted: int = sys.maxsize) -> Iterator[tuple[bytes, int]]:
+        """Up to ``wanted`` bytes of a member in pieces, each with how far the file has been read for it."""
+        inflater, end = zlib.decompressobj(wbits=31), start
+        while wanted and not inflater.eof:
             if not (chunk := self._read(end, _STEP_BYTES)):
                 raise _Damage("truncated")
             try:
-                content += inflater.decompress(chunk)
+                piece = inflater.decompress(chunk, wanted)
             except zlib.error:
                 raise _Damage("bad_gzip") from None
-            if len(content) > self._max_record_bytes:
-                raise _Damage("too_large")
-            end += len(chunk) - len(inflater.unused_data)
-
-        inner = Archive(lambda length, at: bytes(content[at : at + length]), len(content), self._max_record_bytes)
-        found, position, reason = [], 0, None
-        while position < len(content):
-            try:
-                found.append((record := inner._plain(position))._replace(start=start, end=end))
-                position = record.end
-            except _Damage as damage:
-                position, reason = inner._next_start(position + 1), reason or str(damage)
-        return found if found and not reason else [*found, Gap(start, end, reason or "no_record")]
+            end += len(chunk) - len(inflater.unused_data or inflater.unconsumed_tail)
+            wanted -= len(piece)
+            yield piece, end
 
     def _plain(self, start: int) -> Record:
         fields, block_start = self._header(start)
@@ -131,7 +162,7 @@ class Archive:
         block = self._read(block_start, length)
         if self._read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
             raise _Damage("bad_length")
-        if not _matches_digest(block, fields.get("warc-block-digest", "")):
+        if (digest := _digest_of(fields)) and not _matches_digest(block, *digest):
             raise _Damage("bad_digest")
         return Record(start, end, fields, block)
 
@@ -155,11 +186,31 @@ class Archive:
         return fields, start + length + len(BLANK_LINE)
 
 
-def _matches_digest(block: bytes, stated: str) -> bool:
-    """A digest that is missing, or made by an unknown algorithm, can't fail."""
-    algorithm, _, value = stated.lower().partition(":")
-    if (algorithm := algorithm.replace("-", "")) not in ("md5", "sha1", "sha256", "sha512"):
-        return True
+class _Stream:
+    """Bytes that arrive in pieces. A read may begin up to ``memory`` bytes before the furthest one so far."""
+
+    def __init__(self, pieces: Iterator[bytes], memory: int):
+        self._pieces = pieces
+        self._memory = memory
+        self._held, self._start = bytearray(), 0
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        while self._start + len(self._held) < offset + length:
+            self._held += next(self._pieces)
+        forgotten = max(offset - self._memory - self._start, 0)
+        del self._held[:forgotten]
+        self._start += forgotten
+        return bytes(self._held[offset - self._start : offset - self._start + length])
+
+
+def _digest_of(fields: Mapping[str, str]) -> tuple[str, str] | None:
+    """The algorithm and value of the block digest. One that is missing, or made by an unknown algorithm, is None."""
+    algorithm, _, value = fields.get("warc-block-digest", "").lower().partition(":")
+    algorithm = algorithm.replace("-", "")
+    return (algorithm, value) if algorithm in ("md5", "sha1", "sha256", "sha512") else None
+
+
+def _matches_digest(block: bytes, algorithm: str, value: str) -> bool:
     digest = hashlib.new(algorithm, block).digest()
     spellings = (base64.b32encode, base64.b16encode, base64.b64encode)
     return any(value.rstrip("=") == spell(digest).decode().lower().rstrip("=") for spell in spellings)

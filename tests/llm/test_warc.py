@@ -108,3 +108,25 @@ def test_each_check_has_its_reason():
 
 def test_a_member_may_hold_several_records_and_damage_between_them():
     assert numbers(salvage(gzip.compress(record(1, None) + b"junk" + record(2, None)))) == [1, 2, "no_record"]
+
+
+def test_a_file_gzipped_as_a_whole_may_be_far_larger_than_a_record():
+    records = [record(number, None, bytes([number]) * 90_000) for number in range(150)]
+    records[100] = records[100][:-9]
+    assert numbers(salvage(gzip.compress(b"".join(records)), 100_000)) == [*range(100), *range(101, 150), "bad_length"]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("appended", [[], [999]])
+def test_a_member_that_breaks_off_gives_its_earlier_records_once(level, appended):
+    whole = gzip.compress(b"".join(record(number, None) for number in range(900)), level)
+    found = salvage(whole[: len(whole) // 2] + b"".join(record(number, 4) for number in appended))
+    sound = numbers([each for each in found if isinstance(each, Record)])
+    assert len(sound) > 350 and sound == [*range(len(sound) - len(appended)), *appended]
+    assert [each.start for each in found if isinstance(each, Gap)] == [0]
+
+
+def test_a_broken_member_gives_no_record_that_nothing_vouches_for():
+    unvouched = record(2, None).replace(b"WARC-Block-Digest", b"Other")
+    broken = gzip.compress(record(1, None) + unvouched + record(3, None) + record(4, None))[:-4]
+    assert numbers(salvage(broken)) == [1, 3, "truncated"]
