@@ -22,6 +22,8 @@ from pumpledger.llm.word_cache import WordCache, spaces_after_words
 
 _SPACE_MARK = "▁"
 _CODE_POINTS = 0x110000
+# A worker keeps its cache while it waits for other work. This holds the common words; rare ones are merged again.
+_CACHE_BYTES = 2**24
 
 
 class PieceModel:
@@ -47,7 +49,7 @@ class PieceModel:
         self._neighbours = np.array(sorted({ord(a) << 32 | ord(b) for piece in pieces for a, b in pairwise(piece)}))
         self._merges = MergeTable(dict(self._splits(pieces, np.unique(-scores, return_inverse=True)[1].tolist())))
         self._surfaces = self._surface_table(pieces, library)
-        self._cache = WordCache(spaces_after_words, self._encode_words)
+        self._cache = WordCache(spaces_after_words, self._encode_words, _CACHE_BYTES)
 
         probes = ["  ﬁne\tPrint ", *list(pieces)[:300], *list(pieces)[::100]]
         if self.encode(pa.array(probes)).to_lists().to_pylist() != library.encode(probes, num_threads=1):

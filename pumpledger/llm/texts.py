@@ -42,6 +42,7 @@ def text_portions(batches: Iterator[pa.RecordBatch], limit: int = PORTION_BYTES)
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+    _release_memory()
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -52,10 +53,16 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
         for texts in batches:
             for rows in portions(pc.binary_length(texts).to_numpy()):
                 yield compute(texts[rows])
+        _release_memory()
 
     return over_texts(whole_text(text))
 
 
+def _release_memory() -> None:
+    """Give Arrow's spare buffers back at the end of a task, since the idle worker would hold on to them."""
+    pa.default_memory_pool().release_unused()
+
+
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of this package. Each Python worker unpacks it once and keeps it for later tasks."""
 
