@@ -24,6 +24,8 @@ _SPACE_MARK = "▁"
 _CODE_POINTS = 0x110000
 # A worker keeps its cache while it waits for other work. This holds the common words; rare ones are merged again.
 _CACHE_BYTES = 2**24
+# Merging takes dozens of bytes for each byte of text.
+_PORTION_BYTES = 2**19
 
 
 class PieceModel:
@@ -135,7 +137,7 @@ class SentencePieces:
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, without begin or end ids. A null or empty text has none."""
         model = self._model
-        return map_texts(text, lambda texts: model.value.encode(texts).to_lists(), "array<int>")
+        return map_texts(text, lambda texts: model.value.encode(texts).to_lists(), "array<int>", _PORTION_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Nulls give no text, and an id outside the vocabulary is an error."""
@@ -157,7 +159,7 @@ class SentencePieces:
             ids = model.value.encode(texts)
             return pa.StructArray.from_arrays([ids.to_lists(), model.value.decode(ids)], ["ids", "decoded"])
 
-        return map_texts(text, both_ways, "struct<ids: array<int>, decoded: string>")
+        return map_texts(text, both_ways, "struct<ids: array<int>, decoded: string>", _PORTION_BYTES)
 
 
 def with_pieces(docs: DataFrame, model_path: str) -> DataFrame:

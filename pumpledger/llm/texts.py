@@ -15,6 +15,16 @@ from pumpledger.llm.ragged import Ragged
 PORTION_BYTES = 2**21
 # What a row costs besides its text, so that a portion of empty texts is bounded too.
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python two portions at a time, unless it has a limit of its own. No result changes.
+
+    By default a batch has 10,000 texts, which the JVM and the worker each hold outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * PORTION_BYTES)
 
 
 def whole_text(text: Column | str) -> Column:
@@ -45,13 +55,15 @@ def text_portions(batches: Iterator[pa.RecordBatch], limit: int = PORTION_BYTES)
     _release_memory()
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column that ``compute`` works out from :func:`whole_text`, a bounded portion at a time."""
+def map_texts(
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = PORTION_BYTES
+) -> Column:
+    """A column that ``compute`` works out from :func:`whole_text`, in :func:`portions` of ``limit`` bytes."""
 
     @F.arrow_udf(result_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in portions(pc.binary_length(texts).to_numpy()):
+            for rows in portions(pc.binary_length(texts).to_numpy(), limit):
                 yield compute(texts[rows])
         _release_memory()
 
