@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality filter, boilerplate removal, near-duplicates, decontamination, encoding.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` also holds ``labels`` and ``benchmark``.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. Those that run Python also limit the session's Arrow
+batches, unless it has a limit of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,13 @@ from pumpledger.llm.near_duplicates import drop_near_duplicates
 from pumpledger.llm.quality import drop_poor_documents
 from pumpledger.llm.queries import PIECE_MODEL, read_table, tokenizer_file, trained_ranker
 from pumpledger.llm.sentence_pieces import with_pieces
+from pumpledger.llm.texts import limit_arrow_batches
 from pumpledger.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the ranker learnt from ``labels`` rejects. A null text is judged as an empty one."""
+    limit_arrow_batches(spark)
     return drop_poor_documents(docs, trained_ranker(docs, sf_dir))
 
 
@@ -31,6 +34,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents whose five-word shingles are 80% alike. Wordless ones all stay."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -41,6 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's piece ids, none for a null text, and whether they decode to exactly that text."""
+    limit_arrow_batches(spark)
     coded = with_pieces(docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL))
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "ids", "n_tokens", lossless.alias("lossless"))
