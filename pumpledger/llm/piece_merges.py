@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 import numpy as np
 
+from pumpledger.llm.key_index import KeyIndex
 from pumpledger.llm.ragged import Ragged
 
 _NO_MERGE = 2**30
@@ -19,6 +20,7 @@ class MergeTable:
         """``merges`` maps (left, right) to (rank, merged symbol)."""
         entries = sorted((left << 32 | right, *outcome) for (left, right), outcome in merges.items())
         self._pairs, self._ranks, self._merged = np.array([*entries, (2**63 - 1, _NO_MERGE, 0)]).T.copy()
+        self._index = KeyIndex(self._pairs[:-1])
 
     def merge(self, words: Ragged) -> np.ndarray:
         """Merge until no pair remains. Each final symbol stands where its first part stood, and -1 elsewhere."""
@@ -34,9 +36,7 @@ class MergeTable:
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The entry of each pair; the last entry stands for those that don't merge."""
-        pairs = left << 32 | right
-        entries = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[entries] == pairs, entries, -1)
+        return self._index.find(left << 32 | right)
 
     def _merge_in_rounds(self, symbols: np.ndarray, places: np.ndarray, lengths: np.ndarray, out: np.ndarray) -> None:
         entries = self._find(symbols, np.roll(symbols, -1))
@@ -44,15 +44,17 @@ class MergeTable:
             ends = np.cumsum(lengths)
             entries[ends - 1] = -1
             # With the position in its low bits, one minimum per word finds both the rank and its leftmost pair.
-            best = np.minimum.reduceat(self._ranks[entries] << 32 | np.arange(len(symbols)), ends - lengths)
+            best = np.minimum.reduceat(self._ranks.take(entries) << 32 | np.arange(len(symbols)), ends - lengths)
             merging = best >> 32 < _NO_MERGE
             at = best[merging] & 0xFFFFFFFF
             symbols[at] = self._merged[entries[at]]
 
             staying = np.repeat(merging, lengths)
-            out[places[~staying]] = symbols[~staying]
+            finished = np.flatnonzero(~staying)
+            out[places.take(finished)] = symbols.take(finished)
             staying[at + 1] = False
-            symbols, places, entries = symbols[staying], places[staying], entries[staying]
+            kept = np.flatnonzero(staying)
+            symbols, places, entries = symbols.take(kept), places.take(kept), entries.take(kept)
             lengths = lengths[merging] - 1
 
             at += np.cumsum(lengths) + 1 - ends[merging]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from pumpledger.llm.key_index import KeyIndex
 from pumpledger.llm.piece_merges import MergeTable
 from pumpledger.llm.ragged import Ragged
 from pumpledger.llm.texts import broadcast_with_code, map_texts, portions
@@ -48,7 +49,8 @@ class PieceModel:
         self._symbols = np.arange(self._size, self._size + _CODE_POINTS, dtype=np.int32)
         characters = {ord(piece): number for piece, number in pieces.items() if len(piece) == 1}
         self._symbols[list(characters)] = list(characters.values())
-        self._neighbours = np.array(sorted({ord(a) << 32 | ord(b) for piece in pieces for a, b in pairwise(piece)}))
+        neighbours = {ord(a) << 32 | ord(b) for piece in pieces for a, b in pairwise(piece)}
+        self._neighbours = KeyIndex(np.fromiter(neighbours, np.int64))
         self._merges = MergeTable(dict(self._splits(pieces, np.unique(-scores, return_inverse=True)[1].tolist())))
         self._surfaces = self._surface_table(pieces, library)
         self._cache = WordCache(spaces_after_words, self._encode_words, _CACHE_BYTES)
@@ -99,8 +101,7 @@ class PieceModel:
         spelling = str(Ragged.from_strings(words).values, "utf-8").replace(_SPACE_MARK, " ").encode("utf-32-le")
         points = Ragged.from_lengths(np.frombuffer(spelling, "<u4").astype(np.int64), pc.utf8_length(words).to_numpy())
         # No merge crosses two characters that no piece has side by side, so text without spaces falls apart too.
-        pairs = np.roll(points.values, 1) << 32 | points.values
-        cuts = self._neighbours.take(np.searchsorted(self._neighbours, pairs), mode="clip") != pairs
+        cuts = self._neighbours.find(np.roll(points.values, 1) << 32 | points.values) < 0
         cuts[points.firsts] = True
         parts = Ragged(self._symbols[points.values].astype(np.int64), np.append(np.flatnonzero(cuts), len(cuts)))
         merged = self._merges.merge(parts)
