@@ -1,15 +1,16 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 Two n-gram models with the same vocabulary, order and smoothing are counted exactly: one on the target
-documents, one on the whole corpus. Neither is ever in one place. The corpus is stored as blocks of token ids;
-each block sends its distinct n-grams with their counts to hash buckets, each bucket adds them up and answers
-every block with the totals, and the block then scores its documents. However common an n-gram is, a block asks
-for it once, and the number of buckets grows with the corpus. Requests for a bucket are pooled in a tree, so no
-task hears from all blocks.
+documents, one on the whole corpus. Neither is ever in one place, nor is the vocabulary. The corpus is stored as
+blocks of tokens, which ask hash buckets twice. First each block sends its distinct tokens with their counts, and the
+buckets number those that the corpus repeats. Then it sends its distinct n-grams with their counts, each bucket adds
+them up and answers every block with the totals, and the block scores its documents. However common a token or an
+n-gram is, a block asks for it once, and the number of buckets grows with the corpus. Requests for a bucket are pooled
+in a tree, so no task hears from all blocks.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -25,7 +26,7 @@ from pumpledger.session import materialize, materialize_measured
 
 # Ids start at 1, so that n-grams of different orders never have the same key.
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_ID_BITS = 21
+_KEY_BITS = 63
 _MAX_ORDER = 3
 
 _SPACE, _WORD, _SIGN = 0, 1, 2
@@ -34,6 +35,9 @@ _BYTE_KINDS[: ord(" ") + 1] = _SPACE
 _BYTE_KINDS[list(string.punctuation.encode())] = _SIGN
 
 _MODELS = ("target", "background")
+_BLOCKS = "doc_ids array<long>, lengths array<long>, tokens long, words long, hashes binary, uses binary, packed binary"
+_WORD_REQUESTS = "asker long, bucket long, keys binary, uses binary"
+_WORD_ANSWERS = "asker long, bucket long, ranks binary, known long"
 _REQUESTS = "asker long, bucket long, keys binary, target binary, background binary"
 _ANSWERS = "asker long, bucket long, target binary, background binary"
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double"
@@ -43,7 +47,7 @@ def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
     order: int = 2,
-    vocabulary_size: int = 2**18,
+    *,
     prior: float = 100.0,
     block_bytes: int = 2**22,
     fan_in: int = 2**16,
@@ -52,35 +56,38 @@ def cross_entropy_difference(
 
     Returns ``doc_id``, ``in_target``, ``n_tokens``, the mean loss in bits per token under each model
     (``target_entropy``, ``background_entropy``) and their difference ``score``: the lower, the more like the
-    target. Tokens are words and runs of punctuation, and an end mark. All but the ``vocabulary_size`` commonest
-    are one unknown token. Each order is smoothed with ``prior`` pseudo-counts from the order below. Background
-    counts are scaled to the target's size, and a document's own counts are left out when it is scored, so
-    neither a model's size nor having been trained on the document favours it. A task holds about ``block_bytes``
-    of text, or the requests of about ``fan_in`` blocks; neither changes the result.
+    target. Tokens are words and runs of punctuation, and an end mark. The vocabulary is every token that the corpus
+    uses twice or more; those used once are one unknown token. Each order is smoothed with ``prior`` pseudo-counts
+    from the order below. Background counts are scaled to the target's size, and a document's own counts are left out
+    when it is scored, so neither a model's size nor having been trained on the document favours it. A task holds
+    about ``block_bytes`` of text, or the requests of about ``fan_in`` blocks; neither changes the result.
 
     A null or empty text is just the end mark. Repeated rows count again, repeated target ids don't, and a null
     id is never in the target. Without target documents every score is 0. Other columns are ignored.
     """
-    if not 1 <= order <= _MAX_ORDER or not 0 < vocabulary_size <= 2**_ID_BITS - _FIRST_WORD or prior <= 0:
-        raise ValueError("The order must be 1 to 3, the vocabulary below 2**21 - 2 words, and the prior positive.")
+    if not 1 <= order <= _MAX_ORDER or prior <= 0:
+        raise ValueError("The order must be 1 to 3, and the prior positive.")
     if fan_in < 2:
         raise ValueError("A task must pool the requests of at least two blocks.")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    vocabulary = _vocabulary(texts, vocabulary_size, block_bytes)
-    encoded = _token_blocks(texts, vocabulary, block_bytes)
-    blocks, corpus = materialize_measured(encoded, tokens=F.sum("tokens"), blocks=F.count("*"))
+    blocks, corpus = materialize_measured(
+        _token_blocks(texts, block_bytes), tokens=F.sum("tokens"), words=F.sum("words"), blocks=F.count("*")
+    )
+    # A bucket receives fewer keys than one block sends n-grams.
+    least = max(docs.sparkSession.sparkContext.defaultParallelism, 2)
+    word_buckets, buckets = (max(8 * (corpus[keys] or 0) // block_bytes, least) for keys in ("words", "tokens"))
+    ranks, vocabulary = _vocabulary(blocks, word_buckets, corpus["blocks"], fan_in)
 
     listed = blocks.select("block", F.inline(F.arrays_zip(F.col("doc_ids").alias("doc_id"), "lengths")))
     by_block = listed.join(target_ids.select("doc_id"), "doc_id", "semi").groupBy("block")
     targets, target = materialize_measured(
         by_block.agg(F.collect_set("doc_id").alias("targets"), F.sum("lengths").alias("tokens")), tokens=F.sum("tokens")
     )
-    marked = blocks.drop("tokens").join(targets.drop("tokens"), "block", "left")
+    ranked = blocks.drop("tokens", "words", "hashes").join(ranks.hint("merge"), "block", "left")
+    marked = ranked.join(targets.drop("tokens"), "block", "left")
 
-    # A bucket receives fewer n-grams than one block sends.
-    buckets = max(8 * (corpus["tokens"] or 0) // block_bytes, docs.sparkSession.sparkContext.defaultParallelism)
-    models = _Models(order, len(vocabulary) + 2, prior, buckets, target["tokens"] or 0, corpus["tokens"] or 0)
-    answers = _answers(marked.mapInArrow(models.request, _REQUESTS), corpus["blocks"], fan_in)
+    models = _Models(order, vocabulary, prior, buckets, target["tokens"] or 0, corpus["tokens"] or 0)
+    answers = _answers(marked.mapInArrow(models.request, _REQUESTS), corpus["blocks"], fan_in, _Pool.totals, _ANSWERS)
     answered = marked.groupBy("block").cogroup(answers.groupBy("asker"))
     scored = answered.applyInArrow(lambda block, totals: models.score(block, totals), _SCORES)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
@@ -93,67 +100,127 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
     runs, lengths = Ragged(kinds, data.offsets).runs()
     visible = runs.values != _SPACE
     hashes, positions = hash_strings(Ragged.from_lengths(data.values[kinds != _SPACE], lengths[visible]).to_binary())
-    return hashes.view(np.int64), Ragged(positions, runs.where(visible).offsets)
-
-
-def _vocabulary(texts: DataFrame, size: int, block_bytes: int) -> np.ndarray:
-    """The hashes of the corpus's ``size`` commonest tokens that occur twice or more, commonest first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_portions(batches, block_bytes):
-            hashes, tokens = _tokenize(batch["text"])
-            yield pa.record_batch({"token": hashes, "uses": np.bincount(tokens.values, minlength=len(hashes))})
+    return hashes, Ragged(positions, runs.where(visible).offsets)
 
-    totals = texts.mapInArrow(count, "token long, uses long").groupBy("token").agg(F.sum("uses").alias("uses"))
-    commonest = totals.where("uses > 1").orderBy(F.desc("uses"), "token").limit(size)
-    return commonest.toArrow()["token"].to_numpy()
 
+def _token_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """A row for each ``block`` of documents, with the ascending ``hashes`` of its distinct tokens and their ``uses``.
 
-def _token_blocks(texts: DataFrame, vocabulary: np.ndarray, block_bytes: int) -> DataFrame:
-    """A row for each ``block`` of documents, with all their token ids in one compressed value."""
-    by_hash = np.argsort(vocabulary)
-    lookup = np.append(vocabulary[by_hash], np.iinfo(np.int64).max), np.append(by_hash + _FIRST_WORD, _UNKNOWN)
-    shared = texts.sparkSession.sparkContext.broadcast(lookup)
+    All its tokens are in one compressed value, each as its place among the distinct ones, commonest first.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_ids = shared.value
         for batch in text_portions(batches, block_bytes):
             hashes, tokens = _tokenize(batch["text"])
-            found = np.searchsorted(known, hashes)
-            ids = np.where(known[found] == hashes, known_ids[found], _UNKNOWN).astype("<u4")[tokens.values]
-            ids = np.insert(ids, tokens.offsets[1:], _END)
-            # Common tokens have small ids, so their high bytes compress well once they stand together.
-            packed = pa.compress(ids.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+            ascending = np.argsort(hashes)
+            uses = np.bincount(tokens.values, minlength=len(hashes))[ascending]
+            # Place 0 is the end mark's.
+            places = np.empty(len(hashes), "<u4")
+            places[ascending[_commonest_first(uses)]] = np.arange(1, len(hashes) + 1)
+            placed = np.insert(places[tokens.values], tokens.offsets[1:], 0)
+            # Common tokens have small places, so their high bytes compress well once they stand together.
+            packed = pa.compress(placed.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
             yield pa.record_batch(
                 {
                     "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                     "lengths": [tokens.lengths + 1],
-                    "tokens": [len(ids)],
+                    "tokens": [len(placed)],
+                    "words": [len(hashes)],
+                    "hashes": [hashes[ascending].astype("<u8").tobytes()],
+                    "uses": varints.pack(_one_row(uses)),
                     "packed": [packed],
                 }
             )
 
-    blocks = texts.mapInArrow(encode, "doc_ids array<long>, lengths array<long>, tokens long, packed binary")
+    blocks = texts.mapInArrow(encode, _BLOCKS)
     return blocks.withColumn("block", F.xxhash64("doc_ids", "packed", F.monotonically_increasing_id()))
 
 
+def _commonest_first(uses: np.ndarray) -> np.ndarray:
+    return np.argsort(-uses, kind="stable")
+
+
+def _one_row(numbers: np.ndarray) -> Ragged:
+    return Ragged.from_lengths(numbers, [len(numbers)])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(number, 1).to_pylist()[0] for batch in batches for number in range(len(batch)))
+
+
+def _dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, Ragged]:
+    """The buckets that ascending hashes fall in, each being a range of hashes, and how far into them they lie."""
+    numbers, keys = np.divmod(hashes, np.uint64(-(-(2**64) // buckets)))
+    asked, sizes = np.unique(numbers, return_counts=True)
+    return asked.astype(np.int64), Ragged.from_lengths(keys.astype(np.int64), sizes)
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """There are ``size`` different ids, all below ``id_limit``. A word's comes from its bucket and its rank there."""
+
+    size: int
+    id_limit: int
+    buckets: int
+
+    def ids(self, row: dict) -> np.ndarray:
+        """The id of the token in each place of a block that has its ``ranks``."""
+        answers = row["ranks"] or []
+        ranks = varints.unpack(pa.array([answer["ranks"] for answer in answers], pa.binary()))
+        buckets = np.array([answer["bucket"] for answer in answers], np.int64)[ranks.owners]
+        ids = np.where(ranks.values > 0, (ranks.values - 1) * self.buckets + buckets + _FIRST_WORD, _UNKNOWN)
+        return np.append(_END, ids[_commonest_first(varints.unpack(pa.array([row["uses"]])).values)])
+
+    def extend(self, contexts: np.ndarray, ids: np.ndarray | int, order: int) -> np.ndarray:
+        """The keys of n-grams of this ``order``: their ids as digits, or a hash of them where those wouldn't fit."""
+        if self.id_limit**order <= 2**_KEY_BITS:
+            return contexts * self.id_limit + ids
+        mixed = scramble(scramble(contexts.view(np.uint64)) + np.asarray(ids).astype(np.uint64))
+        return (mixed >> 64 - _KEY_BITS).view(np.int64)
+
+
+def _vocabulary(blocks: DataFrame, buckets: int, askers: int, fan_in: int) -> tuple[DataFrame, _Vocabulary]:
+    """Number all tokens that occur twice or more. For each ``block``, gives its tokens' ``ranks`` in their buckets."""
+
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            asked, keys = _dealt(np.frombuffer(row["hashes"], "<u8"), buckets)
+            uses = varints.unpack(pa.array([row["uses"]])).values
+            yield pa.record_batch(
+                {
+                    "asker": np.full(len(asked), row["block"]),
+                    "bucket": asked,
+                    "keys": varints.pack_ascending(keys),
+                    "uses": varints.pack(Ragged(uses, keys.offsets)),
+                }
+            )
+
+    requests = blocks.where("words > 0").select("block", "hashes", "uses").mapInArrow(request, _WORD_REQUESTS)
+    answers = materialize(_answers(requests, askers, fan_in, _Pool.ranks, _WORD_ANSWERS))
+    by_bucket = answers.groupBy("bucket").agg(F.max("known").alias("known"))
+    known, most = by_bucket.agg(F.sum("known"), F.max("known")).first()
+    by_block = answers.groupBy(F.col("asker").alias("block"))
+    ranks = by_block.agg(F.sort_array(F.collect_list(F.struct("bucket", "ranks"))).alias("ranks"))
+    return ranks, _Vocabulary((known or 0) + 2, (most or 0) * buckets + _FIRST_WORD, buckets)
+
+
 class _Block:
     """A stored block's n-grams: the distinct ``keys``, and for each order and token which of them ends there."""
 
-    def __init__(self, row: dict, order: int, buckets: int):
+    def __init__(self, row: dict, vocabulary: _Vocabulary, order: int, buckets: int):
         self.doc_ids = row["doc_ids"]
         planes = pa.decompress(row["packed"], 4 * sum(row["lengths"]), "zstd")
-        ids = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1)
-        self.tokens = Ragged.from_lengths(ids.astype(np.int64), row["lengths"])
+        places = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(-1)
+        self.tokens = Ragged.from_lengths(vocabulary.ids(row)[places], row["lengths"])
         targets = set(row["targets"] or ())
         self.in_target = np.array([doc_id in targets for doc_id in self.doc_ids])
 
-        ngrams, context = [self.tokens.values], 0
-        for _ in range(1, order):
-            context = context << _ID_BITS | _END
+        ngrams, context = [self.tokens.values], np.array([_END], np.int64)
+        for length in range(2, order + 1):
             before = np.roll(ngrams[-1], 1)
             before[self.tokens.firsts] = context
-            ngrams.append(before << _ID_BITS | self.tokens.values)
+            ngrams.append(vocabulary.extend(before, self.tokens.values, length))
+            context = vocabulary.extend(context, _END, length)
         coded = pa.array(np.concatenate(ngrams)).dictionary_encode()
         self.keys, self.ngrams = coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(order, -1)
         self.buckets = (scramble(self.keys.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
@@ -175,7 +242,7 @@ class _Models:
     """What tasks need to know about the two models, besides the counts."""
 
     order: int
-    vocabulary_size: int
+    vocabulary: _Vocabulary
     prior: float
     buckets: int
     target_tokens: int
@@ -183,8 +250,8 @@ class _Models:
 
     def request(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block's distinct n-grams and their counts in it, in one row for each bucket."""
-        for row in (batch.slice(number, 1).to_pylist()[0] for batch in batches for number in range(len(batch))):
-            block = _Block(row, self.order, self.buckets)
+        for row in _rows(batches):
+            block = _Block(row, self.vocabulary, self.order, self.buckets)
             buckets, sizes = np.unique(block.buckets, return_counts=True)
             of_target = block.ngrams.compress(block.in_target[block.tokens.owners], axis=1)
             keys, target, background = (
@@ -203,7 +270,7 @@ class _Models:
 
     def score(self, stored: pa.Table, answers: pa.Table) -> pa.Table:
         """The entropies of a block's documents, from the totals that the buckets sent back."""
-        block = _Block(stored.to_pylist()[0], self.order, self.buckets)
+        block = _Block(stored.to_pylist()[0], self.vocabulary, self.order, self.buckets)
         answers = answers.sort_by("bucket")
         columns = {"doc_id": pa.array(block.doc_ids, pa.int64()), "in_target": block.in_target}
         columns["n_tokens"] = lengths = block.tokens.lengths
@@ -222,7 +289,7 @@ class _Models:
 
     def _losses(self, tokens: Ragged, counts: list[np.ndarray], size: np.ndarray) -> np.ndarray:
         """Each token's loss in bits, given the counts of the n-grams that end at it, by ascending order."""
-        chances = (counts[0] + 1) / (size + self.vocabulary_size)
+        chances = (counts[0] + 1) / (size + self.vocabulary.size)
         # The context of a first token occurs once in each document, just as the end mark does.
         documents = counts[0][tokens.offsets[1:] - 1]
         for shorter, longer in zip(counts, counts[1:]):
@@ -232,16 +299,18 @@ class _Models:
         return -np.log2(chances)
 
 
-def _answers(requests: DataFrame, askers: int, fan_in: int) -> DataFrame:
-    """Replace each asker's counts by the totals of all. For every ``fan_in`` askers, a delegate asks in their stead."""
+def _answers(
+    requests: DataFrame, askers: int, fan_in: int, answer: Callable[["_Pool"], pa.Table], schema: str
+) -> DataFrame:
+    """What each bucket's ``answer`` tells each asker. For every ``fan_in`` askers, a delegate asks in their stead."""
     delegates = ceil(askers / fan_in)
     if delegates <= 1:
-        return requests.groupBy("bucket").applyInArrow(lambda some: _Pool(some).answer(), _ANSWERS)
+        return requests.groupBy("bucket").applyInArrow(lambda some: answer(_Pool(some)), schema)
     dealt = materialize(requests).withColumn("delegate", F.pmod(F.xxhash64("asker"), F.lit(delegates)))
     pools = dealt.groupBy("bucket", "delegate")
-    pooled = pools.applyInArrow(lambda some: _Pool(some).joint_request(), _REQUESTS)
-    totals = materialize(_answers(pooled, delegates, fan_in)).groupBy("bucket", "asker")
-    return pools.cogroup(totals).applyInArrow(lambda some, joint: _Pool(some).pass_on(joint), _ANSWERS)
+    pooled = pools.applyInArrow(lambda some: _Pool(some).joint_request(), requests.schema)
+    joint_answers = materialize(_answers(pooled, delegates, fan_in, answer, schema)).groupBy("bucket", "asker")
+    return pools.cogroup(joint_answers).applyInArrow(lambda some, joint: _Pool(some).pass_on(joint), schema)
 
 
 class _Pool:
@@ -254,27 +323,39 @@ class _Pool:
         self._keys, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
         self._entries = ranks[coded.indices.to_numpy()]
 
-    def answer(self) -> pa.Table:
-        """The answers, if these are all the requests that the bucket gets."""
+    def totals(self) -> pa.Table:
+        """Each key's count in both models, if these are all the requests that the bucket gets."""
         return self._share_out({name: self._sums(name) for name in _MODELS})
 
+    def ranks(self) -> pa.Table:
+        """Likewise each token's rank by uses, from 1, or 0 if it is used once, and how many ``known`` ones have one."""
+        uses = self._sums("uses")
+        known = np.count_nonzero(uses > 1)
+        ranks = np.zeros(len(uses), np.int64)
+        ranks[_commonest_first(uses)[:known]] = np.arange(1, known + 1)
+        return self._share_out({"ranks": ranks}, known=known)
+
     def joint_request(self) -> pa.Table:
         """The one request of their delegate."""
-
-        def one_row(numbers: np.ndarray) -> Ragged:
-            return Ragged.from_lengths(numbers, [len(numbers)])
-
         columns = {"asker": self._requests["delegate"][:1], "bucket": self._requests["bucket"][:1]}
-        columns["keys"] = varints.pack_ascending(one_row(self._keys))
-        return pa.table(columns | {name: varints.pack(one_row(self._sums(name))) for name in _MODELS})
+        columns["keys"] = varints.pack_ascending(_one_row(self._keys))
+        counts = self._requests.drop_columns([*columns, "delegate"]).column_names
+        return pa.table(columns | {name: varints.pack(_one_row(self._sums(name))) for name in counts})
 
     def pass_on(self, joint: pa.Table) -> pa.Table:
         """The answers, from the one that their delegate got."""
-        return self._share_out({name: varints.unpack(joint[name].combine_chunks()).values for name in _MODELS})
+        by_key, for_all = {}, {}
+        for name in joint.drop_columns(["asker", "bucket"]).column_names:
+            if pa.types.is_integer(joint[name].type):
+                for_all[name] = joint[name][0].as_py()
+            else:
+                by_key[name] = varints.unpack(joint[name].combine_chunks()).values
+        return self._share_out(by_key, **for_all)
 
     def _sums(self, name: str) -> np.ndarray:
         return np.bincount(self._entries, varints.unpack(self._requests[name].combine_chunks()).values).astype(np.int64)
 
-    def _share_out(self, totals: dict[str, np.ndarray]) -> pa.Table:
-        counts = {name: varints.pack(Ragged(totals[name][self._entries], self._asked.offsets)) for name in _MODELS}
-        return pa.table({"asker": self._requests["asker"], "bucket": self._requests["bucket"]} | counts)
+    def _share_out(self, by_key: dict[str, np.ndarray], **for_all: int) -> pa.Table:
+        columns = {"asker": self._requests["asker"], "bucket": self._requests["bucket"]}
+        columns |= {name: varints.pack(Ragged(by_key[name][self._entries], self._asked.offsets)) for name in by_key}
+        return pa.table(columns | {name: np.full(len(self._requests), for_all[name], np.int64) for name in for_all})

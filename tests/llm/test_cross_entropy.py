@@ -3,12 +3,13 @@
 import re
 import string
 from collections import Counter
+from dataclasses import replace
 from math import log2
 
 import numpy as np
 import pytest
 
-from pumpledger.llm import varints
+from pumpledger.llm import cross_entropy, varints
 from pumpledger.llm.cross_entropy import cross_entropy_difference
 from pumpledger.llm.ragged import Ragged
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -64,10 +65,33 @@ def test_entropies_are_those_of_models_trained_on_all_other_documents(spark, ord
 def test_unseen_documents_like_the_target_score_lowest(spark):
     texts = [prose(seed, 300) if seed % 2 else prose(seed, 300).upper() for seed in range(20)]
     listed = frame(spark, "doc_id long", [(1,), (3,), (5,), (7,)])
-    scores = by_id(cross_entropy_difference(documents(spark, texts), listed, vocabulary_size=200), "score")
+    scores = by_id(cross_entropy_difference(documents(spark, texts), listed), "score")
     assert max(scores[1::2]) < 0 < min(scores[::2])
 
 
+def test_every_repeated_word_has_its_own_counts_however_many_there_are(spark):
+    many = [f"w{number}" for number in range(270_000)]
+    texts = [" ".join(many), " ".join(many[::-1]), " ".join([*many[::90], "once"])]
+    splits, vocabulary = tokenized(texts)
+    scored = cross_entropy_difference(documents(spark, texts), frame(spark, "doc_id long", [(0,)]), prior=5)
+    scale = len(splits[0]) / sum(map(len, splits))
+    wanted = entropy(splits[2], splits[:1], 1, 2, vocabulary), entropy(splits[2], splits[:2], scale, 2, vocabulary)
+    assert np.allclose(sorted(scored.collect())[2][3:5], wanted, rtol=1e-10)
+
+
+def test_ids_too_large_to_be_digits_of_a_key_change_no_score(spark, monkeypatch):
+    docs = documents(spark, [None, *(prose(seed % 4, 60) for seed in range(8))])
+    expected = sorted(cross_entropy_difference(docs, docs.where("doc_id > 5"), 3).collect())
+    count = cross_entropy._vocabulary
+
+    def widened(*arguments):
+        ranks, vocabulary = count(*arguments)
+        return ranks, replace(vocabulary, id_limit=2**40)
+
+    monkeypatch.setattr(cross_entropy, "_vocabulary", widened)
+    assert sorted(cross_entropy_difference(docs, docs.where("doc_id > 5"), 3).collect()) == expected
+
+
 def test_without_a_target_every_row_scores_zero(spark):
     docs = frame(spark, DOCUMENTS, [(None, "a b"), (1, "a b"), (1, "a b"), (2, ODD_TEXTS[-1])])
     scored = cross_entropy_difference(docs, frame(spark, "doc_id long", []))
