@@ -4,7 +4,8 @@ Built from DataFrame functions alone. A text's *template* is its words with a ty
 number, unit and name. Windows of the documents' templates pass a Bloom filter and are hash-joined with those of the
 benchmark: first with its bare keys, and only where a document has enough of them, with the items behind these. Hits
 that put an item at the same offset of a document form an alignment, whose placeholders are its *slots*. It counts
-if the slots were refilled consistently, and if the document's alignments cover enough of the item.
+whole if the slots were refilled consistently, and otherwise with its verbatim windows. A document matches if what
+counts of its alignments covers enough of the item.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,8 +53,9 @@ def benchmark_matches(
     Letter case and punctuation don't matter, and any capitalised word may be a name. Matching windows of
     ``window`` words must cover ``min_words`` words of the item, or all of a shorter one, and as many of the document;
     where words were put in or left out, the parts count together. Slots conflict when one value of the item became
-    two, or two of its names became one; more than ``max_conflicts`` in a part make it another question. The
-    benchmark's keys and its windows are each broadcast if they fit in ``broadcast_bytes``, and shuffled otherwise.
+    two, or two of its names became one. Of a part with more than ``max_conflicts``, only the verbatim windows count,
+    so a quote is found whatever stands around it. The benchmark's keys and its windows are each broadcast if they fit
+    in ``broadcast_bytes``, and shuffled otherwise.
 
     Columns: ``doc_id``, ``text_hash`` (which tells apart rows of one id), ``item_id``, ``first_word`` (in the
     document, from 0), ``matched_words``, ``coverage`` (of the item, by all parts) and ``changed_slots``. Null
@@ -72,7 +74,7 @@ def benchmark_matches(
     promising = _promising(keyed.join(broadcast_if_small(keys, 48, broadcast_bytes), "key"))
     hits = promising.join(broadcast_if_small(items, 96 + 16 * window, broadcast_bytes), "key")
 
-    consistent = _alignments(hits).where(F.col("conflicts") <= max_conflicts)
+    consistent = _consistent(_alignments(hits), max_conflicts)
     together = consistent.groupBy("row", "item").agg(
         F.collect_list(F.struct("first_word", "matched_words", "changed_slots")).alias("parts"),
         _extent(F.collect_set("item_positions")).alias("of_item"),
@@ -213,6 +215,22 @@ def _promising(known: DataFrame) -> DataFrame:
 
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the hits that put an item at one offset of a document. There are no more than the item has words."""
+    return hits.groupBy("row", "item", (F.col("start") - F.col("item_start")).alias("offset")).agg(
+        F.array_sort(F.collect_set(F.struct("item_start", "words", "item_words", "item_template"))).alias("hits")
+    )
+
+
+def _consistent(alignments: DataFrame, max_conflicts: int) -> DataFrame:
+    """Describe what counts of each alignment: all its hits, or with too many conflicts, those that change no word."""
+    verbatim = F.filter("hits", lambda hit: hit["words"] == hit["item_words"])
+    counted = F.when(F.col("conflicts") <= max_conflicts, F.col("hits")).otherwise(verbatim)
+    # Unlike a filter on the rows, this doesn't make Spark work out the conflicts again for each mention of them.
+    if_any = F.explode(F.filter(F.array(counted), lambda hits: F.array_size(hits) > 0))
+    return _described(_described(alignments).select("row", "item", "offset", if_any.alias("hits")))
+
+
+def _described(alignments: DataFrame) -> DataFrame:
+    """Add the words that each alignment's hits cover, and how many of its slots changed and conflict."""
 
     def paired(hit: Column) -> Column:
         return F.transform(
@@ -230,10 +248,6 @@ def _alignments(hits: DataFrame) -> DataFrame:
         pairs = F.array_distinct(F.transform(slots, lambda slot: F.xxhash64(slot["asked"], slot["found"])))
         return F.array_size(pairs) - F.array_size(F.array_distinct(F.col(slots)[side]))
 
-    gathered = hits.groupBy("row", "item", (F.col("start") - F.col("item_start")).alias("offset")).agg(
-        F.min("start").alias("first_word"),
-        F.array_sort(F.collect_set(F.struct("item_start", "words", "item_words", "item_template"))).alias("hits"),
-    )
     # Each hit adds the words that the next one doesn't cover.
     own_words = F.transform(
         "hits",
@@ -242,13 +256,12 @@ def _alignments(hits: DataFrame) -> DataFrame:
         ),
     )
     return (
-        gathered.withColumn("covered", F.flatten(own_words))
+        alignments.withColumn("covered", F.flatten(own_words))
         .withColumn("slots", F.filter("covered", lambda word: word["kind"].isin(*_PLACEHOLDERS)))
         .withColumn("names", F.filter("slots", lambda slot: slot["kind"] == _NAME))
         .select(
-            "row",
-            "item",
-            "first_word",
+            *alignments.columns,
+            (F.col("hits")[0]["item_start"] + F.col("offset")).alias("first_word"),
             F.col("covered.at").alias("item_positions"),
             F.transform("covered.at", lambda at: at + F.col("offset")).alias("positions"),
             F.array_size("covered").alias("matched_words"),

@@ -33,9 +33,14 @@ def test_copies_and_consistent_variants_are_found_and_look_alikes_are_not(spark,
         question("Zoë", "Émile", "Zoë", "seven", "miles", "€1,200", "miles"): ([1], True),
         question("Mary Jane", "Jo", "Mary Jane", "twenty five"): ([1], True),
         f"{prose(1, 9)} put in {' '.join(words(1, 18)[9:])}": ([2], False),
-        question("Bob", "Eve", "Joe"): ([], False),
-        question("Bob", "Bob", "Bob"): ([], False),
-        question(unit_again="hours"): ([], False),
+        question("Bob", "Eve", "Bob", "9", price="$4"): ([1], True),
+        question("Bob", "Eve", "Joe", "9", price="$4"): ([], False),
+        question("Bob", "Bob", "Bob", "9", price="$4"): ([], False),
+        question("Bob", "Eve", "Bob", "9", price="$4", unit_again="hours"): ([], False),
+        # These conflict in the same ways, but still quote 14 words or more in a row.
+        question("Bob", "Eve", "Joe"): ([1], False),
+        question("Bob", "Bob", "Bob"): ([1], False),
+        question(unit_again="hours"): ([1], False),
         f"{prose(0, 30_000)} {prose(1, 40)} Why do owls hunt quietly": ([2, 3], False),
         prose(1, 13): ([2], False),
         prose(1, 12): ([], False),
@@ -55,6 +60,13 @@ def test_a_match_tells_where_and_how_much(spark, benchmark):
     assert values(matches) == [(0, 1, 2, 30, 1, 1), (1, 2, 0, 20, 0.5, 0), (2, 1, 0, 30, 1, 3)]
 
 
+def test_a_quote_is_found_though_the_word_after_it_conflicts(spark):
+    items = frame(spark, ITEMS, [(size, f"The {prose(size, size - 1)}. The {prose(5, 9)}") for size in (30, 13, 12)])
+    docs = documents(spark, [f"so: The {prose(size, size - 1)}. Then {prose(6, 9)}" for size in (30, 13, 12)])
+    matches = benchmark_matches(docs, items).drop("text_hash")
+    assert values(matches) == [(0, 30, 1, 30, 30 / 40, 0), (1, 13, 1, 13, 13 / 23, 0)]
+
+
 def test_a_phrase_that_an_item_repeats_counts_only_as_often_as_the_document_has_it(spark):
     refrain = prose(3, 9)
     items = frame(spark, ITEMS, [(1, f"{refrain} and once more {refrain}"), (2, prose(4, 30))])
