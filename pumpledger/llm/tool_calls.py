@@ -9,7 +9,7 @@ conversation is put together in parts, so no task holds all of one.
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pumpledger.functions.fields import optional_field
@@ -29,7 +29,6 @@ def format_conversations(
     tools: Mapping[str, Mapping],
     turns_per_part: int = 1024,
     rows_per_piece: int = 2048,
-    results_per_call: int = 8,
 ) -> DataFrame:
     """One row for each conversation, or for each ``turns_per_part`` turns of a longer one.
 
@@ -48,13 +47,12 @@ def format_conversations(
     Messages without a turn make a part of their own, whose number is null, and a null ``conv_id`` is a conversation
     like any other. Other columns are ignored.
 
-    Two limits keep every row small. A part has one ``piece``, numbered 0, unless repeated or missing turn numbers
-    give it more than ``rows_per_piece`` rows. It is then cut between messages into pieces of about that many at most,
-    whose numbers ascend with gaps. And of a call with more than ``results_per_call`` rows of results, only the first
-    result is moved; the others stay where they were logged.
+    Every row stays small. A part has one ``piece``, numbered 0, unless repeated or missing turn numbers give it more
+    than ``rows_per_piece`` rows, or its calls have more results than that. It is then cut between messages into pieces
+    of about that many, or up to twice as many with results, whose numbers ascend with gaps. Cuts keep the order.
     """
-    if min(turns_per_part, rows_per_piece, results_per_call) < 1:
-        raise ValueError("A part needs at least one turn, a piece one row, and a call one result.")
+    if min(turns_per_part, rows_per_piece) < 1:
+        raise ValueError("A part needs at least one turn, and a piece one row.")
     for schema in tools.values():
         require_supported(schema)
     rows = _identified(messages)
@@ -63,12 +61,12 @@ def format_conversations(
     calls = materialize(_checked_calls(speech, tools))
 
     owners = calls.where("id IS NOT NULL").groupBy("key").agg(F.min(F.struct("at", "step", "name")).alias("owner"))
-    answers = results.groupBy("key").agg(F.min("at").alias("answer"), (F.count("*") > results_per_call).alias("flood"))
+    answers = results.groupBy("key").agg(F.min("at").alias("answer"), F.count("*").alias("results"))
     links = materialize(owners.join(answers.hint("shuffle_hash"), "key", "left")).hint("shuffle_hash")
     placed = _place_speech(speech).union(_place_calls(calls, links)).union(_place_results(results, links))
 
     entry = F.struct("place", "kind", "step", "at", "json", "problems")
-    pieces = _by_piece(placed, messages, turns_per_part, rows_per_piece)
+    pieces = _by_piece(placed, messages, links, turns_per_part, rows_per_piece)
     parts = pieces.agg(F.array_sort(F.collect_set(entry)).alias("entries"))
     problems = F.array_sort(F.array_distinct(F.flatten("entries.problems")))
     listed = F.substr(F.array_join("entries.json", ""), F.lit(2))
@@ -98,10 +96,13 @@ def _identified(messages: DataFrame) -> DataFrame:
     return rows.withColumn("at", F.struct("conv_id", "turn", content.alias("content"))).drop("conv_id", "turn")
 
 
-def _by_piece(placed: DataFrame, messages: DataFrame, turns_per_part: int, rows_per_piece: int) -> GroupedData:
+def _by_piece(
+    placed: DataFrame, messages: DataFrame, links: DataFrame, turns_per_part: int, rows_per_piece: int
+) -> GroupedData:
     """Group the fragments by ``conv_id``, ``part`` and ``piece``.
 
     Each turn of a crowded part is cut into equal ranges of the hash that orders its messages, which keeps the order.
+    Such a *stretch*, or a whole part that isn't crowded, is one piece unless a flood of results moves into it.
     """
 
     def part_of(conv_id: str, turn: str) -> Column:
@@ -111,11 +112,42 @@ def _by_piece(placed: DataFrame, messages: DataFrame, turns_per_part: int, rows_
         F.ceil(F.count("*") / rows_per_piece).alias("ranges")
     )
     crowded = broadcast_if_small(materialize(sized.where("ranges > 1")), 64 + F.octet_length(F.to_json("whole")))
-    marked = placed.withColumn("whole", part_of("place.conv_id", "place.turn")).join(crowded, "whole", "left")
-    turn = F.coalesce(F.pmod("place.turn", F.lit(turns_per_part)), F.lit(0))
-    hash_range = F.shiftright((F.shiftright("place.content", 32) + 2**31) * F.col("ranges"), 32)
-    piece = F.coalesce(turn * F.col("ranges") + hash_range, F.lit(0))
-    return marked.groupBy("whole.conv_id", "whole.part", piece.alias("piece"))
+
+    def with_stretch(rows: DataFrame, name: str, at: str) -> DataFrame:
+        marked = rows.withColumn("whole", part_of(f"{at}.conv_id", f"{at}.turn")).join(crowded, "whole", "left")
+        turn = F.coalesce(F.pmod(f"{at}.turn", F.lit(turns_per_part)), F.lit(0))
+        hash_range = F.shiftright((F.shiftright(f"{at}.content", 32) + 2**31) * F.col("ranges"), 32)
+        number = F.coalesce(turn * F.col("ranges") + hash_range, F.lit(0))
+        return marked.select(*rows.columns, F.struct("whole", number.alias("number")).alias(name))
+
+    drawn = with_stretch(links, "stretch", "owner.at").groupBy("stretch").agg(F.sum("results").alias("results"))
+    flooded = materialize(drawn.where(F.col("results") > rows_per_piece).select("stretch"))
+    fragments, piece = with_stretch(placed, "stretch", "place"), F.col("stretch.number")
+    if not flooded.isEmpty():
+        fragments = _with_cuts(with_stretch(fragments, "logged", "at"), flooded, rows_per_piece)
+        piece = piece * F.coalesce("cuts", F.lit(1)) + F.coalesce("cut", F.lit(0))
+    return fragments.groupBy("stretch.whole.conv_id", "stretch.whole.part", piece.alias("piece"))
+
+
+def _with_cuts(fragments: DataFrame, flooded: DataFrame, rows_per_piece: int) -> DataFrame:
+    """Add the ``cut`` of its ``flooded`` stretch that each fragment falls in, and the most ``cuts`` in its part.
+
+    Cuts fall between cells. A cell is a message, or those results of one call that were ``logged`` in one stretch,
+    so cells are small and sort as their fragments do.
+    """
+
+    def lookup(stored: DataFrame, key: str) -> DataFrame:
+        return broadcast_if_small(stored, 64 + F.octet_length(F.to_json(key)))
+
+    results = F.when(F.col("kind") == _RESULT, F.struct("step", "logged")).alias("results")
+    celled = fragments.withColumn("cell", F.struct("stretch", "place", results))
+    cells = celled.join(lookup(flooded, "stretch"), "stretch", "semi").groupBy("cell")
+    sized = cells.agg(F.count_distinct("at").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("cell.stretch").orderBy("cell")) - F.col("size")
+    numbered = materialize(sized.select("cell", F.floor(before / rows_per_piece).alias("cut")))
+    most = numbered.groupBy(F.col("cell.stretch.whole").alias("whole")).agg((F.max("cut") + 1).alias("cuts"))
+    marked = celled.join(lookup(numbered, "cell"), "cell", "left").withColumn("whole", F.col("stretch.whole"))
+    return marked.join(lookup(materialize(most), "whole"), "whole", "left")
 
 
 def _call_key(call_id: str) -> Column:
@@ -228,11 +260,10 @@ def _place_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _place_results(results: DataFrame, links: DataFrame) -> DataFrame:
-    """The results, each at the place of the call that it answers. Without one, or in a ``flood``, it keeps its own."""
+    """The results, each at the place of the call that it answers. Without one, it keeps its own."""
     message = _to_json(F.struct(F.col("text").alias("content"), "owner.name", "role", "tool_call_id"))
     is_duplicate = F.col("answer") != F.col("at")
     faults = {"result without call": F.isnull("owner"), "duplicate result": is_duplicate}
-    host = F.when(~(is_duplicate & F.col("flood")), F.col("owner"))
-    place, text = F.coalesce(host["at"], "at"), F.concat(F.lit(","), message)
+    place, text = F.coalesce("owner.at", "at"), F.concat(F.lit(","), message)
     linked = results.join(links, "key", "left")
-    return linked.select(_fragment(_RESULT, place, host["step"], text, _problems("tool_call_id", faults)))
+    return linked.select(_fragment(_RESULT, place, F.col("owner.step"), text, _problems("tool_call_id", faults)))

@@ -132,11 +132,25 @@ def test_a_crowd_with_the_same_turn_numbers_is_cut_into_small_pieces_in_the_same
     assert [(row.piece, row.n_messages) for row in pieces if row.conv_id == 1] == [(0, 2)]
 
 
-def test_a_flood_of_results_is_not_gathered_at_its_call(spark):
+def test_all_results_follow_their_call_however_many_and_however_often_repeated(spark):
     rows = [calling(1, 0, call("a")), *(result(1, turn, "a") for turn in range(10, 40))]
+    for conv_id, repeats in ((2, 1), (3, 5)):
+        rows += [calling(conv_id, 5, call("a")), *[result(conv_id, 1, "a"), result(conv_id, 2, "a")] * repeats]
     found = formatted(spark, rows, turns_per_part=10)
-    assert [row.n_messages for row in found] == [2, 9, 10, 10]
-    assert [row.problems for row in found] == [[], *[["a: duplicate result"]] * 3]
+    assert [row.n_messages for row in found] == [31, 3, 3]
+    assert [row.problems for row in found] == [["a: duplicate result"]] * 3
+    assert found[1].json == found[2].json
+
+
+def test_a_flood_of_results_follows_its_call_in_small_ordered_pieces(spark):
+    rows = [(None, 0, "user", "before"), calling(None, 1, call("b", "a"), call("a")), (None, 2, "user", "after")]
+    rows += [result(None, turn, "ab"[turn % 2]) for turn in range(-40, 160)]
+    rows += [(None, turn, "tool", f"again {number}", None, "b") for turn in (None, 3) for number in range(100)]
+    pieces = formatted(spark, rows, turns_per_part=10, rows_per_piece=20)
+    messages = messages_of(pieces)
+    assert [message.get("tool_call_id") for message in messages] == [None, None, *"a" * 100, *"b" * 300, None]
+    assert messages == messages_of(formatted(spark, rows))
+    assert all(row.part == 0 and row.n_messages <= 45 for row in pieces)
 
 
 def test_plain_chats_and_empty_tables_need_no_tool_columns(spark):
