@@ -21,6 +21,8 @@ from pumpledger.sources.folder import Folder
 from pumpledger.sources.store import store_at
 
 GAP = "gap"
+# A row of Spark holds less than 2 GiB, and needs room for the record's header too.
+MAX_CONTENT_BYTES = 2**31 - 2**25
 
 _MANIFEST = "_manifest/files"
 _NO_ADDRESS = "about:blank"
@@ -86,15 +88,19 @@ def write_warc(
     written.write.parquet(f"{store.location}/{_MANIFEST}")
 
 
-def scan_warc(spark: SparkSession, path: str, with_content: bool = True, max_record_bytes: int = 2**28) -> DataFrame:
+def scan_warc(
+    spark: SparkSession, path: str, with_content: bool = True, max_record_bytes: int = MAX_CONTENT_BYTES
+) -> DataFrame:
     """A row for every sound record and every damaged stretch of the archives under ``path``.
 
     A record must pass its gzip checksum, header syntax, length and block digest. After a failure the scan
     searches on for a gzip member or version line that does pass, and the bytes between become a row whose
     ``record_type`` is ``gap``, with a ``reason``. Every row has its ``file`` and the byte range ``start`` to
-    ``end``. A record larger than ``max_record_bytes`` is such a gap too, which bounds a task's memory. A file that
-    was gzipped as a whole may have any size. If it breaks off, it is a gap, but still gives the records before the
-    break that have a block digest.
+    ``end``. A file that was gzipped as a whole may have any size. If it breaks off, it is a gap, but still gives the
+    records before the break that have a block digest.
+
+    Large records are checked in pieces, so if ``with_content`` is false, one of any size has its row. Otherwise one
+    larger than ``max_record_bytes``, by default about the most that a row can hold, is a gap too.
 
     Records have ``url``, ``payload_bytes`` and ``payload_digest`` (for a revisit, those of the payload that it
     stands for), ``page_id`` and ``refers_to`` where :func:`write_warc` made them, and unless ``with_content`` is
@@ -110,7 +116,7 @@ def scan_warc(spark: SparkSession, path: str, with_content: bool = True, max_rec
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
             rows, held = [], 0
             with store.open(name) as file:
-                for found in Archive(file.read_at, file.size(), max_record_bytes).salvage():
+                for found in Archive(file.read_at, file.size(), max_record_bytes, with_content).salvage():
                     rows.append({"file": name, "start": found.start, "end": found.end} | _describe(found))
                     if (held := held + 512 + len(getattr(found, "block", b""))) >= PORTION_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -190,6 +196,8 @@ def _describe(found: Record | Gap) -> dict:
     if fields.get("content-type", "").startswith("application/http"):
         head, _, payload = found.block.partition(BLANK_LINE)
     size = len(payload)
+    if found.body_bytes is not None:
+        size = int(fields["content-length"]) if head is None else found.body_bytes
     if fields["warc-type"] == "revisit":
         stated = re.search(rb"(?im)^content-length: *([0-9]{1,18})\r?$", head or b"")
         size = int(stated[1]) if stated else None

@@ -6,7 +6,7 @@ import hashlib
 import re
 import sys
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
@@ -19,15 +19,21 @@ _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.ASCII)
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _MAX_HEADER_BYTES = 2**22
 _WINDOW_BYTES, _STEP_BYTES = 2**22, 2**13
+# A larger block is checked in pieces, so a damaged length can't fill the memory.
+_HELD_BYTES = 2**28
 
 
 class Record(NamedTuple):
-    """A sound record, with its field names in lower case. ``start`` and ``end`` enclose it, or its gzip member."""
+    """A sound record, with its field names in lower case. ``start`` and ``end`` enclose it, or its gzip member.
+
+    If ``block`` is only the beginning of a large one, ``body_bytes`` tells how much follows its first blank line.
+    """
 
     start: int
     end: int
     fields: dict[str, str]
     block: bytes
+    body_bytes: int | None = None
 
 
 class Gap(NamedTuple):
@@ -60,12 +66,19 @@ def format_record(fields: Mapping[str, object], block: bytes, compression: int |
 
 
 class Archive:
-    """A plain or gzipped WARC file of ``size`` bytes, read through a window by ``read_at(length, offset)``."""
+    """A plain or gzipped WARC file of ``size`` bytes, read through a window by ``read_at(length, offset)``.
+
+    No block over ``max_record_bytes`` is held. If ``with_content`` is false, its record is still checked and given.
+    """
 
-    def __init__(self, read_at: Callable[[int, int], bytes], size: int, max_record_bytes: int):
+    def __init__(
+        self, read_at: Callable[[int, int], bytes], size: int, max_record_bytes: int, with_content: bool = True
+    ):
         self._read_at = read_at
         self._size = size
         self._max_record_bytes = max_record_bytes
+        self._held_bytes = min(max_record_bytes, _HELD_BYTES)
+        self._with_content = with_content
         self._window, self._window_start = b"", 0
 
     def salvage(self) -> Iterator[Record | Gap]:
@@ -133,9 +146,12 @@ class Archive:
                     beginning += piece
         except _Damage as damage:
             failure = str(damage)
-        pieces = iter([beginning]) if len(beginning) == size else (piece for piece, _ in self._inflate(start))
-        content = _Stream(pieces, self._max_record_bytes + _MAX_HEADER_BYTES)
-        return Archive(content.read_at, size, self._max_record_bytes), end, failure
+
+        def pieces() -> Iterator[bytes]:
+            return iter([beginning]) if len(beginning) == size else (piece for piece, _ in self._inflate(start))
+
+        content = _Stream(pieces, self._held_bytes + _MAX_HEADER_BYTES)
+        return Archive(content.read_at, size, self._max_record_bytes, self._with_content), end, failure
 
     def _inflate(self, start: int, wanted: int = sys.maxsize) -> Iterator[tuple[bytes, int]]:
         """Up to ``wanted`` bytes of a member in pieces, each with how far the file has been read for it."""
@@ -154,17 +170,34 @@ class Archive:
     def _plain(self, start: int) -> Record:
         fields, block_start = self._header(start)
         length = int(fields["content-length"])
-        end = block_start + length + len(BLANK_LINE)
+        block_end = block_start + length
+        end = block_end + len(BLANK_LINE)
         if end > self._size:
             raise _Damage("truncated")
-        if length > self._max_record_bytes:
+        if self._with_content and length > self._max_record_bytes:
             raise _Damage("too_large")
-        block = self._read(block_start, length)
-        if self._read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
+        is_held = length <= self._held_bytes
+        block = self._read(block_start, length if is_held else min(length, _MAX_HEADER_BYTES))
+        pieces = [block] if is_held else self._pieces(block_start, block_end)
+        is_intact = not (digest := _digest_of(fields)) or _matches_digest(pieces, *digest)
+        if self._read(block_end, len(BLANK_LINE)) != BLANK_LINE:
             raise _Damage("bad_length")
-        if (digest := _digest_of(fields)) and not _matches_digest(block, *digest):
+        if not is_intact:
             raise _Damage("bad_digest")
-        return Record(start, end, fields, block)
+        if is_held or self._with_content:
+            return Record(start, end, fields, block if is_held else self._read(block_start, length))
+        return Record(start, end, fields, block, self._body_bytes(block, block_start, block_end))
+
+    def _pieces(self, start: int, end: int, overlap: int = 0) -> Iterator[bytes]:
+        return (self._read(at, min(_WINDOW_BYTES + overlap, end - at)) for at in range(start, end, _WINDOW_BYTES))
+
+    def _body_bytes(self, beginning: bytes, start: int, end: int) -> int:
+        """How much of a block follows its first blank line."""
+        pieces = [beginning] if BLANK_LINE in beginning else self._pieces(start, end, len(BLANK_LINE))
+        for number, piece in enumerate(pieces):
+            if (found := piece.find(BLANK_LINE)) >= 0:
+                return end - (start + number * _WINDOW_BYTES + found + len(BLANK_LINE))
+        return 0
 
     def _header(self, start: int) -> tuple[dict[str, str], int]:
         """A record's fields, and where its block begins."""
@@ -187,19 +220,24 @@ class Archive:
 
 
 class _Stream:
-    """Bytes that arrive in pieces. A read may begin up to ``memory`` bytes before the furthest one so far."""
+    """Bytes that arrive in pieces. A read from more than ``memory`` bytes before the furthest one starts them anew."""
 
-    def __init__(self, pieces: Iterator[bytes], memory: int):
-        self._pieces = pieces
+    def __init__(self, open_pieces: Callable[[], Iterator[bytes]], memory: int):
+        self._open_pieces = open_pieces
         self._memory = memory
-        self._held, self._start = bytearray(), 0
+        self._rewind()
+
+    def _rewind(self) -> None:
+        self._pieces, self._held, self._start = self._open_pieces(), bytearray(), 0
 
     def read_at(self, length: int, offset: int) -> bytes:
+        if offset < self._start:
+            self._rewind()
         while self._start + len(self._held) < offset + length:
             self._held += next(self._pieces)
-        forgotten = max(offset - self._memory - self._start, 0)
-        del self._held[:forgotten]
-        self._start += forgotten
+            forgotten = min(max(offset - self._memory - self._start, 0), len(self._held))
+            del self._held[:forgotten]
+            self._start += forgotten
         return bytes(self._held[offset - self._start : offset - self._start + length])
 
 
@@ -210,7 +248,10 @@ def _digest_of(fields: Mapping[str, str]) -> tuple[str, str] | None:
     return (algorithm, value) if algorithm in ("md5", "sha1", "sha256", "sha512") else None
 
 
-def _matches_digest(block: bytes, algorithm: str, value: str) -> bool:
-    digest = hashlib.new(algorithm, block).digest()
+def _matches_digest(pieces: Iterable[bytes], algorithm: str, value: str) -> bool:
+    hasher = hashlib.new(algorithm)
+    for piece in pieces:
+        hasher.update(piece)
+    digest = hasher.digest()
     spellings = (base64.b32encode, base64.b16encode, base64.b64encode)
     return any(value.rstrip("=") == spell(digest).decode().lower().rstrip("=") for spell in spellings)

@@ -106,6 +106,30 @@ def test_each_check_has_its_reason():
     assert numbers(salvage(data, 30_000)) == [*(each for reason in damage for each in (reason, 1)), "truncated"]
 
 
+def test_a_page_of_over_256_mib_has_its_row(spark, tmp_path):
+    fields = {"WARC-Type": "response", "WARC-Record-ID": "<urn:test:1>", "WARC-Date": "2024-01-20T12:00:00Z"}
+    fields |= {"Content-Type": "application/http", "Page-ID": 1}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.warc.gz").write_bytes(format_record(fields, b"HTTP/1.1 200 OK\r\n\r\n" + bytes(2**28 + 1), 1))
+    records = read_warc(spark, str(tmp_path / "in"), str(tmp_path / "gaps"), with_content=False)
+    assert values(records, "page_id", "payload_bytes") == [(1, 2**28 + 1)]
+    assert values(scan_warc(spark, str(tmp_path / "in")).selectExpr("length(payload)")) == [(2**28 + 1,)]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_records_too_large_to_hold_are_checked_in_pieces(pack):
+    large = record(1, None, bytes(2**22 - 2) + b"\r\n\r\n" + bytes(2**24) + b"end")
+    data = pack(record(2, None).join([large, large.replace(b"end\r", b"and\r"), large[:-9], large]))
+
+    def read_at(length: int, at: int) -> bytes:
+        assert length < 2**23
+        return data[at : at + length]
+
+    found = list(Archive(read_at, len(data), 1_000, with_content=False).salvage())
+    expected = [1, 2, "bad_digest", 2, "bad_length", 2, 1] if pack is bytes else [1, 2, 2, 2, 1, "bad_digest"]
+    assert (numbers(found), found[0].body_bytes) == (expected, 2**24 + 3)
+
+
 def test_a_member_may_hold_several_records_and_damage_between_them():
     assert numbers(salvage(gzip.compress(record(1, None) + b"junk" + record(2, None)))) == [1, 2, "no_record"]
 
