@@ -31,9 +31,10 @@ _SEARCH_RADII_M = (8_000, 4 * EARTH_RADIUS_M)
 
 
 class SplitRule(NamedTuple):
-    """A cell with more than ``cell_points`` points is split. This affects speed only, never the result."""
+    """A cell or a tile with more than so many points is split. This affects speed only, never the result."""
 
     cell_points: int = 32
+    tile_points: int = 1_024
 
 
 class Neighbourhoods(NamedTuple):
@@ -81,6 +82,19 @@ def neighbourhoods(points: DataFrame, radius_m: float, rule: SplitRule = SplitRu
     return Neighbourhoods(singles.unionByName(covered.select(*named)), crowds.select(*named))
 
 
+def with_tile(points: DataFrame, key: str, radius_m: float, rule: SplitRule = SplitRule()) -> DataFrame:
+    """Add ``tile``, shared by a bounded number of points of one area, and each point's ``seat`` number in it.
+
+    An area is much wider than the radius, so all who need to hear of a place are in a few tiles.
+    """
+    edge = min((edge for edge in _EDGES if edge >= 8 * radius_m), default=_EDGES[0])
+    in_areas = points.withColumn("area", _home(edge))
+    tiles = in_areas.groupBy("area").agg(F.ceil(F.count("*") / rule.tile_points).alias("tiles"))
+    tile = F.xxhash64("area", F.pmod(F.xxhash64(key), "tiles")).alias("tile")
+    tiled = in_areas.join(tiles, "area").select(*points.columns, tile)
+    return tiled.withColumn("seat", F.row_number().over(Window.partitionBy("tile").orderBy(key)))
+
+
 def with_chain(points: DataFrame, link_m: float, rule: SplitRule = SplitRule()) -> DataFrame:
     """Add ``component``, shared exactly by the ``points`` that steps of at most ``link_m`` connect.
 

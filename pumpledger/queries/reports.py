@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpledger.models.quotes import quoted_prices
+from pumpledger.models.staging import price_series
 from pumpledger.models.stations import station_dimension
 from pumpledger.queries.workspace import new_warehouse
 from pumpledger.reports import competition, market, retailers, timelines
@@ -62,7 +64,8 @@ def nearest_competitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_price_position(spark: SparkSession, data_dir: str, radius_m: float = 5_000) -> DataFrame:
     """Each station's daily prices against those of the stations around it."""
     data = Dataset(spark, data_dir)
-    return competition.local_price_position(data.quotes(), station_dimension(data.staged), radius_m)
+    quotes = quoted_prices(price_series(data.staged))
+    return competition.local_price_position(quotes, station_dimension(data.staged), radius_m)
 
 
 def local_markets(spark: SparkSession, data_dir: str, link_m: float = 2_000) -> DataFrame:

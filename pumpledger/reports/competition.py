@@ -7,11 +7,20 @@ from pumpledger.functions.geo import is_located
 from pumpledger.models.quotes import in_districts
 from pumpledger.models.staging import identified
 from pumpledger.operators.ranking import top_per_key
-from pumpledger.operators.spatial import SplitRule, nearest_of_other_label, neighbourhoods, with_chain, with_place
+from pumpledger.operators.spatial import (
+    SplitRule,
+    nearest_of_other_label,
+    neighbourhoods,
+    with_chain,
+    with_place,
+    with_tile,
+)
 from pumpledger.schemas import PENCE
-from pumpledger.session import materialize
+from pumpledger.session import materialize, materialize_measured, tasks_for
 
 _BLOCK, _BLOCK_DAYS = ("fuel", "block"), 32
+_TILE_BLOCK = ("tile", *_BLOCK)
+_BIN = ("offset", "mills", "count")
 
 
 def cheapest_by_district(quotes: DataFrame, places: int = 3) -> DataFrame:
@@ -65,36 +74,58 @@ def local_price_position(
     """Compare each quote of a located station with the same day's quotes of the others within ``radius_m``.
 
     Stations at one place, and crowds wholly within reach, are compared through their price histogram. Prices
-    cross the shuffle in blocks of days, and are unpacked only where they are aggregated.
+    cross the shuffles in blocks of days, once for each tile of stations that needs them. A station meets its
+    neighbours' prices only inside the task that sums them up, so those pairs are never shuffled or stored.
     """
     located = _located(stations)
     near = neighbourhoods(located, radius_m, rule)
-    prices = materialize(_in_blocks(quotes.join(located, "site_id")))
-    own = prices.groupBy("site_id", "place", *_BLOCK).agg(
-        F.map_from_entries(F.collect_list(F.struct("offset", "mills"))).alias("own_prices")
-    )
-    histograms = (
-        prices.withColumn("group", F.col("place"))
-        .unionByName(prices.join(near.crowds, "place"))
-        .groupBy("group", *_BLOCK, "offset", "mills")
-        .count()
-        .groupBy("group", *_BLOCK)
-        .agg(F.collect_list(F.struct("offset", "mills", "count")).alias("histogram"))
+    seats = materialize(with_tile(located, "site_id", radius_m, rule).select("site_id", "place", "tile", "seat"))
+    askers = seats.join(near.reach, "place").groupBy("group", "tile").agg(F.collect_list("seat").alias("seats"))
+    crowds = near.crowds.groupBy("place").agg(F.collect_list("group").alias("crowds"))
+    prices, measured = materialize_measured(
+        _in_blocks(quotes).join(seats.join(crowds, "place", "left"), "site_id"), blocks=F.count("*")
     )
+    tasks = tasks_for(quotes.sparkSession, measured["blocks"] * _BLOCK_DAYS)
+    by_tile = prices.repartition(tasks, *_TILE_BLOCK)
+
+    by_seat = F.map_from_entries(F.collect_list(F.struct("seat", F.struct("site_id", "prices"))))
+    own = by_tile.groupBy(*_TILE_BLOCK).agg(by_seat.alias("by_seat"))
+    around = _histograms(by_tile, tasks).join(askers, "group").drop("group").repartition(tasks, *_TILE_BLOCK)
     return _positions(
-        own.join(near.reach.join(histograms, "group"), ["place", *_BLOCK])
-        .select("site_id", *_BLOCK, "own_prices", F.inline("histogram"))
-        .withColumn("own", F.try_element_at("own_prices", "offset"))
+        around.join(own.hint("merge"), list(_TILE_BLOCK))
+        .withColumn("histogram", F.arrays_zip(*_BIN))
+        .withColumn("seat", F.explode("seats"))
+        .select(*_TILE_BLOCK, "histogram", F.try_element_at("by_seat", "seat").alias("station"))
+        .select(*_TILE_BLOCK, "station", F.inline("histogram"))
+        .withColumns({"site_id": F.col("station.site_id"), "own": F.get("station.prices", "offset")})
         .where(F.col("own").isNotNull())
     )
 
 
 def _in_blocks(quotes: DataFrame) -> DataFrame:
-    """Quotes in whole numbers: the day as a ``block`` plus an ``offset``, the price in thousandths of a penny."""
+    """Each site's ``prices`` of a fuel in thousandths of a penny, one or null for each day from ``block`` on."""
     day_number = F.unix_date("extraction_date")
     offset = F.pmod(day_number, F.lit(_BLOCK_DAYS))
     numbers = {"block": day_number - offset, "offset": offset, "mills": (F.col("price") * 1000).cast("int")}
-    return quotes.withColumns(numbers).select("site_id", "place", "fuel", *numbers)
+    days = (F.max(F.when(F.col("offset") == day, F.col("mills"))) for day in range(_BLOCK_DAYS))
+    return quotes.withColumns(numbers).groupBy("site_id", *_BLOCK).agg(F.array(*days).alias("prices"))
+
+
+def _histograms(by_tile: DataFrame, tasks: int) -> DataFrame:
+    """How often each group has each price on the days of a block. Tiles count first, so a crowd is spread."""
+
+    def pooled(bins: DataFrame, *keys: str) -> DataFrame:
+        counted = bins.groupBy(*keys, "offset", "mills").agg(F.sum("count").alias("count"))
+        listed = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*_BIN))).alias("bins"))
+        # Three arrays of numbers take a fraction of the bytes of one array of structs.
+        return listed.select("group", *_BLOCK, *(f"bins.{name}" for name in _BIN))
+
+    groups = F.array_append(F.coalesce("crowds", F.array()), F.col("place"))
+    quoted = by_tile.withColumn("group", F.explode(groups)).select(
+        "group", *_TILE_BLOCK, F.posexplode("prices").alias("offset", "mills"), F.lit(1).alias("count")
+    )
+    parts = pooled(quoted.where(F.col("mills").isNotNull()), "group", *_TILE_BLOCK).repartition(tasks, "group")
+    return pooled(parts.select("group", *_BLOCK, F.inline(F.arrays_zip(*_BIN))), "group", *_BLOCK)
 
 
 def _positions(compared: DataFrame) -> DataFrame:
@@ -103,7 +134,7 @@ def _positions(compared: DataFrame) -> DataFrame:
     neighbours = F.sum(count) - 1
     is_matched = F.sum(F.when(mills == own_mills, count)) > 1
     lowest = F.least(F.min(F.when(mills != own_mills, mills)), F.when(is_matched, own_mills))
-    positions = compared.groupBy("site_id", "fuel", (F.col("block") + F.col("offset")).alias("day"), "own").agg(
+    positions = compared.groupBy(*_TILE_BLOCK, "site_id", "offset", "own").agg(
         neighbours.alias("neighbour_count"),
         F.sum(F.when(mills < own_mills, count).otherwise(0)).alias("cheaper_count"),
         (lowest / 1000).cast(PENCE).alias("neighbour_low"),
@@ -111,7 +142,7 @@ def _positions(compared: DataFrame) -> DataFrame:
     )
     return positions.select(
         "site_id",
-        F.date_from_unix_date("day").alias("extraction_date"),
+        F.date_from_unix_date(F.col("block") + F.col("offset")).alias("extraction_date"),
         "fuel",
         (own_mills / 1000).cast(PENCE).alias("price"),
         "neighbour_count",

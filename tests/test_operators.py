@@ -8,15 +8,19 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from pumpledger.models.quotes import quoted_prices
+from pumpledger.models.staging import price_series
+from pumpledger.models.stations import station_dimension
 from pumpledger.operators.components import with_component
 from pumpledger.operators.pairs import spread_join
 from pumpledger.operators.quantiles import with_median
-from pumpledger.operators.ranking import banded_rank
+from pumpledger.operators.ranking import banded_rank, latest_per_key, latest_series
 from pumpledger.operators.series import as_of_join
 from pumpledger.operators.spatial import SplitRule, nearest_of_other_label, neighbourhoods, with_chain, with_place
 from pumpledger.reports import competition
+from pumpledger.schemas import RAW
 from tests.support.compare import assert_same_rows, read_tables, specified
-from tests.support.rows import frame, values
+from tests.support.rows import arrow_table, frame, raw_row, staged, values
 
 # Splits cells as far as a crowded country would need.
 EAGER = SplitRule(cell_points=2)
@@ -91,6 +95,28 @@ def test_local_reports_do_not_depend_on_how_far_cells_are_split(spark, data_root
     assert_same_rows(competition.local_markets(stations, rule=EAGER), specified("local_markets", **tables))
 
 
+def test_price_positions_hold_when_crowds_and_shared_places_span_many_tiles(spark):
+    random = Random(6)
+    rows = [
+        raw_row(str(site), number, random.choice([0, 139.9, 141.9]), 150, latitude=str(north), longitude=str(east))
+        for site, _, north, east in scattered_points()
+        for number in (1, 2, 40)
+    ]
+    loaded, rule = staged(spark, rows), SplitRule(cell_points=8, tile_points=4)
+    quotes = quoted_prices(price_series(loaded))
+    positions = competition.local_price_position(quotes, station_dimension(loaded), rule=rule)
+    assert_same_rows(positions, specified("local_price_position", raw_prices=arrow_table(RAW, rows)))
+
+
+@pytest.mark.parametrize("crowd_rows", [0, 150, 1_000])
+def test_a_series_has_the_same_latest_rows_whichever_keys_are_crowded(spark, crowd_rows):
+    random, choices = Random(7), ([None, None, None, "", "a", "b"], range(30), [None, 1, 2, 2], [None, 1, 2])
+    listed = [tuple(map(random.choice, choices)) for _ in range(600)]
+    rows = frame(spark, "key string, step int, time int, value int", listed)
+    latest = latest_series(rows, "key", "step", "time", ["value"], crowd_rows)
+    assert_same_rows(latest, latest_per_key(rows, ["key", "step"], "time", ["value"]))
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain, star, ring = range(0, 3_000), range(3_000, 5_000), range(5_000, 5_003)
     links = [*zip(chain, chain[1:]), *((leaf, star[-1]) for leaf in star), *zip(ring, [*ring[1:], ring[0]])]

@@ -89,3 +89,10 @@ def test_documents_are_parsed_once_and_without_a_shuffle(plan_of, data):
 )
 def test_ranges_ranks_and_neighbours_need_no_nested_loop_single_task_or_python(spark, plan_of, awkward_data, query):
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Python", plan_of(query(spark, awkward_data)))
+
+
+def test_a_station_and_its_neighbours_prices_are_never_shuffled_together(spark, plan_of, awkward_data):
+    plan = plan_of(reports.local_price_position(spark, awkward_data))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    assert shuffled and not any("site_id#" in columns and re.search("histogram#|own#", columns) for columns in shuffled)
+    assert [step for step in steps(plan) if step == "Exchange" or step.endswith("Join")][-1] != "Exchange"
