@@ -8,13 +8,32 @@ from pumpledger.schemas import MEAN_PENCE
 
 _AVERAGED = ("price_e10", "price_b7")
 _DELIVERY = ("extraction_date", "retailer_brand")
+_BLOCK_DAYS = 64
 
 
-def site_totals(rows: DataFrame) -> DataFrame:
-    """Sums and counts per day, retailer and site. Those of separate loads can simply be put together."""
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
     totals = [F.sum(name).alias(f"{name}_total") for name in _AVERAGED]
     counts = [F.count(name).alias(f"{name}_count") for name in _AVERAGED]
-    return rows.groupBy(*_DELIVERY, "site_id").agg(*totals, *counts)
+    return rows.groupBy(*keys).agg(*totals, *counts)
+
+
+def site_totals(rows: DataFrame) -> DataFrame:
+    """Sums and counts per day, retailer and site. Those of separate loads can simply be put together."""
+    return _totals(rows, *_DELIVERY, "site_id")
+
+
+def _site_counts(rows: DataFrame) -> DataFrame:
+    """The number of ``sites`` per day and retailer. A site's days cross the shuffle as bits, a block to a row."""
+    day_number = F.unix_date("extraction_date")
+    offset = F.coalesce(F.pmod(day_number, F.lit(_BLOCK_DAYS)), F.lit(0))
+    blocks = (
+        rows.withColumns({"block": day_number - offset, "offset": offset})
+        .groupBy("retailer_brand", "site_id", "block")
+        .agg(F.bit_or(F.expr("shiftleft(1L, offset)")).alias("days"))
+    )
+    days = blocks.withColumn("offset", F.explode(F.lit(list(range(_BLOCK_DAYS))))).where("bit_get(days, offset) = 1")
+    day = F.date_from_unix_date(F.col("block") + F.col("offset")).alias("extraction_date")
+    return days.groupBy(day, "retailer_brand").agg(F.count("site_id").alias("sites"))
 
 
 def _averages(totals: DataFrame, station_count: Column) -> DataFrame:
@@ -35,7 +54,8 @@ def daily_averages(rows: DataFrame) -> DataFrame:
 
     Every row weighs the same. Pass staged rows to count a rerun twice, or snapshots to count a site once.
     """
-    return _averages(site_totals(rows), F.count("site_id"))
+    totals = _totals(rows, *_DELIVERY).unionByName(_site_counts(rows), allowMissingColumns=True)
+    return _averages(totals, F.coalesce(F.sum("sites"), F.lit(0)))
 
 
 def newest_and_cheapest_first(averages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pumpledger.functions.calendar import utc_midnight
 from pumpledger.models.averages import daily_averages
 from pumpledger.models.history import current_prices, price_periods
-from pumpledger.models.staging import flag_suspicious, price_snapshots, stage_prices
+from pumpledger.models.staging import flag_suspicious, price_series, price_snapshots, stage_prices
 from pumpledger.models.stations import station_dimension
 from pumpledger.operators.merge import Source, newer_than, rows_since, upsert
 from pumpledger.plans.maintenance import all_raw_rows, archived_rows
@@ -69,7 +69,7 @@ def merge_periods(table: Table, staged: Source, run_date: date, batch: Batch | N
     extends or closes an older period and drifts from a rebuild; ``PriceLedger`` doesn't.
     """
     if not table.exists():
-        table.replace(price_periods(price_snapshots(rows_since(staged)), run_date), batch=batch)
+        table.replace(price_periods(price_series(rows_since(staged)), run_date), batch=batch)
     elif not table.has(batch):
         merge_into(table, periods_past_mark(table.read(), staged, run_date), partial(upsert, keys=PERIOD_KEY), batch)
 
@@ -131,7 +131,7 @@ def full_refresh(warehouse: Warehouse, run_date: date) -> DataFrame:
     old_stations, old_periods = warehouse.stations.read(), warehouse.periods.read()
 
     def periods_then_current_prices() -> None:
-        warehouse.periods.replace(price_periods(price_snapshots(staged), run_date))
+        warehouse.periods.replace(price_periods(price_series(staged), run_date))
         warehouse.current_prices.replace(current_prices(warehouse.periods.read()))
 
     def averages() -> None:

@@ -127,7 +127,7 @@ def publish_marts(spark: SparkSession, data_dir: str, namespace: str | None = No
     """Publish yesterday's marts and then today's in one namespace, and describe what another session finds."""
     data, namespace = Dataset(spark, data_dir), namespace or f"fuel_{uuid4().hex}"
     yesterday, today = new_warehouse(data), new_warehouse(data, raw="raw_prices")
-    yesterday.raw.append(data.raw.where(F.col("processed_at") < at_utc(data.run_date)))
+    yesterday.raw.append(data.raw.where(F.col("processed_at") < at_utc(data.run_date)), bulk=True)
     for warehouse, run_date in ((yesterday, shifted(data.run_date, -1)), (today, data.run_date)):
         marts.build_marts(warehouse, run_date)
         publication.publish(warehouse, namespace)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pumpledger.session import no_rows, setting
+from pumpledger.session import bounded_tasks, no_rows, setting
 from pumpledger.sources.folder import Folder
 
 Partitions = Callable[[str], bool]
@@ -33,8 +33,11 @@ OPEN, UNDATED = "open", "undated"
 MIXED = ""
 # What follows this sign in a partition's name divides it further, by load day or by site.
 DIVIDER = "@"
+COMPRESSION = "zstd"
 # A page is the least that Parquet can skip, so clustered tables get smaller ones than usual.
 _CLUSTERED_PAGE_ROWS = 1_000
+# In a bulk write, a partition is shuffled only if its files would otherwise average fewer rows than this.
+_BULK_FILE_ROWS = 5_000
 
 
 def by_day(day: Column) -> Column:
@@ -183,9 +186,13 @@ class Table:
             adopted = {MIXED: Folder(self.spark, adopt).location} if adopt else {}
             self._commit(_Version(1, adopted, {name: [[1, 1]] for name in adopted}))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows``, unless the table has ``batch`` already."""
-        self._change(rows, None, batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, *, bulk: bool = False) -> None:
+        """Add ``rows``, unless the table has ``batch`` already.
+
+        ``bulk`` is for many rows that are stored somewhere. They are read several times, to spare a shuffle to
+        the partitions whose rows lie together already.
+        """
+        self._change(rows, None, batch, bulk)
 
     def replace(self, rows: DataFrame, partitions: Partitions = _all, batch: Batch | None = None) -> None:
         """Put ``rows`` in the place of exactly what ``read(partitions)`` gives."""
@@ -235,13 +242,14 @@ class Table:
         scans = [reader.parquet(*locations) for locations in (own, adopted) if locations]
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, self.schema)
 
-    def _change(self, rows: DataFrame, replaced: Partitions | None, batch: Batch | None) -> None:
+    def _change(self, rows: DataFrame, replaced: Partitions | None, batch: Batch | None, bulk: bool = False) -> None:
         if self.has(batch):
             return
         current = self._current()
         # Timestamps in Spark's default encoding have no statistics, so a filter on time couldn't skip any.
         with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            version = _Version(current.number + 1, self._write(rows), is_append=not replaced, batches=current.batches)
+            written = self._write_bulk(rows) if bulk else self._write(rows)
+        version = _Version(current.number + 1, written, is_append=not replaced, batches=current.batches)
         version.live = {name: ranges for name, ranges in current.live.items() if not (replaced and replaced(name))}
         for name in version.written:
             *earlier, (first, last) = version.live.get(name, [[version.number, current.number]])
@@ -257,20 +265,30 @@ class Table:
             self._folder.create_text(_receipt(current.single_writer), current.single_writer)
         self._commit(version)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write_bulk(self, rows: DataFrame) -> dict[str, str]:
+        with bounded_tasks(rows):
+            files = rows.groupBy(F.lit(self.partition).alias("part"), F.spark_partition_id()).count()
+            together = files.groupBy("part").agg(F.avg("count").alias("rows")).where(F.col("rows") >= _BULK_FILE_ROWS)
+            return self._write(rows, [name for name, _ in together.collect()])
+
+    def _write(self, rows: DataFrame, unshuffled: Sequence[str] = ()) -> dict[str, str]:
         """Write rows to a new folder, and tell where each partition went."""
         folder = f"data/{uuid4().hex}"
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if isinstance(self.partition, str):
-            rows.write.parquet(self._folder.locate(folder))
+            rows.write.parquet(self._folder.locate(folder), compression=COMPRESSION)
             return {self.partition: folder}
 
+        parted, stays = rows.withColumn("part", self.partition), F.col("part").isin(*unshuffled)
         # Rebalancing has a large partition written by many tasks, and makes a single file of a small one.
-        spread = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        if unshuffled:
+            spread = parted.where(stays).union(parted.where(~stays).hint("rebalance", "part"))
+        else:
+            spread = parted.hint("rebalance", "part")
         writer = spread.sortWithinPartitions("part", *self._cluster_by).write.partitionBy("part")
         if self._cluster_by:
             writer = writer.option("parquet.page.row.count.limit", _CLUSTERED_PAGE_ROWS)
-        writer.parquet(self._folder.locate(folder))
+        writer.parquet(self._folder.locate(folder), compression=COMPRESSION)
         written = (name for name in self._folder.names(folder) if name.startswith("part="))
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 

@@ -156,3 +156,10 @@ def test_the_ledger_equals_a_rebuild_after_every_delivery(spark, warehouse, late
         seen += delivery
         warehouse.ledger.refresh(staged(spark, delivery))
         assert_same_rows(warehouse.ledger.read(), specified("price_periods", raw_prices=arrow_table(RAW, seen)))
+
+
+def test_station_counts_hold_on_every_day_of_long_series(spark):
+    rows = [raw_row(site, number) for number in range(1, 140) for site in (None, "a", "a", "b", "c")[: 1 + number % 5]]
+    rows += [raw_row(site, 1, extracted_date=name) for name in ("None", "1969_12_31", "9999_12_31") for site in "aab"]
+    expected = specified("daily_brand_averages", raw_prices=arrow_table(RAW, rows))
+    assert_same_rows(daily_averages(staged(spark, rows)), expected)

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pumpledger.models.averages import daily_averages
 from pumpledger.models.history import current_prices, price_periods
-from pumpledger.models.staging import price_snapshots, stage_prices
+from pumpledger.models.staging import price_series, price_snapshots, stage_prices
 from pumpledger.models.stations import station_dimension
 from pumpledger.plans.marts import periods_past_mark
 from pumpledger.queries import history, quality, reports
@@ -39,6 +40,11 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def shuffles(plan: str) -> list[str]:
+    """The columns that each shuffle of a plan carries."""
+    return re.findall(r"^\(\d+\) Exchange\nInput(.*)", plan, re.MULTILINE)
+
+
 def test_the_history_reads_only_its_columns_and_shuffles_twice(plan_of, staged):
     plan = plan_of(price_periods(price_snapshots(staged), day(1)))
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
@@ -93,6 +99,15 @@ def test_ranges_ranks_and_neighbours_need_no_nested_loop_single_task_or_python(s
 
 def test_a_station_and_its_neighbours_prices_are_never_shuffled_together(spark, plan_of, awkward_data):
     plan = plan_of(reports.local_price_position(spark, awkward_data))
-    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    shuffled = shuffles(plan)
     assert shuffled and not any("site_id#" in columns and re.search("histogram#|own#", columns) for columns in shuffled)
     assert [step for step in steps(plan) if step == "Exchange" or step.endswith("Join")][-1] != "Exchange"
+
+
+def test_the_averages_shuffle_no_row_per_site_and_day(plan_of, staged):
+    shuffled = shuffles(plan_of(daily_averages(staged)))
+    assert shuffled and not any("site_id#" in columns and "extraction_date#" in columns for columns in shuffled)
+
+
+def test_a_history_of_gathered_series_shuffles_once(plan_of, staged):
+    assert len(shuffles(plan_of(price_periods(price_series(staged), day(1))))) == 1

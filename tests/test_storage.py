@@ -130,6 +130,17 @@ def test_raw_files_have_the_statistics_that_skip_times_and_retailers(spark, ware
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before == "INT96"
 
 
+def test_a_bulk_append_shuffles_only_the_scattered_days(spark, warehouse, tmp_path):
+    for brand in ("Acme", "Other"):
+        load = [raw_row(str(site), 1, brand=brand) for site in range(6_000)] + [raw_row(None, 2, brand=brand)] * 2
+        frame(spark, RAW, load).coalesce(1).write.mode("append").parquet(str(tmp_path / "loads"))
+    loads = spark.read.parquet(str(tmp_path / "loads"))
+    warehouse.raw.append(loads, bulk=True)
+    assert_same_rows(warehouse.raw.read(), loads)
+    assert [len(warehouse.raw.for_day(day(number)).inputFiles()) for number in (1, 2)] == [2, 1]
+    assert spark.conf.get("spark.sql.files.minPartitionNum") is None
+
+
 def test_one_load_is_read_from_a_database_in_even_parts(spark):
     database = RawDatabase.from_environment(spark, {"PUMPLEDGER_JDBC_CONNECTIONS": "4"}, or_embedded=True)
     rows = frame(spark, RAW, [raw_row(f"{site % 100:02}-{site}", 1, postcode="'") for site in range(2_000)])
