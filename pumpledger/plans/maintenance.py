@@ -14,6 +14,7 @@ from pumpledger.plans.warehouse import Warehouse
 from pumpledger.quality.history import repair
 from pumpledger.quality.raw import untypable_rows
 from pumpledger.schemas import BIGINT, BOOLEAN, PERIODS, RAW, RAW_TEXT_LIMITS, TEXT, schema
+from pumpledger.session import bounded_tasks
 from pumpledger.sources.raw import loaded_since
 from pumpledger.sources.table import DIVIDER, MIXED, Batch, Partitions, Table, named
 
@@ -73,14 +74,14 @@ def compact_raw(warehouse: Warehouse) -> Table:
     Snapshots and the dimension come out the same from this table. The daily averages weigh every copy, which
     is why the raw table itself is left as it is.
     """
-    loaded = F.col("processed_at")
-    distinct = (
-        warehouse.raw.read()
-        .groupBy(*RAW_TEXT_LIMITS)
-        .agg(F.when(F.every(loaded.isNotNull()), F.max(loaded)).alias("processed_at"), F.count("*").alias("copies"))
+    raw, loaded = warehouse.raw.read(), F.col("processed_at")
+    distinct = raw.groupBy(*RAW_TEXT_LIMITS).agg(
+        F.when(F.every(loaded.isNotNull()), F.max(loaded)).alias("processed_at"), F.count("*").alias("copies")
     )
     compacted = warehouse.table("compacted_raw", schema(RAW, copies=BIGINT))
-    compacted.replace(distinct)
+    # Nearly every row is a group of its own, so a task holds all that it reads, on both sides of the shuffle.
+    with bounded_tasks(raw):
+        compacted.replace(distinct)
     return compacted
 
 

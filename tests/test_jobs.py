@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from pumpledger import session
 from pumpledger.operators.merge import newer_than
 from pumpledger.plans import ingest, maintenance, marts, publication
 from pumpledger.plans.daily import DailyRun
@@ -130,6 +131,16 @@ def test_compacting_changes_neither_snapshots_nor_stations(warehouse, awkward_da
     assert_same_rows(specified(model, raw_prices=compacted), specified(model, **read_tables(awkward_data)))
 
 
+def test_compacting_takes_more_tasks_for_more_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 200)
+    warehouse.raw.append(frame(spark, RAW, [raw_row(str(site % 3_900), 1) for site in range(4_000)]))
+    with session.setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        compacted = maintenance.compact_raw(warehouse).read()
+    assert max(values(compacted.groupBy("_metadata.file_path").count(), "count")) < (300,)
+    assert values(compacted.groupBy("copies").count()) == [(1, 3_800), (2, 100)]
+    assert session.shuffle_partitions(spark) == 4
+
+
 def test_a_repair_accounts_for_every_row_and_leaves_nothing_to_repair(spark, awkward_data):
     stored = spark.read.parquet(str(Path(awkward_data, "stored_periods.parquet")))
     periods, set_aside = repair(stored)
