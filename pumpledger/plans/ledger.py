@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pumpledger.models.history import collapse_runs, flag_price_changes, period_end
-from pumpledger.models.staging import SITE, price_snapshots
+from pumpledger.models.staging import SITE, price_series
+from pumpledger.operators.ranking import latest_per_step
 from pumpledger.plans.revision import revise
 from pumpledger.schemas import DAY, INSTANT, PERIODS, PRICES, schema
 from pumpledger.session import stored
@@ -32,7 +33,7 @@ class PriceLedger:
     def __init__(self, spark: SparkSession, path: str, site_bucket: Column):
         is_open = F.col("valid_to").isNull() | F.col("next_run_from").isNull()
         age = F.when(is_open, OPEN).otherwise(by_month(F.col("next_run_from")))
-        self.table = Table(spark, path, _STORED, divided(age, site_bucket))
+        self.table = Table(spark, path, _STORED, divided(age, site_bucket), ["site_id", "valid_from"])
         self._site_bucket = site_bucket
 
     def exists(self) -> bool:
@@ -49,7 +50,7 @@ class PriceLedger:
         """
         if self.table.has(batch):
             return
-        new = price_snapshots(staged)
+        new = price_series(staged)
         if run_date and not self.exists():
             self.table.replace(_periods(new, run_date), batch=batch)
             return
@@ -59,12 +60,16 @@ class PriceLedger:
             spans = by_bucket.agg(F.min("extraction_date"), F.max("extraction_date")).collect()
             first_days = {bucket: first for bucket, first, _ in spans}
             run_date = run_date or max([self._last_day() or date.min, *(last for *_, last in spans)])
+            if not self.exists():
+                self.table.replace(_periods(snapshots, run_date), batch=batch)
+                return
 
             def may_change(name: str) -> bool:
                 first_day = first_days.get(name.partition(DIVIDER)[2], run_date)
                 return since(min(first_day, run_date).replace(day=1))(name)
 
-            revise(self.table, *_corrections(self.table.read(may_change), snapshots, run_date), batch)
+            with stored(_outdated(self.table.read(may_change), snapshots, run_date)) as outdated:
+                revise(self.table, outdated, _corrected(outdated, snapshots, run_date), batch, SITE)
 
     def _last_day(self) -> date | None:
         return self.table.read(named([OPEN])).agg(F.max(_last_sighting())).first()[0]
@@ -81,16 +86,20 @@ def _periods(snapshots: DataFrame, run_date: date) -> DataFrame:
     return periods.withColumn("next_run_from", F.min("valid_from").over(next_run)).drop("run")
 
 
-def _corrections(periods: DataFrame, new: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """The ``periods`` that the ``new`` snapshots and the move to ``run_date`` affect, and what becomes of them."""
+def _outdated(periods: DataFrame, new: DataFrame, run_date: date) -> DataFrame:
+    """Each of the ``periods`` that ``is_affected`` by the ``new`` snapshots, or that ``run_date`` opens or closes."""
     touched = new.groupBy(F.col("site_id").alias("touched_site")).agg(F.min("extraction_date").alias("first_new_day"))
     marked = periods.join(touched, F.col("site_id").eqNullSafe(F.col("touched_site")), "left")
     first_new_day, end = F.col("first_new_day"), period_end(_last_sighting(), run_date)
     is_affected = first_new_day.isNotNull() & (F.coalesce("next_run_from", first_new_day) >= first_new_day)
     outdated = marked.where(is_affected | ~end.eqNullSafe(F.col("valid_to")))
+    return outdated.select(*_STORED.names, is_affected.alias("is_affected"))
 
+
+def _corrected(outdated: DataFrame, new: DataFrame, run_date: date) -> DataFrame:
+    """What the ``outdated`` periods become with the ``new`` snapshots. Each side has a site's day at most once."""
     prices = (F.col(f"{name}_pence").alias(name) for name in PRICES)
-    unfolded = outdated.where(is_affected).select("site_id", *prices, F.inline("sightings"))
-    redated = outdated.where(~is_affected).withColumn("valid_to", end)
-    recomputed = _periods(price_snapshots(unfolded.unionByName(new)), run_date)
-    return outdated, recomputed.unionByName(redated.select(*_STORED.names))
+    unfolded = outdated.where("is_affected").select("site_id", *prices, F.inline("sightings"))
+    redated = outdated.where("NOT is_affected").withColumn("valid_to", period_end(_last_sighting(), run_date))
+    snapshots = latest_per_step(unfolded.unionByName(new), SITE, "extraction_date", "loaded_at_utc", PRICES)
+    return _periods(snapshots, run_date).unionByName(redated.select(*_STORED.names))

@@ -1,6 +1,6 @@
 """Changing some rows of a stored table at a cost that follows the change."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,17 @@ def merge_into(
             table.replace(merge(table.read(partitions), reduced), partitions, batch)
 
 
-def revise(table: Table, old: DataFrame, new: DataFrame, batch: Batch | None) -> None:
+def revise(table: Table, old: DataFrame, new: DataFrame, batch: Batch | None, together: Sequence[str] = ()) -> None:
     """Put ``new`` rows in the place of the table's ``old`` ones. The table must hold no row twice.
 
-    Rows in both cancel out, so only the partitions that really lose or gain a row are rewritten.
+    Rows in both cancel out, so only the partitions that really lose or gain a row are rewritten. Rows that agree
+    in ``together`` stay side by side, where they compress well, so there must be few of each kind.
     """
-    whole = F.struct(*table.schema.names)
-    signed = old.select(whole.alias("row"), F.lit(-1).alias("sign")).union(new.select(whole, F.lit(1)))
-    net = signed.groupBy("row").agg(F.sum("sign").alias("sign")).where("sign != 0").select("row.*", "sign")
+    names = table.schema.names
+    whole = F.struct(*names)
+    signed = old.select(*names, F.lit(-1).alias("sign")).union(new.select(*names, F.lit(1)))
+    gathered = signed.repartition(*together) if together else signed
+    net = gathered.groupBy(*names).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
     def apply(rows: DataFrame, changes: DataFrame) -> DataFrame:
         lost = changes.where("sign < 0").select(whole.alias("lost"))

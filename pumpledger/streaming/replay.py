@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpledger.session import work_folder
+from pumpledger.sources.table import COMPRESSION
 
 _LEAST_FILE_ROWS = 2_000
 
@@ -35,5 +36,6 @@ class Replay:
         spark = self._rows.sparkSession
         inbox = work_folder(spark, "inbox")
         for delivery in self.deliveries():
-            delivery.write.option("maxRecordsPerFile", self._file_rows).mode("append").parquet(inbox)
+            writer = delivery.write.option("maxRecordsPerFile", self._file_rows)
+            writer.parquet(inbox, mode="append", compression=COMPRESSION)
             start(spark.readStream.schema(delivery.schema).parquet(inbox)).awaitTermination()

@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pumpledger import session
 from pumpledger.models.averages import daily_averages
 from pumpledger.models.history import current_prices, price_periods
 from pumpledger.models.staging import price_series, price_snapshots, stage_prices
 from pumpledger.models.stations import station_dimension
 from pumpledger.plans.marts import periods_past_mark
 from pumpledger.queries import history, quality, reports
+from pumpledger.schemas import RAW
 from pumpledger.sources.dataset import Dataset
 from pumpledger.sources.feeds import flatten_feeds, parse_feeds
-from tests.support.rows import day
+from tests.support.rows import day, frame, raw_row
 
 
 @pytest.fixture
@@ -111,3 +113,17 @@ def test_the_averages_shuffle_no_row_per_site_and_day(plan_of, staged):
 
 def test_a_history_of_gathered_series_shuffles_once(plan_of, staged):
     assert len(shuffles(plan_of(price_periods(price_series(staged), day(1))))) == 1
+
+
+def test_a_ledger_refresh_looks_up_its_periods_once_and_keeps_sites_together(spark, plan_of, warehouse, monkeypatch):
+    plans, write_and_read = [], session._write_and_read
+
+    def explaining(rows, folder):
+        plans.append(plan_of(rows))
+        return write_and_read(rows, folder)
+
+    monkeypatch.setattr(session, "_write_and_read", explaining)
+    for numbers in ((1, 3), (2, 4)):
+        warehouse.ledger.refresh(stage_prices(frame(spark, RAW, [raw_row("a", number) for number in numbers])))
+    assert "".join(plans).count("Join type: LeftOuter") == 1
+    assert not re.search(r"hashpartitioning\(.*extraction_date#", "".join(plans))
